@@ -15,7 +15,8 @@ class Settings:
     ``data_dir`` holds the input tables. ``jobs_path`` takes reports, quarantines, models and the
     jobs' records of progress. ``end_date`` is exclusive. ``keep_nan`` lets NaN prices into silver.
     ``period`` divides silver and gold; a merge rewrites whole periods, so a large market is better
-    off with ``month``. ``spark`` holds settings for a session started by the command line.
+    off with ``month``. ``feed_horizon_hours`` is how far the trade feed can lag, if that is known.
+    ``spark`` holds settings for a session started by the command line.
     """
 
     data_dir: str
@@ -27,6 +28,7 @@ class Settings:
     end_date: dt.date = dt.date(2025, 1, 1)
     keep_nan: bool = False
     period: str = "year"
+    feed_horizon_hours: float | None = None
     spark: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -43,6 +45,12 @@ class Settings:
             if sum(folder.startswith(child(layer, "")) for folder in folders) > 1:
                 raise ValueError(f"the layer folder {layer} holds another configured folder")
 
+    @property
+    def feed_horizon(self) -> dt.timedelta | None:
+        """How long streaming jobs remember a trade; None for good."""
+        hours = self.feed_horizon_hours
+        return None if hours is None else dt.timedelta(hours=hours)
+
     @classmethod
     def under(cls, root: str, data_dir: str, **options) -> "Settings":
         """Settings with every output below ``root``, unless ``options`` name its folder."""
@@ -51,8 +59,11 @@ class Settings:
         return cls(data_dir=str(data_dir), **{**folders, **options})
 
     @classmethod
-    def from_file(cls, path: str) -> "Settings":
+    def from_file(cls, path: str, **overrides) -> "Settings":
         """Read a TOML file whose keys are the fields of this class, or ``root`` for the folders."""
         with open(path, "rb") as file:
-            values = tomllib.load(file)
-        return cls.under(**values) if "root" in values else cls(**values)
+            values = {**tomllib.load(file), **overrides}
+        try:
+            return cls.under(**values) if "root" in values else cls(**values)
+        except TypeError as error:
+            raise ValueError(f"{path} has a missing or unknown key: {error}") from error

@@ -35,14 +35,16 @@ def all_queries() -> dict[str, Query]:
 
 
 def plain_sql(name: str) -> str | None:
-    """DuckDB SQL over the input tables for what query ``name`` returns; None if it has none.
+    """DuckDB SQL over the input tables for what query ``name`` returns; None if it has none."""
+    return over_shared_relations(_text(name)) if (_SQL / f"{name}.sql").is_file() else None
 
-    A file may use the relations of ``_shared.sql``, and ``{indicators}`` for the gold columns
-    over a relation called ``series``.
+
+def over_shared_relations(sql: str) -> str:
+    """Complete a query that uses the relations of ``_shared.sql``.
+
+    ``{indicators}`` stands for the gold columns over a relation called ``series``.
     """
-    if not (_SQL / f"{name}.sql").is_file():
-        return None
-    statement = f"{_text('_shared')}\nSELECT * FROM (\n{_text(name)})"
+    statement = f"{_text('_shared')}\nSELECT * FROM (\n{sql})"
     return statement.replace("{indicators}", f"(\n{_text('_indicators')})")
 
 

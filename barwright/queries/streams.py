@@ -58,7 +58,8 @@ def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once a day per direction when a price moves 2% or more from the previous close."""
     trades = replay_table(spark, data_dir, "price_ticks")
     closes = stage(inputs.bars(spark, data_dir).select("ticker", "date", "close"), "closes")
-    return _caught_up(feed.price_alerts_job(trades, closes, scratch_folder(spark, "alerts")))
+    path = scratch_folder(spark, "alerts")
+    return _caught_up(feed.price_alerts_job(trades, lambda: closes, path))
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

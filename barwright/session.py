@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -7,6 +7,7 @@ then released.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,12 +178,13 @@ def sector_turnover_job(
 
 
 def price_alerts_job(
-    feed: DataFrame, bars: DataFrame, path: str, threshold: float = ALERT_MOVE
+    feed: DataFrame, read_bars: Callable[[], DataFrame], path: str, threshold: float = ALERT_MOVE
 ) -> StreamJob:
     """Keep each day's first trade ``threshold`` above, and below, the ticker's previous close.
 
-    ``bars`` holds one close per ticker and date. The earliest trade stays the earliest however
-    often it is seen, so this job needs no memory of trade ids.
+    ``read_bars`` gives one close per ticker and date. It is called for every batch, so a job that
+    runs for days sees each new close. The earliest trade stays the earliest however often it is
+    seen, so this job needs no memory of trade ids.
     """
     table = Layer(feed.sparkSession, path, ALERTS, by_period("day")).create_if_missing()
     ticker_day = ["ticker", "date"]
@@ -201,7 +203,7 @@ def price_alerts_job(
             .select(*ticker_day, "price", "first.*")
         )
         with cached(first_at_price) as trades:
-            closes = _previous_closes(trades.select(*ticker_day).distinct(), bars)
+            closes = _previous_closes(trades.select(*ticker_day).distinct(), read_bars())
             move = relative_change(F.col("price"), F.col("prev_close"))
             size = F.round(move, 6)
             direction = F.when(size >= threshold, "UP").when(size <= -threshold, "DOWN")
