@@ -15,7 +15,6 @@ from barwright.reports import adhoc, dashboard, summaries
 from barwright.session import build_session
 from barwright.sources.folders import Folder, child
 from barwright.sources.price_files import read_export_folder
-from barwright.sources.scratch import save
 from barwright.sources.tables import read_table
 from barwright.streaming import jobs as stream_jobs
 
@@ -144,7 +143,7 @@ def _query(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Run a ready-made query on the input tables; show its first rows or save all."""
     rows = catalog.all_queries()[args.name](spark, settings.data_dir)
     if args.output:
-        save(rows, args.output)
+        rows.write.parquet(args.output)
     else:
         _show({args.name: rows})
 
@@ -201,5 +200,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catch-up", action="store_true", help="stop when all files are read")
     query = mode(_query)
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help="a Parquet folder to write, replacing the old one")
+    query.add_argument("--output", help="a new Parquet folder to write")
     return parser

@@ -22,6 +22,7 @@ LARGEST_MOVE = 0.1
 def predict_direction(gold: DataFrame, test_from: dt.date, model_path: str) -> ModelResult:
     """Learn from outcomes known before ``test_from``, save the model, and score the later bars.
 
+    ``model_path`` must be new, so that a model in use is never replaced underneath its readers.
     Until both outcomes have occurred there is nothing to learn, and every probability is 0.5.
     """
     series = daily_series()
@@ -40,7 +41,7 @@ def predict_direction(gold: DataFrame, test_from: dt.date, model_path: str) -> M
 
     if _has_both_outcomes(train):
         learner = LogisticRegression(regParam=1e-3, tol=1e-5)
-        learner.fit(train.withColumn("features", _features())).write().overwrite().save(model_path)
+        learner.fit(train.withColumn("features", _features())).save(model_path)
         scored = score_direction(test, model_path)
     else:
         scored = test.withColumn("up_probability", F.lit(0.5))

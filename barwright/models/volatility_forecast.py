@@ -37,7 +37,7 @@ def with_forecast_inputs(returns: DataFrame) -> DataFrame:
 def forecast_volatility(returns: DataFrame, test_from: dt.date, model_path: str) -> ModelResult:
     """Learn from outcomes known before ``test_from``, save the model, and score the later bars.
 
-    With nothing to learn from, the forecast is that volatility stays as it is.
+    ``model_path`` must be new. With nothing to learn from, the forecast is today's volatility.
     """
     series = daily_series()
     labelled = with_volatility(with_forecast_inputs(returns)).select(
@@ -59,7 +59,7 @@ def forecast_volatility(returns: DataFrame, test_from: dt.date, model_path: str)
         scored = test.withColumn("forecast", F.col("volatility_20"))
     else:
         learner = LinearRegression(solver="normal", regParam=1e-4)
-        learner.fit(train).write().overwrite().save(model_path)
+        learner.fit(train).save(model_path)
         scored = score_volatility(test, model_path)
 
     errors = [

@@ -41,23 +41,39 @@ def split_adjusted(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def explained_anomalies(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Spikes and crashes with their ``cause``: an action since the previous bar, or ``none``."""
+def with_cause(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``cause``: the kind of action that took effect since the previous bar, or ``none``."""
     series = daily_series()
     last_of_kind = [
         F.max(F.when(F.col("kind") == kind, F.col("date"))).over(series).alias(f"last_{kind}")
         for kind in CAUSES
     ]
     timeline = standing_actions(actions).select("ticker", "date", *last_of_kind).distinct()
-    flagged = indicators.with_anomaly_flags(
-        indicators.with_returns(as_of_join(bars, timeline)).withColumn(
-            "previous_date", F.lag("date").over(series)
-        )
-    )
     cause = F.coalesce(
         *[F.when(F.col(f"last_{kind}") > F.col("previous_date"), kind) for kind in CAUSES],
         F.lit("none"),
     )
+    dated = as_of_join(bars, timeline).withColumn("previous_date", F.lag("date").over(series))
+    return dated.select(*bars.columns, cause.alias("cause"))
+
+
+def explained_anomalies(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Spikes and crashes, each with its ``cause``."""
+    flagged = indicators.with_anomaly_flags(indicators.with_returns(with_cause(bars, actions)))
     return flagged.where(F.col("anomaly_flag") != "NORMAL").select(
-        "ticker", "date", "daily_return", "z_score", "anomaly_flag", cause.alias("cause")
+        "ticker", "date", "daily_return", "z_score", "anomaly_flag", "cause"
+    )
+
+
+def explained_adjustments(bars: DataFrame, actions: DataFrame, least: float = 0.001) -> DataFrame:
+    """Bars on which the ratio of adjusted to traded close steps by more than ``least``.
+
+    The provider adjusts for splits and dividends only. So a step whose ``cause`` is ``none``
+    points to a missing action, or to a restatement that changed just one of the two closes.
+    """
+    ratio = F.col("adj_close") / F.col("close")
+    priced = bars.where((F.col("close") > 0) & (F.col("adj_close") > 0))
+    steps = with_cause(priced, actions).withColumn(
+        "adjustment", F.try_divide(ratio, F.lag(ratio).over(daily_series())) - 1
     )
+    return steps.where(F.abs("adjustment") > least).select("ticker", "date", "adjustment", "cause")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.joins import salted_join
+from barwright.operators.joins import lookup_join, salted_join
 from barwright.sources.scratch import stage
 
 TASK_EDGES = 200_000
@@ -106,7 +106,7 @@ def _contract(graph: DataFrame, task_edges: int) -> tuple[list[Step], DataFrame]
         steps.append(Step(taken, roots))
 
         for end, other_end in (("u", "v"), ("v", "u")):
-            graph = salted_join(graph, roots.toDF(end, f"{end}_root"), [end], other_end)
+            graph = lookup_join(graph, roots.toDF(end, f"{end}_root"), [end], other_end)
         merged = graph.where(F.col("u_root") != F.col("v_root")).groupBy(
             F.least("u_root", "v_root").alias("u"), F.greatest("u_root", "v_root").alias("v")
         )

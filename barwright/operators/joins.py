@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.windows import so_far
-from barwright.operators.partitioning import shuffle_partitions
+from barwright.operators.partitioning import shuffle_partitions, spread
+
+# Tables of short rows are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 200_000
 
 # Tables of one row per sector, or per sector and day, are broadcast up to this many sectors.
 MAX_BROADCAST_SECTORS = 100
@@ -31,7 +34,8 @@ def as_of_join(
     series = Window.partitionBy("ticker").orderBy(
         F.desc("date") if forward else F.asc("date"), is_row.desc() if strict else is_row.asc()
     )
-    matched = timeline.withColumn("_match", F.last("_event", ignorenulls=True).over(so_far(series)))
+    nearest = F.last("_event", ignorenulls=True).over(so_far(series))
+    matched = spread(timeline, "ticker").withColumn("_match", nearest)
     return matched.where(is_row).select(*rows.columns, "_match.*")
 
 
@@ -50,6 +54,19 @@ def salted_join(
     return salted.join(copies.drop(*keys), ["_key", "_salt"], how).drop("_key", "_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with hot keys to a staged ``lookup`` of short rows and non-null keys.
+
+    The lookup is counted, and broadcast if it is small; otherwise the join is salted.
+    """
+    if lookup.count() > MAX_BROADCAST_ROWS:
+        return salted_join(rows, lookup, keys, salt_by, how)
+    joined = rows.join(F.broadcast(lookup), list(keys), how)
+    return joined.select(*rows.columns, *[name for name in lookup.columns if name not in keys])
+
+
 def join_sector_figures(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], sector_map: DataFrame
 ) -> DataFrame:

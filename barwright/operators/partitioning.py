@@ -1,6 +1,15 @@
-"""Choosing how many tasks share a step."""
+"""How rows are shared out over tasks."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
+PLACES_PER_PARTITION = 2**33
+
+
+def place_in_partition() -> Column:
+    """A row's place, from 0, in the partition that holds it; needs no shuffle."""
+    return F.monotonically_increasing_id() % PLACES_PER_PARTITION
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

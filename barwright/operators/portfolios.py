@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import relative_change, sample_std
 from barwright.functions.windows import daily_series
-from barwright.operators import long_series
 from barwright.operators.joins import salted_join
+from barwright.operators.long_series import SlicedSeries, exact_medians
 from barwright.operators.resampling import month_end_prices, price_months_ago
 from barwright.sources.scratch import stage
 
@@ -47,11 +47,13 @@ def momentum_quintiles(bars: DataFrame, lookback_months: int = 3) -> DataFrame:
         (formed_at / price_months_ago(1 + lookback_months) - 1).alias("momentum"),
         (F.col("price") / formed_at - 1).alias("outcome"),
     )
-    entrants = stage(entrants.where(F.col("momentum").isNotNull()), "momentum")
 
     # A month holds the whole market, so it is ranked in slices. The counts are one row per month.
-    ranked = long_series.with_row_numbers(entrants, ["month_start"], ["momentum", "ticker"], "rank")
-    sized = ranked.join(F.broadcast(entrants.groupBy("month_start").count()), "month_start")
+    months = SlicedSeries(
+        entrants.where(F.col("momentum").isNotNull()), ["month_start"], ["momentum", "ticker"]
+    )
+    counts = F.broadcast(months.rows.groupBy("month_start").count())
+    sized = months.with_row_numbers("rank").join(counts, "month_start")
     quintile = F.expr("CAST(5 * (rank - 1) DIV count + 1 AS INT) AS quintile")
     return sized.groupBy("month_start", quintile).agg(
         F.count("*").alias("members"),
@@ -71,14 +73,14 @@ def returns_after_anomalies(flagged: DataFrame, horizons: Sequence[int] = (1, 5,
     )
     events = staged.select("anomaly_flag", F.inline(by_horizon)).where(outcome.isNotNull())
     keys = ["anomaly_flag", "horizon"]
-    figures = events.groupBy(*keys).agg(
+    figures = exact_medians(
+        events,
+        keys,
+        "forward_return",
         F.count("*").alias("event_count"),
         F.avg(outcome).alias("mean_return"),
         (F.count_if(outcome > 0) / F.count("*")).alias("share_up"),
     )
-    medians = long_series.exact_medians(
-        events, keys, "forward_return", staged.count() * len(horizons)
-    )
-    return figures.join(medians, keys).select(
+    return figures.select(
         *keys, "event_count", "mean_return", F.col("median").alias("median_return"), "share_up"
     )

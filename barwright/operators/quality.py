@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import varies
+from barwright.functions.windows import daily_series, so_far
 from barwright.operators.cleaning import is_complete
 from barwright.operators.sessions import with_session_flag
 from barwright.schemas import PRICES
@@ -44,6 +45,28 @@ def failures_per_rule(checked: DataFrame) -> DataFrame:
     return rules.groupBy("rule").agg(F.count("*").alias("failures"))
 
 
+def stale_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
+    """Runs of at least ``min_bars`` bars with the same close: halts, or a provider that is stuck.
+
+    They drag volatility towards zero and make the first real move after them look like a spike.
+    """
+    series = daily_series()
+    moved = bars.withColumn("moved", F.col("close") != F.lag("close").over(series))
+    runs = moved.withColumn("run", F.count_if("moved").over(so_far(series)))
+    return (
+        runs.groupBy("ticker", "run")
+        .agg(
+            F.min("date").alias("run_start"),
+            F.max("date").alias("run_end"),
+            F.count("*").alias("bar_count"),
+            F.min("close").alias("close"),
+            F.sum("volume").alias("volume"),
+        )
+        .where(F.col("bar_count") >= min_bars)
+        .drop("run")
+    )
+
+
 def reconcile(bronze: DataFrame) -> DataFrame:
     """Per ticker, split the bronze rows into repeated, incomplete, superseded and kept ones.
 

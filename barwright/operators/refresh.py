@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.windows import daily_series, so_far, whole
@@ -11,17 +11,45 @@ from barwright.operators.partitioning import spread
 from barwright.schemas import BAR_KEY
 
 
-def rows_reached_by(changes: DataFrame, bars: DataFrame) -> DataFrame:
+def spans_within_reach(changes: DataFrame, bars: DataFrame, *span: Column) -> DataFrame:
+    """The parts of history that ``rows_reached_by`` needs, as a ticker and one date from each.
+
+    ``span`` divides time, into months for example. A span is needed if it holds a change, or if
+    fewer than ``LOOKBACK`` bars lie between it and one that does. Only counts are shuffled.
+    """
+    touched = bars.join(changes.select("ticker").distinct(), "ticker", "left_semi")
+    spans = (
+        touched.select(*BAR_KEY, F.lit(False).alias("changed"))
+        .union(changes.select(*BAR_KEY, F.lit(True)))
+        .groupBy("ticker", *span)
+        .agg(F.min("date").alias("date"), F.count("*").alias("n"), F.max("changed").alias("changed"))
+    )
+    through = F.sum("n").over(so_far(daily_series()))
+    counted = spans.withColumns({"start": through - F.col("n"), "end": through})
+
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    start, end, changed = F.col("start"), F.col("end"), F.col("changed")
+    since_change = start - F.max(F.when(changed, end)).over(so_far(daily_series()))
+    until_change = F.min(F.when(changed, start)).over(so_far(newest_first)) - end
+    distances = counted.withColumn("distance", F.least(since_change, until_change))
+    return distances.where(F.col("distance") < LOOKBACK).select(*BAR_KEY)
+
+
+def rows_reached_by(changes: DataFrame, bars: DataFrame, version: str | None = None) -> DataFrame:
     """The new gold rows for ``changes`` to the stored ``bars``: the changed bars and their wake.
 
-    ``changes`` has the columns of ``bars`` plus ``withdrawn``, one row per ticker and date.
-    Tickers without a change are dropped before the shuffle. Of the others, only the stretches
-    within ``LOOKBACK`` bars of a change are computed.
+    ``changes`` has the columns of ``bars`` plus ``withdrawn``, one row per ticker and date. With
+    ``version``, a change counts only if that column is higher than in the stored bar. Indicators
+    are computed only for the stretches within ``LOOKBACK`` bars of a change.
     """
-    untouched = bars.join(changes.select("ticker").distinct(), "ticker", "left_semi").join(
-        changes, list(BAR_KEY), "left_anti"
+    is_stored = F.col("withdrawn").isNull()
+    winner_first = [F.desc(version), is_stored.desc()] if version else [is_stored]
+    rivals = Window.partitionBy("ticker").orderBy("date", *winner_first)
+    timeline = (
+        spread(changes.unionByName(bars, allowMissingColumns=True), "ticker")
+        .withColumn("_beaten", F.lag("date").over(rivals).eqNullSafe(F.col("date")))
+        .where(~F.col("_beaten"))
     )
-    timeline = spread(changes.unionByName(untouched, allowMissingColumns=True), "ticker")
 
     # A running count of the changes tells, by two lookups, whether one lies within reach.
     series = daily_series()

@@ -11,7 +11,7 @@ from barwright.operators import refresh
 from barwright.operators.cleaning import deciding_updates, with_sector
 from barwright.plans.layers import gold_layer, silver_layer
 from barwright.sources.layer import Layer
-from barwright.sources.scratch import stage
+from barwright.sources.scratch import staged
 from barwright.sources.tables import read_table
 
 
@@ -24,15 +24,29 @@ def merge_into_silver(silver: Layer, updates: DataFrame, sector_map: DataFrame)
 def refresh_gold(gold: Layer, updates: DataFrame, sector_map: DataFrame) -> None:
     """Apply updates to the bars in gold and correct the later rows whose windows they enter."""
     changes = with_sector(deciding_updates(updates), sector_map).drop("update_id")
-    apply_bar_changes(gold, stage(changes, "bar-changes"))
+    apply_bar_changes(gold, changes)
 
 
-def apply_bar_changes(gold: Layer, changes: DataFrame) -> None:
-    """Merge one change per bar, a new version or ``withdrawn``, into a table of indicators."""
-    bars = gold.read().select(changes.drop("withdrawn").columns)
-    fresh = refresh.rows_reached_by(changes, bars).withColumn("withdrawn", F.lit(False))
-    rows = fresh.unionByName(changes.where("withdrawn"), allowMissingColumns=True)
-    gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn"))
+def apply_bar_changes(gold: Layer, changes: DataFrame, version: str | None = None) -> None:
+    """Merge one change per bar, a new version or ``withdrawn``, into a table of indicators.
+
+    A new session touches nearly every ticker, so of each only the months around its changes are
+    read in full. With ``version``, a new version counts only if that column is higher.
+    """
+    month = F.trunc("date", "month")
+    with staged(changes, "bar-changes") as changes:
+        spans = refresh.spans_within_reach(changes, gold.read(), month, gold.partitioning.value)
+        with staged(spans, "spans") as spans:
+            nearby = (
+                gold.read(gold.partitions_of(spans))
+                .withColumn("month", month)
+                .join(spans.withColumn("month", month), ["ticker", "month"], "left_semi")
+                .select(changes.drop("withdrawn").columns)
+            )
+            rows = refresh.rows_reached_by(changes, nearby, version).unionByName(
+                changes.where("withdrawn"), allowMissingColumns=True
+            )
+            gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
 
 
 def update_layers(spark: SparkSession, settings: Settings) -> None:

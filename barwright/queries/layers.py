@@ -22,7 +22,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the per-ticker CSV exports into bronze, setting bad files and lines aside."""
-    return _ingest_files(spark, data_dir).bronze
+    files = read_table(spark, data_dir, "price_files")
+    folders = scratch_folder(spark, "bronze"), scratch_folder(spark, "quarantine")
+    return intake.ingest_price_files(files, *folders).bronze
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(read_table(spark, data_dir, "daily_bars"))
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more bars with an unchanged close, which distort the indicators."""
+    return quality.stale_runs(inputs.histories(spark, data_dir))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then merge the new, corrected and withdrawn bars of ``bar_updates`` into it."""
     settings = inputs.scratch_settings(spark, data_dir)
@@ -137,11 +144,3 @@ def calendar_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _silver_from_daily_bars(spark: SparkSession, settings: Settings) -> DataFrame:
     return layers.build_silver(spark, settings, table_path(settings.data_dir, "daily_bars"))
-
-
-def _ingest_files(spark: SparkSession, data_dir: str) -> intake.Ingested:
-    return intake.ingest_price_files(
-        read_table(spark, data_dir, "price_files"),
-        scratch_folder(spark, "bronze"),
-        scratch_folder(spark, "quarantine"),
-    )

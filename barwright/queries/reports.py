@@ -148,5 +148,6 @@ def gold_partition_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    last_bars = stage(last_bar_indicators(inputs.histories(spark, data_dir)), "last-bars")
-    return with_sector(last_bars, inputs.sector_map(spark, data_dir))
+    last_bars = last_bar_indicators(inputs.histories(spark, data_dir))
+    shown = last_bars.select("ticker", "date", "daily_return", "volatility_20", "rsi")
+    return with_sector(stage(shown, "last-bars"), inputs.sector_map(spark, data_dir))

@@ -9,6 +9,24 @@ from barwright.queries import inputs
 from barwright.sources.tables import read_table
 
 
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's previous close and its return since then."""
+    returns = inputs.price_returns(spark, data_dir)
+    return returns.select("ticker", "date", "close", "prev_close", "daily_return")
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str, period: int = 20) -> DataFrame:
+    """The standard deviation of each ticker's recent returns."""
+    returns = inputs.price_returns(spark, data_dir).select("ticker", "date", "daily_return")
+    return indicators.with_volatility(returns, period)
+
+
+def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's range relative to its close, and its change from open to close."""
+    features = indicators.with_price_features(inputs.bars(spark, data_dir))
+    return features.select("ticker", "date", "daily_range", "price_change")
+
+
 def moving_averages(
     spark: SparkSession, data_dir: str, periods: Sequence[int] = (5, 50, 200)
 ) -> DataFrame:
@@ -96,3 +114,9 @@ def anomalies_at_corporate_actions(spark: SparkSession, data_dir: str) -> DataFr
     """Spikes and crashes, each with the split or dividend that explains it, if any."""
     actions = read_table(spark, data_dir, "corporate_actions")
     return corporate_actions.explained_anomalies(inputs.bars(spark, data_dir), actions)
+
+
+def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps in the provider's price adjustment, each with the action that explains it, if any."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return corporate_actions.explained_adjustments(inputs.bars(spark, data_dir), actions)

@@ -27,10 +27,15 @@ def intraday_gold_indicators(
 def tick_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect trades, flagged by the z-score rule along each ticker's whole feed."""
     feed = read_table(spark, data_dir, "price_ticks")
-    return ticks.anomalous_ticks(ticks.valid_ticks(feed), feed.count())
+    return ticks.anomalous_ticks(ticks.valid_ticks(feed))
 
 
 def tick_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its day's running volume, average price, high and low."""
     feed = read_table(spark, data_dir, "price_ticks")
-    return ticks.with_day_totals(ticks.valid_ticks(feed), feed.count())
+    return ticks.with_day_totals(ticks.valid_ticks(feed))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each ticker's trades arrive per day, as a guide to a horizon for the streams."""
+    return ticks.delay_profile(read_table(spark, data_dir, "price_ticks"))

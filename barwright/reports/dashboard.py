@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import percent
 from barwright.operators.indicators import OVERBOUGHT, OVERSOLD
-from barwright.operators.long_series import with_row_numbers
+from barwright.operators.long_series import SlicedSeries
 from barwright.operators.ranking import top, top_per_group
-from barwright.sources.scratch import stage
 
 ALL = "All"
 DEFAULT_ROWS = 15
@@ -47,7 +46,7 @@ def filter_choices(gold: DataFrame) -> DataFrame:
         .where(F.col("choice") != "")
         .distinct()
     )
-    numbered = with_row_numbers(stage(choices, "choices"), ["scope"], ["choice"], "position")
+    numbered = SlicedSeries(choices, ["scope"], ["choice"]).with_row_numbers("position")
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 

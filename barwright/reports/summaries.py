@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.windows import so_far
+from barwright.operators.partitioning import place_in_partition
 from barwright.operators.ranking import top
 from barwright.sources.scratch import stage
 
@@ -21,9 +22,6 @@ SUMMARY_COLUMNS = (
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
-PLACES_PER_PARTITION = 2**33
-
 
 def mean_returns(gold: DataFrame, by: str) -> DataFrame:
     """The mean and count of the returns per non-null value of column ``by``."""
@@ -133,7 +131,7 @@ def partition_preview(gold: DataFrame, rows: int = 8, min_partitions: int = 4) -
         summary = summary.repartition(min_partitions)
     placed = summary.select(
         F.spark_partition_id().alias("partition_id"),
-        (F.monotonically_increasing_id() % PLACES_PER_PARTITION + 1).alias("row_no"),
+        (place_in_partition() + 1).alias("row_no"),
         "*",
     )
     return placed.where(F.col("row_no") <= rows)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.operators.cleaning import newest
 from barwright.sources.folders import Folder, child
-from barwright.sources.scratch import cached
+from barwright.sources.scratch import overwriter, staged
 
 MERGES = "_merges"
 PERIODS = ("year", "month", "day")
@@ -91,10 +92,6 @@ class Layer:
         values = rows.select(self.partitioning.value).distinct().collect()
         return sorted(f"{self.partitioning.name}={value}" for (value,) in values)
 
-    def newer_rows(self, changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-        """The ``changes`` whose ``version`` is above that of their stored row, if there is one."""
-        return _newer(changes, self.read(self.partitions_of(changes)), key, version)
-
     def upsert(
         self,
         changes: DataFrame,
@@ -110,11 +107,11 @@ class Layer:
         """
 
         def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            if version is not None:
-                changes = _newer(changes, stored, key, version)
-            added = changes if delete is None else changes.where(~delete)
-            kept = stored.join(changes, list(key), "left_anti")
-            return kept.unionByName(added.select(stored.columns))
+            added = (changes if delete is None else changes.where(~delete)).select(stored.columns)
+            if version is not None and stored.inputFiles():
+                rivals = stored.join(changes, list(key), "left_semi")
+                added = newest(added.unionByName(rivals), key, version)
+            return stored.join(changes, list(key), "left_anti").unionByName(added)
 
         self.merge(changes, replace)
 
@@ -129,9 +126,8 @@ class Layer:
         A merge with the same ``token`` as the one before it is skipped, which lets a restarted
         stream repeat its last batch.
         """
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.rewrite(touched, lambda stored: combine(stored, changes), token)
+        with staged(changes, "changes") as fixed:
+            self.rewrite(self.partitions_of(fixed), lambda stored: combine(stored, fixed), token)
 
     def rewrite(
         self,
@@ -182,14 +178,8 @@ class Layer:
 
     def _write_partitions(self, rows: DataFrame, path: str) -> None:
         name = self.partitioning.name
-        (
-            rows.select(*self.schema.names, self.partitioning.value.alias(name))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(name)
-            .parquet(path)
-        )
+        placed = rows.select(*self.schema.names, self.partitioning.value.alias(name))
+        overwriter(placed).partitionBy(name).parquet(path)
 
     def _drop_own_superseded_merges(self) -> None:
         """Keep a long-running stream from piling up versions. Other runs' files are left alone."""
@@ -198,13 +188,5 @@ class Layer:
             self._merges.remove(self._own_notes.pop(merge_id))
 
 
-def _newer(changes: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    rivals = stored.join(changes, list(key), "left_semi").select(
-        *key, F.col(version).alias("_stored")
-    )
-    is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
-    return changes.join(rivals, list(key), "left").where(is_newer).drop("_stored")
-
-
 def _partition_names(folder: Folder) -> list[str]:
     return [name for name in folder.names() if "=" in name]

@@ -6,9 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from barwright.sources.folders import child
+from barwright.sources.folders import Folder, child
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -25,12 +25,34 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextlib.contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for one block only, so that a stream leaves nothing behind per batch."""
+    root, name = scratch_folder(rows.sparkSession, label).rsplit("/", 1)
+    try:
+        yield save(rows, child(root, name))
+    finally:
+        Folder(rows.sparkSession, root).remove(name)
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet folder, replacing the old one, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
+    overwriter(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwriter(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it as complete when it is done."""
+    # Parquet would try a dictionary on every column of doubles, and nearly always give it up.
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
+    )
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now as a reliable checkpoint, which keeps their order and partitions."""
     spark = rows.sparkSession

@@ -11,7 +11,6 @@ from barwright import schemas
 from barwright.operators.cleaning import is_complete, newest, with_sector
 from barwright.plans.maintenance import apply_bar_changes
 from barwright.sources.layer import Layer, by_period
-from barwright.sources.scratch import cached
 from barwright.streaming.runner import StreamJob
 
 STREAMED_SILVER = schemas.fields(schemas.SILVER, bar_id=schemas.LONG)
@@ -39,10 +38,8 @@ def gold_job(
     gold = Layer(spark, path, STREAMED_GOLD, by_period(period)).create_if_missing()
 
     def merge(batch: DataFrame, _: int) -> None:
-        with cached(_newest_bars(batch, sector_map)) as arrived:
-            news = gold.newer_rows(arrived, schemas.BAR_KEY, "bar_id")
-            with cached(news.withColumn("withdrawn", F.lit(False))) as changes:
-                apply_bar_changes(gold, changes)
+        arrived = _newest_bars(batch, sector_map).withColumn("withdrawn", F.lit(False))
+        apply_bar_changes(gold, arrived, version="bar_id")
 
     return StreamJob(spark, {"gold": bronze.writeStream.foreachBatch(merge)}, gold.read)
 

@@ -17,13 +17,12 @@ from barwright.functions.numeric import relative_change
 from barwright.functions.windows import earlier, so_far
 from barwright.operators.cleaning import newest, with_sector
 from barwright.operators.joins import as_of_join, salted_join
-from barwright.operators.ticks import TICK_ORDER, bar_figures, is_trade
+from barwright.operators.ticks import LATE_AFTER, TICK_ORDER, bar_figures, is_late, is_trade
 from barwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, fields
 from barwright.sources.layer import Layer, by_period, by_ticker_bucket
-from barwright.sources.scratch import cached
+from barwright.sources.scratch import staged
 from barwright.streaming.runner import StreamJob
 
-LATE_AFTER = dt.timedelta(minutes=10)
 SILENCE = dt.timedelta(minutes=10)
 ALERT_MOVE = 0.02
 
@@ -85,11 +84,12 @@ def interval_bars_job(
 ) -> StreamJob:
     """Keep a bar per ticker and ``interval``; trades received too late go to ``late_path``.
 
-    Lateness is read from each trade's own two timestamps, so a replay gives the same split.
+    Lateness is read from each trade's own two timestamps, so a replay gives the same split. No
+    horizon applies to the late trades, which are few and must all be kept.
     """
-    is_late = micros_between("traded_at", "received_at") > micros(late_after)
+    late_trades = distinct_trades(feed.where(is_late(late_after)))
     bars = (
-        distinct_trades(feed.where(~is_late), horizon)
+        distinct_trades(feed.where(~is_late(late_after)), horizon)
         .groupBy("ticker", F.window("traded_at", _duration(interval)))
         .agg(*bar_figures())
     )
@@ -102,9 +102,7 @@ def interval_bars_job(
 
     writers = {
         "bars": bars.writeStream.outputMode("update").foreachBatch(merge),
-        "late": distinct_trades(feed.where(is_late), horizon)
-        .writeStream.format("parquet")
-        .option("path", str(late_path)),
+        "late": late_trades.writeStream.format("parquet").option("path", str(late_path)),
     }
     return StreamJob(feed.sparkSession, writers, table.read)
 
@@ -202,7 +200,7 @@ def price_alerts_job(
             .agg(F.min(F.struct(*TICK_ORDER)).alias("first"))
             .select(*ticker_day, "price", "first.*")
         )
-        with cached(first_at_price) as trades:
+        with staged(first_at_price, "first-trades") as trades:
             closes = _previous_closes(trades.select(*ticker_day).distinct(), read_bars())
             move = relative_change(F.col("price"), F.col("prev_close"))
             size = F.round(move, 6)

@@ -10,15 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barwright.schemas import TABLES
 from barwright.sources.folders import child
-from barwright.sources.scratch import scratch_folder
+from barwright.sources.scratch import overwriter, scratch_folder
 from barwright.sources.tables import read_table, table_path
 
+REPLAY_FILES_PER_BATCH = 4
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
-# State that grows with the feed belongs on disk, and only its changes in the checkpoint.
+# State that grows with the feed belongs on disk, and only its changes in the checkpoint. Counting
+# its rows would cost a further lookup for every trade.
 DISK_STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -67,17 +70,19 @@ def follow_folder(
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of about ``batches`` batches.
+    """A stored input table as a stream of at least ``batches`` batches.
 
     A table of many files is read where it lies; only one of too few is first cut into more.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows_per_file = math.ceil(rows.count() / batches / REPLAY_FILES_PER_BATCH)
+        overwriter(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return follow_folder(spark, folder, table, files_per_batch)
+    files = len(rows.inputFiles())
+    files_per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
+    return follow_folder(spark, folder, table, max(1, files_per_batch))
 
 
 @contextlib.contextmanager

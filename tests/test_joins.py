@@ -42,6 +42,17 @@ def test_salted_join_equals_a_null_safe_join_and_splits_the_hot_key(spark, confi
         assert placed.select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("limit, broadcast", [(5, False), (6, True)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, configured, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    rows = spark.range(50).selectExpr("id", "id % 9 AS key")
+    lookup = spark.range(6).selectExpr("id AS key", "id * 10 AS found")
+    with configured(NO_BROADCASTS):
+        joined = joins.lookup_join(rows, lookup, ["key"], "id")
+        assert ("Broadcast" in plan_of(joined)) == broadcast
+        assert_same_rows(joined, rows.where("key < 6").withColumn("found", F.col("key") * 10))
+
+
 @pytest.mark.parametrize(
     "query", [performance.rolling_sector_correlation, learning.multivariate_bar_anomalies]
 )

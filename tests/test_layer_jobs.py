@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import random
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from barwright.operators.indicators import LOOKBACK, with_indicators
 from barwright.plans import layers, maintenance, sector_history
 from barwright.queries import inputs
 from barwright.queries.catalog import plain_sql
-from barwright.schemas import BAR
+from barwright.schemas import BAR, BOOLEAN, SILVER, fields
 from barwright.sources.layer import LayerMissing
 from barwright.sources.tables import read_table, table_path
 from tests import odd_market
@@ -102,6 +103,41 @@ def test_a_change_reaches_exactly_its_own_bar_and_the_lookback_after_it(spark):
     assert_same_rows(fresh, rebuilt.where(F.col("date").between(day(40), day(40 + LOOKBACK))))
 
 
+def test_only_the_months_within_reach_of_a_change_are_needed(spark):
+    bars = bars_of(spark, DAILY=[1] * 366, WEEKLY=[1] * 366, QUIET=[1] * 366).where(
+        "ticker <> 'WEEKLY' OR weekday(date) = 0"
+    )
+    changes = bars.where("ticker <> 'QUIET' AND date = '2024-09-02'")
+    spans = refresh.spans_within_reach(changes, bars, F.trunc("date", "month"))
+    months = spans.groupBy("ticker").agg(F.sort_array(F.collect_list(F.month("date"))))
+    assert dict(months.collect()) == {"DAILY": [8, 9, 10], "WEEKLY": list(range(4, 13))}
+
+
+@pytest.mark.parametrize("period, length", [("month", 400), ("day", 60)])
+def test_random_changes_leave_gold_equal_to_a_rebuild(spark, settings, period, length):
+    draw = random.Random(length)
+    density = {"A": 1.0, "B": 0.5, "C": 0.05}
+
+    def some_bars(share):
+        days = [(t, day(n)) for t in density for n in range(length) if draw.random() < share(t)]
+        return {key: odd_market.bar(*key, draw.uniform(90, 110)) for key in days}
+
+    def rebuilt():
+        return with_indicators(frame(spark, list(current.values()), SILVER))
+
+    current = some_bars(density.get)
+    gold = layers.gold_layer(spark, dataclasses.replace(settings, period=period)).write(rebuilt())
+    for _ in range(2):
+        changes = some_bars(lambda _: 3 / length)
+        for key, change in changes.items():
+            current[key], change["withdrawn"] = change, draw.random() < 0.4
+            if change["withdrawn"]:
+                del current[key]
+        schema = fields(SILVER, withdrawn=BOOLEAN)
+        maintenance.apply_bar_changes(gold, frame(spark, list(changes.values()), schema))
+    assert_same_rows(gold.read(), rebuilt())
+
+
 def test_a_backfill_replaces_only_its_periods_and_can_be_repeated(spark, settings):
     gold = layers.gold_layer(spark, dataclasses.replace(settings, period="month"))
     right = inputs.gold(spark, settings.data_dir).select(gold.schema.names)

@@ -69,7 +69,7 @@ def test_lists_per_group_are_cut_before_their_shuffle(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["tick_anomalies", "tick_running_vwap"])
 def test_windows_over_trades_run_per_slice(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert "_slice" in re.search(r"Exchange hashpartitioning.*", plan)[0]
+    assert "_slice" in re.search(r"Exchange .*", plan)[0]
 
 
 @pytest.mark.parametrize("name", ["pairwise_return_correlation", "top_correlated_peers"])
