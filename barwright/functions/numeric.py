@@ -33,6 +33,11 @@ def sample_std(value: Column | str) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def steady_mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return clip(F.avg(value), F.min(value), F.max(value))
+
+
+def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """Limit ``value`` to the range from ``low`` to ``high``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -21,8 +21,8 @@ from barwright.sources.scratch import stage
 SPARE_DIRECTIONS = 45
 MAX_PASSES = 50
 
-# Passes end when no factor's captured variance grows by more than this share.
-TOLERANCE = 2e-3
+# Passes end when as many again, at the latest pace, would add less than this share of variance.
+TOLERANCE = 5e-3
 
 # A direction with less than this share of the strongest one's variance is numerical noise.
 RANK_TOLERANCE = 1e-11
@@ -48,12 +48,12 @@ def factor_loadings(
     shares = {f"share_{n}": float(part / total) for n, part in enumerate(captured, 1)}
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_chunks(batches):
+        for rows in in_chunks(batches, len(days)):
             yield pa.record_batch(
                 {
                     "ticker": rows["ticker"],
                     "return_count": pc.list_value_length(rows["days"]).cast(pa.int64()),
-                    "loadings": list(standardised(to_matrix(rows, days)[0]) @ weights),
+                    "loadings": list(standardised(to_matrix(rows, days)) @ weights),
                 }
             )
 
@@ -71,8 +71,8 @@ def _day_weights(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights W such that ``Xᵀ W`` are the loadings, and the variance that each captures."""
     start = np.random.default_rng(seed).standard_normal((len(days), factors + SPARE_DIRECTIONS))
-    basis, before = np.linalg.qr(start)[0], np.zeros(0)
-    for _ in range(MAX_PASSES):
+    basis, before = np.linalg.qr(start)[0], 0.0
+    for passes in range(1, MAX_PASSES + 1):
         image, day_sums = _multiply(series, days, basis)
         # ``basis @ whitening`` gives orthonormal loadings; the SVD turns them to principal ones.
         variances, axes = np.linalg.eigh(basis.T @ image)
@@ -82,7 +82,7 @@ def _day_weights(
         weights, captured = basis @ whitening @ rotation[:factors].T, lengths[:factors] ** 2
 
         spans_all = not real.all() or len(variances) == len(days)
-        if spans_all or (len(before) == len(captured) and np.allclose(before, captured, TOLERANCE)):
+        if spans_all or np.allclose(before, captured, TOLERANCE / passes):
             break
         basis, before = next_basis, captured
     return weights * np.where(day_sums @ weights < 0, -1, 1), captured
@@ -96,8 +96,8 @@ def _multiply(
 
     def share_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(days), width))
-        for rows in in_chunks(batches):
-            scores = standardised(to_matrix(rows, days)[0])
+        for rows in in_chunks(batches, len(days)):
+            scores = standardised(to_matrix(rows, days))
             total += scores.T @ np.column_stack([scores @ basis, np.ones(len(rows))])
         yield pa.record_batch({"day": days, **{f"c{n}": total[:, n] for n in range(width)}})
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import sample_std
+from barwright.functions.numeric import sample_std, steady_mean
 from barwright.models.result import ModelResult, reported
 from barwright.operators.ranking import top
 from barwright.sources.scratch import save, stage
@@ -25,9 +25,9 @@ def cluster_tickers(
     """
     profiles = returns.groupBy("ticker").agg(
         F.count("daily_return").alias("return_count"),
-        F.avg("daily_return").alias("mean_return"),
+        steady_mean("daily_return").alias("mean_return"),
         sample_std("daily_return").alias("volatility"),
-        F.avg(F.log1p(F.greatest("volume", F.lit(0)))).alias("log_volume"),
+        steady_mean(F.log1p(F.greatest("volume", F.lit(0)))).alias("log_volume"),
     )
     tickers = stage(profiles.where(F.col("return_count") >= min_returns), "risk-profiles")
 

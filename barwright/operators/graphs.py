@@ -36,7 +36,7 @@ def minimum_spanning_forest(
     graph = edges.select(
         F.col(source).alias("u"), F.col(target).alias("v"), whole_row.alias("edge")
     )
-    steps, rest = _contract(graph, task_edges)
+    steps, rest = _shrink(graph, task_edges)
 
     def finish(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(pc.field("edge", name), "ascending") for name in rank])
@@ -53,7 +53,7 @@ def connected_components(
 ) -> DataFrame:
     """Each ``node`` joined to another, with its ``component`` (the least node) and its ``size``."""
     low, high = F.least(source, target).alias("u"), F.greatest(source, target).alias("v")
-    steps, rest = _contract(edges.select(low, high, F.struct(low, high).alias("edge")), task_edges)
+    steps, rest = _shrink(edges.select(low, high, F.struct(low, high).alias("edge")), task_edges)
 
     def finish(rows: pa.Table) -> pa.Table:
         nodes, u, v = _numbered_nodes(rows)
@@ -94,8 +94,8 @@ def local_forest(u: np.ndarray, v: np.ndarray, size: int) -> tuple[np.ndarray, n
     return np.flatnonzero(in_forest), least[root]
 
 
-def _contract(graph: DataFrame, task_edges: int) -> tuple[list[Step], DataFrame]:
-    """Contract edges ``u, v, edge`` until at most ``task_edges`` are left."""
+def _shrink(graph: DataFrame, task_edges: int) -> tuple[list[Step], DataFrame]:
+    """Merge the nodes of edges ``u, v, edge`` until at most ``task_edges`` edges are left."""
     steps = []
     graph = stage(graph.where(F.col("u") != F.col("v")), "edges")
     while graph.count() > task_edges:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import relative_change
-from barwright.functions.windows import daily_series, trailing
+from barwright.functions.windows import daily_series, so_far, trailing
 from barwright.schemas import INDICATORS
 
 TREND_PERIOD = 20
@@ -24,6 +24,11 @@ OVERSOLD = 30.0
 # many earlier bars, and a changed bar reaches as many later ones.
 LOOKBACK = TREND_PERIOD + 1
 
+# Spark adds up a sliding frame anew for every row, so longer averages are put together from the
+# sums of short runs of bars. Unlike differences of a running total, that loses no precision.
+LONGEST_PLAIN_PERIOD = 64
+RUN_LENGTH = 16
+
 
 def with_returns(
     bars: DataFrame, price: str = "close", series: WindowSpec | None = None
@@ -49,9 +54,14 @@ def with_moving_averages(
 ) -> DataFrame:
     """Add the mean price ``sma_<period>`` for each period."""
     series = series or daily_series()
-    return bars.withColumns(
-        {f"sma_{period}": F.avg(price).over(trailing(series, period)) for period in periods}
+    summed = bars.withColumns(
+        {
+            "_run_sum": F.sum(price).over(trailing(series, RUN_LENGTH - 1)),
+            "_prices": F.count(price).over(so_far(series)),
+        }
     )
+    means = {f"sma_{period}": _moving_average(price, series, period) for period in periods}
+    return summed.withColumns(means).drop("_run_sum", "_prices")
 
 
 def with_rsi(
@@ -128,6 +138,16 @@ def last_bar_indicators(bars: DataFrame) -> DataFrame:
     return recent.where(F.col("age") == 1).drop("age")
 
 
+def _moving_average(price: str, series: WindowSpec, period: int) -> Column:
+    if period <= LONGEST_PLAIN_PERIOD:
+        return F.avg(price).over(trailing(series, period))
+    runs, rest = divmod(period, RUN_LENGTH)
+    total = F.zeroifnull(F.sum(price).over(series.rowsBetween(-rest, Window.currentRow)))
+    for run in range(runs):
+        total += F.zeroifnull(F.lag("_run_sum", rest + 1 + run * RUN_LENGTH).over(series))
+    return F.try_divide(total, F.col("_prices") - F.lag("_prices", period + 1, 0).over(series))
+
+
 def _gain_and_loss(change: Column) -> dict[str, Column]:
     return {
         "gain": F.when(change > 0, change).otherwise(0.0),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators import correlation
 from barwright.operators.joins import salted_join
-from barwright.operators.series import in_chunks, moving_series, standardised, to_matrix
+from barwright.operators.series import days_held, in_chunks, moving_series, standardised, to_matrix
 from barwright.operators.tiles import TILE_SIDE, Tile, compare_in_tiles
 from barwright.sources.scratch import stage
 
@@ -29,7 +29,7 @@ from barwright.sources.scratch import stage
 MIN_OVERLAP = 0.5
 
 SKETCH_BITS = 1024
-TICKERS_PER_BUCKET = 64
+TICKERS_PER_BUCKET = 256
 
 # Days that only one of two tickers has dilute their cosine; bands are laid out for this much.
 PLANNED_DILUTION = 0.7
@@ -90,7 +90,8 @@ def _sketches(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(batches):
-            matrix, days = to_matrix(rows)
+            days = days_held(rows)
+            matrix = to_matrix(rows, days)
             planes = np.array([_plane_entries(seed, day) for day in days])
             traded = ~np.isnan(matrix)
             length = traded.sum(axis=1)

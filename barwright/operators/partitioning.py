@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_PARTITION = 500_000
+
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 PLACES_PER_PARTITION = 2**33
 
@@ -28,3 +30,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     if partitions <= 2 * rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(partitions, *keys)
     return rows.repartition(*keys)
+
+
+def partitions_for(stored: DataFrame) -> int:
+    """The session's shuffle partitions, or as few as the cores if a stored table is small."""
+    configured = shuffle_partitions(stored)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    return min(configured, max(cores, stored.count() // ROWS_PER_PARTITION))

@@ -19,8 +19,8 @@ RULES = (
 )
 
 
-def with_broken_rules(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each distinct bronze row with ``reasons``: the rules it breaks, joined by commas."""
+def split_by_rules(bronze: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that keep all rules, and the others with the broken ones as ``reasons``."""
     # NaN becomes null, so that no comparison with it holds.
     price = {name: F.nanvl(name, F.lit(None)) for name in PRICES}
     tests = {
@@ -32,16 +32,20 @@ def with_broken_rules(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
         "negative_volume": F.col("volume") < 0,
         "closed_day": F.col("date").isNotNull() & ~F.col("is_session"),
     }
-    reasons = F.concat_ws(",", *[F.when(tests[rule], rule) for rule in RULES])
-    checked = with_session_flag(bronze, calendar).select(*bronze.columns, reasons.alias("reasons"))
-    # Copies go last, so that a filter on the reasons is applied before the shuffle.
-    return checked.distinct()
+    broken = [F.when(tests[rule], rule) for rule in RULES]
+    is_sound = F.coalesce(*broken).isNull()
+    dated = with_session_flag(bronze, calendar)
+    reasons = F.concat_ws(",", *broken).alias("reasons")
+    # Copies go last, so that each row is shuffled for one of the two results only.
+    return (
+        dated.where(is_sound).select(bronze.columns).distinct(),
+        dated.where(~is_sound).select(*bronze.columns, reasons).distinct(),
+    )
 
 
-def failures_per_rule(checked: DataFrame) -> DataFrame:
-    """How many rows of ``with_broken_rules`` break each rule that is broken at all."""
-    broken = checked.where(F.col("reasons") != "")
-    rules = broken.select(F.explode(F.split("reasons", ",")).alias("rule"))
+def failures_per_rule(failed: DataFrame) -> DataFrame:
+    """How many of the failed rows of ``split_by_rules`` break each rule."""
+    rules = failed.select(F.explode(F.split("reasons", ",")).alias("rule"))
     return rules.groupBy("rule").agg(F.count("*").alias("failures"))
 
 

@@ -22,10 +22,14 @@ def spans_within_reach(changes: DataFrame, bars: DataFrame, *span: Column) -> Da
         touched.select(*BAR_KEY, F.lit(False).alias("changed"))
         .union(changes.select(*BAR_KEY, F.lit(True)))
         .groupBy("ticker", *span)
-        .agg(F.min("date").alias("date"), F.count("*").alias("n"), F.max("changed").alias("changed"))
+        .agg(
+            F.min("date").alias("date"),
+            F.count("*").alias("bars"),
+            F.max("changed").alias("changed"),
+        )
     )
-    through = F.sum("n").over(so_far(daily_series()))
-    counted = spans.withColumns({"start": through - F.col("n"), "end": through})
+    through = F.sum("bars").over(so_far(daily_series()))
+    counted = spans.withColumns({"start": through - F.col("bars"), "end": through})
 
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     start, end, changed = F.col("start"), F.col("end"), F.col("changed")

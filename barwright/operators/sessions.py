@@ -18,12 +18,9 @@ def with_session_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 def forward_fill(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per session from a ticker's first bar to its last, carrying closes over gaps."""
     last_covered = F.coalesce(F.date_sub(F.lead("date").over(daily_series()), 1), "date")
-    covering = bars.withColumn("last_covered", last_covered).withColumnRenamed(
-        "date", "source_date"
-    )
-    days = covering.withColumn("date", F.explode(F.sequence("source_date", "last_covered")))
+    covering = bars.withColumns({"source_date": F.col("date"), "last_covered": last_covered})
     is_filled = F.col("source_date") < F.col("date")
-    return days.join(_sessions(calendar), "date", "left_semi").select(
+    return _per_session(covering, "source_date", "last_covered", calendar).select(
         "ticker",
         "date",
         "source_date",
@@ -44,11 +41,8 @@ def missing_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         F.date_add("date", 1).alias("first_blank"),
         F.date_sub(F.lead("date").over(series), 1).alias("last_blank"),
     )
-    blanks = spans.where(F.col("first_blank") <= F.col("last_blank")).select(
-        "ticker", "run", F.explode(F.sequence("first_blank", "last_blank")).alias("date")
-    )
     return (
-        blanks.join(_sessions(calendar), "date", "left_semi")
+        _per_session(spans, "first_blank", "last_blank", calendar)
         .groupBy("ticker", "run")
         .agg(
             F.min("date").alias("gap_start"),
@@ -59,5 +53,18 @@ def missing_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _per_session(spans: DataFrame, first: str, last: str, calendar: DataFrame) -> DataFrame:
+    """Repeat each row, with a new ``date``, for the sessions from ``first`` to ``last``.
+
+    Spans are cut to the calendar beforehand, so a bar misdated by centuries costs nothing.
+    """
+    opens, closes = calendar.agg(F.min("date"), F.max("date")).first()
+    start, end = F.greatest(first, F.lit(opens)), F.least(last, F.lit(closes))
+    days = spans.where(F.col(last).isNotNull() & (start <= end)).withColumn(
+        "date", F.explode(F.sequence(start, end))
+    )
+    return days.join(_sessions(calendar), "date", "left_semi")
+
+
 def _sessions(calendar: DataFrame) -> DataFrame:
     return F.broadcast(calendar.where("is_open"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import relative_change
-from barwright.functions.windows import daily_series, trailing
+from barwright.functions.windows import daily_series, earlier, so_far, trailing
 from barwright.operators import indicators
 
 # Averages closer than this, relative to the long one, differ only by floating-point error.
@@ -51,20 +51,44 @@ def band_breakouts(bars: DataFrame, period: int = 20, width: float = 2.0) -> Dat
 
 
 def highs_and_lows(bars: DataFrame, days: int = 364) -> DataFrame:
-    """Each bar against the highest high and lowest low of the ``days`` calendar days before it."""
-    frame = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
-    extremes = {
-        "window_bars": F.count("*").over(frame),
-        "prior_high": F.max("high").over(frame),
-        "prior_low": F.min("low").over(frame),
-    }
-    has_history = F.col("window_bars") > 0
-    return bars.withColumns(extremes).select(
+    """Each bar against the highest high and lowest low of the ``days`` calendar days before it.
+
+    Spark would walk the whole frame again for every bar. With time cut into blocks of ``days``, a
+    frame is the start of the bar's own block and the end of the block before, and both are running
+    aggregates (van Herk, "A fast algorithm for local minimum and maximum filters", 1992).
+    """
+    day, is_lent = F.unix_date("date"), F.col("shift") == 1
+    block = Window.partitionBy("ticker", "block")
+    forwards = earlier(block.orderBy("offset"))
+    backwards = so_far(block.orderBy(F.desc("offset"), F.desc("shift")))
+
+    placed = bars.withColumns({"block": F.floor(day / days), "offset": F.pmod(day, days)})
+    heads = placed.withColumns(
+        {
+            "head_bars": F.count("*").over(forwards),
+            "head_high": F.max("high").over(forwards),
+            "head_low": F.min("low").over(forwards),
+        }
+    )
+    in_two_blocks = heads.withColumn("shift", F.explode(F.lit([0, 1])))
+    tails = in_two_blocks.withColumn("block", F.col("block") + F.col("shift")).withColumns(
+        {
+            "tail_bars": F.count_if(is_lent).over(backwards),
+            "tail_high": F.max(F.when(is_lent, F.col("high"))).over(backwards),
+            "tail_low": F.min(F.when(is_lent, F.col("low"))).over(backwards),
+        }
+    )
+
+    count = F.col("head_bars") + F.col("tail_bars")
+    high, low = F.greatest("head_high", "tail_high"), F.least("head_low", "tail_low")
+    return tails.where(~is_lent).select(
         "ticker",
         "date",
-        *extremes,
-        (has_history & (F.col("high") > F.col("prior_high"))).alias("is_new_high"),
-        (has_history & (F.col("low") < F.col("prior_low"))).alias("is_new_low"),
+        count.alias("window_bars"),
+        high.alias("prior_high"),
+        low.alias("prior_low"),
+        ((count > 0) & (F.col("high") > high)).alias("is_new_high"),
+        ((count > 0) & (F.col("low") < low)).alias("is_new_low"),
     )
 
 

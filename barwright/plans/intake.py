@@ -46,9 +46,8 @@ def validate_bars(
     bronze: DataFrame, calendar: DataFrame, passed_path: str, quarantine_path: str
 ) -> Validated:
     """Store the distinct bronze rows in two folders, by whether they keep all rules."""
-    checked = quality.with_broken_rules(bronze, calendar)
-    passed = save(checked.where(F.col("reasons") == "").drop("reasons"), passed_path)
-    quarantined = save(checked.where(F.col("reasons") != ""), quarantine_path)
+    sound, failed = quality.split_by_rules(bronze, calendar)
+    passed, quarantined = save(sound, passed_path), save(failed, quarantine_path)
     counted = dict(quality.failures_per_rule(quarantined).collect())
     failures = {rule: counted.get(rule, 0) for rule in quality.RULES}
     log.info("failures per rule: %s", failures)

@@ -1,6 +1,8 @@
 """Keep stored layers current without rebuilding them. Every job here can safely be repeated."""
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from barwright.sources.layer import Layer
 from barwright.sources.scratch import staged
 from barwright.sources.tables import read_table
 
+# A change needs some three months of bars, so denser changes need most of the table anyway.
+SPARSE_BARS_PER_CHANGE = 100
+
 
 def merge_into_silver(silver: Layer, updates: DataFrame, sector_map: DataFrame) -> None:
     """Merge new, corrected and withdrawn bars; batches of updates may come in any order."""
@@ -30,23 +35,14 @@ def refresh_gold(gold: Layer, updates: DataFrame, sector_map: DataFrame) -> None
 def apply_bar_changes(gold: Layer, changes: DataFrame, version: str | None = None) -> None:
     """Merge one change per bar, a new version or ``withdrawn``, into a table of indicators.
 
-    A new session touches nearly every ticker, so of each only the months around its changes are
-    read in full. With ``version``, a new version counts only if that column is higher.
+    With ``version``, a new version counts only if that column is higher than the stored one.
     """
-    month = F.trunc("date", "month")
-    with staged(changes, "bar-changes") as changes:
-        spans = refresh.spans_within_reach(changes, gold.read(), month, gold.partitioning.value)
-        with staged(spans, "spans") as spans:
-            nearby = (
-                gold.read(gold.partitions_of(spans))
-                .withColumn("month", month)
-                .join(spans.withColumn("month", month), ["ticker", "month"], "left_semi")
-                .select(changes.drop("withdrawn").columns)
-            )
-            rows = refresh.rows_reached_by(changes, nearby, version).unionByName(
-                changes.where("withdrawn"), allowMissingColumns=True
-            )
-            gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
+    with staged(changes, "bar-changes") as changes, _history_around(changes, gold) as history:
+        bars = history.select(changes.drop("withdrawn").columns)
+        rows = refresh.rows_reached_by(changes, bars, version).unionByName(
+            changes.where("withdrawn"), allowMissingColumns=True
+        )
+        gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
 
 
 def update_layers(spark: SparkSession, settings: Settings) -> None:
@@ -78,3 +74,21 @@ def backfill_gold(
         gold.partitions_of(days),
         lambda stored: stored.where(~F.col("date").between(first, last)).unionByName(rebuilt),
     )
+
+
+@contextlib.contextmanager
+def _history_around(changes: DataFrame, gold: Layer) -> Iterator[DataFrame]:
+    """The stored rows that ``changes`` can affect or rest on; never those of another ticker.
+
+    A new session changes nearly every ticker by one bar. For such sparse changes the months around
+    them are looked up first, and only those are read in full.
+    """
+    stored = gold.read()
+    if stored.count() <= SPARSE_BARS_PER_CHANGE * changes.count():
+        yield stored.join(changes.select("ticker").distinct(), "ticker", "left_semi")
+        return
+    month = F.trunc("date", "month")
+    wanted = refresh.spans_within_reach(changes, stored, month, gold.partitioning.value)
+    with staged(wanted, "spans") as spans:
+        nearby = gold.read(gold.partitions_of(spans)).withColumn("month", month)
+        yield nearby.join(spans.withColumn("month", month), ["ticker", "month"], "left_semi")

@@ -1,10 +1,10 @@
 """Jobs that read stored layers and deliver sets of report tables."""
 
-import functools
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ class Dashboard:
             self.tables[name].withColumns({"report": F.lit(name), "value": F.col(figure)})
             for name, figure in RANKED_FIGURES.items()
         ]
-        return functools.reduce(DataFrame.union, [table.to(REPORT_LINES) for table in lines])
+        return reduce(DataFrame.union, [table.to(REPORT_LINES) for table in lines])
 
 
 def refresh_dashboard(
@@ -70,29 +70,30 @@ def refresh_dashboard(
         log.warning(notice)
         # Nothing more is computed, but empty reports replace those of the last refresh.
         chosen = chosen.limit(0)
-    tables = {
-        "filter_choices": dashboard.filter_choices(gold),
-        "market_overview": dashboard.overview(chosen),
-        "top_volatile_tickers": dashboard.most_volatile(chosen, rows),
-        "sector_performance": dashboard.sector_performance(chosen),
-        "extreme_moves": dashboard.extreme_moves(chosen, dashboard.MOVES_PER_ROW * rows),
-        "consistent_performers": dashboard.consistent_performers(chosen, rows),
-        "overbought_tickers": dashboard.overbought(chosen, rows),
-        "oversold_tickers": dashboard.oversold(chosen, rows),
+    moves = dashboard.MOVES_PER_ROW * rows
+    reports = {
+        "filter_choices": partial(dashboard.filter_choices, gold),
+        "market_overview": partial(dashboard.overview, chosen),
+        "top_volatile_tickers": partial(dashboard.most_volatile, chosen, rows),
+        "sector_performance": partial(dashboard.sector_performance, chosen),
+        "extreme_moves": partial(dashboard.extreme_moves, chosen, moves),
+        "consistent_performers": partial(dashboard.consistent_performers, chosen, rows),
+        "overbought_tickers": partial(dashboard.overbought, chosen, rows),
+        "oversold_tickers": partial(dashboard.oversold, chosen, rows),
     }
-    return Dashboard(deliver(spark, tables, child(settings.jobs_path, "dashboard")), notice)
+    return Dashboard(deliver(spark, reports, child(settings.jobs_path, "dashboard")), notice)
 
 
 def summarise_gold(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
     """Deliver the four summary tables of stored gold."""
     gold = gold_layer(spark, settings).read().select(*summaries.SUMMARY_COLUMNS)
-    tables = {
-        "sector_summary": summaries.sector_summary(gold),
-        "top_tickers_by_mean_return": summaries.best_tickers(gold),
-        "anomaly_flag_counts": summaries.flag_counts(gold),
-        "top_zscore_bars": summaries.highest_z_scores(gold),
+    reports = {
+        "sector_summary": partial(summaries.sector_summary, gold),
+        "top_tickers_by_mean_return": partial(summaries.best_tickers, gold),
+        "anomaly_flag_counts": partial(summaries.flag_counts, gold),
+        "top_zscore_bars": partial(summaries.highest_z_scores, gold),
     }
-    return deliver(spark, tables, child(settings.jobs_path, "summary"))
+    return deliver(spark, reports, child(settings.jobs_path, "summary"))
 
 
 def total_closes(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
@@ -110,12 +111,13 @@ def total_closes(spark: SparkSession, settings: Settings, source: str | None = N
 
 
 def deliver(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
-    """Save tables below ``folder``. They run side by side, as each ends in a step of few tasks."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        saving = {
-            name: pool.submit(inheritable_thread_target(spark)(save), table, child(folder, name))
-            for name, table in tables.items()
-        }
-    return {name: future.result() for name, future in saving.items()}
+    """Save reports below ``folder``. They run side by side, as each ends in a step of few tasks."""
+
+    def run(name: str) -> DataFrame:
+        return save(reports[name](), child(folder, name))
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in reports}
+    return {name: future.result() for name, future in runs.items()}

@@ -131,7 +131,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_anomalous_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many tickers spiked or crashed per month, year and overall, from stored sketches."""
+    """About how many tickers spiked or crashed per month, year and overall, from sketches."""
     monthly = summaries.monthly_anomaly_sketches(inputs.indicator_rows(spark, data_dir))
     return summaries.anomalous_ticker_estimates(stage(monthly, "monthly-anomalies"))
 

@@ -18,7 +18,8 @@ lines AS (
            row_number() OVER (ORDER BY daily_return_pct DESC, volatility_pct, ticker)
     FROM latest WHERE volatility_pct < 2.5 AND daily_return_pct > 0
     UNION ALL
-    SELECT 'overbought_tickers', ticker, NULL, rsi, 10, row_number() OVER (ORDER BY rsi DESC, ticker)
+    SELECT 'overbought_tickers', ticker, NULL, rsi, 10,
+           row_number() OVER (ORDER BY rsi DESC, ticker)
     FROM latest WHERE rsi > 70
     UNION ALL
     SELECT 'oversold_tickers', ticker, NULL, rsi, 10, row_number() OVER (ORDER BY rsi, ticker)

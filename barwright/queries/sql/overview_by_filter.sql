@@ -4,7 +4,8 @@ SELECT scope, choice, count(*) AS rows,
        round(avg(volatility_20) * 100, 2) AS avg_volatility_pct,
        min(date) AS min_date, max(date) AS max_date
 FROM (
-    SELECT *, unnest(['all', 'ticker', 'sector']) AS scope, unnest(['All', ticker, sector]) AS choice
+    SELECT *, unnest(['all', 'ticker', 'sector']) AS scope,
+           unnest(['All', ticker, sector]) AS choice
     FROM gold
 )
 WHERE choice <> ''

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.operators.partitioning import partitions_for
 from barwright.queries import inputs
 from barwright.sources.scratch import scratch_folder, stage
+from barwright.sources.tables import read_table
 from barwright.streaming import bars, feed
 from barwright.streaming.runner import StreamJob, replay_table
 
@@ -37,21 +39,23 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one-minute bars from the live feed and set very late trades aside."""
     trades = replay_table(spark, data_dir, "price_ticks")
     folders = scratch_folder(spark, "minute-bars"), scratch_folder(spark, "late-trades")
-    return _caught_up(feed.interval_bars_job(trades, *folders))
+    return _caught_up(feed.interval_bars_job(trades, *folders), _state_partitions(spark, data_dir))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a snapshot of each ticker's latest trade and its totals for that day."""
     trades = replay_table(spark, data_dir, "price_ticks")
     sector_map = inputs.sector_map(spark, data_dir)
-    return _caught_up(feed.latest_quotes_job(trades, sector_map, scratch_folder(spark, "quotes")))
+    job = feed.latest_quotes_job(trades, sector_map, scratch_folder(spark, "quotes"))
+    return _caught_up(job, _state_partitions(spark, data_dir))
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the traded value per sector in 15-minute windows that slide by 5."""
     trades = replay_table(spark, data_dir, "price_ticks")
     path = scratch_folder(spark, "turnover")
-    return _caught_up(feed.sector_turnover_job(trades, inputs.sector_map(spark, data_dir), path))
+    job = feed.sector_turnover_job(trades, inputs.sector_map(spark, data_dir), path)
+    return _caught_up(job, _state_partitions(spark, data_dir))
 
 
 def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +72,9 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(feed.feed_gaps_job(trades, scratch_folder(spark, "gaps")))
 
 
-def _caught_up(job: StreamJob) -> DataFrame:
-    return job.catch_up(scratch_folder(job.spark, "stream-checkpoint"))
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    return partitions_for(read_table(spark, data_dir, "price_ticks"))
+
+
+def _caught_up(job: StreamJob, partitions: int | None = None) -> DataFrame:
+    return job.catch_up(scratch_folder(job.spark, "stream-checkpoint"), partitions)

@@ -108,7 +108,7 @@ class Layer:
 
         def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
             added = (changes if delete is None else changes.where(~delete)).select(stored.columns)
-            if version is not None and stored.inputFiles():
+            if version is not None and not stored.isEmpty():
                 rivals = stored.join(changes, list(key), "left_semi")
                 added = newest(added.unionByName(rivals), key, version)
             return stored.join(changes, list(key), "left_anti").unionByName(added)

@@ -10,7 +10,7 @@ from barwright.operators.partitioning import spread
 from barwright.schemas import BAR, PRICES
 
 LINE_END = r"\r?\n"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 NULL_TEXTS = ("", "null")
 LINES_PER_CHUNK = 1024
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.clock import interval_start, micros, micros_between, utc_date
 from barwright.functions.numeric import relative_change
-from barwright.functions.windows import earlier, so_far
+from barwright.functions.windows import earlier
 from barwright.operators.cleaning import newest, with_sector
 from barwright.operators.joins import as_of_join, salted_join
 from barwright.operators.ticks import LATE_AFTER, TICK_ORDER, bar_figures, is_late, is_trade
@@ -231,7 +231,7 @@ def feed_gaps_job(feed: DataFrame, path: str, silence: dt.timedelta = SILENCE) -
             stored.drop("gap_end")
             .unionByName(new)
             .withColumn("follows_gap", pause > micros(silence))
-            .withColumn("spell", F.count_if("follows_gap").over(so_far(day)))
+            .withColumn("spell", F.count_if("follows_gap").over(day))
             .groupBy("ticker", "date", "spell")
             .agg(F.min("active_from").alias("active_from"), F.max("gap_start").alias("gap_start"))
             .withColumn("gap_end", F.lead("active_from").over(day))

@@ -1,14 +1,14 @@
 """Reading folders as streams, and running a job that merges each batch into a stored table."""
 
-import contextlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barwright.schemas import TABLES
+from barwright.session import overridden
 from barwright.sources.folders import child
 from barwright.sources.scratch import overwriter, scratch_folder
 from barwright.sources.tables import read_table, table_path
@@ -17,7 +17,7 @@ REPLAY_FILES_PER_BATCH = 4
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # State that grows with the feed belongs on disk, and only its changes in the checkpoint. Counting
-# its rows would cost a further lookup for every trade.
+# its rows would cost a further lookup for every trade. A session's own values take precedence.
 DISK_STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -37,9 +37,20 @@ class StreamJob:
     writers: dict[str, DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, checkpoint_path: str, **trigger) -> list[StreamingQuery]:
-        """Start the job, for example with ``processingTime="10 seconds"``, and return at once."""
-        with _state_on_disk(self.spark):
+    def start(
+        self, checkpoint_path: str, partitions: int | None = None, **trigger
+    ) -> list[StreamingQuery]:
+        """Start the job, for example with ``processingTime="10 seconds"``, and return at once.
+
+        ``partitions`` overrides the session's shuffle partitions. Each is a state store that every
+        batch must commit, and the first start fixes their number for good.
+        """
+        conf = self.spark.conf
+        settings = {name: conf.get(name, value) for name, value in DISK_STATE_SETTINGS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the session's settings as it starts.
+        with overridden(self.spark, settings):
             return [
                 writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
                     checkpointLocation=child(checkpoint_path, name)
@@ -47,9 +58,9 @@ class StreamJob:
                 for name, writer in self.writers.items()
             ]
 
-    def catch_up(self, checkpoint_path: str) -> DataFrame:
+    def catch_up(self, checkpoint_path: str, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the stored table."""
-        queries = self.start(checkpoint_path, availableNow=True)
+        queries = self.start(checkpoint_path, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -63,7 +74,8 @@ def follow_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -83,16 +95,3 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     files = len(rows.inputFiles())
     files_per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
     return follow_folder(spark, folder, table, max(1, files_per_batch))
-
-
-@contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts; those the user has set are kept."""
-    unset = [name for name in DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, DISK_STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

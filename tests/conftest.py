@@ -1,16 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
-import contextlib
+import functools
 import os
 
 import pytest
 
 from barwright.config import Settings
-from barwright.session import build_session
+from barwright.session import build_session, overridden
 from tests import odd_market
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,22 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextlib.contextmanager
-    def changed(settings):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return functools.partial(overridden, spark)
 
 
 @pytest.fixture(scope="session")

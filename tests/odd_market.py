@@ -1,4 +1,4 @@
-"""A small market full of awkward rows. All of it, the damaged files too, is made up for the tests."""
+"""A small market full of awkward rows. All of it, damaged files too, is made up for the tests."""
 
 import datetime as dt
 import functools
@@ -92,7 +92,8 @@ def _bars(random: np.random.Generator) -> list[dict]:
     rows += [bar("FLAT", day, 0.1) for day in SESSIONS[-130:]]
     rows += [bar("RISE", day, 1.5**n) for n, day in enumerate(recent)]
     rows += [bar("FALL", day, 500.0 - n * n / 7) for n, day in enumerate(recent)]
-    rows += [bar("ZERO", day, [3.1, 0.0, -2.3, 4.7][n % 4] * (9 + n)) for n, day in enumerate(recent)]
+    through_zero = [3.1, 0.0, -2.3, 4.7]
+    rows += [bar("ZERO", day, through_zero[n % 4] * (9 + n)) for n, day in enumerate(recent)]
     rows += [bar("ONE", recent[-1], 5.0), bar("TWO", recent[0], 5.0), bar("TWO", recent[5], 6.1)]
     rows += [bar("RARE", day, 50 + 9 * random.random()) for day in SESSIONS[::33]]
     rows += [bar("OLD", dt.date(1969, 12, 20) + dt.timedelta(n), 9 + n % 7 / 3) for n in range(25)]
@@ -153,7 +154,8 @@ def _ticks(random: np.random.Generator) -> list[dict]:
     pauses = (0, 600, 1200.000001, 1201)
     rows += [tick("TWO", noon + dt.timedelta(seconds=s), 6.1 * 1.02) for s in pauses]
     rows += [tick("FLAT", noon + dt.timedelta(seconds=s), 0.1, 3) for s in range(30)]
-    rows += [tick("OLD", utc(1970, 1, 1) + dt.timedelta(seconds=s), 20.0) for s in (-700.5, -0.5, 0)]
+    epoch = utc(1970, 1, 1)
+    rows += [tick("OLD", epoch + dt.timedelta(seconds=s), 20.0) for s in (-700.5, -0.5, 0)]
     rows += [tick("ZERO", utc(2024, 12, day, 9), 5.0) for day in range(23, 31)]
     rows += [tick("BANK", noon, price) for price in (None, NAN, 0.0, -1.0)]
     rows += [tick("BANK", noon, 1.0, volume) for volume in (None, 0, -1)]
@@ -223,7 +225,7 @@ def _price_files() -> list[dict]:
     line = "2024-02-29,1,2.5,-0.5,2,1.75,300"
     bodies = [
         f"{header}\n{line}\n\n{line}\n{header}\n2024-03-01,1,2\n{line},9",
-        f"﻿{header}\r\n{line}\r\n\r\n2024-03-01,,null,,3,,\r\n{line}\r",
+        f"\ufeff{header}\r\n{line}\r\n\r\n2024-03-01,,null,,3,,\r\n{line}\r",
         "note,VOLUME,close,date\nx,-5,3.25,2024-01-02\n,1234567890123456789,1,2024-01-03",
         "date,close\n2023-02-29,1\n2024-1-2,1\n02-01-2024,1\nnull,1\n2024-01-02 ,1\n0000-01-01,1",
         "date,close\n" + "\n".join(f"2024-01-02,{p}" for p in ("1.", ".5", "1e3", "+1", " 1", "٣")),

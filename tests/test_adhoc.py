@@ -1,4 +1,4 @@
-"""Users' SQL may read gold and do nothing else. The hostile texts here are made up for the tests."""
+"""Users' SQL may read gold and do nothing else. The hostile texts are made up for the tests."""
 
 import pytest
 
@@ -23,7 +23,7 @@ def gold(spark):
         ("SELECT ticker FROM gold WHERE close > (SELECT avg(close) FROM gold)", ["B"]),
         ("SELECT sum(close) OVER w FROM gold WINDOW w AS (ORDER BY close)", [1, 3, 8]),
         ("SELECT '{insert} reflect(' FROM gold LIMIT 1", ["{insert} reflect("]),
-        ("SELECT transform(array(close), x -> x + 1)[0] FROM gold WHERE close BETWEEN 4 AND 6", [6]),
+        ("SELECT transform(array(close), x -> -x)[0] FROM gold WHERE close BETWEEN 4 AND 6", [-5]),
         ("SELECT n FROM gold LATERAL VIEW explode(array(7)) AS n WHERE ticker LIKE 'B%'", [7]),
     ],
 )

@@ -68,7 +68,8 @@ def test_listed_pairs(spark, returns):
 def test_a_long_watchlist_is_split_into_tiles(spark, returns):
     lists = spark.createDataFrame([(7, list(returns))], "list_id long, tickers array<string>")
     pairs = correlation.watchlist_correlation(packed(spark, returns), lists, SMALL_SIDE)
-    assert_same_rows(pairs.where("list_id = 7").drop("list_id"), as_table(all_correlations(returns)))
+    expected = as_table(all_correlations(returns))
+    assert_same_rows(pairs.where("list_id = 7").drop("list_id"), expected)
 
 
 @pytest.mark.parametrize("operator", [correlation.closest_peers, correlation.correlation_clusters])
@@ -110,7 +111,9 @@ def test_the_search_finds_most_strong_pairs_and_no_others(spark, request, tables
 
 
 @pytest.mark.parametrize("difficulty", ["half_overlap", "outlier_elsewhere", "shared_crash"])
-def test_the_search_finds_difficult_pairs_among_many_tickers(spark, difficulty):
+def test_the_search_finds_difficult_pairs_among_many_tickers(spark, monkeypatch, difficulty):
+    # Smaller buckets give the wider, more selective bands of a market sixteen times this size.
+    monkeypatch.setattr(pair_search, "TICKERS_PER_BUCKET", 16)
     random = np.random.default_rng(2)
     one, noise = random.normal(0, 0.01, (2, 600, 500))
     other = 0.8 * one + 0.6 * noise

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.functions.windows import daily_series, trailing
 from barwright.operators import indicators, smoothing
 from barwright.queries import inputs, technical
 from barwright.schemas import GOLD
-from tests.building import bars_of, expected_frame, in_date_order
+from tests.building import bars_of, day, expected_frame, in_date_order
 from tests.comparing import assert_same_rows
 
 
@@ -19,6 +20,16 @@ def test_a_period_spans_one_more_bar_and_starts_with_what_there_is(spark):
     assert in_date_order(averages, "sma_2") == [1, 1.5, 2, 3, 5]
 
 
+@pytest.mark.parametrize("period", [65, 79, 80, 200])
+def test_long_averages_equal_a_plain_window_also_with_null_prices(spark, period):
+    bars = bars_of(spark, A=[n * n % 101 / 7 for n in range(450)]).withColumn(
+        "close", F.when(~F.col("date").between(day(100), day(190)), F.col("close"))
+    )
+    plain = F.avg("close").over(trailing(daily_series(), period))
+    expected = bars.withColumn(f"sma_{period}", plain)
+    assert_same_rows(indicators.with_moving_averages(bars, [period]), expected)
+
+
 def test_a_period_must_be_positive(spark):
     with pytest.raises(ValueError, match="at least 1"):
         indicators.with_rsi(bars_of(spark, A=[1]), 0)
@@ -56,7 +67,8 @@ def test_volatility_needs_two_returns_and_is_exactly_zero_for_equal_ones(spark):
 
 
 @pytest.mark.parametrize(
-    "closes, flag", [([9] * 5 + [18], "NORMAL"), ([9] * 6 + [18], "SPIKE"), ([9] * 6 + [1], "CRASH")]
+    "closes, flag",
+    [([9] * 5 + [18], "NORMAL"), ([9] * 6 + [18], "SPIKE"), ([9] * 6 + [1], "CRASH")],
 )
 def test_an_outlier_is_part_of_its_own_window_so_it_takes_six_returns(spark, closes, flag):
     gold = indicators.with_indicators(bars_of(spark, A=closes))

@@ -43,7 +43,7 @@ def test_salted_join_equals_a_null_safe_join_and_splits_the_hot_key(spark, confi
 
 
 @pytest.mark.parametrize("limit, broadcast", [(5, False), (6, True)])
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, configured, monkeypatch, limit, broadcast):
+def test_only_a_small_lookup_is_broadcast(spark, configured, monkeypatch, limit, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     rows = spark.range(50).selectExpr("id", "id % 9 AS key")
     lookup = spark.range(6).selectExpr("id AS key", "id * 10 AS found")

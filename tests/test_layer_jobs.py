@@ -114,7 +114,8 @@ def test_only_the_months_within_reach_of_a_change_are_needed(spark):
 
 
 @pytest.mark.parametrize("period, length", [("month", 400), ("day", 60)])
-def test_random_changes_leave_gold_equal_to_a_rebuild(spark, settings, period, length):
+def test_sparse_changes_leave_gold_equal_to_a_rebuild(spark, settings, monkeypatch, period, length):
+    monkeypatch.setattr(maintenance, "SPARSE_BARS_PER_CHANGE", 0)
     draw = random.Random(length)
     density = {"A": 1.0, "B": 0.5, "C": 0.05}
 
@@ -148,8 +149,9 @@ def test_a_backfill_replaces_only_its_periods_and_can_be_repeated(spark, setting
 
     before = set(gold.locations())
     bars = inputs.bars(spark, settings.data_dir)
+    sector_map = inputs.sector_map(spark, settings.data_dir)
     for _ in range(2):
-        maintenance.backfill_gold(gold, bars, inputs.sector_map(spark, settings.data_dir), first, last)
+        maintenance.backfill_gold(gold, bars, sector_map, first, last)
     replaced = {Path(path).name for path in before - set(gold.locations())}
     assert replaced == {"month=202402", "month=202403"}
     assert_same_rows(gold.read(), right.where(in_range).union(spoiled.where(~in_range)))

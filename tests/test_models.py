@@ -59,16 +59,16 @@ def test_the_forecast_beats_unchanged_volatility(spark, request, tmp_path, table
     examples = expected_frame(
         data_dir,
         """SELECT *, lead(now, 21) OVER (PARTITION BY ticker ORDER BY date) AS later
-           FROM (SELECT ticker, date,
-                     stddev_samp(r) OVER (PARTITION BY ticker ORDER BY date ROWS 20 PRECEDING) AS now
-                 FROM total_returns)
+           FROM (SELECT ticker, date, stddev_samp(r) OVER recent AS now FROM total_returns
+                 WINDOW recent AS (PARTITION BY ticker ORDER BY date ROWS 20 PRECEDING))
            QUALIFY now + later IS NOT NULL AND date >= '2024-07-01'""",
     )
     result = volatility_of(inputs.bars(spark, data_dir), JULY, tmp_path / "model")
     scored = examples.merge(result.rows.toPandas(), on=["ticker", "date"])
     assert len(scored) == len(examples) == result.rows.count()
     assert np.allclose(scored[["volatility_20", "future_volatility"]], scored[["now", "later"]])
-    errors = [np.sqrt(np.mean((guess - scored.later) ** 2)) for guess in (scored.forecast, scored.now)]
+    guesses = scored.forecast, scored.now
+    errors = [np.sqrt(np.mean((guess - scored.later) ** 2)) for guess in guesses]
     assert (scored.forecast >= 0).all() and errors[0] < limit * errors[1]
     assert list(result.metrics.values()) == pytest.approx(errors)
 

@@ -49,7 +49,7 @@ def test_versions_fold_before_the_first_shuffle(spark, small_dir):
     assert re.search(r"HashAggregate.*partial_max_by", below_shuffle)
 
 
-def test_a_sector_map_too_large_to_broadcast_costs_the_bars_no_shuffle(spark, small_dir, configured):
+def test_a_large_sector_map_costs_the_bars_no_shuffle(spark, small_dir, configured):
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(inputs.gold(spark, small_dir))
     assert "Broadcast" not in plan and plan.count("Exchange ") == 3

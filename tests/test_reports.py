@@ -82,7 +82,8 @@ def test_the_summary_job_delivers_its_further_tables(spark, stored):
 @pytest.mark.parametrize("preview", [reports.gold_row_preview, reports.gold_partition_preview])
 def test_previews_show_distinct_true_gold_rows(spark, odd_dir, preview):
     shown = preview(spark, odd_dir).toArrow().select(summaries.SUMMARY_COLUMNS)
-    gold = inputs.gold(spark, odd_dir).join(spark.createDataFrame(shown), ["ticker", "date"], "semi")
+    shown_keys = spark.createDataFrame(shown)
+    gold = inputs.gold(spark, odd_dir).join(shown_keys, ["ticker", "date"], "semi")
     assert len(shown) >= 10
     assert_same_rows(shown, gold.select(*summaries.SUMMARY_COLUMNS))
 
