@@ -12,7 +12,7 @@ from barwright.sources.layer import PERIODS
 class Settings:
     """Where the jobs read and write, and which dates they land.
 
-    ``data_dir`` holds the input tables. ``jobs_path`` takes reports, quarantines, models and the
+    ``data_dir`` holds the input tables. ``jobs_path`` takes reports, quarantines, streams and the
     jobs' records of progress. ``end_date`` is exclusive. ``keep_nan`` lets NaN prices into silver.
     ``period`` divides silver and gold; a merge rewrites whole periods, so a large market is better
     off with ``month``. ``feed_horizon_hours`` is how far the trade feed can lag, if that is known.

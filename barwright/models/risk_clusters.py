@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import sample_std, steady_mean
 from barwright.models.result import ModelResult, reported
 from barwright.operators.ranking import top
-from barwright.sources.scratch import save, stage
+from barwright.sources.scratch import stage
 
 FEATURES = ("mean_return", "volatility", "log_volume")
 MAX_ITERATIONS = 200
@@ -20,8 +20,8 @@ def cluster_tickers(
 ) -> ModelResult:
     """Give each ticker with enough returns a ``cluster_id``, from 1 by rising mean volatility.
 
-    ``model_path`` gets one row per group: its centre, and the means and deviations that scale
-    the features.
+    ``model_path`` must be new. It gets one row per group: its centre, and the means and
+    deviations that scale the features.
     """
     profiles = returns.groupBy("ticker").agg(
         F.count("daily_return").alias("return_count"),
@@ -56,8 +56,9 @@ def cluster_tickers(
             "feature_deviations": F.lit(deviations).cast("array<double>"),
         }
     )
-    saved = save(numbered.withColumnRenamed("position", "cluster_id"), model_path)
-    rows = assigned.join(F.broadcast(saved.select("prediction", "cluster_id")), "prediction")
+    numbered.withColumnRenamed("position", "cluster_id").write.parquet(model_path)
+    numbers = returns.sparkSession.read.schema("prediction int, cluster_id int").parquet(model_path)
+    rows = assigned.join(F.broadcast(numbers), "prediction")
     return reported(
         "risk clusters", rows.select("ticker", *FEATURES, "cluster_id"), squared_distances=cost
     )

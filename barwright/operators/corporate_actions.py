@@ -48,7 +48,8 @@ def with_cause(bars: DataFrame, actions: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") == kind, F.col("date"))).over(series).alias(f"last_{kind}")
         for kind in CAUSES
     ]
-    timeline = standing_actions(actions).select("ticker", "date", *last_of_kind).distinct()
+    relevant = standing_actions(actions).where(F.col("kind").isin(*CAUSES))
+    timeline = relevant.select("ticker", "date", *last_of_kind).distinct()
     cause = F.coalesce(
         *[F.when(F.col(f"last_{kind}") > F.col("previous_date"), kind) for kind in CAUSES],
         F.lit("none"),

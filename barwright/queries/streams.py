@@ -1,27 +1,33 @@
-"""The streaming jobs, each fed a stored table in several batches until it has caught up."""
+"""The streaming jobs, each fed a stored table in several batches until it has caught up.
+
+Called again with the same ``work_dir``, a query that was stopped resumes from its checkpoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators.partitioning import partitions_for
 from barwright.queries import inputs
-from barwright.sources.scratch import scratch_folder, stage
-from barwright.sources.tables import read_table
+from barwright.sources.folders import child
+from barwright.sources.scratch import staged
 from barwright.streaming import bars, feed
-from barwright.streaming.runner import StreamJob, replay_table
+from barwright.streaming.replay import Replay
 
 
-def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep silver current as bronze rows arrive."""
-    bronze = replay_table(spark, data_dir, "daily_bars")
+    replay = Replay(spark, data_dir, "daily_bars", work_dir)
     sector_map = inputs.sector_map(spark, data_dir)
-    return _caught_up(bars.silver_job(bronze, sector_map, scratch_folder(spark, "silver")))
+    return replay.run(bars.silver_job(replay.stream, sector_map, replay.table_path))
 
 
-def stream_gold_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_indicators(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep indicators current as bars arrive, correcting them for late and restated bars."""
-    bronze = replay_table(spark, data_dir, "daily_bars")
-    job = bars.gold_job(bronze, inputs.sector_map(spark, data_dir), scratch_folder(spark, "gold"))
-    return _caught_up(job).select(
+    replay = Replay(spark, data_dir, "daily_bars", work_dir)
+    sector_map = inputs.sector_map(spark, data_dir)
+    return replay.run(bars.gold_job(replay.stream, sector_map, replay.table_path)).select(
         "ticker",
         "date",
         "sector",
@@ -35,46 +41,43 @@ def stream_gold_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_bars(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Build one-minute bars from the live feed and set very late trades aside."""
-    trades = replay_table(spark, data_dir, "price_ticks")
-    folders = scratch_folder(spark, "minute-bars"), scratch_folder(spark, "late-trades")
-    return _caught_up(feed.interval_bars_job(trades, *folders), _state_partitions(spark, data_dir))
+    replay = Replay(spark, data_dir, "price_ticks", work_dir)
+    late_path = child(replay.work_dir, "late")
+    return replay.run(feed.interval_bars_job(replay.stream, replay.table_path, late_path))
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a snapshot of each ticker's latest trade and its totals for that day."""
-    trades = replay_table(spark, data_dir, "price_ticks")
+    replay = Replay(spark, data_dir, "price_ticks", work_dir)
     sector_map = inputs.sector_map(spark, data_dir)
-    job = feed.latest_quotes_job(trades, sector_map, scratch_folder(spark, "quotes"))
-    return _caught_up(job, _state_partitions(spark, data_dir))
+    return replay.run(feed.latest_quotes_job(replay.stream, sector_map, replay.table_path))
 
 
-def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sector_turnover(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Follow the traded value per sector in 15-minute windows that slide by 5."""
-    trades = replay_table(spark, data_dir, "price_ticks")
-    path = scratch_folder(spark, "turnover")
-    job = feed.sector_turnover_job(trades, inputs.sector_map(spark, data_dir), path)
-    return _caught_up(job, _state_partitions(spark, data_dir))
+    replay = Replay(spark, data_dir, "price_ticks", work_dir)
+    sector_map = inputs.sector_map(spark, data_dir)
+    return replay.run(feed.sector_turnover_job(replay.stream, sector_map, replay.table_path))
 
 
-def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_move_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Alert once a day per direction when a price moves 2% or more from the previous close."""
-    trades = replay_table(spark, data_dir, "price_ticks")
-    closes = stage(inputs.bars(spark, data_dir).select("ticker", "date", "close"), "closes")
-    path = scratch_folder(spark, "alerts")
-    return _caught_up(feed.price_alerts_job(trades, lambda: closes, path))
+    replay = Replay(spark, data_dir, "price_ticks", work_dir)
+    with staged(inputs.bars(spark, data_dir).select("ticker", "date", "close"), "closes") as closes:
+        return replay.run(feed.price_alerts_job(replay.stream, lambda: closes, replay.table_path))
 
 
-def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Detect silences of more than ten minutes in a ticker's live feed."""
-    trades = replay_table(spark, data_dir, "price_ticks")
-    return _caught_up(feed.feed_gaps_job(trades, scratch_folder(spark, "gaps")))
-
-
-def _state_partitions(spark: SparkSession, data_dir: str) -> int:
-    return partitions_for(read_table(spark, data_dir, "price_ticks"))
-
-
-def _caught_up(job: StreamJob, partitions: int | None = None) -> DataFrame:
-    return job.catch_up(scratch_folder(job.spark, "stream-checkpoint"), partitions)
+    replay = Replay(spark, data_dir, "price_ticks", work_dir)
+    return replay.run(feed.feed_gaps_job(replay.stream, replay.table_path))

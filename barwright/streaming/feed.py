@@ -7,8 +7,10 @@ then released.
 """
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,13 @@ SILENCES = fields(
 
 def distinct_trades(feed: DataFrame, horizon: dt.timedelta | None = None) -> DataFrame:
     """The stream's usable trades, each once even if its copies come in different batches."""
-    trades = feed.where(is_trade())
+
+    # Stateful deduplication has no map-side step and would send all copies of a trade to one task.
+    def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk["tick_id"].to_numpy(), return_index=True)[1])
+
+    trades = feed.where(is_trade()).mapInArrow(drop_nearby_copies, feed.schema)
     if horizon is None:
         return trades.dropDuplicates(["tick_id"])
     return trades.withWatermark("traded_at", _duration(horizon)).dropDuplicates(list(TICK_ORDER))
@@ -255,8 +263,14 @@ def feed_gaps_job(feed: DataFrame, path: str, silence: dt.timedelta = SILENCE) -
 
 
 def _previous_closes(ticker_days: DataFrame, bars: DataFrame) -> DataFrame:
-    closes = bars.join(ticker_days.select("ticker").distinct(), "ticker", "left_semi").select(
-        "ticker", "date", F.col("close").alias("prev_close")
+    """All bars before the batch's first day fold into one per ticker before the shuffle."""
+    first, last = ticker_days.agg(F.min("date"), F.max("date")).first()
+    date = F.col("date")
+    closes = (
+        bars.where(date < F.lit(last))
+        .groupBy("ticker", F.when(date >= F.lit(first), date))
+        .agg(F.max(date).alias("date"), F.max_by("close", date).alias("prev_close"))
+        .select("ticker", "date", "prev_close")
     )
     return as_of_join(ticker_days, closes, strict=True).where(F.col("prev_close") > 0)
 

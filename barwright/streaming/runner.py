@@ -1,6 +1,5 @@
 """Reading folders as streams, and running a job that merges each batch into a stored table."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,10 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from barwright.schemas import TABLES
 from barwright.session import overridden
 from barwright.sources.folders import child
-from barwright.sources.scratch import overwriter, scratch_folder
-from barwright.sources.tables import read_table, table_path
 
-REPLAY_FILES_PER_BATCH = 4
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # State that grows with the feed belongs on disk, and only its changes in the checkpoint. Counting
@@ -79,19 +75,3 @@ def follow_folder(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
-
-
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of at least ``batches`` batches.
-
-    A table of many files is read where it lies; only one of too few is first cut into more.
-    """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        folder = scratch_folder(spark, "replay")
-        rows_per_file = math.ceil(rows.count() / batches / REPLAY_FILES_PER_BATCH)
-        overwriter(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    files = len(rows.inputFiles())
-    files_per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
-    return follow_folder(spark, folder, table, max(1, files_per_batch))

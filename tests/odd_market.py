@@ -221,6 +221,7 @@ def _downloads(random: np.random.Generator) -> list[dict]:
 
 
 def _price_files() -> list[dict]:
+    # The damage in these files, and the error page, are made up for the tests.
     header = "Date,Open,High,Low,Close,Adj Close,Volume"
     line = "2024-02-29,1,2.5,-0.5,2,1.75,300"
     bodies = [

@@ -56,6 +56,7 @@ def test_an_older_version_replaces_nothing(spark, table):
 
 
 def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, table):
+    # The failure is made up for the test.
     def fail(stored):
         return stored.withColumn("close", F.raise_error("disk full").cast("double"))
 

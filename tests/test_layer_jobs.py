@@ -48,6 +48,7 @@ def test_a_second_run_leaves_the_same_layers(spark, settings):
 def test_a_failed_layer_stops_the_job_and_a_restart_goes_on_there(
     spark, settings, monkeypatch, broken
 ):
+    # The crash is made up for the test.
     def crash_midway(spark, settings):
         bars_of(spark, HALF=[1]).write.parquet(getattr(settings, f"{broken}_path") + "/year=2024")
         raise RuntimeError("executor lost")

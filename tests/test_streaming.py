@@ -6,69 +6,53 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barwright.queries import inputs
-from barwright.queries.catalog import plain_sql
+from barwright.queries.catalog import all_queries, plain_sql
 from barwright.sources.folders import Folder
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming import bars, feed
-from barwright.streaming.runner import STATE_STORE_SETTING, StreamJob, follow_folder, replay_table
+from barwright.streaming.replay import Replay
+from barwright.streaming.runner import STATE_STORE_SETTING, StreamJob, follow_folder
 from tests import odd_market
 from tests.building import expected_frame
 from tests.comparing import assert_same_rows, run_sql
 
-# Per query, its source table and how to make its job from a stream, the static tables and a path.
-JOBS = {
-    "stream_silver_ingest": ("daily_bars", lambda s, sectors, _, p: bars.silver_job(s, sectors, p)),
-    "stream_gold_indicators": ("daily_bars", lambda s, sectors, _, p: bars.gold_job(s, sectors, p)),
-    "stream_minute_bars": (
-        "price_ticks",
-        lambda s, _, __, p: feed.interval_bars_job(s, p, f"{p}-late"),
-    ),
-    "stream_latest_quotes": (
-        "price_ticks",
-        lambda s, sectors, _, p: feed.latest_quotes_job(s, sectors, p),
-    ),
-    "stream_sector_turnover": (
-        "price_ticks",
-        lambda s, sectors, _, p: feed.sector_turnover_job(s, sectors, p),
-    ),
-    "stream_price_move_alerts": (
-        "price_ticks",
-        lambda s, _, closes, p: feed.price_alerts_job(s, lambda: closes, p),
-    ),
-    "stream_feed_gaps": ("price_ticks", lambda s, _, __, p: feed.feed_gaps_job(s, p)),
-}
-
-
-@pytest.mark.parametrize("name", JOBS)
+STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_crashes_before_and_after_a_merge_lose_and_double_nothing(
     spark, odd_dir, tmp_path, monkeypatch, name
 ):
-    table, make_job = JOBS[name]
-    rows, inbox = odd_market.tables()[table], tmp_path / "inbox"
-    inbox.mkdir()
     publish = Folder.add_note
 
-    def restart():
-        static = inputs.sector_map(spark, odd_dir), inputs.bars(spark, odd_dir)
-        job = make_job(follow_folder(spark, inbox, table, 1), *static, str(tmp_path / "table"))
-        return job.catch_up(str(tmp_path / "checkpoint"))
-
-    def crash_before(*_):
-        raise RuntimeError("power cut")
-
-    def crash_after(*note):
+    # Both power cuts are made up for the test.
+    def crash_after_first_merge(*note):
         publish(*note)
         raise RuntimeError("power cut")
 
-    for part in range(2):
-        odd_market.write_rows(inbox / f"{part}.parquet", table, rows[part::2] + rows[:50])
-    for crash in (crash_before, crash_after):
+    def crash_before_a_later_merge(folder, number, content):
+        if number >= 3:
+            raise RuntimeError("power cut")
+        return publish(folder, number, content)
+
+    for crash in (crash_after_first_merge, crash_before_a_later_merge):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
             patch.setattr(Folder, "add_note", crash)
-            restart()
+            STREAMS[name](spark, odd_dir, str(tmp_path))
+    resumed = STREAMS[name](spark, odd_dir, str(tmp_path))
+    assert_same_rows(resumed, run_sql(odd_dir, plain_sql(name)))
+
 
-    expected = run_sql(odd_dir, plain_sql(name))
-    assert_same_rows(restart().select(expected.column_names), expected)
+def test_copies_of_one_trade_do_not_pile_up_at_the_state_store(spark, tmp_path, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    trade = next(row for row in odd_market.tables()["price_ticks"] if row["ticker"] == "FLAT")
+    odd_market.write_rows(inbox / "copies.parquet", "price_ticks", [trade] * 30_000)
+    trades = feed.distinct_trades(follow_folder(spark, inbox, "price_ticks"))
+    job = StreamJob(spark, {"trades": trades.writeStream.format("noop")}, lambda: trades)
+    (query,) = job.start(str(tmp_path), availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_gold_is_right_after_every_batch(spark, odd_dir, tmp_path, tmp_path_factory):
@@ -86,12 +70,11 @@ def test_gold_is_right_after_every_batch(spark, odd_dir, tmp_path, tmp_path_fact
 
 
 def test_late_trades_reach_the_side_folder_once_each(spark, odd_dir, tmp_path):
-    trades, late = replay_table(spark, odd_dir, "price_ticks"), str(tmp_path / "late")
-    feed.interval_bars_job(trades, str(tmp_path / "bars"), late).catch_up(str(tmp_path / "state"))
+    STREAMS["stream_minute_bars"](spark, odd_dir, str(tmp_path))
     expected = expected_frame(
         odd_dir, "SELECT tick_id FROM ticks WHERE received_at > traded_at + INTERVAL 10 MINUTES"
     )
-    stored = [row.tick_id for row in spark.read.parquet(late).collect()]
+    stored = [row.tick_id for row in spark.read.parquet(str(tmp_path / "late")).collect()]
     assert stored and sorted(stored) == sorted(expected.tick_id)
 
 
@@ -116,7 +99,7 @@ def test_a_horizon_releases_old_state(spark, odd_dir, configured, tmp_path, tmp_
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
     ticks, sizes = read_table(spark, odd_dir, "price_ticks"), []
     ticks.repartition(files).write.parquet(table_path(str(tmp_path), "price_ticks"))
-    stream = replay_table(spark, str(tmp_path), "price_ticks")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    StreamJob(spark, {"count": writer}, lambda: ticks).catch_up(str(tmp_path / "checkpoint"))
+    replay = Replay(spark, str(tmp_path), "price_ticks")
+    writer = replay.stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    replay.run(StreamJob(spark, {"count": writer}, lambda: ticks))
     assert len(sizes) == (4 if files == 4 else 3) and sum(sizes) == ticks.count()
