@@ -1,72 +1,98 @@
-"""Tell calm market days from turbulent ones with a mixture of two Gaussians."""
+"""Tell calm stretches of the market from turbulent ones with a two-state hidden Markov model.
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+Spark reduces all bars to one row per day, and the model is fitted to that calendar-sized series.
+A day's stress is gamma-distributed around its state's level. The states share one shape, so they
+differ only in level and a quieter day is never more evidence of turbulence than a wilder one.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import clip
-from barwright.functions.windows import daily_series, trailing, whole
+from barwright.functions.windows import daily_series, whole
 from barwright.models.result import ModelResult, reported
-from barwright.operators.indicators import with_volatility
+from barwright.schemas import DOUBLE, fields
 from barwright.sources.scratch import stage
 
 # A bad print is no sign of a nervous market, so returns stop here.
 LARGEST_MOVE = 0.15
 
-# Keeps the logarithm of a day on which nothing moved finite.
-STRESS_FLOOR = 0.1
-SMOOTHING_PERIOD = 4
+# Added to the counted transitions: until the data says otherwise, a regime lasts about 50 days.
+PRIOR_TRANSITIONS = np.array([[49.0, 1.0], [1.0, 49.0]])
 MIN_DAYS = 30
+MAX_ITERATIONS = 100
 
 
-def detect_regimes(returns: DataFrame, seed: int = 0) -> ModelResult:
+def detect_regimes(returns: DataFrame) -> ModelResult:
     """Label every date with bars CALM or TURBULENT, with the figures behind the label.
 
-    ``stress`` is the size of the day's returns and ``volatility_ratio`` the rolling volatility,
-    both relative to each ticker's own norm and averaged over tickers, so listings and delistings do
-    not pass for a change of regime. The labels look back over the whole history and are no
-    forecast. A market with too few days to learn from is calm throughout.
+    Returns are measured in units of their ticker's usual move, so listings and delistings do not
+    pass for a change of regime. ``stress`` is their mean size across tickers: the day's volatility,
+    where 1 is usual. The labels use the whole history and are no forecast. A market with too few
+    different days to learn from is calm throughout.
     """
-    days = stage(_market_days(returns), "market-days")
-    levels = [F.log(STRESS_FLOOR + F.col(name)) for name in ("stress", "volatility_ratio")]
-    points = days.withColumn("features", array_to_vector(F.array(*levels)))
-
-    if days.select("stress").distinct().count() < MIN_DAYS:
-        scored = days.withColumn("turbulent_probability", F.lit(0.0))
-    else:
-        model = GaussianMixture(k=2, seed=seed, tol=0.1).fit(points)
-        centres = [sum(row.mean) for row in model.gaussiansDF.collect()]
-        probability = vector_to_array(F.col("probability"))[centres.index(max(centres))]
-        scored = model.transform(points).withColumn("turbulent_probability", probability)
+    days = _market_days(returns)
+    schema = fields(days.schema, turbulent_probability=DOUBLE)
+    scored = stage(days.groupBy().applyInArrow(_with_probabilities, schema), "regimes")
 
     is_turbulent = F.col("turbulent_probability") > 0.5
-    rows = scored.select(
-        *days.columns,
-        "turbulent_probability",
-        F.when(is_turbulent, "TURBULENT").otherwise("CALM").alias("regime"),
-    )
+    rows = scored.withColumn("regime", F.when(is_turbulent, "TURBULENT").otherwise("CALM"))
     share = rows.agg(F.avg(is_turbulent.cast("int"))).first()[0]
     return reported("market regimes", rows, turbulent_share=share)
 
 
 def _market_days(returns: DataFrame) -> DataFrame:
-    change = F.col("daily_return")
-    history = whole(daily_series())
-    tamed = returns.withColumn("daily_return", clip(change, -LARGEST_MOVE, LARGEST_MOVE))
-    relative = with_volatility(tamed).withColumns(
-        {
-            "size": F.try_divide(F.abs(change), F.avg(F.abs(change)).over(history)),
-            "ratio": F.try_divide("volatility_20", F.stddev_samp(change).over(history)),
-        }
-    )
-    days = relative.groupBy("date").agg(
-        F.count("*").alias("tickers"),
-        F.avg(change).alias("mean_return"),
-        F.avg("volatility_20").alias("mean_volatility"),
-        F.coalesce(F.avg("ratio"), F.lit(1.0)).alias("volatility_ratio"),
-        F.avg("size").alias("stress"),
+    move = clip(F.col("daily_return"), -LARGEST_MOVE, LARGEST_MOVE)
+    usual = F.avg(F.abs(move)).over(whole(daily_series()))
+    return (
+        returns.withColumn("relative", F.try_divide(move, usual))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("tickers"),
+            F.avg(move).alias("mean_return"),
+            F.avg(F.abs("relative")).alias("stress"),
+        )
     )
-    # One row per day by now, so a single window is safe for any size of market.
-    week = trailing(Window.orderBy("date"), SMOOTHING_PERIOD)
-    return days.withColumn("stress", F.coalesce(F.avg("stress").over(week), F.lit(1.0)))
+
+
+def _with_probabilities(days: pa.Table) -> pa.Table:
+    days = days.sort_by("date")
+    probabilities = _fit_two_states(days["stress"].to_numpy())
+    return days.append_column("turbulent_probability", pa.array(probabilities))
+
+
+def _fit_two_states(signal: np.ndarray) -> np.ndarray:
+    """Each day's probability of the higher state, by Baum-Welch; a NaN day is no evidence."""
+    seen = ~np.isnan(signal)
+    values = signal[seen, None]
+    if len(np.unique(values.round(9))) < MIN_DAYS:
+        return np.zeros(len(signal))
+
+    levels = values.mean() + np.array([0, values.std()])
+    shape = values.mean() ** 2 / values.var()
+    switches, likelihoods = PRIOR_TRANSITIONS, np.ones((len(signal), 2))
+    for _ in range(MAX_ITERATIONS):
+        misfit = shape * (values / levels + np.log(levels))
+        likelihoods[seen] = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
+        states, counted = _smooth(likelihoods, switches / switches.sum(axis=1, keepdims=True))
+
+        weights, before = states[seen] + np.finfo(float).eps, levels
+        levels = (weights * values).sum(axis=0) / weights.sum(axis=0)
+        shape = len(values) / (weights * (values / levels - 1) ** 2).sum()
+        switches = PRIOR_TRANSITIONS + counted
+        if np.allclose(levels, before, atol=1e-3):
+            break
+    return states[:, levels.argmax()]
+
+
+def _smooth(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward-backward pass: each day's state probabilities and the expected transitions."""
+    forward, backward = likelihoods.copy(), likelihoods.copy()
+    for day in range(1, len(likelihoods)):
+        forward[day] *= forward[day - 1] @ transitions / forward[day - 1].sum()
+        backward[-day - 1] *= transitions @ backward[-day] / backward[-day].sum()
+    steps = forward[:-1, :, None] * transitions * backward[1:, None, :]
+    steps /= steps.sum(axis=(1, 2), keepdims=True)
+    return np.vstack([steps[0].sum(axis=1), steps.sum(axis=1)]), steps.sum(axis=0)

@@ -231,10 +231,22 @@ def test_regimes_recover_planted_turbulence(spark):
     closes = {f"T{n}": 100 * np.cumprod(1 + row) for n, row in enumerate(moves)}
     result = regimes.detect_regimes(with_total_returns(bars_of(spark, **closes)))
     labels = np.array([row.regime for row in result.rows.orderBy("date").collect()])
-    assert ((labels == "TURBULENT") == stormy).mean() > 0.85
+    assert ((labels == "TURBULENT") == stormy).mean() > 0.97
     assert result.metrics["turbulent_share"] == pytest.approx((labels == "TURBULENT").mean())
 
 
+def test_a_small_and_a_large_market_agree_on_lasting_regimes(spark, medium_dir, large_dir):
+    small, large = (
+        learning.market_regime_detection(spark, folder).toPandas().set_index("date").sort_index()
+        for folder in (medium_dir, large_dir)
+    )
+    assert (small.regime == large.regime.reindex(small.index)).mean() > 0.9
+    for days in (small, large):
+        stress = days.groupby("regime").stress.mean()
+        assert stress.TURBULENT > 1.2 * stress.CALM
+        assert (days.regime != days.regime.shift()).mean() < 0.03
+
+
 def test_a_still_market_is_calm_on_every_date(spark):
     rows = regimes.detect_regimes(with_total_returns(bars_of(spark, A=[5] * 80))).rows
     assert [row.regime for row in rows.collect()] == ["CALM"] * 80
