@@ -83,7 +83,7 @@ def _backfill(spark: SparkSession, settings: Settings, args: Arguments) -> None:
         bars = layers.bronze_bars(spark, settings, args.source)
     else:
         bars = layers.read_silver(spark, settings).drop("sector")
-    sector_map = read_table(spark, settings.data_dir, "sector_map")
+    sector_map = layers.read_sector_map(spark, settings)
     gold = layers.gold_layer(spark, settings)
     maintenance.backfill_gold(gold, bars, sector_map, args.first, args.last)
 
@@ -92,11 +92,18 @@ def _sector_history(spark: SparkSession, settings: Settings, args: Arguments) ->
     """Merge sector_changes into the sector history, which starts from sector_map."""
     path = child(settings.jobs_path, "sector_history")
     if not Folder(spark, path).is_complete():
-        sector_history.start_history(read_table(spark, settings.data_dir, "sector_map"), path)
+        sector_history.start_history(layers.read_sector_map(spark, settings), path)
     changes = read_table(spark, settings.data_dir, "sector_changes")
     sector_history.merge_notices(sector_history.history_layer(spark, path), changes)
 
 
+def _folders(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """List the folders that hold silver's or gold's current rows, or those no longer in use."""
+    layer = (layers.gold_layer if args.layer == "gold" else layers.silver_layer)(spark, settings)
+    for folder in layer.unused_folders() if args.unused else layer.locations():
+        print(folder)
+
+
 def _close_totals(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Sum the closes in bronze per ticker."""
     reporting.total_closes(spark, settings, args.source)
@@ -188,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat, help="inclusive")
     mode(_sector_history)
+    folders = mode(_folders)
+    folders.add_argument("layer", choices=("silver", "gold"))
+    folders.add_argument("--unused", action="store_true", help="list the superseded folders")
     with_source(mode(_close_totals))
     mode(_summary)
     mode(_preview)

@@ -10,13 +10,19 @@ from barwright.sources.layer import PERIODS
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the jobs read and write, and which dates they land.
+    """Where the jobs read and write, and what they land.
 
-    ``data_dir`` holds the input tables. ``jobs_path`` takes reports, quarantines, streams and the
-    jobs' records of progress. ``end_date`` is exclusive. ``keep_nan`` lets NaN prices into silver.
-    ``period`` divides silver and gold; a merge rewrites whole periods, so a large market is better
-    off with ``month``. ``feed_horizon_hours`` is how far the trade feed can lag, if that is known.
-    ``spark`` holds settings for a session started by the command line.
+    Attributes:
+        data_dir: holds the input tables.
+        jobs_path: takes reports, quarantines, streams and the record of progress.
+        end_date: the first day that is not landed.
+        tickers: the tickers to land; all if empty.
+        sectors: each ticker's sector, in place of the table ``sector_map``.
+        keep_nan: lets NaN prices into silver.
+        period: divides silver and gold. A merge rewrites whole periods, so a large market is
+            better off with ``month``.
+        feed_horizon_hours: how far the trade feed can lag, if that is known.
+        spark: settings for a session started by the command line.
     """
 
     data_dir: str
@@ -26,6 +32,8 @@ class Settings:
     jobs_path: str
     start_date: dt.date = dt.date(2015, 1, 1)
     end_date: dt.date = dt.date(2025, 1, 1)
+    tickers: list[str] = field(default_factory=list)
+    sectors: dict[str, str] = field(default_factory=dict)
     keep_nan: bool = False
     period: str = "year"
     feed_horizon_hours: float | None = None

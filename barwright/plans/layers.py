@@ -15,7 +15,7 @@ from barwright.sources.bronze import bar_versions, read_bronze, write_bronze
 from barwright.sources.downloads import unpack_downloads, within_dates
 from barwright.sources.folders import Folder, child
 from barwright.sources.layer import Layer, by_period
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, sector_table
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,13 @@ def gold_layer(spark: SparkSession, settings: Settings) -> Layer:
     return Layer(spark, settings.gold_path, schemas.GOLD, by_period(settings.period))
 
 
+def read_sector_map(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The sectors listed in the settings, or else the table ``sector_map``."""
+    if settings.sectors:
+        return sector_table(spark, settings.sectors)
+    return read_table(spark, settings.data_dir, "sector_map")
+
+
 def read_silver(spark: SparkSession, settings: Settings, update_ids: bool = False) -> DataFrame:
     """The bars in silver, optionally with the id of the update that last changed each."""
     rows = silver_layer(spark, settings).read().where(F.expr("withdrawn IS NOT TRUE"))
@@ -49,15 +56,17 @@ def bronze_bars(spark: SparkSession, settings: Settings, source: str | None = No
 
 
 def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Land the downloads of the configured dates as bronze, unchanged, and return the layer."""
+    """Land the configured dates and tickers as bronze, unchanged, and return the layer."""
     frames = read_table(spark, settings.data_dir, "download_frames")
-    wanted = within_dates(frames, settings.start_date, settings.end_date)
-    return write_bronze(unpack_downloads(wanted), settings.bronze_path)
+    quotes = unpack_downloads(within_dates(frames, settings.start_date, settings.end_date))
+    if settings.tickers:
+        quotes = quotes.where(F.col("ticker").isin(settings.tickers))
+    return write_bronze(quotes, settings.bronze_path)
 
 
 def build_silver(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
     """Write one complete bar per ticker and date, with its sector, and return the layer."""
-    sector_map = read_table(spark, settings.data_dir, "sector_map")
+    sector_map = read_sector_map(spark, settings)
     silver = with_sector(bronze_bars(spark, settings, source), sector_map)
     layer = Layer(spark, settings.silver_path, schemas.SILVER, by_period(settings.period))
     return layer.write(silver).read()

@@ -11,7 +11,7 @@ from barwright import schemas
 from barwright.config import Settings
 from barwright.operators import refresh
 from barwright.operators.cleaning import deciding_updates, with_sector
-from barwright.plans.layers import gold_layer, silver_layer
+from barwright.plans.layers import gold_layer, read_sector_map, silver_layer
 from barwright.sources.layer import Layer
 from barwright.sources.scratch import staged
 from barwright.sources.tables import read_table
@@ -48,7 +48,7 @@ def apply_bar_changes(gold: Layer, changes: DataFrame, version: str | None = Non
 def update_layers(spark: SparkSession, settings: Settings) -> None:
     """Merge ``bar_updates`` into silver, then give gold what silver now holds for those bars."""
     updates = read_table(spark, settings.data_dir, "bar_updates")
-    sector_map = read_table(spark, settings.data_dir, "sector_map")
+    sector_map = read_sector_map(spark, settings)
     silver = silver_layer(spark, settings)
     merge_into_silver(silver, updates, sector_map)
     named = deciding_updates(updates)

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from barwright.config import Settings
 from barwright.operators.cleaning import with_sector
-from barwright.plans.layers import gold_layer
+from barwright.plans.layers import gold_layer, read_sector_map
 from barwright.reports import dashboard, summaries
 from barwright.schemas import DATE, DOUBLE, INT, STRING, fields
 from barwright.sources.bronze import read_bronze
 from barwright.sources.folders import child
 from barwright.sources.scratch import save
-from barwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +103,7 @@ def total_closes(spark: SparkSession, settings: Settings, source: str | None = N
         .groupBy("ticker")
         .agg(F.sum("close").alias("sum_close"))
     )
-    sector_map = read_table(spark, settings.data_dir, "sector_map")
+    sector_map = read_sector_map(spark, settings)
     totals = save(with_sector(sums, sector_map), child(settings.jobs_path, "close_totals"))
     log.info("close totals of %d tickers, such as %s", totals.count(), totals.take(5))
     return totals

@@ -87,6 +87,16 @@ class Layer:
         """The Parquet folders that hold the current rows, for tools outside this library."""
         return self._paths(self._state()[1]["partitions"], partitions)
 
+    def unused_folders(self) -> list[str]:
+        """What merges have superseded or left unfinished; safe to delete while no job runs."""
+        current = self._state()[1]["partitions"]
+        as_built = {name for name, merge_id in current.items() if merge_id is None}
+        merge_ids = {name for name in self._merges.names() if name.isalnum()}
+        return sorted(
+            [child(self.path, name) for name in set(_partition_names(self._root)) - as_built]
+            + [child(self.path, MERGES, name) for name in merge_ids - set(current.values())]
+        )
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in; the calendar or the bucket count bounds them."""
         values = rows.select(self.partitioning.value).distinct().collect()

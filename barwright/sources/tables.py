@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.schemas import TABLES
@@ -20,4 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def sector_table(spark: SparkSession, sectors: Mapping[str, str]) -> DataFrame:
     """A hand-kept mapping from ticker to sector as a ``sector_map`` table."""
-    return spark.createDataFrame(list(sectors.items()), TABLES["sector_map"])
+    # Spark knows the size of a table made from Arrow, and so can choose to broadcast it.
+    columns = pa.table({"ticker": list(sectors), "sector": list(sectors.values())})
+    return spark.createDataFrame(columns, TABLES["sector_map"])

@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from barwright.config import Settings
-from barwright.plans.layers import read_silver
+from barwright.plans.layers import read_sector_map, read_silver
 from barwright.sources.folders import child
-from barwright.sources.tables import read_table
 from barwright.streaming import bars, feed
 from barwright.streaming.runner import StreamJob, follow_folder
 
@@ -21,7 +20,7 @@ def job_folder(settings: Settings, name: str) -> str:
 def configured_job(spark: SparkSession, settings: Settings, name: str, source: str) -> StreamJob:
     """The job ``name`` over the files that arrive in the folder ``source``."""
     path = child(job_folder(settings, name), "table")
-    sector_map = read_table(spark, settings.data_dir, "sector_map")
+    sector_map = read_sector_map(spark, settings)
     if name in BAR_JOBS:
         bronze = follow_folder(spark, source, "daily_bars")
         return BAR_JOBS[name](bronze, sector_map, path, settings.period)

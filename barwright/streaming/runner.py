@@ -1,5 +1,6 @@
 """Reading folders as streams, and running a job that merges each batch into a stored table."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so they are changed for that moment only.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,8 +49,7 @@ class StreamJob:
         settings = {name: conf.get(name, value) for name, value in DISK_STATE_SETTINGS.items()}
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        # A query copies the session's settings as it starts.
-        with overridden(self.spark, settings):
+        with _STARTING, overridden(self.spark, settings):
             return [
                 writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
                     checkpointLocation=child(checkpoint_path, name)

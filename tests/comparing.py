@@ -14,8 +14,8 @@ ABSOLUTE_ERROR = 1e-11
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables in ``data_dir``."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL over the input tables in ``data_dir``, in memory only."""
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

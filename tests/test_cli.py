@@ -60,6 +60,8 @@ def test_silver_modes_updates_and_backfill(spark, settings, run):
     run("backfill", "2024-01-01", "2024-06-30")
     gold = layers.gold_layer(spark, settings).read()
     assert_result_of("gold_incremental_refresh", gold, settings)
+    assert_same_rows(spark.read.parquet(*run("folders", "gold").split()), gold)
+    assert f"{settings.gold_path}/year=2024" in run("folders", "gold", "--unused").split()
 
 
 def test_intake_and_history_jobs(spark, settings, run):

@@ -63,8 +63,10 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, tabl
     with pytest.raises(Exception, match="disk full"):
         table.rewrite(["year=2023"], fail)
     assert closes(table) == [1, 2]
+    (unfinished,) = table.unused_folders()
     table.upsert(yearly_bars(spark, {2023: 5.0}), BAR_KEY)
     assert closes(table) == [1, 5]
+    assert table.unused_folders() == [unfinished, f"{table.path}/year=2023"]
 
 
 def test_of_two_writers_the_slower_one_fails(spark, table):

@@ -44,6 +44,13 @@ def test_a_second_run_leaves_the_same_layers(spark, settings):
     assert layers.build_layers(spark, settings, resume=True) == []
 
 
+def test_tickers_and_sectors_can_come_from_the_settings(spark, settings):
+    listed = dataclasses.replace(settings, tickers=["BANK", "EDGE"], sectors={"EDGE": "Fuels"})
+    layers.build_layers(spark, listed, stop_after="silver")
+    classified = layers.read_silver(spark, listed).select("ticker", "sector").distinct()
+    assert dict(classified.collect()) == {"BANK": None, "EDGE": "Fuels"}
+
+
 @pytest.mark.parametrize("broken", ["silver", "gold"])
 def test_a_failed_layer_stops_the_job_and_a_restart_goes_on_there(
     spark, settings, monkeypatch, broken

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly those rows, and every query takes empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barwright.queries.catalog import all_queries, plain_sql
@@ -9,17 +11,32 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The rows of every selected case. They run side by side, as none alone fills the cores."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_rows_equal_the_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_same_rows(rows, run_sql(empty_dir, plain_sql(name)))
-    else:
-        assert rows.collect() == []
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_rows_equal_the_sql(results, request, tables, name):
+    expected = run_sql(request.getfixturevalue(tables), plain_sql(name))
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_the_other_queries_return_nothing_for_empty_tables(results, tables, name):
+    assert len(results[name, tables].result()) == 0

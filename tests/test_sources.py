@@ -14,7 +14,7 @@ from barwright.sources import downloads, scratch
 from barwright.sources.bronze import MissingColumns, bar_versions, read_bronze, write_bronze
 from barwright.sources.price_files import parse_price_files, read_export_folder
 from barwright.sources.tables import read_table, sector_table
-from tests.building import bars_of, expected_frame, frame
+from tests.building import bars_of, expected_frame, frame, plan_of
 from tests.comparing import assert_same_rows
 
 
@@ -36,6 +36,7 @@ def test_separate_frames_stack_by_column_name(spark):
 def test_a_mapping_serves_as_sector_map(spark):
     joined = with_sector(bars_of(spark, A=[1], a=[1]), sector_table(spark, {"A": "Fuels"}))
     assert dict(joined.select("ticker", "sector").collect()) == {"A": "Fuels", "a": None}
+    assert "BroadcastHashJoin" in plan_of(joined)
 
 
 def test_bronze_is_stored_under_source_labels_and_read_in_snake_case(spark, odd_dir, tmp_path):
@@ -53,6 +54,21 @@ def test_bronze_without_a_column_is_refused(spark, odd_dir, tmp_path):
     assert read_bronze(spark, path, ["ticker", "close"]).columns == ["ticker", "close"]
 
 
+def test_a_download_saved_by_another_tool_serves_as_bronze(spark, tmp_path):
+    nan, path = float("nan"), str(tmp_path / "saved")
+    rows = [("2024-01-02", 3.0, 90.0), ("2024-01-02", 4.0, 10.0), ("2024-01-03", nan, nan)]
+    saved = spark.createDataFrame(rows, "day string, Close double, Volume double").selectExpr(
+        "timestamp(day) AS Date",
+        *[f"Close AS `{label}`" for label in ("Open", "High", "Low", "Close", "Adj Close")],
+        "Volume",
+        "'A' AS ticker",
+    )
+    saved.write.parquet(path)
+    bars = current_bars(bar_versions(read_bronze(spark, path)), "version")
+    assert bars.collect() == [("A", dt.date(2024, 1, 2), 3, 3, 3, 3, 3, 90)]
+    assert bars.schema.simpleString() == BAR.simpleString()
+
+
 def test_refused_files_and_lines_keep_their_text_and_a_reason(spark, odd_dir, tmp_path):
     files = read_table(spark, odd_dir, "price_files")
     result = intake.ingest_price_files(files, str(tmp_path / "bronze"), str(tmp_path / "bad"))

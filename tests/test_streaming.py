@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barwright.config import Settings
 from barwright.queries import inputs
 from barwright.queries.catalog import all_queries, plain_sql
 from barwright.sources.folders import Folder
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming import bars, feed
+from barwright.streaming.jobs import configured_job
 from barwright.streaming.replay import Replay
 from barwright.streaming.runner import STATE_STORE_SETTING, StreamJob, follow_folder
 from tests import odd_market
@@ -95,6 +97,18 @@ def test_a_horizon_releases_old_state(spark, odd_dir, configured, tmp_path, tmp_
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+@pytest.mark.parametrize(
+    "job, query", [("minute-bars", "stream_minute_bars"), ("quotes", "stream_latest_quotes")]
+)
+def test_a_horizon_that_the_feed_keeps_changes_no_row(spark, small_dir, tmp_path, job, query):
+    settings = Settings.under(str(tmp_path / "out"), small_dir, feed_horizon_hours=24 * 30)
+    inbox = str(tmp_path / "inbox")
+    for half in read_table(spark, small_dir, "price_ticks").randomSplit([1.0, 1.0], seed=1):
+        half.write.mode("append").parquet(inbox)
+        stored = configured_job(spark, settings, job, inbox).catch_up(str(tmp_path / "checkpoint"))
+    assert_same_rows(stored, run_sql(small_dir, plain_sql(query)))
+
+
 @pytest.mark.parametrize("files", [1, 4, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
     ticks, sizes = read_table(spark, odd_dir, "price_ticks"), []
