@@ -63,12 +63,13 @@ def refresh_dashboard(
         raise ValueError(f"the row limit must be {ROW_LIMITS[0]} to {ROW_LIMITS[-1]}, got {rows}")
     gold = gold_layer(spark, settings).read()
     chosen = dashboard.filtered(gold, ticker, sector)
-    notice = None
-    if chosen.isEmpty():
+    latest_date, notice = chosen.agg(F.max("date")).first()[0], None
+    if latest_date is None:
         notice = f"Gold has no rows for ticker {ticker!r} and sector {sector!r}."
         log.warning(notice)
         # Nothing more is computed, but empty reports replace those of the last refresh.
         chosen = chosen.limit(0)
+    latest = chosen.where(F.col("date") == F.lit(latest_date))
     moves = dashboard.MOVES_PER_ROW * rows
     reports = {
         "filter_choices": partial(dashboard.filter_choices, gold),
@@ -76,9 +77,9 @@ def refresh_dashboard(
         "top_volatile_tickers": partial(dashboard.most_volatile, chosen, rows),
         "sector_performance": partial(dashboard.sector_performance, chosen),
         "extreme_moves": partial(dashboard.extreme_moves, chosen, moves),
-        "consistent_performers": partial(dashboard.consistent_performers, chosen, rows),
-        "overbought_tickers": partial(dashboard.overbought, chosen, rows),
-        "oversold_tickers": partial(dashboard.oversold, chosen, rows),
+        "consistent_performers": partial(dashboard.consistent_performers, latest, rows),
+        "overbought_tickers": partial(dashboard.overbought, latest, rows),
+        "oversold_tickers": partial(dashboard.oversold, latest, rows),
     }
     return Dashboard(deliver(spark, reports, child(settings.jobs_path, "dashboard")), notice)
 

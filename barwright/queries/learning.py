@@ -18,19 +18,27 @@ from barwright.sources.scratch import scratch_folder
 
 
 def next_day_direction_model(
-    spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    test_from: dt.date = dt.date(2024, 10, 1),
+    model_path: str | None = None,
 ) -> DataFrame:
     """How likely each ticker's next close is to be higher, on dates held out from learning."""
     gold = inputs.indicator_rows(spark, data_dir)
-    return predict_direction(gold, test_from, scratch_folder(spark, "direction-model")).rows
+    model_path = model_path or scratch_folder(spark, "direction-model")
+    return predict_direction(gold, test_from, model_path).rows
 
 
 def volatility_forecast_model(
-    spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    test_from: dt.date = dt.date(2024, 7, 1),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each ticker's volatility for the coming month, on dates held out from learning."""
     returns = inputs.total_returns(spark, data_dir)
-    return forecast_volatility(returns, test_from, scratch_folder(spark, "volatility-model")).rows
+    model_path = model_path or scratch_folder(spark, "volatility-model")
+    return forecast_volatility(returns, test_from, model_path).rows
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +46,12 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_garch(pack_returns(inputs.total_returns(spark, data_dir)))
 
 
-def ticker_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_risk_clusters(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Tickers in five groups by return, volatility and liquidity."""
     returns = inputs.total_returns(spark, data_dir)
-    return cluster_tickers(returns, scratch_folder(spark, "risk-groups")).rows
+    return cluster_tickers(returns, model_path or scratch_folder(spark, "risk-groups")).rows
 
 
 def return_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ shown in it. Ties go by ticker and date, so the same data always gives the same
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import percent
@@ -170,11 +170,16 @@ def _oversold(below: float) -> Insight:
 
 
 def _latest_list(gold: DataFrame, insight: Insight, rows: int, figure: str) -> DataFrame:
-    """The latest date is that of all rows together; tickers without a bar on it are left out."""
-    latest = gold.where(F.col("date") == gold.select(F.max("date")).scalar())
-    listed = _as_shown(latest).where(insight.condition)
-    best = top(listed, rows, [insight.first_by, insight.then_by, "ticker"])
-    return best.select("position", "ticker", "sector", figure, "daily_return_pct")
+    """The latest date is that of all rows together; tickers without a bar on it are left out.
+
+    Ranking by date first finds that date and its best rows in a single pass.
+    """
+    marked = _as_shown(gold).withColumn("listed", insight.condition)
+    order = [F.desc("date"), F.desc("listed"), insight.first_by, insight.then_by, "ticker"]
+    best = top(marked, rows, order).withColumn("latest", F.max("date").over(Window.partitionBy()))
+    return best.where("listed AND date = latest").select(
+        "position", "ticker", "sector", figure, "daily_return_pct"
+    )
 
 
 def _as_shown(gold: DataFrame) -> DataFrame:

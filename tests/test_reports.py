@@ -37,6 +37,7 @@ def test_levels_apply_to_the_rounded_figure(spark):
 def test_a_ticker_without_a_bar_on_the_latest_date_is_left_out(spark):
     gold = gold_of(spark, A={"rsi": 10.0, "date": day(0)}, B={"rsi": 20.0})
     assert tickers(dashboard.oversold(gold)) == ["B"]
+    assert tickers(dashboard.oversold(gold, below=15)) == []
     assert tickers(dashboard.oversold(dashboard.filtered(gold, ticker="A"))) == ["A"]
 
 
