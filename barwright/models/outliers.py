@@ -49,9 +49,7 @@ def _sector_fits(bars: DataFrame, min_bars: int) -> DataFrame:
 
 def _distance() -> Column:
     """The quadratic form of the inverse correlation matrix, written out by its cofactors."""
-    x, y, z = (
-        F.expr(f"try_divide({name} - m{i}, s{i})") for i, name in enumerate(FEATURES)
-    )
+    x, y, z = (F.expr(f"try_divide({name} - m{i}, s{i})") for i, name in enumerate(FEATURES))
     xy, xz, yz = F.col("r01"), F.col("r02"), F.col("r12")
     squares = x * x * (1 - yz * yz) + y * y * (1 - xz * xz) + z * z * (1 - xy * xy)
     mixed = x * y * (xz * yz - xy) + x * z * (xy * yz - xz) + y * z * (xy * xz - yz)

@@ -29,7 +29,9 @@ def cluster_tickers(
         sample_std("daily_return").alias("volatility"),
         steady_mean(F.log1p(F.greatest("volume", F.lit(0)))).alias("log_volume"),
     )
-    tickers = stage(profiles.where(F.col("return_count") >= min_returns), "risk-profiles")
+    # K-means makes many passes, so the profiles are packed into as few partitions as they need.
+    eligible = profiles.where(F.col("return_count") >= min_returns).hint("rebalance")
+    tickers = stage(eligible, "risk-profiles")
 
     means, deviations, distinct = tickers.agg(
         F.array(*[F.avg(name) for name in FEATURES]),

@@ -60,7 +60,8 @@ def run_query(gold: DataFrame, text: str, max_rows: int = MAX_ROWS) -> QueryOutc
     query = text.strip().rstrip(";")
     # Whatever follows this opening can only parse as a query, never as a command.
     statement = f"WITH {TABLE_NAME} AS (SELECT * FROM {view}) ({query}\n)"
-    gold.createTempView(view)
+    # Dropping a view uncaches its plan, so that plan must differ from the caller's.
+    gold.where("true").createTempView(view)
     try:
         _check(spark, statement, view)
         return QueryOutcome(rows=checkpoint(spark.sql(statement).limit(max_rows)))
@@ -75,6 +76,8 @@ def run_query(gold: DataFrame, text: str, max_rows: int = MAX_ROWS) -> QueryOutc
 
 
 def _check(spark: SparkSession, statement: str, view: str) -> None:
+    if "${" in statement:
+        raise QueryRefused("${...} would read the environment or the session's settings")
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     except ParseException as error:
@@ -130,4 +133,5 @@ def _items(iterator: JavaObject) -> Iterator:
 
 
 def _first_line(error: object) -> str:
-    return str(error).strip().partition("\n")[0]
+    """The message without its positions, which refer to the wrapped text."""
+    return str(error).strip().partition("\n")[0].partition(" SQLSTATE")[0]

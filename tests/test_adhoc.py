@@ -3,6 +3,7 @@
 import pytest
 
 from barwright.reports.adhoc import MAX_ROWS, run_query
+from barwright.sources.scratch import cached
 from tests.building import bars_of
 
 
@@ -50,6 +51,8 @@ def test_queries_on_gold_run(gold, text, expected):
         "SELECT * FROM payroll, (WITH payroll AS (SELECT 1) SELECT * FROM payroll)",
         "SELECT * FROM IDENTIFIER('pay' || 'roll')",
         "SELECT TRANSFORM(ticker) USING 'cat' FROM gold",
+        "SELECT '${env:HOME}'",
+        "SELECT * FROM gold LATERAL VIEW reflect('java.lang.System', 'nanoTime') AS t",
         "SELECT shout(ticker) FROM gold",
         "SELECT `Java_Method`('java.lang.System', 'nanoTime')",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'nanoTime')",
@@ -76,6 +79,12 @@ def test_a_failure_is_reported_and_the_session_lives_on(gold, text, hint):
     assert run_query(gold, "TABLE gold").rows.count() == 3
 
 
+def test_a_cached_table_stays_cached(spark):
+    with cached(bars_of(spark, C=[7])) as gold:
+        assert run_query(gold, "SELECT close FROM gold").rows.first().close == 7
+        assert gold.storageLevel.useMemory
+
+
 def test_only_the_first_rows_of_a_long_result_are_returned(spark):
     rows = run_query(spark.range(9000), "SELECT id FROM gold ORDER BY id DESC").rows.collect()
     assert [row.id for row in rows] == list(range(8999, 8999 - MAX_ROWS, -1))
