@@ -1,8 +1,8 @@
 """Exact deduplication by a 128-bit content hash, confirmed by comparing bytes.
 
-Grouping and joining work on short fingerprint rows. Texts are shuffled once, only to confirm the
-groups, and equal texts fold into one within each task before that, so a text with millions of
-copies costs no more than one copy per task.
+Grouping and joining work on short fingerprint rows. Only the texts of repeated hashes are
+shuffled, to confirm their groups, and equal texts fold into one within each task before that, so a
+text with millions of copies costs no more than one copy per task.
 """
 
 from collections.abc import Callable
@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.bloom import possibly_among
 from barwright.llm.columns import WHITESPACE, text_or_empty
 from barwright.llm.skew import join_groups
-from barwright.operators.joins import MAX_BROADCAST_ROWS
 from barwright.sources.scratch import stage
 
 Transform = Callable[[Column], Column]
@@ -74,10 +74,7 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
 
 def _collided_hashes(contents: DataFrame, groups: DataFrame) -> DataFrame:
     """The hashes that stand for more than one sequence of bytes."""
-    suspects = contents.select("hash", "content")
-    # Beyond this size a join would itself shuffle every text, so all go straight to the comparison.
-    if groups.count() <= MAX_BROADCAST_ROWS:
-        suspects = suspects.join(F.broadcast(groups.select("hash")), "hash", "left_semi")
+    suspects = possibly_among(contents.select("hash", "content"), groups, "hash")
     variants = suspects.distinct().groupBy("hash").count()
     return stage(variants.where(F.col("count") > 1).select("hash"), "collided-hashes")
 

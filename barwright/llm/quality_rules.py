@@ -24,7 +24,7 @@ from barwright.llm.columns import (
     with_fields,
 )
 from barwright.llm.skew import join_hosts
-from barwright.sources.scratch import stage
+from barwright.sources.scratch import checkpoint, stage
 
 SYMBOLS = "[#*$%&|<>]"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -85,7 +85,7 @@ def apply_quality_rules(
         docs.withColumn(site, F.col(host).cast("string")),
         text_signals(text_or_empty(), rules.repeat_window),
     )
-    measured = stage(measured.drop(*drop), "quality-signals")
+    measured = checkpoint(measured.drop(*drop))
     failures = rules.failures()
     failed = functools.reduce(operator.or_, failures.values())
 
@@ -162,12 +162,24 @@ def _repeated_words(words: Column, width: int) -> Column:
         reach = F.transform(starts, lambda at, k: F.least(F.get(starts, k + 1) - at, F.lit(width)))
         return F.aggregate(reach, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        total = bind(bind(F.sort_array(placed), repeated_starts), covered)
-        # Most texts repeat nothing, which a hash set shows without the sort.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
+    def placed_window(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start + 1, width))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when(F.size(words) > width, bind(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), placed_window)
+    total = bind(bind(F.sort_array(windows), repeated_starts), covered)
+    # Most texts repeat nothing, which hashes prove without building and sorting the windows.
+    may_repeat = F.size(F.array_distinct(_window_hashes(words, 1, width))) < F.size(words)
+    return F.when((F.size(words) > width) & may_repeat, total).otherwise(0)
+
+
+def _window_hashes(runs: Column, covered: int, width: int) -> Column:
+    """Hashes of ``width`` words from each place, by doubling ``runs`` of ``covered`` words."""
+    step = min(covered, width - covered)
+    if not step:
+        return runs
+
+    def lengthened(values: Column) -> Column:
+        return F.transform(values, lambda value, at: F.xxhash64(value, F.get(values, at + step)))
+
+    return _window_hashes(bind(runs, lengthened), covered + step, width)

@@ -1,13 +1,19 @@
 """Each corpus operator applied to the whole ``documents`` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.boilerplate import remove_boilerplate
+from barwright.llm.bpe import round_trip
 from barwright.llm.exact_duplicates import mark_exact_duplicates, without_whitespace
+from barwright.llm.language import fit_language_model, identify_language
 from barwright.llm.licenses import scan_licenses
+from barwright.llm.masked_lm import fit_masked_lm, score_pseudo_likelihood
+from barwright.llm.near_duplicates import similarity_classes
+from barwright.llm.packing import pack_layout
+from barwright.llm.quality_model import fit_quality_model, score_quality
 from barwright.llm.quality_rules import apply_quality_rules
-from barwright.llm.tables import read_documents
+from barwright.llm.tables import read_documents, read_labels
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,18 +22,59 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_removed_lines")
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and to how many documents it is similar."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where the base phrases stand."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return scan_licenses(docs).drop("text", "matches")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    return round_trip(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence and the place in it of every piece of every document."""
+    return pack_layout(read_documents(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out third."""
+    docs, held_out = read_documents(spark, data_dir), _fold(3) == 1
+    predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the longest of those that differ from it in white space at most."""
     docs = read_documents(spark, data_dir)
     return mark_exact_duplicates(docs, without_whitespace, prefer_longest=True)
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    model = fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a masked language model of all documents."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return score_pseudo_likelihood(docs, fit_masked_lm(docs)).drop("text")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, the rules it fails and the verdict on it and its source."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
@@ -44,3 +91,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_failure_rate",
         "host_rejected",
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold by the checksum of its id, which any other tool can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds

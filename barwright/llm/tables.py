@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources.tables import table_path
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, with any further columns."""
+    """The corpus: the ``DOCUMENT_COLUMNS`` and any further ones."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
