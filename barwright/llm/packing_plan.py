@@ -51,14 +51,14 @@ class Stock:
     def complement(self, gap: int, parts: int, left: np.ndarray) -> list[int] | None:
         """``parts`` lengths out of the counts ``left`` that fill ``gap`` exactly.
 
-        Even splits come first, which saves the shortest pieces for the gaps that need them.
+        Long pieces are the hardest to place, so the combination with the longest one is taken.
         """
         if not self.sums[parts][gap]:
             return None
         if parts == 0:
             return []
-        shortest = np.arange(gap // parts, 0, -1)
-        for length in shortest[(left[shortest] > 0) & self.sums[parts - 1][gap - shortest]]:
+        longest = np.arange(gap, (gap - 1) // parts, -1)
+        for length in longest[(left[longest] > 0) & self.sums[parts - 1][gap - longest]]:
             left[length] -= 1
             others = self.complement(gap - length, parts - 1, left)
             left[length] += 1
@@ -66,8 +66,8 @@ class Stock:
                 return [int(length), *others]
         return None
 
-    def fill(self, first: int) -> list[int] | None:
-        """A full sequence around ``first``. A gap too wide to close takes the longest that fits."""
+    def fill(self, first: int) -> list[int]:
+        """A sequence around ``first``; a gap that nothing closes takes the longest that fits."""
         left, chosen, gap, length = self.counts.copy(), [], len(self.counts) - 1, first
         while length:
             left[length] -= 1
@@ -77,32 +77,33 @@ class Stock:
                 if (others := self.complement(gap, parts, left)) is not None:
                     return chosen + others
             length = int(np.flatnonzero(left[: gap + 1]).max(initial=0))
-        return None
+        return chosen
 
 
 def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Pack ``counts[length]`` pieces of each length into few sequences of ``capacity``.
 
-    Exact fills can use up short pieces that long ones would have needed. In the rare case that
-    plain best fit needs fewer sequences, its plan is returned instead.
+    In a small corpus, exact fills can use up short pieces that later gaps would have needed. If
+    plain best fit then needs fewer sequences, its plan is returned instead.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    full, residual = exact_fills(counts, capacity)
-    plans = (full + best_fit(residual, capacity), best_fit(counts, capacity))
+    filled, residual = fill_by_complements(counts, capacity)
+    plans = (filled + best_fit(residual, capacity), best_fit(counts, capacity))
     return min(plans, key=lambda plan: sum(pattern.times for pattern in plan))
 
 
-def exact_fills(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
-    """Patterns without any gap, and the counts of the pieces left over."""
+def fill_by_complements(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
+    """Patterns around each length, the longest first, and the counts of the pieces left over.
+
+    A pattern must be full, unless its first piece is too long to share with its like: that one
+    opens a sequence in any case, and so keeps the best fit that it can get now.
+    """
     stock, patterns, residual = Stock(counts, capacity), [], Counter()
-    # Some best packing always pairs two pieces that fill a sequence, so these go first.
-    for length in range(1, capacity // 2 + 1):
-        if stock.counts[length] > (2 * length == capacity) and stock.sums[1][capacity - length]:
-            patterns.append(stock.consume([length, capacity - length]))
     for length in range(capacity, 0, -1):
         while stock.counts[length]:
-            if lengths := stock.fill(length):
+            lengths = stock.fill(length)
+            if sum(lengths) == capacity or 2 * length > capacity:
                 patterns.append(stock.consume(lengths))
             else:
                 residual[length] = stock.consume([length]).times
