@@ -25,7 +25,6 @@ from barwright.llm.license_templates import TEMPLATES, Template
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 INDEXED_WORDS = 2
-MIN_SCORE = 0.5
 
 # A word or key phrase may stand this many words from where its template has it.
 SLACK = 3
@@ -44,14 +43,12 @@ class RareWordIndex(NamedTuple):
     entries: list[dict]
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Find the licence notices in every ``text``.
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z lowered, and are
-    counted from 0. A template matches where all its key phrases stand and ``min_score`` of its
-    wording, weighted by rarity. Adds:
+    counted from 0. A template matches where all its key phrases stand, and scores the share of
+    its wording found there, weighted by rarity. Adds:
 
     - ``n_words``, and ``matches``: the ``label``, ``start``, ``score`` and ``base`` of each;
     - ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` of the base phrases' matches;
@@ -63,7 +60,7 @@ def scan_licenses(
     index = build_index(templates, word_rarity(docs, templates))
 
     def scan(words: Column) -> Column:
-        return bind(_matches(words, index, min_score), lambda found: _summary(words, found))
+        return bind(_matches(words, index), lambda found: _summary(words, found))
 
     return with_fields(docs, bind(_words(), scan))
 
@@ -129,7 +126,7 @@ def _words() -> Column:
     return split_words(lowered, SEPARATORS)
 
 
-def _matches(words: Column, index: RareWordIndex, min_score: float) -> Column:
+def _matches(words: Column, index: RareWordIndex) -> Column:
     postings = F.from_json(F.lit(json.dumps(index.postings)), _POSTINGS)
     entries = F.from_json(F.lit(json.dumps(index.entries)), _ENTRIES)
 
@@ -151,8 +148,7 @@ def _matches(words: Column, index: RareWordIndex, min_score: float) -> Column:
 
     places = F.transform(words, lambda word, at: F.when(word.isin(list(index.postings)), at))
     votes = F.sort_array(F.flatten(F.transform(F.array_compact(places), votes_of)))
-    verified = F.transform(bind(votes, agreed), verify)
-    return F.filter(verified, lambda match: match["score"] >= min_score)
+    return F.array_compact(F.transform(bind(votes, agreed), verify))
 
 
 def _match(words: Column, entry: Column, start: Column) -> Column:
