@@ -1,9 +1,11 @@
 """Run a user's own SQL on gold rows, which the text knows as the table ``gold``.
 
 Spark's parser reads the text and the parsed tree is checked before anything is resolved or run.
-The text must be one query that reads only ``gold`` and calls only built-in functions.
+The text must be one query that reads only ``gold`` and calls only built-in functions of the
+kinds that compute on their arguments and nothing else.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +27,30 @@ GROUP BY sector
 ORDER BY avg_volatility DESC NULLS LAST, sector NULLS LAST
 """
 
-# Built-in functions that call arbitrary Java methods.
-REFLECTIVE_FUNCTIONS = ("java_method", "reflect", "try_reflect")
+# The permitted groups of built-in functions, as Spark's documentation names them. Left out are
+# those that parse formats, whose options can name files, and those that reach the environment.
+PERMITTED_GROUPS = (
+    "agg_funcs",
+    "array_funcs",
+    "bitwise_funcs",
+    "collection_funcs",
+    "conditional_funcs",
+    "conversion_funcs",
+    "datetime_funcs",
+    "generator_funcs",
+    "hash_funcs",
+    "lambda_funcs",
+    "map_funcs",
+    "math_funcs",
+    "predicate_funcs",
+    "string_funcs",
+    "struct_funcs",
+    "window_funcs",
+)
+FURTHER_PERMITTED_FUNCTIONS = ("assert_true", "raise_error", "range", "typeof")
+
+# A semicolon that only more semicolons, white space and comments follow.
+_FINAL_SEMICOLON = re.compile(r";(?=(?:[;\s]|--[^\n]*|/\*.*?\*/)*+\Z)", re.DOTALL)
 
 # Parts of a parsed query that are refused, by a fragment of their class name.
 REFUSED_CLAUSES = {
@@ -57,12 +81,10 @@ def run_query(gold: DataFrame, text: str, max_rows: int = MAX_ROWS) -> QueryOutc
     """Run ``text`` to its first ``max_rows`` rows. A failure is reported, not raised."""
     spark = gold.sparkSession
     view = f"gold_{uuid.uuid4().hex}"
-    query = text.strip().rstrip(";")
-    # Whatever follows this opening can only parse as a query, never as a command.
-    statement = f"WITH {TABLE_NAME} AS (SELECT * FROM {view}) ({query}\n)"
     # Dropping a view uncaches its plan, so that plan must differ from the caller's.
     gold.where("true").createTempView(view)
     try:
+        statement = f"WITH {TABLE_NAME} AS (SELECT * FROM {view}) ({_one_query(spark, text)}\n)"
         _check(spark, statement, view)
         return QueryOutcome(rows=checkpoint(spark.sql(statement).limit(max_rows)))
     except QueryRefused as refusal:
@@ -75,25 +97,31 @@ def run_query(gold: DataFrame, text: str, max_rows: int = MAX_ROWS) -> QueryOutc
         spark.catalog.dropTempView(view)
 
 
-def _check(spark: SparkSession, statement: str, view: str) -> None:
-    if "${" in statement:
+def _one_query(spark: SparkSession, text: str) -> str:
+    """``text`` without its ending. It must parse alone, so it cannot break out of brackets."""
+    if "${" in text:
         raise QueryRefused("${...} would read the environment or the session's settings")
-    try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-    except ParseException as error:
-        raise QueryRefused(f"not one query that yields a table. {_first_line(error)}") from error
+    parser, errors = spark._jsparkSession.sessionState().sqlParser(), []
+    for end in (len(text), *(match.start() for match in _FINAL_SEMICOLON.finditer(text))):
+        try:
+            parser.parseQuery(text[:end])
+            return text[:end]
+        except ParseException as error:
+            errors.append(error)
+    raise QueryRefused(f"not one query that yields a table. {_first_line(errors[0])}")
 
-    analysis = spark._jvm.org.apache.spark.sql.catalyst.analysis
-    registries = (analysis.FunctionRegistry.builtin(), analysis.TableFunctionRegistry.builtin())
+
+def _check(spark: SparkSession, statement: str, view: str) -> None:
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     tables, own_names = set(), set()
     for kind, node in _nodes(spark, plan):
         for fragment, reason in REFUSED_CLAUSES.items():
             if fragment in kind:
                 raise QueryRefused(reason)
         if kind in ("UnresolvedFunction", "UnresolvedTableValuedFunction"):
-            _check_function(spark, registries, node.productElement(0).mkString(".").lower())
+            _check_function(spark, node.productElement(0).mkString(".").lower())
         elif kind == "UnresolvedGenerator":
-            _check_function(spark, registries, node.name().unquotedString().lower())
+            _check_function(spark, node.name().unquotedString().lower())
         elif kind == "UnresolvedRelation":
             tables.add(node.name().lower())
         elif kind == "UnresolvedWith":
@@ -105,9 +133,12 @@ def _check(spark: SparkSession, statement: str, view: str) -> None:
             raise QueryRefused(f"only the table {TABLE_NAME} may be read, not {name}")
 
 
-def _check_function(spark: SparkSession, registries: tuple, name: str) -> None:
-    function = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name)
-    if name in REFLECTIVE_FUNCTIONS or not any(r.functionExists(function) for r in registries):
+def _check_function(spark: SparkSession, name: str) -> None:
+    catalyst = spark._jvm.org.apache.spark.sql.catalyst
+    built_in = catalyst.analysis.FunctionRegistry.builtin()
+    found = built_in.lookupFunction(catalyst.FunctionIdentifier(name))
+    group = found.get().getGroup() if found.isDefined() else None
+    if group not in PERMITTED_GROUPS and name not in FURTHER_PERMITTED_FUNCTIONS:
         raise QueryRefused(f"{name} is not a permitted built-in function")
 
 

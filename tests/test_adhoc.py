@@ -20,6 +20,10 @@ def gold(spark):
     [
         ("SELECT close FROM gold ORDER BY close DESC;", [5, 2, 1]),
         ("select max(close) from GOLD -- drop table gold", [5]),
+        ("SELECT max(close) FROM gold; -- note; with a semicolon", [5]),
+        ("SELECT ';--' FROM gold LIMIT 1; /* note */ ;", [";--"]),
+        ("SELECT count(*) FROM gold, range(2) WHERE extract(YEAR FROM date) = 2024", [6]),
+        ("SELECT round(percentile(close, 0.5)) FROM gold WHERE trim(ticker) != ''", [2]),
         ("WITH best AS (SELECT max(close) AS top FROM gold) SELECT top FROM best", [5]),
         ("SELECT ticker FROM gold WHERE close > (SELECT avg(close) FROM gold)", ["B"]),
         ("SELECT sum(close) OVER w FROM gold WINDOW w AS (ORDER BY close)", [1, 3, 8]),
@@ -44,6 +48,10 @@ def test_queries_on_gold_run(gold, text, expected):
         "WITH x AS (SELECT 1) INSERT INTO payroll SELECT * FROM x",
         "SELECT 1; DROP VIEW payroll",
         "SELECT 1) INSERT INTO payroll (SELECT 1",
+        "SELECT 1) UNION ALL (SELECT 2",
+        "SELECT from_xml('<r><a>1</a></r>', 'a int', map('rowValidationXSDPath', '/etc/hosts'))",
+        "SELECT * FROM python_worker_logs()",
+        "SELECT input_file_name(), current_user() FROM gold",
         "EXECUTE IMMEDIATE 'DROP VIEW payroll'",
         "SELECT * FROM payroll",
         "SELECT * FROM text.`/etc/hostname`",
