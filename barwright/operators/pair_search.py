@@ -1,12 +1,14 @@
 """Find strongly correlated pairs in a market too large for comparing every pair.
 
 Correlation is the cosine between centred return vectors, so random-hyperplane hashing applies
-(Charikar, "Similarity estimation techniques from rounding algorithms", 2002):
-
-1. Each ticker is reduced to two short bit sketches, of its returns and of the days it traded.
-2. Several bands of return bits each put it in a bucket. Bands get wider as the market grows, which
-   keeps buckets small and the work well below quadratic. Full buckets are split into tiles.
-3. Within a bucket the sketches estimate the correlation, and only promising pairs go on.
+(Charikar, "Similarity estimation techniques from rounding algorithms", 2002). But a pair is
+correlated over its common days only, and what either ticker did before or after must not hide that:
+
+1. A history is cut into segments of the calendar, short enough that any partner shares whole ones.
+   Each segment, and the whole history too, is standardised and reduced to a bit sketch on its own.
+2. Bands of a sketch's bits each put it in a bucket. Bands get wider as the market grows, which
+   keeps buckets tiny and the work well below quadratic. A ticker's segments share its bands.
+3. Within a bucket the differing bits estimate the correlation, and only promising pairs go on.
 4. Those are computed exactly. So a pair may be missed, but none is reported wrongly.
 """
 
@@ -15,51 +17,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import correlation
-from barwright.operators.joins import salted_join
+from barwright.operators.joins import lookup_join
 from barwright.operators.series import days_held, in_chunks, moving_series, standardised, to_matrix
-from barwright.operators.tiles import TILE_SIDE, Tile, compare_in_tiles
+from barwright.operators.tiles import TILE_SIDE, block_of
 from barwright.sources.scratch import stage
 
 # The common days of a pair must be this share of each ticker's returns.
 MIN_OVERLAP = 0.5
 
-SKETCH_BITS = 1024
-TICKERS_PER_BUCKET = 256
+MOVE_BITS, PRESENCE_BITS = 512, 128
+TICKERS_PER_BUCKET = 4
 
-# Days that only one of two tickers has dilute their cosine; bands are laid out for this much.
-PLANNED_DILUTION = 0.7
+# Whole segments that a pair shares hold about this much of either history, or more.
+SHARED_PART = 1 / 3
+SHORTEST_SEGMENT_DAYS, MIN_SEGMENT_RETURNS = 16, 8
 
-# How far an estimated cosine may fall short: about four standard errors of a sketch.
-ESTIMATE_SLACK = 0.2
+# How far an estimated cosine may fall short: about three standard errors of a sketch.
+ESTIMATE_SLACK = 0.15
 
-# Returns are tamed to this many times their usual size; a ticker is also sketched untamed if
+# Returns are tamed to this many times their usual size; a segment is also sketched untamed if
 # taming turns its vector to a cosine below LIKENESS.
-TAME_LIMIT = 3.0
+TAME_LIMIT = 5.0
 LIKENESS = 0.9
 
+_SKETCHES = """ticker string, length long, segment_days int, segment int,
+    moves array<long>, presence array<long>, buckets array<long>"""
+
 
 def strongly_correlated_pairs(
     series: DataFrame,
     threshold: float = correlation.STRONG_CORRELATION,
     min_days: int = correlation.MIN_COMMON_DAYS,
-    miss_rate: float = 0.03,
+    miss_rate: float = 0.05,
     seed: int = 0,
     side: int = TILE_SIDE,
 ) -> DataFrame:
     """Pairs that overlap by ``MIN_OVERLAP`` and correlate at ``threshold`` or more.
 
-    ``miss_rate`` is the chance that the bands miss a pair at the threshold; stronger pairs are
-    missed far less often.
+    ``miss_rate`` is the chance that the bands miss a pair at the threshold and the least overlap;
+    other pairs are missed far less often.
     """
     series = stage(moving_series(series, min_days), "series")
-    bands = plan_bands(series.count(), threshold * PLANNED_DILUTION, miss_rate, seed)
-    sketches = stage(_sketches(series, bands, seed), "sketches")
-    exact = correlation.correlate_pairs(_candidates(sketches, threshold, side), series, side)
+    entries = bucket_entries(series, plan_bands(series.count(), threshold, miss_rate, seed), seed)
+    exact = correlation.correlate_pairs(_candidates(entries, threshold, side), series, side)
 
     lengths = series.select("ticker", F.size("days"))
     strong = exact.where(F.round("correlation", correlation.RANKING_DECIMALS) >= threshold)
@@ -76,86 +80,121 @@ def plan_bands(tickers: int, cosine: float, miss_rate: float, seed: int) -> np.n
     """For each band, the sketch bits that it is made of."""
     width = max(1, math.ceil(math.log2(max(tickers, 1) / TICKERS_PER_BUCKET)))
     band_agrees = (1 - math.acos(cosine) / math.pi) ** width
-    count = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
+    count = math.ceil(-math.log(miss_rate) / band_agrees)
     random = np.random.default_rng(seed)
-    return np.array([random.choice(SKETCH_BITS, width, replace=False) for _ in range(count)])
+    return np.array([random.choice(MOVE_BITS, width, replace=False) for _ in range(count)])
 
 
-def _sketches(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame:
-    """Sketch each ticker with its outliers tamed, and as it is too where they dominate.
+def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame:
+    """Each segment's sketches, once for every ``bucket`` that its share of the bands puts them in.
 
-    A split in one ticker would hide how well it follows another, while two tickers that crash on
-    the same day are correlated through nothing else.
+    Outliers are tamed, or a split in one ticker would hide how well it follows another. Where they
+    dominate, the segment is also sketched as it is, because two tickers that crash on the same day
+    are correlated through nothing else. A segment's share goes by its days or by its variance.
     """
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_chunks(batches):
-            days = days_held(rows)
-            matrix = to_matrix(rows, days)
-            planes = np.array([_plane_entries(seed, day) for day in days])
-            traded = ~np.isnan(matrix)
-            length = traded.sum(axis=1)
-            limit = TAME_LIMIT * np.nanquantile(np.abs(matrix), 0.9, axis=1, keepdims=True)
-            with np.errstate(all="ignore"):
-                raw, tamed = standardised(matrix), standardised(matrix.clip(-limit, limit))
-            wild = np.flatnonzero((raw * tamed).sum(axis=1) < LIKENESS * (length - 1))
-            owner = np.concatenate([np.arange(len(rows)), wild])
-            bits = np.vstack([tamed, raw[wild]]).astype(np.float32) @ planes > 0
+    def sketch(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        days = days_held(rows)
+        matrix = to_matrix(rows, days)
+        planes = np.array([_plane_entries(seed, day) for day in days])
+        length, variance = (~np.isnan(matrix)).sum(axis=1), standardised(matrix) ** 2
+        for segment_days, segment, owners, columns in _segments(matrix, days, length):
+            raw, tamed = _raw_and_tamed(matrix[owners, columns])
+            traded = ~np.isnan(matrix[owners, columns])
+            returns, weight = traded.sum(axis=1), variance[owners, columns].sum(axis=1)
+            wild = np.flatnonzero((raw * tamed).sum(axis=1) < LIKENESS * (returns - 1))
+            row = np.concatenate([np.arange(len(owners)), wild])
+
+            bits = np.vstack([tamed, raw[wild]]).astype(np.float32) @ planes[columns] > 0
+            buckets = bits[:, bands] @ (1 << np.arange(bands.shape[1]))
+            claim = np.concatenate([np.maximum(returns, weight), weight[wild]])
+            used = np.ceil(claim / length[owners[row]] / SHARED_PART * len(bands)).astype(int)
             yield pa.record_batch(
                 {
-                    "ticker": rows["ticker"].take(owner),
-                    "length": length[owner].astype(np.int64),
+                    "ticker": rows["ticker"].take(owners[row]),
+                    "length": length[owners[row]].astype(np.int64),
+                    "segment_days": np.full(len(row), segment_days, np.int32),
+                    "segment": np.full(len(row), segment, np.int32),
                     "moves": _words(bits),
-                    "presence": _words((traded @ planes > 0)[owner]),
-                    "buckets": list(bits[:, bands] @ (1 << np.arange(bands.shape[1]))),
+                    "presence": _words(traded[row] @ planes[columns, :PRESENCE_BITS] > 0),
+                    "buckets": [own[:count] for own, count in zip(buckets, used)],
                 }
             )
 
-    return series.mapInArrow(
-        sketch,
-        "ticker string, length long, moves array<long>, presence array<long>, buckets array<long>",
-    )
+    def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_chunks(batches):
+            yield from sketch(rows)
 
+    sketches = stage(series.mapInArrow(sketch_all, _SKETCHES), "sketches")
+    placed = sketches.select("*", F.posexplode("buckets").alias("band", "bits"))
+    bucket = F.xxhash64("segment_days", "segment", "band", "bits").alias("bucket")
+    return placed.select(bucket, "ticker", "length", "moves", "presence")
 
-def _candidates(sketches: DataFrame, threshold: float, side: int) -> DataFrame:
-    """Pairs that share a bucket and whose sketches are close enough, with repeats."""
-
-    def promising(tile: Tile) -> pa.Table:
-        overlap = _estimated_cosines(tile, "presence")
-        length = tile.members["length"].to_numpy()
-        length_ratio = length[tile.left, None] / length[tile.right]
-        a, b, _ = tile.pairs(
-            (np.minimum(length_ratio, 1 / length_ratio) >= MIN_OVERLAP)
-            & (overlap >= MIN_OVERLAP - ESTIMATE_SLACK)
-            & (_estimated_cosines(tile, "moves") >= threshold * overlap - ESTIMATE_SLACK)
-        )
-        tickers = tile.members["ticker"]
-        return pa.table({"ticker_a": tickers.take(a), "ticker_b": tickers.take(b)})
-
-    bucket = ["band", "bucket"]
-    entries = sketches.select("*", F.posexplode("buckets").alias(*bucket)).drop("buckets")
-    blocks = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / side).alias("blocks"))
-    pairs = compare_in_tiles(
-        salted_join(entries, blocks, bucket, "ticker"),
-        F.col("blocks"),
-        promising,
-        "ticker_a string, ticker_b string",
-        bucket,
+
+def _segments(
+    matrix: np.ndarray, days: np.ndarray, length: np.ndarray
+) -> Iterator[tuple[int, int, np.ndarray, slice]]:
+    """Each segment's days and number, the rows that move in it and its columns; first all in one.
+
+    A history is cut twice, at the powers of two just below a quarter and half of its length.
+    Partners differ in length by a factor of two at most, so they always have one cut in common.
+    """
+    yield 0, 0, np.arange(len(matrix)), slice(None)
+    quarter = 2 ** np.log2(length).astype(int) // 4
+    cuts = np.maximum([quarter, 2 * quarter], SHORTEST_SEGMENT_DAYS)
+    for size in np.unique(cuts):
+        owners = np.flatnonzero((cuts == size).any(axis=0))
+        numbers, starts, widths = np.unique(days // size, return_index=True, return_counts=True)
+        for number, columns in zip(numbers, map(slice, starts, starts + widths)):
+            part = matrix[owners, columns]
+            moves = np.fmin.reduce(part, axis=1) < np.fmax.reduce(part, axis=1)
+            moves &= (~np.isnan(part)).sum(axis=1) >= MIN_SEGMENT_RETURNS
+            if moves.any():
+                yield size, number, owners[moves], columns
+
+
+def _raw_and_tamed(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    usual = np.nanmean(np.sqrt(np.abs(part)), axis=1, keepdims=True) ** 2
+    with np.errstate(all="ignore"):
+        return standardised(part), standardised(part.clip(-TAME_LIMIT * usual, TAME_LIMIT * usual))
+
+
+def _candidates(entries: DataFrame, threshold: float, side: int) -> DataFrame:
+    """Pairs that share a bucket and whose sketches are close. A full bucket is cut into tiles."""
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / side).alias("blocks"))
+    full = stage(sizes.where(F.col("blocks") > 1), "full-buckets")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = lookup_join(entries, full, ["bucket"], "ticker", "left").select(
+        "bucket",
+        block_of("ticker", blocks),
+        F.explode(F.sequence(F.lit(0), blocks - 1)),
+        F.struct("ticker", "length", "moves", "presence"),
+    )
+    tile = ["bucket", "block_a", "block_b"]
+    pairs = placed.toDF(*tile, "a").join(placed.toDF("bucket", "block_b", "block_a", "b"), tile)
+
+    lengths = F.col("a.length"), F.col("b.length")
+    overlap = _estimated_cosine("presence", PRESENCE_BITS)
+    promising = pairs.where(
+        (F.col("a.ticker") < F.col("b.ticker"))
+        & (F.least(*lengths) >= MIN_OVERLAP * F.greatest(*lengths))
+        & (overlap >= MIN_OVERLAP - 2 * ESTIMATE_SLACK)
+        & (_estimated_cosine("moves", MOVE_BITS) >= threshold * overlap - ESTIMATE_SLACK)
     )
-    return pairs.where(F.col("ticker_a") != F.col("ticker_b"))
+    return promising.select("a.ticker", "b.ticker").toDF("ticker_a", "ticker_b").distinct()
 
 
 def _plane_entries(seed: int, day: int) -> np.ndarray:
     """One day's coordinate of every hyperplane, drawn alike in all tasks."""
-    return np.random.default_rng([seed, int(day) % 2**32]).standard_normal(SKETCH_BITS, np.float32)
+    return np.random.default_rng([seed, int(day) % 2**32]).standard_normal(MOVE_BITS, np.float32)
 
 
 def _words(bits: np.ndarray) -> list[np.ndarray]:
     return list(np.packbits(bits, axis=1).view(np.int64))
 
 
-def _estimated_cosines(tile: Tile, sketch: str) -> np.ndarray:
-    """Left by right: the share of differing bits estimates the angle between two vectors."""
-    words = pc.list_flatten(tile.members[sketch]).to_numpy()
-    signs = np.unpackbits(words.view(np.uint8)).reshape(-1, SKETCH_BITS).astype(np.float32) * 2 - 1
-    return np.sin(np.pi / 2 * (signs[tile.left] @ signs[tile.right].T) / SKETCH_BITS)
+def _estimated_cosine(sketch: str, bits: int) -> Column:
+    """The share of differing bits estimates the angle between two vectors."""
+    one, other = F.col(f"a.{sketch}"), F.col(f"b.{sketch}")
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(bits // 64))
+    return F.cos(differing * (math.pi / bits))

@@ -78,6 +78,19 @@ def test_reducing_inside_tiles_loses_nothing(spark, returns, operator):
     assert_same_rows(operator(series, side=SMALL_SIDE), operator(series))
 
 
+def test_tickers_that_cannot_share_enough_days_never_meet(spark, monkeypatch):
+    values = np.random.default_rng(3).normal(size=(300, 8))
+    values[120:, :4], values[:100, 4:] = np.nan, np.nan
+    returns = pd.DataFrame(values).add_prefix("T").assign(CONSTANT=0.1, SHORT=pd.Series(range(9)))
+    monkeypatch.setattr(correlation, "TILES_PER_BLOCK", 1)
+
+    def members(pairs):
+        return pa.table({"tickers": [" ".join(pairs.tickers.to_pylist())]})
+
+    tiles = correlation._per_tile(packed(spark, returns), members, "tickers string", 60, side=4)
+    assert sorted(tile.tickers for tile in tiles.collect()) == ["T0 T1 T2 T3", "T4 T5 T6 T7"]
+
+
 def test_the_forest_of_many_tiles(spark, returns):
     forest = correlation.strongest_links(packed(spark, returns), side=SMALL_SIDE)
     assert_same_rows(forest, forest_of(all_correlations(returns)))
@@ -110,15 +123,23 @@ def test_the_search_finds_most_strong_pairs_and_no_others(spark, request, tables
     assert_most_found(correlations.approx_correlated_pairs(spark, data_dir), qualifying, 0.9)
 
 
-@pytest.mark.parametrize("difficulty", ["half_overlap", "outlier_elsewhere", "shared_crash"])
+@pytest.mark.parametrize(
+    "difficulty", ["half_overlap", "holes", "outlier_elsewhere", "shared_crash", 3, 4, 10]
+)
 def test_the_search_finds_difficult_pairs_among_many_tickers(spark, monkeypatch, difficulty):
     # Smaller buckets give the wider, more selective bands of a market sixteen times this size.
-    monkeypatch.setattr(pair_search, "TICKERS_PER_BUCKET", 16)
+    monkeypatch.setattr(pair_search, "TICKERS_PER_BUCKET", pair_search.TICKERS_PER_BUCKET / 16)
     random = np.random.default_rng(2)
     one, noise = random.normal(0, 0.01, (2, 600, 500))
     other = 0.8 * one + 0.6 * noise
     if difficulty == "half_overlap":
         one[:200], other[400:] = np.nan, np.nan
+    elif difficulty == "holes":
+        one[random.random(one.shape) < 0.3] = other[random.random(one.shape) < 0.3] = np.nan
+    elif isinstance(difficulty, int):
+        # One side went through a crisis, so many times as volatile, before the other was listed.
+        one[:200] *= difficulty
+        one[450:] = other[450:] = other[:200] = np.nan
     elif difficulty == "outlier_elsewhere":
         np.fill_diagonal(one, -0.9)
         np.fill_diagonal(other, np.nan)
