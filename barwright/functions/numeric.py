@@ -1,6 +1,6 @@
 """Arithmetic that gives the same answer with ANSI mode on or off."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,16 @@ def percent(fraction: Column) -> Column:
     return F.round(fraction * 100, 2)
 
 
+def defined(value: Column | str) -> Column:
+    """``value``, with null for NaN, which Spark would otherwise rank above every number."""
+    return F.nanvl(value, F.lit(None))
+
+
+def typical_size(value: Column | str, frame: WindowSpec) -> Column:
+    """The squared mean root of the absolute values in ``frame``; a bad print moves it little."""
+    return F.avg(F.sqrt(F.abs(value))).over(frame) ** 2
+
+
 def is_positive(name: str) -> Column:
     """True for numbers above zero. Spark orders NaN above everything, so it is ruled out."""
     return (F.col(name) > 0) & ~F.isnan(name)

@@ -8,16 +8,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import clip
 from barwright.functions.windows import daily_series
 from barwright.models.result import ModelResult, reported
 from barwright.sources.scratch import stage
 
 INPUTS = ("daily_return", "volatility_20", "rsi", "z_score")
 
-# Splits and bad prints would dominate a linear model, so returns and volatility stop here.
-LARGEST_MOVE = 0.1
-
 
 def predict_direction(gold: DataFrame, test_from: dt.date, model_path: str) -> ModelResult:
     """Learn from outcomes known before ``test_from``, save the model, and score the later bars.
@@ -64,14 +60,10 @@ def score_direction(gold: DataFrame, model_path: str) -> DataFrame:
 
 
 def _features() -> Column:
-    return array_to_vector(
-        F.array(
-            clip(F.col("daily_return"), -LARGEST_MOVE, LARGEST_MOVE),
-            clip(F.col("volatility_20"), 0.0, LARGEST_MOVE),
-            "rsi",
-            "z_score",
-        )
-    )
+    """Only figures relative to the ticker's own spread, which a split or bad print widens too."""
+    change = F.col("daily_return")
+    relative_move = F.zeroifnull(F.try_divide(change, F.hypot(change, "volatility_20")))
+    return array_to_vector(F.array(relative_move, "rsi", "z_score"))
 
 
 def _has_both_outcomes(examples: DataFrame) -> bool:

@@ -39,9 +39,9 @@ def factor_loadings(
     series = stage(moving_series(series, min_returns), "series")
     per_day = series.select(F.explode("days").alias("day")).groupBy("day").count().toArrow()
     days = np.sort(per_day["day"].to_numpy())
-    weights, captured = np.zeros((0, 0)), np.zeros(0)
+    weights, captured, converged = np.zeros((0, 0)), np.zeros(0), True
     if len(days):
-        weights, captured = _day_weights(series, days, factors, seed)
+        weights, captured, converged = _day_weights(series, days, factors, seed)
 
     # A standardised series of n returns has a sum of squares of n - 1.
     total = per_day["count"].to_numpy().sum() - series.count()
@@ -61,15 +61,14 @@ def factor_loadings(
         project, "ticker string, return_count long, loadings array<double>"
     )
     loadings = [F.get("loadings", n).alias(f"loading_{n + 1}") for n in range(factors)]
-    return reported(
-        "return factors", projected.select("ticker", "return_count", *loadings), **shares
-    )
+    rows = projected.select("ticker", "return_count", *loadings)
+    return reported("return factors", rows, converged, **shares)
 
 
 def _day_weights(
     series: DataFrame, days: np.ndarray, factors: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights W such that ``Xᵀ W`` are the loadings, and the variance that each captures."""
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Weights W with the loadings ``Xᵀ W``, the variance of each, and whether they settled."""
     start = np.random.default_rng(seed).standard_normal((len(days), factors + SPARE_DIRECTIONS))
     basis, before = np.linalg.qr(start)[0], 0.0
     for passes in range(1, MAX_PASSES + 1):
@@ -82,10 +81,10 @@ def _day_weights(
         weights, captured = basis @ whitening @ rotation[:factors].T, lengths[:factors] ** 2
 
         spans_all = not real.all() or len(variances) == len(days)
-        if spans_all or np.allclose(before, captured, TOLERANCE / passes):
+        if settled := spans_all or np.allclose(before, captured, TOLERANCE / passes):
             break
         basis, before = next_basis, captured
-    return weights * np.where(day_sums @ weights < 0, -1, 1), captured
+    return weights * np.where(day_sums @ weights < 0, -1, 1), captured, settled
 
 
 def _multiply(

@@ -18,11 +18,11 @@ LEAST_DETERMINANT = 1e-6
 
 
 def unusual_bars(
-    gold: DataFrame, sector_map: DataFrame, threshold: float = UNUSUAL_SCORE, min_bars: int = 30
+    gold: DataFrame, threshold: float = UNUSUAL_SCORE, min_bars: int = 30
 ) -> DataFrame:
     """Bars whose squared Mahalanobis distance ``score`` under their sector's fit is too high."""
     bars = gold.select("ticker", "date", "sector", *FEATURES).dropna(subset=list(FEATURES))
-    fitted = join_sector_figures(bars, _sector_fits(bars, min_bars), ["sector"], sector_map)
+    fitted = join_sector_figures(bars, _sector_fits(bars, min_bars), ["sector"])
     return fitted.select(*bars.columns, _distance().alias("score")).where(
         F.col("score") > threshold
     )

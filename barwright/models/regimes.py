@@ -10,81 +10,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import clip
+from barwright.functions.numeric import typical_size
 from barwright.functions.windows import daily_series, whole
 from barwright.models.result import ModelResult, reported
-from barwright.schemas import DOUBLE, fields
+from barwright.schemas import BOOLEAN, DOUBLE, fields
 from barwright.sources.scratch import stage
 
-# A bad print is no sign of a nervous market, so returns stop here.
-LARGEST_MOVE = 0.15
+# One bad print is no sign of a nervous market, so beyond this many typical moves of its own ticker
+# a return counts by its logarithm.
+LINEAR_RANGE = 5.0
 
 # Added to the counted transitions: until the data says otherwise, a regime lasts about 50 days.
 PRIOR_TRANSITIONS = np.array([[49.0, 1.0], [1.0, 49.0]])
-MIN_DAYS = 30
 MAX_ITERATIONS = 100
 
+# Days whose stress differs by less than this are alike, and no level falls below it.
+LEAST_STRESS = 1e-9
+
 
 def detect_regimes(returns: DataFrame) -> ModelResult:
     """Label every date with bars CALM or TURBULENT, with the figures behind the label.
 
     Returns are measured in units of their ticker's usual move, so listings and delistings do not
     pass for a change of regime. ``stress`` is their mean size across tickers: the day's volatility,
-    where 1 is usual. The labels use the whole history and are no forecast. A market with too few
-    different days to learn from is calm throughout.
+    where about 1 is usual. The labels use the whole history and are no forecast. A market whose
+    stress never varies is calm throughout.
     """
     days = _market_days(returns)
-    schema = fields(days.schema, turbulent_probability=DOUBLE)
+    schema = fields(days.schema, turbulent_probability=DOUBLE, converged=BOOLEAN)
     scored = stage(days.groupBy().applyInArrow(_with_probabilities, schema), "regimes")
 
     is_turbulent = F.col("turbulent_probability") > 0.5
     rows = scored.withColumn("regime", F.when(is_turbulent, "TURBULENT").otherwise("CALM"))
-    share = rows.agg(F.avg(is_turbulent.cast("int"))).first()[0]
-    return reported("market regimes", rows, turbulent_share=share)
+    share, converged = rows.agg(F.avg(is_turbulent.cast("int")), F.every("converged")).first()
+    return reported(
+        "market regimes", rows.drop("converged"), converged is not False, turbulent_share=share
+    )
 
 
 def _market_days(returns: DataFrame) -> DataFrame:
-    move = clip(F.col("daily_return"), -LARGEST_MOVE, LARGEST_MOVE)
-    usual = F.avg(F.abs(move)).over(whole(daily_series()))
+    move = F.col("daily_return")
+    usual = typical_size(move, whole(daily_series()))
     return (
         returns.withColumn("relative", F.try_divide(move, usual))
         .groupBy("date")
         .agg(
             F.count("*").alias("tickers"),
             F.avg(move).alias("mean_return"),
-            F.avg(F.abs("relative")).alias("stress"),
+            F.avg(LINEAR_RANGE * F.asinh(F.abs("relative") / LINEAR_RANGE)).alias("stress"),
         )
     )
 
 
 def _with_probabilities(days: pa.Table) -> pa.Table:
     days = days.sort_by("date")
-    probabilities = _fit_two_states(days["stress"].to_numpy())
-    return days.append_column("turbulent_probability", pa.array(probabilities))
+    probabilities, converged = _fit_two_states(days["stress"].to_numpy())
+    scored = days.append_column("turbulent_probability", pa.array(probabilities))
+    return scored.append_column("converged", pa.repeat(converged, len(days)))
 
 
-def _fit_two_states(signal: np.ndarray) -> np.ndarray:
-    """Each day's probability of the higher state, by Baum-Welch; a NaN day is no evidence."""
+def _fit_two_states(signal: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Each day's probability of the higher state by Baum-Welch, and whether the fit settled.
+
+    A NaN day is no evidence.
+    """
     seen = ~np.isnan(signal)
-    values = signal[seen, None]
-    if len(np.unique(values.round(9))) < MIN_DAYS:
-        return np.zeros(len(signal))
+    values = signal[seen, None] + LEAST_STRESS
+    if not seen.any() or np.ptp(values) < LEAST_STRESS:
+        return np.zeros(len(signal)), True
 
     levels = values.mean() + np.array([0, values.std()])
-    shape = values.mean() ** 2 / values.var()
+    dispersion = overall = values.var() / values.mean() ** 2
     switches, likelihoods = PRIOR_TRANSITIONS, np.ones((len(signal), 2))
     for _ in range(MAX_ITERATIONS):
-        misfit = shape * (values / levels + np.log(levels))
+        misfit = (values / levels + np.log(levels)) / dispersion
         likelihoods[seen] = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
         states, counted = _smooth(likelihoods, switches / switches.sum(axis=1, keepdims=True))
 
         weights, before = states[seen] + np.finfo(float).eps, levels
         levels = (weights * values).sum(axis=0) / weights.sum(axis=0)
-        shape = len(values) / (weights * (values / levels - 1) ** 2).sum()
+        # The overall dispersion counts as one more day, so that a handful cannot make it zero.
+        dispersion = ((weights * (values / levels - 1) ** 2).sum() + overall) / (len(values) + 1)
         switches = PRIOR_TRANSITIONS + counted
-        if np.allclose(levels, before, atol=1e-3):
+        if settled := np.allclose(levels, before, atol=1e-3):
             break
-    return states[:, levels.argmax()]
+    return states[:, levels.argmax()], settled
 
 
 def _smooth(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,13 +10,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelResult:
-    """A model's ``rows`` and its ``metrics``; a metric is None if the data cannot support it."""
+    """A model's ``rows`` and its ``metrics``; a metric is None if the data cannot support it.
+
+    ``converged`` is false if an iterative fit stopped at its limit instead of settling.
+    """
 
     rows: DataFrame
     metrics: dict[str, float | None]
+    converged: bool = True
 
 
-def reported(model: str, rows: DataFrame, **metrics: float | None) -> ModelResult:
+def reported(
+    model: str, rows: DataFrame, converged: bool = True, **metrics: float | None
+) -> ModelResult:
     """Log the metrics and bundle them with the rows."""
     log.info("%s: %s", model, metrics)
-    return ModelResult(rows, metrics)
+    if not converged:
+        log.warning("%s: the fit reached its limit of iterations before it settled", model)
+    return ModelResult(rows, metrics, converged)

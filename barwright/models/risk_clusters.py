@@ -48,8 +48,9 @@ def cluster_tickers(
     if groups > 1:
         model = _fit(points, groups)
         assigned, cost = model.transform(points), model.summary.trainingCost
+        converged = model.summary.numIter < MAX_ITERATIONS
     else:
-        assigned, cost = points.withColumn("prediction", F.lit(0)), None
+        assigned, cost, converged = points.withColumn("prediction", F.lit(0)), None, True
 
     centres = assigned.groupBy("prediction").agg(*[F.avg(name).alias(name) for name in FEATURES])
     numbered = top(centres, groups, ["volatility", "prediction"]).withColumns(
@@ -60,10 +61,9 @@ def cluster_tickers(
     )
     numbered.withColumnRenamed("position", "cluster_id").write.parquet(model_path)
     numbers = returns.sparkSession.read.schema("prediction int, cluster_id int").parquet(model_path)
-    rows = assigned.join(F.broadcast(numbers), "prediction")
-    return reported(
-        "risk clusters", rows.select("ticker", *FEATURES, "cluster_id"), squared_distances=cost
-    )
+    labelled = assigned.join(F.broadcast(numbers), "prediction")
+    rows = labelled.select("ticker", *FEATURES, "cluster_id")
+    return reported("risk clusters", rows, converged, squared_distances=cost)
 
 
 def _fit(points: DataFrame, groups: int) -> KMeansModel:

@@ -1,39 +1,46 @@
 """Suggest a ticker's sector from how its returns move with each sector's other tickers.
 
 A ticker is compared with one daily profile per sector, never with other tickers one by one. Its
-own returns are taken out of its sector's profile, so every prediction is a held-out one.
+own returns are taken out of its sector's profile, so every prediction is a held-out one. Blocks
+of tickers meet blocks of profiles as matrix products, so no row is made per bar and sector.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import clip
+from barwright.functions.numeric import typical_size
 from barwright.functions.windows import daily_series, whole
 from barwright.models.result import ModelResult, reported
 from barwright.operators.cleaning import with_sector
-from barwright.operators.joins import join_sector_figures
+from barwright.operators.series import days_held, pack_returns, to_matrix
+from barwright.operators.tiles import block_count, block_of
 from barwright.sources.scratch import stage
 
-# Bad prints say nothing about a sector, so returns stop here.
-LARGEST_MOVE = 0.1
-
 # A likeness seen on this many days counts as half the evidence of one seen on very many.
 HALF_TRUST_DAYS = 100
 
 
 def infer_sectors(returns: DataFrame, sector_map: DataFrame, min_returns: int = 60) -> ModelResult:
-    """Each ticker with enough returns, its ``known_sector`` and its ``predicted_sector``."""
+    """Each ticker with enough returns, its ``known_sector`` and its ``predicted_sector``.
+
+    Every mapped ticker is learned from, however few returns it has.
+    """
     known = sector_map.where(F.col("sector") != "")
-    moves = with_sector(_scaled_moves(returns, min_returns), known)
-    moves = stage(moves.withColumnRenamed("sector", "known_sector"), "moves")
+    series = with_sector(pack_returns(_scaled_moves(returns)), known)
+    series = stage(series.withColumnRenamed("sector", "known_sector"), "moves")
+    mapped = series.where(F.col("known_sector").isNotNull())
+    asked = series.where(F.size("days") >= min_returns)
 
-    likeness = _likeness_to_sectors(moves, known)
+    likeness = _likest_sectors(asked, stage(_profiles(mapped), "sector-profiles"))
     best = likeness.groupBy("ticker").agg(F.max(F.struct("likeness", "sector")).alias("best"))
-    tickers = moves.select("ticker", "known_sector").distinct()
+    tickers = asked.select("ticker", "known_sector")
     matched = stage(tickers.join(best, "ticker", "left"), "sector-matches")
 
     # A ticker that shares no day with a classified one gets the commonest sector of the others.
-    sizes = matched.where(F.col("known_sector").isNotNull()).groupBy("known_sector").count()
+    sizes = mapped.groupBy("known_sector").count()
     largest = sizes.orderBy(F.desc("count"), F.desc("known_sector")).take(2)
     guess = F.lit(None).cast("struct<others: int, sector: string>")
     for sector, size in largest:
@@ -49,35 +56,74 @@ def infer_sectors(returns: DataFrame, sector_map: DataFrame, min_returns: int =
     )
 
 
-def _scaled_moves(returns: DataFrame, min_returns: int) -> DataFrame:
-    """Returns in units of their ticker's usual size, so that all tickers weigh the same."""
-    history = whole(daily_series())
-    move = clip(F.col("daily_return"), -LARGEST_MOVE, LARGEST_MOVE)
-    scaled = returns.where(F.col("daily_return").isNotNull()).select(
-        "ticker",
-        "date",
-        F.zeroifnull(F.try_divide(move, F.sqrt(F.avg(move * move).over(history)))).alias("move"),
-        F.count("*").over(history).alias("return_count"),
+def _scaled_moves(returns: DataFrame) -> DataFrame:
+    """Returns in units of their ticker's typical move, and logarithmic far beyond it.
+
+    So all tickers weigh the same, and a bad print, which says nothing about a sector, little.
+    """
+    usual = typical_size("daily_return", whole(daily_series()))
+    return returns.where(F.col("daily_return").isNotNull()).withColumn(
+        "daily_return", F.asinh(F.zeroifnull(F.try_divide("daily_return", usual)))
     )
-    return scaled.where(F.col("return_count") >= min_returns).drop("return_count")
 
 
-def _likeness_to_sectors(moves: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """The cosine of each ticker's moves with each sector's, discounted for few common days."""
-    profiles = (
-        moves.where(F.col("known_sector").isNotNull())
-        .groupBy("date", F.col("known_sector").alias("sector"))
-        .agg(F.sum("move").alias("total"), F.count("*").alias("members"))
-    )
-    own, peers = F.col("move"), F.col("peer_move")
-    is_member = F.col("sector").eqNullSafe(F.col("known_sector")).cast("int")
-    compared = join_sector_figures(moves, profiles, ["date"], sector_map).withColumn(
-        "peer_move", F.try_divide(F.col("total") - is_member * own, F.col("members") - is_member)
-    )
-    cosine = F.try_divide(F.sum(own * peers), F.sqrt(F.sum(own * own) * F.sum(peers * peers)))
-    trust = F.sqrt(F.count("*") / (F.count("*") + HALF_TRUST_DAYS))
-    return (
-        compared.where(peers.isNotNull())
-        .groupBy("ticker", "sector")
-        .agg(F.zeroifnull(cosine * trust).alias("likeness"))
+def _profiles(mapped: DataFrame) -> DataFrame:
+    """Per ``sector`` the ``totals`` of its moves on its ``days``, and their ``members``."""
+    points = mapped.select("known_sector", F.inline(F.arrays_zip("days", "returns")))
+    daily = points.groupBy(F.col("known_sector").alias("sector"), "days").agg(
+        F.sum("returns").alias("totals"), F.count("*").alias("members")
     )
+    packed = F.collect_list(F.struct("days", "totals", "members")).alias("points")
+    profiles = daily.groupBy("sector").agg(packed)
+    return profiles.select("sector", "points.days", "points.totals", "points.members")
+
+
+def _likest_sectors(series: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each ticker the likest ``sector`` in each block of sectors that shares a day with it."""
+
+    def choose(tickers: pa.Table, sectors: pa.Table) -> pa.Table:
+        sectors = sectors.sort_by([("sector", "descending")])
+        likeness = np.column_stack([_likeness(tickers, sectors), np.full(len(tickers), -np.inf)])
+        met = np.flatnonzero(np.isfinite(likeness).any(axis=1))
+        return pa.table(
+            {
+                "ticker": tickers["ticker"].take(met),
+                "sector": sectors["sector"].take(likeness[met].argmax(axis=1)),
+                "likeness": likeness[met].max(axis=1),
+            }
+        )
+
+    blocks = {"ticker": block_count(series), "sector": block_count(profiles)}
+    sides = [
+        rows.withColumn(f"{own}_block", block_of(own, F.lit(blocks[own])).cast("int"))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        .groupBy("ticker_block", "sector_block")
+        for rows, own, other in ((series, "ticker", "sector"), (profiles, "sector", "ticker"))
+    ]
+    schema = "ticker string, sector string, likeness double"
+    return sides[0].cogroup(sides[1]).applyInArrow(choose, schema)
+
+
+def _likeness(tickers: pa.Table, sectors: pa.Table) -> np.ndarray:
+    """The cosine of each ticker's moves with each sector's, discounted for few common days."""
+    days = days_held(tickers)
+    moves = to_matrix(tickers, days)
+    traded, moves = 1.0 - np.isnan(moves), np.nan_to_num(moves)
+    totals, members = (np.nan_to_num(to_matrix(sectors, days, n)) for n in ("totals", "members"))
+
+    def sums(pattern: str, rows: np.ndarray, totals: np.ndarray, members: np.ndarray) -> np.ndarray:
+        present = np.minimum(members, 1)
+        peers, own = totals * present / np.maximum(members, 1), moves[rows]
+        has = traded[rows]
+        factors = ((own, peers), (own**2, present), (has, peers**2), (has, present))
+        return np.array([np.einsum(pattern, *pair, optimize=True) for pair in factors])
+
+    figures = sums("td,sd->ts", np.arange(len(tickers)), totals, members)
+    places = pc.index_in(tickers["known_sector"], sectors["sector"].combine_chunks())
+    rows, home = np.flatnonzero(places.is_valid()), places.drop_null().to_numpy()
+    others = totals[home] - moves[rows], members[home] - traded[rows]
+    figures[:, rows, home] = sums("td,td->t", rows, *others)
+
+    products, own_squares, peer_squares, common = figures
+    cosine = products / np.maximum(np.sqrt(own_squares * peer_squares), np.finfo(float).tiny)
+    return np.where(common > 0, cosine * np.sqrt(common / (common + HALF_TRUST_DAYS)), -np.inf)

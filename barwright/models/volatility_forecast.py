@@ -1,17 +1,19 @@
 """Forecast next month's volatility from the size of recent and of long-run moves.
 
-A linear regression on several look-back lengths, after Corsi, "A simple approximate long-memory
-model of realized volatility" (2009). It is solved in one pass over the examples.
+A regression on several look-back lengths, after Corsi, "A simple approximate long-memory model of
+realized volatility" (2009), solved in one pass. Inputs and outcome are taken relative to the
+ticker's own level, so one model fits calm and wild tickers alike. The outcome is learned on a
+logarithmic scale, where a bad print cannot dominate the fit.
 """
 
 import datetime as dt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import clip
+from barwright.functions.numeric import typical_size
 from barwright.functions.windows import daily_series, so_far, trailing
 from barwright.models.result import ModelResult, reported
 from barwright.operators.indicators import TREND_PERIOD, with_volatility
@@ -19,28 +21,31 @@ from barwright.sources.scratch import stage
 
 # The first volatility window that shares no return with today's lies this many bars ahead.
 HORIZON = TREND_PERIOD + 1
-INPUTS = ("week_move", "month_move", "usual_move")
+INPUTS = ("week_move", "month_move", "usual_volatility")
 
-# One bad print would dominate a least-squares fit, so moves and the learned target stop here.
-LARGEST_MOVE = 0.15
+# The model must prove itself on the examples of this last stretch before the test.
+VALIDATION_SPAN = dt.timedelta(days=183)
 
 
 def with_forecast_inputs(returns: DataFrame) -> DataFrame:
-    """Add the mean absolute return of the last week, the last month and the history so far."""
+    """Add the typical move of the last week and month, and the typical volatility so far."""
     series = daily_series()
-    frames = (trailing(series, 5), trailing(series, TREND_PERIOD), so_far(series))
-    moves = returns.withColumn("move", clip(F.abs("daily_return"), 0.0, LARGEST_MOVE))
-    means = {name: F.avg("move").over(frame) for name, frame in zip(INPUTS, frames)}
-    return moves.withColumns(means).drop("move")
+    sizes = (
+        typical_size("daily_return", trailing(series, 5)),
+        typical_size("daily_return", trailing(series, TREND_PERIOD)),
+        typical_size("volatility_20", so_far(series)),
+    )
+    return with_volatility(returns).withColumns(dict(zip(INPUTS, sizes)))
 
 
 def forecast_volatility(returns: DataFrame, test_from: dt.date, model_path: str) -> ModelResult:
     """Learn from outcomes known before ``test_from``, save the model, and score the later bars.
 
-    ``model_path`` must be new. With nothing to learn from, the forecast is today's volatility.
+    ``model_path`` must be new. With nothing to learn from, or if a trial fit loses to unchanged
+    volatility over the ``VALIDATION_SPAN``, no model is saved and the forecast is that volatility.
     """
     series = daily_series()
-    labelled = with_volatility(with_forecast_inputs(returns)).select(
+    labelled = with_forecast_inputs(returns).select(
         "ticker",
         "date",
         *INPUTS,
@@ -49,34 +54,60 @@ def forecast_volatility(returns: DataFrame, test_from: dt.date, model_path: str)
         F.lead("date", HORIZON).over(series).alias("future_date"),
     )
     examples = stage(labelled.dropna(), "volatility")
-    train = examples.where(F.col("future_date") < test_from).select(
-        array_to_vector(F.array(*INPUTS)).alias("features"),
-        clip(F.col("future_volatility"), 0.0, LARGEST_MOVE).alias("label"),
-    )
+    known = examples.where(F.col("future_date") < test_from)
     test = examples.where(F.col("date") >= test_from)
 
-    if train.isEmpty():
+    model = _fit(known) if _proves_itself(known, test_from - VALIDATION_SPAN) else None
+    if model is None:
         scored = test.withColumn("forecast", F.col("volatility_20"))
     else:
-        learner = LinearRegression(solver="normal", regParam=1e-4)
-        learner.fit(train).save(model_path)
+        model.save(model_path)
         scored = score_volatility(test, model_path)
-
-    errors = [
-        F.sqrt(F.avg((F.col(guess) - F.col("future_volatility")) ** 2)).alias(name)
-        for name, guess in (("model_rmse", "forecast"), ("unchanged_rmse", "volatility_20"))
-    ]
     return reported(
         "volatility forecast",
         scored.select("ticker", "date", "volatility_20", "future_volatility", "forecast"),
-        **scored.agg(*errors).first().asDict(),
+        **_errors(scored),
     )
 
 
 def score_volatility(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``forecast`` from the saved model to the complete rows of ``with_forecast_inputs``."""
-    usable = rows.dropna(subset=list(INPUTS))
-    scored = LinearRegressionModel.load(model_path).transform(
-        usable.withColumn("features", array_to_vector(F.array(*INPUTS)))
-    )
-    return scored.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
+    return _score(rows.dropna(subset=list(INPUTS)), LinearRegressionModel.load(model_path))
+
+
+def _level() -> Column:
+    return (F.col("month_move") + F.col("usual_volatility")) / 2
+
+
+def _features() -> Column:
+    ratios = [F.zeroifnull(F.try_divide(name, _level())) for name in INPUTS]
+    return array_to_vector(F.array(*map(F.log1p, ratios)))
+
+
+def _fit(examples: DataFrame) -> LinearRegressionModel | None:
+    label = F.log1p(F.try_divide("future_volatility", _level()))
+    train = examples.where(_level() > 0).select(_features().alias("features"), label.alias("label"))
+    return None if train.isEmpty() else LinearRegression(solver="normal", regParam=1e-4).fit(train)
+
+
+def _score(rows: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    forecast = _level() * F.greatest(F.expm1("prediction"), F.lit(0.0))
+    scored = model.transform(rows.withColumn("features", _features()))
+    return scored.select(*rows.columns, forecast.alias("forecast"))
+
+
+def _proves_itself(known: DataFrame, validate_from: dt.date) -> bool:
+    """False only if a model of the earlier examples does worse than none on the later ones."""
+    trial = _fit(known.where(F.col("future_date") < validate_from))
+    if trial is None:
+        return True
+    model, unchanged = _errors(_score(known.where(F.col("date") >= validate_from), trial)).values()
+    return model is None or model <= unchanged
+
+
+def _errors(scored: DataFrame) -> dict[str, float | None]:
+    errors = [
+        F.sqrt(F.avg((F.col(guess) - F.col("future_volatility")) ** 2)).alias(name)
+        for name, guess in (("model_rmse", "forecast"), ("unchanged_rmse", "volatility_20"))
+    ]
+    return scored.agg(*errors).first().asDict()

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.windows import so_far
 from barwright.operators.partitioning import shuffle_partitions, spread
+from barwright.sources.scratch import stage
 
 # Tables of short rows are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
-# Tables of one row per sector, or per sector and day, are broadcast up to this many sectors.
-MAX_BROADCAST_SECTORS = 100
-
 
 def as_of_join(
     rows: DataFrame, events: DataFrame, forward: bool = False, strict: bool = False
@@ -67,15 +65,14 @@ def lookup_join(
     return joined.select(*rows.columns, *[name for name in lookup.columns if name not in keys])
 
 
-def join_sector_figures(
-    rows: DataFrame, figures: DataFrame, keys: Sequence[str], sector_map: DataFrame
-) -> DataFrame:
+def join_sector_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join per-ticker ``rows`` to ``figures`` that are kept per sector, or per sector and day.
 
-    One sector can hold much of the market. The figures are broadcast if ``sector_map`` is found
-    to have few sectors; otherwise the join is salted by ticker. Null keys match each other.
+    One sector can hold much of the market. The figures are counted, and broadcast if they are few;
+    otherwise the join is salted by ticker. Null keys match each other.
     """
-    if sector_map.select("sector").distinct().count() > MAX_BROADCAST_SECTORS:
+    figures = stage(figures, "sector-figures")
+    if figures.count() > MAX_BROADCAST_ROWS:
         return salted_join(rows, figures, keys, "ticker")
     renamed = figures.withColumnsRenamed({key: f"_{key}" for key in keys})
     matches = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]

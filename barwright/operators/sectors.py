@@ -45,9 +45,8 @@ def rolling_peer_correlation(
         F.sum(fraction).alias("fractions"),
         (F.count("*") - 1).alias("peers"),
     )
-    compared = join_sector_figures(
-        members, totals.where(F.col("peers") > 0), ["sector", "date"], sector_map
-    ).withColumn(
+    with_peers = totals.where(F.col("peers") > 0)
+    compared = join_sector_figures(members, with_peers, ["sector", "date"]).withColumn(
         "peer_return",
         ((F.col("units") - units) + (F.col("fractions") - fraction)) / F.col("peers"),
     )

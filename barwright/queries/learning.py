@@ -67,7 +67,7 @@ def sector_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multivariate_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars far from their sector's usual mix of return, range and open-to-close change."""
-    return unusual_bars(inputs.gold(spark, data_dir), inputs.sector_map(spark, data_dir))
+    return unusual_bars(inputs.gold(spark, data_dir))
 
 
 def market_regime_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_only_a_small_lookup_is_broadcast(spark, configured, monkeypatch, limit,
     "query", [performance.rolling_sector_correlation, learning.multivariate_bar_anomalies]
 )
 def test_too_many_sectors_are_not_broadcast(spark, odd_dir, configured, monkeypatch, query):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_SECTORS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     with configured(NO_BROADCASTS):
         rows = query(spark, odd_dir)
         assert "Broadcast" not in plan_of(rows)

@@ -73,6 +73,22 @@ def test_the_forecast_beats_unchanged_volatility(spark, request, tmp_path, table
     assert list(result.metrics.values()) == pytest.approx(errors)
 
 
+@pytest.mark.parametrize("deviations", [[0.3] + [0.02] * 9, [0.25]], ids=["mixed", "all_wild"])
+def test_the_forecast_follows_wild_tickers_too(spark, tmp_path, deviations):
+    moves = np.random.default_rng(7).normal(size=(40, 600)) * np.resize(deviations, 40)[:, None]
+    bars = bars_of(spark, **{f"T{n}": 100 * np.exp(row.cumsum()) for n, row in enumerate(moves)})
+    errors = volatility_of(bars, day(450), tmp_path / "model").metrics
+    assert errors["model_rmse"] < 0.9 * errors["unchanged_rmse"]
+
+
+def test_a_forecast_that_fails_its_trial_gives_way_to_unchanged_volatility(spark, tmp_path):
+    # For long, volatility returns to its usual level; then it jumps and stays.
+    moves = np.random.default_rng(8).normal(size=(5, 900)) * np.repeat([0.002, 0.05], [600, 300])
+    bars = bars_of(spark, **{f"T{n}": 100 * np.exp(row.cumsum()) for n, row in enumerate(moves)})
+    rows = volatility_of(bars, day(810), tmp_path / "model").rows.collect()
+    assert rows and all(row.forecast == row.volatility_20 for row in rows)
+
+
 @pytest.mark.parametrize(
     "model, output", [(direction_of, "up_probability"), (volatility_of, "forecast")]
 )
@@ -225,6 +241,29 @@ def test_tickers_without_common_days_get_the_sector_of_the_others(spark):
     assert predictions(returns, A="Fuels", B="Autos") == {"A": "Autos", "B": "Fuels"}
 
 
+def test_tickers_too_short_to_be_listed_still_teach(spark):
+    own, other = 100 * np.exp(np.random.default_rng(9).normal(0, 0.01, (2, 101)).cumsum(axis=1))
+    returns = with_total_returns(bars_of(spark, NEW=own, TWIN=own[:56], OTHER=other[:56]))
+    assert predictions(returns, TWIN="Autos", OTHER="Fuels") == {"NEW": "Autos"}
+
+
+def test_regimes_are_found_in_a_short_history_with_a_crash(spark):
+    moves = np.random.default_rng(10).normal(size=(12, 29)) * np.repeat([0.003, 0.08], [19, 10])
+    moves[:, 24] = -0.4
+    closes = {f"T{n}": 100 * np.cumprod(1 + row) for n, row in enumerate(moves)}
+    result = regimes.detect_regimes(with_total_returns(bars_of(spark, **closes)))
+    days = result.rows.orderBy("date").collect()
+    assert [row.regime for row in days] == ["CALM"] * 19 + ["TURBULENT"] * 10
+    assert days[24].mean_return == pytest.approx(-0.4) and result.converged
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(factors, "MAX_PASSES", 1)
+    noise = pd.DataFrame(np.random.default_rng(4).normal(size=(100, 80))).add_prefix("T")
+    assert not factors.factor_loadings(packed(spark, noise)).converged
+    assert "before it settled" in caplog.text
+
+
 def test_regimes_recover_planted_turbulence(spark):
     stormy = np.arange(400) // 50 % 3 == 1
     moves = np.random.default_rng(6).normal(size=(12, 400)) * np.where(stormy, 0.03, 0.01)
