@@ -15,6 +15,7 @@ from barwright.reports import adhoc, dashboard, summaries
 from barwright.session import build_session
 from barwright.sources.folders import Folder, child
 from barwright.sources.price_files import read_export_folder
+from barwright.sources.scratch import scratch_scope
 from barwright.sources.tables import read_table
 from barwright.streaming import jobs as stream_jobs
 
@@ -29,7 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barwright").setLevel(logging.INFO)
     try:
         settings = Settings.from_file(args.config, **({"keep_nan": True} if args.keep_nan else {}))
-        args.job(build_session(settings.spark), settings, args)
+        spark = build_session(settings.spark)
+        with scratch_scope(spark):
+            args.job(spark, settings, args)
     except (FileNotFoundError, ValueError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -74,7 +77,7 @@ def _validate(spark: SparkSession, settings: Settings, args: Arguments) -> None:
 
 def _update(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Merge bar_updates into stored silver and gold."""
-    maintenance.update_layers(spark, settings)
+    maintenance.update_layers(read_table(spark, settings.data_dir, "bar_updates"), settings)
 
 
 def _backfill(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -97,13 +100,6 @@ def _sector_history(spark: SparkSession, settings: Settings, args: Arguments) ->
     sector_history.merge_notices(sector_history.history_layer(spark, path), changes)
 
 
-def _folders(spark: SparkSession, settings: Settings, args: Arguments) -> None:
-    """List the folders that hold silver's or gold's current rows, or those no longer in use."""
-    layer = (layers.gold_layer if args.layer == "gold" else layers.silver_layer)(spark, settings)
-    for folder in layer.unused_folders() if args.unused else layer.locations():
-        print(folder)
-
-
 def _close_totals(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Sum the closes in bronze per ticker."""
     reporting.total_closes(spark, settings, args.source)
@@ -195,9 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat, help="inclusive")
     mode(_sector_history)
-    folders = mode(_folders)
-    folders.add_argument("layer", choices=("silver", "gold"))
-    folders.add_argument("--unused", action="store_true", help="list the superseded folders")
     with_source(mode(_close_totals))
     mode(_summary)
     mode(_preview)

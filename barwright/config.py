@@ -1,11 +1,17 @@
 """Settings of the layer jobs, given in code or read from a TOML file."""
 
 import datetime as dt
+import re
 import tomllib
 from dataclasses import dataclass, field
 
 from barwright.sources.folders import child
-from barwright.sources.layer import PERIODS
+from barwright.sources.layer import Layout
+
+DOWNLOAD_FORMS = ("lists", "column_groups")
+
+# A bar interval is a number of minutes, hours, days, weeks or months, as quote providers write it.
+INTERVAL_FORMAT = r"[1-9][0-9]*(m|h|d|wk|mo)"
 
 
 @dataclass(frozen=True)
@@ -15,13 +21,16 @@ class Settings:
     Attributes:
         data_dir: holds the input tables.
         jobs_path: takes reports, quarantines, streams and the record of progress.
+        download_path: where the downloads lie, if not in the table ``download_frames``.
+        download_form: ``lists`` of quotes, or wide frames with ``column_groups`` per ticker.
         end_date: the first day that is not landed.
+        interval: the length of a bar, such as ``5m``, ``1h`` or ``1d``. Bars of minutes or hours
+            keep their time of day in all layers.
         tickers: the tickers to land; all if empty.
         sectors: each ticker's sector, in place of the table ``sector_map``.
         keep_nan: lets NaN prices into silver.
-        period: divides silver and gold. A merge rewrites whole periods, so a large market is
-            better off with ``month``.
-        feed_horizon_hours: how far the trade feed can lag, if that is known.
+        period, ticker_buckets: divide silver and gold into the cells that a merge rewrites. By
+            default they are chosen from the size of the data.
         spark: settings for a session started by the command line.
     """
 
@@ -30,13 +39,16 @@ class Settings:
     silver_path: str
     gold_path: str
     jobs_path: str
+    download_path: str | None = None
+    download_form: str = "lists"
     start_date: dt.date = dt.date(2015, 1, 1)
     end_date: dt.date = dt.date(2025, 1, 1)
+    interval: str = "1d"
     tickers: list[str] = field(default_factory=list)
     sectors: dict[str, str] = field(default_factory=dict)
     keep_nan: bool = False
-    period: str = "year"
-    feed_horizon_hours: float | None = None
+    period: str | None = None
+    ticker_buckets: int | None = None
     spark: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -44,20 +56,30 @@ class Settings:
             raise ValueError("start_date and end_date must be dates, written without quotes")
         if self.start_date >= self.end_date:
             raise ValueError("start_date must lie before end_date")
-        if self.period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, got {self.period!r}")
+        if not re.fullmatch(INTERVAL_FORMAT, self.interval):
+            raise ValueError(f"interval must be like 5m, 1h or 1d, got {self.interval!r}")
+        if self.download_form not in DOWNLOAD_FORMS:
+            raise ValueError(f"download_form must be one of {DOWNLOAD_FORMS}")
+        if self.download_form == "column_groups" and not self.download_path:
+            raise ValueError("downloads with column groups need a download_path")
+        Layout(period=self.period, buckets=self.ticker_buckets)
         # Building a layer replaces its folder, so nothing else may lie in there.
         layers = [self.bronze_path, self.silver_path, self.gold_path]
-        folders = [child(path, "") for path in (*layers, self.jobs_path, self.data_dir)]
+        others = [self.jobs_path, self.data_dir, self.download_path or self.data_dir]
+        folders = [child(path, "") for path in (*layers, *others)]
         for layer in layers:
             if sum(folder.startswith(child(layer, "")) for folder in folders) > 1:
                 raise ValueError(f"the layer folder {layer} holds another configured folder")
 
     @property
-    def feed_horizon(self) -> dt.timedelta | None:
-        """How long streaming jobs remember a trade; None for good."""
-        hours = self.feed_horizon_hours
-        return None if hours is None else dt.timedelta(hours=hours)
+    def is_intraday(self) -> bool:
+        """Whether bars are shorter than a day, so that their ``date`` is a timestamp."""
+        return self.interval.endswith(("m", "h"))
+
+    @property
+    def layout(self) -> Layout:
+        """How silver and gold are divided."""
+        return Layout(period=self.period, buckets=self.ticker_buckets)
 
     @classmethod
     def under(cls, root: str, data_dir: str, **options) -> "Settings":

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.schemas import BAR, BAR_KEY, BAR_VALUES, PRICES
+from barwright.schemas import BAR, BAR_KEY, BAR_VALUES
 
 
 def is_complete(keep_nan: bool = False) -> Column:
-    """True for a bar without nulls and, unless ``keep_nan``, without NaN prices."""
+    """True for a bar without nulls and, unless ``keep_nan``, without NaN."""
     tests = [f"{name} IS NOT NULL" for name in BAR.names]
     if not keep_nan:
-        tests += [f"NOT isnan({price})" for price in PRICES]
+        tests += [f"NOT isnan({name})" for name in BAR_VALUES]
     return F.expr(" AND ".join(tests))
 
 
@@ -32,10 +32,12 @@ def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
 def current_bars(bronze: DataFrame, version: str = "bar_id", keep_nan: bool = False) -> DataFrame:
     """The newest complete version of every bar.
 
-    Incomplete rows go first, so a broken restatement never displaces a good bar.
+    Incomplete rows go first, so a broken restatement never displaces a good bar. A whole number
+    cannot be NaN, so with ``keep_nan`` a bar whose volume was NaN stays with a null volume.
     """
     complete = bronze.where(is_complete(keep_nan)).select(*BAR.names, version)
-    return newest(complete, BAR_KEY, version).drop(version)
+    bars = newest(complete, BAR_KEY, version).drop(version)
+    return bars.withColumn("volume", F.col("volume").try_cast("long"))
 
 
 def first_delivered_bars(bronze: DataFrame) -> DataFrame:

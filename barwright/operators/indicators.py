@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import relative_change
+from barwright.functions.numeric import defined, relative_change
 from barwright.functions.windows import daily_series, so_far, trailing
 from barwright.schemas import INDICATORS
 
@@ -175,5 +175,5 @@ def _with_flag(rows: DataFrame, threshold: float) -> DataFrame:
     score = F.col("z_score")
     flag = F.when(score > threshold, "SPIKE").when(score < -threshold, "CRASH").otherwise("NORMAL")
     deviation = F.col("daily_return") - F.col("mean_return")
-    scored = rows.withColumn("z_score", F.try_divide(deviation, "std_return"))
+    scored = rows.withColumn("z_score", defined(F.try_divide(deviation, "std_return")))
     return scored.withColumn("anomaly_flag", flag)

@@ -5,35 +5,39 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.config import Settings
+from barwright.functions.clock import utc_date
 from barwright.operators.cleaning import current_bars, with_sector
-from barwright.operators.indicators import with_indicators
+from barwright.operators.indicators import LOOKBACK, with_indicators
+from barwright.operators.long_series import SlicedSeries
 from barwright.operators.partitioning import spread
+from barwright.sources import downloads
 from barwright.sources.bronze import bar_versions, read_bronze, write_bronze
-from barwright.sources.downloads import unpack_downloads, within_dates
 from barwright.sources.folders import Folder, child
-from barwright.sources.layer import Layer, by_period
-from barwright.sources.tables import read_table, sector_table
+from barwright.sources.layer import Layer
+from barwright.sources.scratch import scratch_scope
+from barwright.sources.tables import read_table, sector_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Merged updates leave their id in silver, and a withdrawn bar stays behind as a marker, so that
-# an older update which arrives later cannot undo a newer one. Both columns are null otherwise.
-SILVER_WITH_UPDATES = schemas.fields(
-    schemas.SILVER, update_id=schemas.LONG, withdrawn=schemas.BOOLEAN
-)
-
 
 def silver_layer(spark: SparkSession, settings: Settings) -> Layer:
-    """Stored silver, with the columns that track updates."""
-    return Layer(spark, settings.silver_path, SILVER_WITH_UPDATES, by_period(settings.period))
+    """Stored silver. ``update_id`` names the update that last changed a bar, if any has."""
+    schema = schemas.fields(schemas.SILVER, update_id=schemas.LONG)
+    return _bar_layer(spark, settings, settings.silver_path, schema)
 
 
 def gold_layer(spark: SparkSession, settings: Settings) -> Layer:
     """Stored gold."""
-    return Layer(spark, settings.gold_path, schemas.GOLD, by_period(settings.period))
+    return _bar_layer(spark, settings, settings.gold_path, schemas.GOLD)
+
+
+def _bar_layer(spark: SparkSession, settings: Settings, path: str, daily: StructType) -> Layer:
+    schema = schemas.with_time_of_day(daily) if settings.is_intraday else daily
+    return Layer(spark, path, schema, settings.layout)
 
 
 def read_sector_map(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -43,22 +47,26 @@ def read_sector_map(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_table(spark, settings.data_dir, "sector_map")
 
 
-def read_silver(spark: SparkSession, settings: Settings, update_ids: bool = False) -> DataFrame:
-    """The bars in silver, optionally with the id of the update that last changed each."""
-    rows = silver_layer(spark, settings).read().where(F.expr("withdrawn IS NOT TRUE"))
-    return rows.drop("withdrawn") if update_ids else rows.select(schemas.SILVER.names)
+def read_silver(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The bars in silver with their sectors."""
+    return silver_layer(spark, settings).read().drop("update_id")
 
 
 def bronze_bars(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
     """The current bars in bronze, or in the bronze table at ``source``."""
-    bronze = read_bronze(spark, source or settings.bronze_path)
-    return current_bars(bar_versions(bronze), "version", settings.keep_nan)
+    bronze = read_bronze(spark, source or settings.bronze_path, intraday=settings.is_intraday)
+    return current_bars(bar_versions(bronze, settings.is_intraday), "version", settings.keep_nan)
 
 
 def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
     """Land the configured dates and tickers as bronze, unchanged, and return the layer."""
-    frames = read_table(spark, settings.data_dir, "download_frames")
-    quotes = unpack_downloads(within_dates(frames, settings.start_date, settings.end_date))
+    path = settings.download_path or table_path(settings.data_dir, "download_frames")
+    if settings.download_form == "column_groups":
+        frames, unpack = downloads.read_wide_frames(spark, path), downloads.unpack_column_groups
+    else:
+        frames = spark.read.schema(schemas.TABLES["download_frames"]).parquet(path)
+        unpack = downloads.unpack_downloads
+    quotes = unpack(downloads.within_dates(frames, settings.start_date, settings.end_date))
     if settings.tickers:
         quotes = quotes.where(F.col("ticker").isin(settings.tickers))
     return write_bronze(quotes, settings.bronze_path)
@@ -66,16 +74,25 @@ def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def build_silver(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
     """Write one complete bar per ticker and date, with its sector, and return the layer."""
-    sector_map = read_sector_map(spark, settings)
-    silver = with_sector(bronze_bars(spark, settings, source), sector_map)
-    layer = Layer(spark, settings.silver_path, schemas.SILVER, by_period(settings.period))
-    return layer.write(silver).read()
+    silver = with_sector(bronze_bars(spark, settings, source), read_sector_map(spark, settings))
+    silver_layer(spark, settings).write(silver.withColumn("update_id", F.lit(None).cast("long")))
+    return read_silver(spark, settings)
 
 
 def build_gold(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Write stored silver with all indicators as gold, and return the layer."""
-    gold = with_indicators(spread(read_silver(spark, settings), "ticker"))
-    return gold_layer(spark, settings).write(gold).read()
+    """Write stored silver with all indicators as gold, and return the layer.
+
+    The calendar bounds a ticker's daily bars. Shorter ones are many, so their series are sliced.
+    """
+    silver = read_silver(spark, settings)
+    with scratch_scope(spark):
+        if settings.is_intraday:
+            gold = SlicedSeries(silver, ["ticker"], ["date"]).over_trailing_rows(
+                LOOKBACK, lambda bars, series: with_indicators(bars, series=series)
+            )
+        else:
+            gold = with_indicators(spread(silver, "ticker"))
+        return gold_layer(spark, settings).write(gold).read()
 
 
 STEPS: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
@@ -120,8 +137,8 @@ def build_layers(
 
 def layer_contents(spark: SparkSession, settings: Settings) -> DataFrame:
     """What the three stored layers hold for each year that has bronze rows."""
-    year = F.year("date").alias("year")
-    bronze = bar_versions(read_bronze(spark, settings.bronze_path))
+    year = F.year(utc_date("date") if settings.is_intraday else "date").alias("year")
+    bronze = bar_versions(read_bronze(spark, settings.bronze_path), settings.is_intraday)
     silver = read_silver(spark, settings).groupBy(year).agg(F.count("*").alias("silver_rows"))
     gold = (
         gold_layer(spark, settings)

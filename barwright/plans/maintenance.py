@@ -1,10 +1,9 @@
-"""Keep stored layers current without rebuilding them. Every job here can safely be repeated."""
+"""Keep stored layers of daily bars current without rebuilding them. Every job can be repeated."""
 
-import contextlib
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright import schemas
@@ -12,52 +11,59 @@ from barwright.config import Settings
 from barwright.operators import refresh
 from barwright.operators.cleaning import deciding_updates, with_sector
 from barwright.plans.layers import gold_layer, read_sector_map, silver_layer
+from barwright.sources.folders import child
 from barwright.sources.layer import Layer
 from barwright.sources.scratch import staged
-from barwright.sources.tables import read_table
 
-# A change needs some three months of bars, so denser changes need most of the table anyway.
-SPARSE_BARS_PER_CHANGE = 100
+STANDING_UPDATES = schemas.fields(schemas.BAR, withdrawn=schemas.BOOLEAN, update_id=schemas.LONG)
 
 
-def merge_into_silver(silver: Layer, updates: DataFrame, sector_map: DataFrame) -> None:
-    """Merge new, corrected and withdrawn bars; batches of updates may come in any order."""
-    changes = with_sector(deciding_updates(updates), sector_map)
-    silver.upsert(changes, schemas.BAR_KEY, version="update_id")
+def update_layers(
+    updates: DataFrame, settings: Settings, layers: Collection[str] = ("silver", "gold")
+) -> None:
+    """Merge a batch of new, corrected and withdrawn bars into the named stored ``layers``.
 
+    Batches may come in any order and any number of times. A table below ``jobs_path`` keeps the
+    newest update ever seen for each bar, withdrawals too, and the layers are given that one. So
+    an older update undoes nothing, and the layers themselves hold only bars.
+    """
+    if settings.is_intraday:
+        raise ValueError(f"updates are daily bars, but the interval is {settings.interval}")
+    spark, key = updates.sparkSession, list(schemas.BAR_KEY)
+    tables = {"silver": silver_layer(spark, settings), "gold": gold_layer(spark, settings)}
+    layouts = [tables[name].layout for name in layers]
+    record = Layer(spark, child(settings.jobs_path, "updates"), STANDING_UPDATES, layouts[0])
 
-def refresh_gold(gold: Layer, updates: DataFrame, sector_map: DataFrame) -> None:
-    """Apply updates to the bars in gold and correct the later rows whose windows they enter."""
-    changes = with_sector(deciding_updates(updates), sector_map).drop("update_id")
-    apply_bar_changes(gold, changes)
+    named = deciding_updates(updates)
+    record.create_if_missing().upsert(named, key, version="update_id")
+    standing = record.read(record.cells_of(named)).join(named, key, "left_semi")
+    changes = with_sector(standing, read_sector_map(spark, settings))
+    if "silver" in layers:
+        tables["silver"].upsert(changes, key, delete=F.col("withdrawn"))
+    if "gold" in layers:
+        apply_bar_changes(tables["gold"], changes.drop("update_id"))
 
 
 def apply_bar_changes(gold: Layer, changes: DataFrame, version: str | None = None) -> None:
     """Merge one change per bar, a new version or ``withdrawn``, into a table of indicators.
 
-    With ``version``, a new version counts only if that column is higher than the stored one.
+    With ``version``, a new version counts only if that column is higher than the stored one. The
+    keys in the changed tickers' buckets tell which months lie within reach of a change, and only
+    the cells of those are read in full.
     """
-    with staged(changes, "bar-changes") as changes, _history_around(changes, gold) as history:
-        bars = history.select(changes.drop("withdrawn").columns)
-        rows = refresh.rows_reached_by(changes, bars, version).unionByName(
-            changes.where("withdrawn"), allowMissingColumns=True
-        )
-        gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
-
-
-def update_layers(spark: SparkSession, settings: Settings) -> None:
-    """Merge ``bar_updates`` into silver, then give gold what silver now holds for those bars."""
-    updates = read_table(spark, settings.data_dir, "bar_updates")
-    sector_map = read_sector_map(spark, settings)
-    silver = silver_layer(spark, settings)
-    merge_into_silver(silver, updates, sector_map)
-    named = deciding_updates(updates)
-    standing = silver.read(silver.partitions_of(named)).where(F.col("update_id").isNotNull())
-    refresh_gold(
-        gold_layer(spark, settings),
-        standing.join(named, list(schemas.BAR_KEY), "left_semi"),
-        sector_map,
-    )
+    gold.finish_merge()
+    month = F.trunc("date", "month")
+    cell = gold.layout.columns(gold.schema).values()
+    with staged(changes, "bar-changes") as changes:
+        wanted = refresh.spans_within_reach(changes, gold.read_histories(changes), month, *cell)
+        with staged(wanted, "spans") as spans:
+            nearby = gold.read(gold.cells_of(spans)).withColumn("month", month)
+            history = nearby.join(spans.withColumn("month", month), ["ticker", "month"], "semi")
+            bars = history.select(changes.drop("withdrawn").columns)
+            rows = refresh.rows_reached_by(changes, bars, version).unionByName(
+                changes.where("withdrawn"), allowMissingColumns=True
+            )
+            gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
 
 
 def backfill_gold(
@@ -66,29 +72,10 @@ def backfill_gold(
     """Rebuild gold from ``first`` to ``last`` inclusive out of ``bars``; other dates stay."""
     if first > last:
         raise ValueError(f"the range from {first} to {last} is empty")
+    if gold.schema["date"].dataType != schemas.DATE:
+        raise ValueError("only a layer of daily bars can be backfilled")
     rebuilt = with_sector(refresh.rows_between(bars, first, last), sector_map)
-    days = gold.spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
-    )
     gold.rewrite(
-        gold.partitions_of(days),
+        gold.cells_between(first, last),
         lambda stored: stored.where(~F.col("date").between(first, last)).unionByName(rebuilt),
     )
-
-
-@contextlib.contextmanager
-def _history_around(changes: DataFrame, gold: Layer) -> Iterator[DataFrame]:
-    """The stored rows that ``changes`` can affect or rest on; never those of another ticker.
-
-    A new session changes nearly every ticker by one bar. For such sparse changes the months around
-    them are looked up first, and only those are read in full.
-    """
-    stored = gold.read()
-    if stored.count() <= SPARSE_BARS_PER_CHANGE * changes.count():
-        yield stored.join(changes.select("ticker").distinct(), "ticker", "left_semi")
-        return
-    month = F.trunc("date", "month")
-    wanted = refresh.spans_within_reach(changes, stored, month, gold.partitioning.value)
-    with staged(wanted, "spans") as spans:
-        nearby = gold.read(gold.partitions_of(spans)).withColumn("month", month)
-        yield nearby.join(spans.withColumn("month", month), ["ticker", "month"], "left_semi")

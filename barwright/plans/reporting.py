@@ -1,5 +1,6 @@
 """Jobs that read stored layers and deliver sets of report tables."""
 
+import contextvars
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +18,7 @@ from barwright.reports import dashboard, summaries
 from barwright.schemas import DATE, DOUBLE, INT, STRING, fields
 from barwright.sources.bronze import read_bronze
 from barwright.sources.folders import child
-from barwright.sources.scratch import save
+from barwright.sources.scratch import save, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -58,42 +59,56 @@ def refresh_dashboard(
     sector: str = dashboard.ALL,
     rows: int = dashboard.DEFAULT_ROWS,
 ) -> Dashboard:
-    """Deliver everything that the dashboard shows for one choice of filters."""
+    """Deliver everything that the dashboard shows for one choice of filters.
+
+    Gold is scanned three times: for totals per ticker, for the flagged bars, and in its latest
+    period alone for the latest date's rows.
+    """
     if rows not in ROW_LIMITS:
         raise ValueError(f"the row limit must be {ROW_LIMITS[0]} to {ROW_LIMITS[-1]}, got {rows}")
-    gold = gold_layer(spark, settings).read()
-    chosen = dashboard.filtered(gold, ticker, sector)
-    latest_date, notice = chosen.agg(F.max("date")).first()[0], None
-    if latest_date is None:
-        notice = f"Gold has no rows for ticker {ticker!r} and sector {sector!r}."
-        log.warning(notice)
-        # Nothing more is computed, but empty reports replace those of the last refresh.
-        chosen = chosen.limit(0)
-    latest = chosen.where(F.col("date") == F.lit(latest_date))
-    moves = dashboard.MOVES_PER_ROW * rows
-    reports = {
-        "filter_choices": partial(dashboard.filter_choices, gold),
-        "market_overview": partial(dashboard.overview, chosen),
-        "top_volatile_tickers": partial(dashboard.most_volatile, chosen, rows),
-        "sector_performance": partial(dashboard.sector_performance, chosen),
-        "extreme_moves": partial(dashboard.extreme_moves, chosen, moves),
-        "consistent_performers": partial(dashboard.consistent_performers, latest, rows),
-        "overbought_tickers": partial(dashboard.overbought, latest, rows),
-        "oversold_tickers": partial(dashboard.oversold, latest, rows),
-    }
-    return Dashboard(deliver(spark, reports, child(settings.jobs_path, "dashboard")), notice)
+    layer = gold_layer(spark, settings)
+    gold = layer.read()
+    with scratch_scope(spark):
+        tickers = stage(dashboard.TickerTotals.of(gold).rows, "ticker-totals")
+        totals = dashboard.TickerTotals(dashboard.filtered(tickers, ticker, sector))
+        latest_date, notice = totals.rows.agg(F.max("max_date")).toArrow()[0][0].as_py(), None
+        if latest_date is None:
+            notice = f"Gold has no rows for ticker {ticker!r} and sector {sector!r}."
+            log.warning(notice)
+            # Gold is not read again, but empty reports replace those of the last refresh.
+            chosen = latest = gold.limit(0)
+        else:
+            chosen = dashboard.filtered(gold, ticker, sector)
+            period = layer.read([layer.layout.period_of(latest_date)])
+            on_date = period.where(F.col("date") == F.lit(latest_date))
+            latest = stage(dashboard.filtered(on_date, ticker, sector), "latest-bars")
+        reports = {
+            "filter_choices": partial(dashboard.filter_choices, tickers),
+            "market_overview": totals.overview,
+            "top_volatile_tickers": partial(totals.most_volatile, rows),
+            "sector_performance": totals.sector_performance,
+            "extreme_moves": partial(
+                dashboard.extreme_moves, chosen, dashboard.MOVES_PER_ROW * rows
+            ),
+            "consistent_performers": partial(dashboard.consistent_performers, latest, rows),
+            "overbought_tickers": partial(dashboard.overbought, latest, rows),
+            "oversold_tickers": partial(dashboard.oversold, latest, rows),
+        }
+        return Dashboard(deliver(spark, reports, child(settings.jobs_path, "dashboard")), notice)
 
 
 def summarise_gold(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
-    """Deliver the four summary tables of stored gold."""
+    """Deliver the four summary tables of stored gold; one aggregate feeds three of them."""
     gold = gold_layer(spark, settings).read().select(*summaries.SUMMARY_COLUMNS)
-    reports = {
-        "sector_summary": partial(summaries.sector_summary, gold),
-        "top_tickers_by_mean_return": partial(summaries.best_tickers, gold),
-        "anomaly_flag_counts": partial(summaries.flag_counts, gold),
-        "top_zscore_bars": partial(summaries.highest_z_scores, gold),
-    }
-    return deliver(spark, reports, child(settings.jobs_path, "summary"))
+    with scratch_scope(spark):
+        totals = stage(summaries.return_totals(gold, "ticker", "sector", "anomaly_flag"), "totals")
+        reports = {
+            "sector_summary": partial(summaries.sector_summary, totals),
+            "top_tickers_by_mean_return": partial(summaries.best_tickers, totals),
+            "anomaly_flag_counts": partial(summaries.flag_counts, totals),
+            "top_zscore_bars": partial(summaries.highest_z_scores, gold),
+        }
+        return deliver(spark, reports, child(settings.jobs_path, "summary"))
 
 
 def total_closes(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
@@ -115,9 +130,14 @@ def deliver(
 ) -> dict[str, DataFrame]:
     """Save reports below ``folder``. They run side by side, as each ends in a step of few tasks."""
 
-    def run(name: str) -> DataFrame:
-        return save(reports[name](), child(folder, name))
+    def run(name: str, caller: contextvars.Context) -> DataFrame:
+        return save(caller.run(reports[name]), child(folder, name))
 
     with ThreadPoolExecutor(len(reports)) as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in reports}
+        runs = {
+            name: pool.submit(
+                inheritable_thread_target(spark)(run), name, contextvars.copy_context()
+            )
+            for name in reports
+        }
     return {name: future.result() for name, future in runs.items()}

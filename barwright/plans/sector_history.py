@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.operators.cleaning import newest
 from barwright.operators.sectors import with_validity
 from barwright.schemas import DATE, INT, LONG, STRING, fields
-from barwright.sources.layer import Layer, by_ticker_bucket
+from barwright.sources.layer import Layer, Layout
 
 STORED_HISTORY = fields(
     ticker=STRING, version=INT, sector=STRING, valid_from=DATE, valid_to=DATE, change_id=LONG
@@ -19,7 +19,7 @@ STORED_HISTORY = fields(
 
 def history_layer(spark: SparkSession, path: str) -> Layer:
     """The history table at ``path``."""
-    return Layer(spark, path, STORED_HISTORY, by_ticker_bucket())
+    return Layer(spark, path, STORED_HISTORY, Layout(time=None))
 
 
 def start_history(sector_map: DataFrame, path: str) -> Layer:

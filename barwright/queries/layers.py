@@ -90,20 +90,15 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then merge the new, corrected and withdrawn bars of ``bar_updates`` into it."""
     settings = inputs.scratch_settings(spark, data_dir)
     _silver_from_daily_bars(spark, settings)
-    maintenance.merge_into_silver(
-        layers.silver_layer(spark, settings),
-        read_table(spark, data_dir, "bar_updates"),
-        inputs.sector_map(spark, data_dir),
-    )
-    return layers.read_silver(spark, settings, update_ids=True)
+    maintenance.update_layers(read_table(spark, data_dir, "bar_updates"), settings, ["silver"])
+    return layers.silver_layer(spark, settings).read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, then bring it up to date with ``bar_updates`` without a rebuild."""
-    gold = layers.gold_layer(spark, inputs.with_stored_gold(spark, data_dir))
-    updates = read_table(spark, data_dir, "bar_updates")
-    maintenance.refresh_gold(gold, updates, inputs.sector_map(spark, data_dir))
-    return gold.read()
+    settings = inputs.with_stored_gold(spark, data_dir)
+    maintenance.update_layers(read_table(spark, data_dir, "bar_updates"), settings, ["gold"])
+    return layers.gold_layer(spark, settings).read()
 
 
 def gold_range_backfill(

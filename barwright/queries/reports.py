@@ -1,13 +1,15 @@
 """The dashboard's reports, the summary tables and users' own queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.operators.cleaning import with_sector
+from barwright.operators.cleaning import is_complete, with_sector
 from barwright.operators.indicators import last_bar_indicators
 from barwright.plans import reporting
 from barwright.queries import inputs
 from barwright.reports import adhoc, dashboard, summaries
 from barwright.sources.scratch import stage
+from barwright.sources.tables import read_table
 
 ANOMALIES_PER_TICKER_QUERY = """
 SELECT ticker, sector, count(*) AS bars,
@@ -33,7 +35,7 @@ def dashboard_refresh(
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: row count, mean return, its spread, mean volatility, date span."""
-    return dashboard.overview(inputs.indicator_rows(spark, data_dir))
+    return dashboard.TickerTotals.of(inputs.indicator_rows(spark, data_dir)).overview()
 
 
 def overview_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +51,12 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_volatile_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 tickers with the highest mean rolling volatility."""
-    return dashboard.most_volatile(inputs.indicator_rows(spark, data_dir))
+    return dashboard.TickerTotals.of(inputs.indicator_rows(spark, data_dir)).most_volatile()
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors compared by mean return, volatility and open-to-close change."""
-    return dashboard.sector_performance(inputs.gold(spark, data_dir))
+    return dashboard.TickerTotals.of(inputs.gold(spark, data_dir)).sector_performance()
 
 
 def extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +114,14 @@ def gold_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tickers_by_mean_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 tickers with the highest mean daily return."""
-    return summaries.best_tickers(inputs.price_returns(spark, data_dir))
+    returns = inputs.price_returns(spark, data_dir)
+    return summaries.best_tickers(summaries.return_totals(returns, "ticker"))
 
 
 def anomaly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of bars per anomaly flag."""
-    return summaries.flag_counts(inputs.indicator_rows(spark, data_dir))
+    gold = inputs.indicator_rows(spark, data_dir)
+    return summaries.flag_counts(summaries.return_totals(gold, "anomaly_flag"))
 
 
 def top_zscore_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +142,10 @@ def approx_anomalous_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_row_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten gold rows in the summary columns, as a quick look at the layer."""
-    return summaries.row_preview(inputs.gold(spark, data_dir))
+    # Ten tickers with a complete bar have ten gold rows, so no other history is computed.
+    complete = read_table(spark, data_dir, "daily_bars").where(is_complete()).select("ticker")
+    tickers = [name for (name,) in complete.distinct().take(summaries.PREVIEW_ROWS)]
+    return summaries.row_preview(inputs.gold(spark, data_dir).where(F.col("ticker").isin(tickers)))
 
 
 def gold_partition_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 WITH files AS (
     SELECT file_id, ticker, regexp_split_to_array(body, '\r?\n') AS lines,
            string_split(replace(lower(regexp_replace(lines[1], '^\x{FEFF}', '')), ' ', '_'), ',')
-               AS header
+               AS header,
+           [name FOR name IN header
+            IF name IN ('date', 'open', 'high', 'low', 'close', 'adj_close', 'volume')] AS known
     FROM price_files
     WHERE ticker IS NOT NULL AND body IS NOT NULL
 ),
 numbered AS (
     SELECT file_id, ticker, header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM files
-    WHERE list_has_all(header, ['date', 'close']) AND list_unique(header) = len(header)
+    WHERE list_has_all(header, ['date', 'close']) AND list_unique(known) = len(known)
 ),
 fields AS (
     SELECT file_id, line_no, ticker,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.queries import inputs
 from barwright.sources.folders import child
+from barwright.sources.layer import Layout
 from barwright.sources.scratch import staged
 from barwright.streaming import bars, feed
 from barwright.streaming.replay import Replay
@@ -17,8 +18,8 @@ def stream_silver_ingest(
 ) -> DataFrame:
     """Keep silver current as bronze rows arrive."""
     replay = Replay(spark, data_dir, "daily_bars", work_dir)
-    sector_map = inputs.sector_map(spark, data_dir)
-    return replay.run(bars.silver_job(replay.stream, sector_map, replay.table_path))
+    sector_map, layout = inputs.sector_map(spark, data_dir), Layout().sized_for(replay.size)
+    return replay.run(bars.silver_job(replay.stream, sector_map, replay.table_path, layout))
 
 
 def stream_gold_indicators(
@@ -26,8 +27,8 @@ def stream_gold_indicators(
 ) -> DataFrame:
     """Keep indicators current as bars arrive, correcting them for late and restated bars."""
     replay = Replay(spark, data_dir, "daily_bars", work_dir)
-    sector_map = inputs.sector_map(spark, data_dir)
-    return replay.run(bars.gold_job(replay.stream, sector_map, replay.table_path)).select(
+    sector_map, layout = inputs.sector_map(spark, data_dir), Layout().sized_for(replay.size)
+    return replay.run(bars.gold_job(replay.stream, sector_map, replay.table_path, layout)).select(
         "ticker",
         "date",
         "sector",

@@ -37,5 +37,5 @@ def tick_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each ticker's trades arrive per day, as a guide to a horizon for the streams."""
+    """How late each ticker's trades arrive per day, and how many arrive too late or early."""
     return ticks.delay_profile(read_table(spark, data_dir, "price_ticks"))

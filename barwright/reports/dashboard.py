@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import percent
+from barwright.functions.numeric import defined, percent
 from barwright.operators.indicators import OVERBOUGHT, OVERSOLD
 from barwright.operators.long_series import SlicedSeries
 from barwright.operators.ranking import top, top_per_group
@@ -30,6 +30,63 @@ class Insight(NamedTuple):
     value: Column
 
 
+class TickerTotals(NamedTuple):
+    """Counts and sums per ticker, from which several reports follow without reading gold again."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, gold: DataFrame) -> "TickerTotals":
+        """The totals of ``gold``, with each ticker's sector if the rows have one."""
+        figures = ("daily_return", "volatility_20", "price_change")
+        totals = gold.groupBy(*[name for name in ("ticker", "sector") if name in gold.columns]).agg(
+            F.count("*").alias("bars"),
+            F.min("date").alias("min_date"),
+            F.max("date").alias("max_date"),
+            (F.var_pop("daily_return") * F.count("daily_return")).alias("squared_deviations"),
+            *[F.sum(name).alias(f"sum_{name}") for name in figures],
+            *[F.count(name).alias(f"count_{name}") for name in figures],
+        )
+        return cls(totals)
+
+    def overview(self) -> DataFrame:
+        """The headline figures, as one row even when there are no bars."""
+        total, count = F.col("sum_daily_return"), F.col("count_daily_return")
+        between_tickers = F.sum(F.try_divide(total**2, count)) - F.try_divide(
+            F.sum(total) ** 2, F.sum(count)
+        )
+        squares = F.sum("squared_deviations") + F.greatest(between_tickers, F.lit(0.0))
+        named = F.when(F.col("ticker").isNotNull(), F.col("bars"))
+        return self.rows.agg(
+            F.zeroifnull(F.sum("bars")).alias("rows"),
+            F.zeroifnull(F.sum(named)).alias("non_null_ticker_rows"),
+            _mean_percent("daily_return").alias("avg_daily_return_pct"),
+            percent(F.sqrt(F.try_divide(squares, F.sum(count) - 1))).alias("daily_return_std_pct"),
+            _mean_percent("volatility_20").alias("avg_volatility_pct"),
+            F.min("min_date").alias("min_date"),
+            F.max("max_date").alias("max_date"),
+        )
+
+    def most_volatile(self, rows: int = DEFAULT_ROWS) -> DataFrame:
+        """The tickers with the highest mean rolling volatility."""
+        tickers = self.rows.groupBy("ticker").agg(
+            _mean_percent("volatility_20").alias("avg_volatility_pct"),
+            _mean_percent("daily_return").alias("avg_return_pct"),
+            F.sum("bars").alias("observations"),
+        )
+        return top(tickers, rows, [F.desc("avg_volatility_pct"), "ticker"])
+
+    def sector_performance(self, rows: int = SECTOR_ROWS) -> DataFrame:
+        """Sectors by mean return; unclassified tickers form a group of their own."""
+        sectors = self.rows.groupBy("sector").agg(
+            _mean_percent("daily_return").alias("avg_return_pct"),
+            _mean_percent("volatility_20").alias("avg_volatility_pct"),
+            _mean_percent("price_change").alias("avg_price_change_pct"),
+            F.sum("bars").alias("records"),
+        )
+        return top(sectors, rows, [F.desc("avg_return_pct"), F.asc_nulls_last("sector")])
+
+
 def filtered(gold: DataFrame, ticker: str | None = ALL, sector: str | None = ALL) -> DataFrame:
     """The rows of one ticker and one sector; ``All`` or None leaves that filter off."""
     for column, choice in (("ticker", ticker), ("sector", sector)):
@@ -50,13 +107,6 @@ def filter_choices(gold: DataFrame) -> DataFrame:
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
-def overview(gold: DataFrame) -> DataFrame:
-    """The headline figures, as one row even when there are no bars."""
-    return gold.agg(
-        F.count("*").alias("rows"), F.count("ticker").alias("non_null_ticker_rows"), *_headlines()
-    )
-
-
 def overview_by_filter(gold: DataFrame) -> DataFrame:
     """The headline figures for all bars and for each ticker and sector, from a single pass."""
     per_ticker, per_sector = F.grouping("ticker") == 0, F.grouping("sector") == 0
@@ -71,27 +121,6 @@ def overview_by_filter(gold: DataFrame) -> DataFrame:
     )
 
 
-def most_volatile(gold: DataFrame, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """The tickers with the highest mean rolling volatility."""
-    tickers = gold.groupBy("ticker").agg(
-        percent(F.avg("volatility_20")).alias("avg_volatility_pct"),
-        percent(F.avg("daily_return")).alias("avg_return_pct"),
-        F.count("*").alias("observations"),
-    )
-    return top(tickers, rows, [F.desc("avg_volatility_pct"), "ticker"])
-
-
-def sector_performance(gold: DataFrame, rows: int = SECTOR_ROWS) -> DataFrame:
-    """Sectors by mean return; unclassified tickers form a group of their own."""
-    sectors = gold.groupBy("sector").agg(
-        percent(F.avg("daily_return")).alias("avg_return_pct"),
-        percent(F.avg("volatility_20")).alias("avg_volatility_pct"),
-        percent(F.avg("price_change")).alias("avg_price_change_pct"),
-        F.count("*").alias("records"),
-    )
-    return top(sectors, rows, [F.desc("avg_return_pct"), F.asc_nulls_last("sector")])
-
-
 def extreme_moves(
     gold: DataFrame, rows: int = MOVES_PER_ROW * DEFAULT_ROWS, by_size: bool = False
 ) -> DataFrame:
@@ -185,9 +214,9 @@ def _latest_list(gold: DataFrame, insight: Insight, rows: int, figure: str) -> D
 def _as_shown(gold: DataFrame) -> DataFrame:
     return gold.withColumns(
         {
-            "daily_return_pct": percent(F.col("daily_return")),
-            "volatility_pct": percent(F.col("volatility_20")),
-            "rsi": F.round("rsi", 2),
+            "daily_return_pct": percent(defined("daily_return")),
+            "volatility_pct": percent(defined("volatility_20")),
+            "rsi": F.round(defined("rsi"), 2),
         }
     )
 
@@ -196,6 +225,10 @@ def _flagged(gold: DataFrame) -> DataFrame:
     return gold.where(F.col("anomaly_flag") != "NORMAL")
 
 
+def _mean_percent(figure: str) -> Column:
+    return percent(F.try_divide(F.sum(f"sum_{figure}"), F.sum(f"count_{figure}")))
+
+
 def _headlines() -> list[Column]:
     return [
         percent(F.avg("daily_return")).alias("avg_daily_return_pct"),

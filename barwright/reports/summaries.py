@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barwright.functions.windows import so_far
 from barwright.operators.partitioning import place_in_partition
 from barwright.operators.ranking import top
-from barwright.sources.scratch import stage
 
 SUMMARY_COLUMNS = (
     "date",
@@ -19,22 +18,34 @@ SUMMARY_COLUMNS = (
     "z_score",
 )
 
+PREVIEW_ROWS = 10
+
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
-def mean_returns(gold: DataFrame, by: str) -> DataFrame:
+def return_totals(gold: DataFrame, *by: str) -> DataFrame:
+    """The ``bars``, their ``returns`` and the ``return_sum`` per group, for the tables below."""
+    return gold.groupBy(*by).agg(
+        F.count("*").alias("bars"),
+        F.count("daily_return").alias("returns"),
+        F.sum("daily_return").alias("return_sum"),
+    )
+
+
+def mean_returns(totals: DataFrame, by: str) -> DataFrame:
     """The mean and count of the returns per non-null value of column ``by``."""
+    records = F.sum("returns")
     return (
-        gold.where(F.col(by).isNotNull() & F.col("daily_return").isNotNull())
+        totals.where(F.col(by).isNotNull() & (F.col("returns") > 0))
         .groupBy(by)
-        .agg(F.avg("daily_return").alias("avg_daily_return"), F.count("*").alias("records"))
+        .agg((F.sum("return_sum") / records).alias("avg_daily_return"), records.alias("records"))
     )
 
 
-def sector_summary(gold: DataFrame, ranks: int = 5) -> DataFrame:
+def sector_summary(totals: DataFrame, ranks: int = 5) -> DataFrame:
     """The mean return per sector, in order of name, with the best and worst few ranked."""
-    sectors = stage(mean_returns(gold, "sector"), "sector-returns")
+    sectors = mean_returns(totals, "sector")
     summary = sectors.withColumn("total_records", sectors.select(F.sum("records")).scalar())
     for name, direction in (("best_rank", F.desc), ("worst_rank", F.asc)):
         ranked = top(sectors, ranks, [direction("avg_daily_return"), "sector"])
@@ -44,14 +55,14 @@ def sector_summary(gold: DataFrame, ranks: int = 5) -> DataFrame:
     return summary.orderBy("sector")
 
 
-def best_tickers(gold: DataFrame, rows: int = 20) -> DataFrame:
+def best_tickers(totals: DataFrame, rows: int = 20) -> DataFrame:
     """The tickers with the highest mean daily return."""
-    return top(mean_returns(gold, "ticker"), rows, [F.desc("avg_daily_return"), "ticker"])
+    return top(mean_returns(totals, "ticker"), rows, [F.desc("avg_daily_return"), "ticker"])
 
 
-def flag_counts(gold: DataFrame) -> DataFrame:
+def flag_counts(totals: DataFrame) -> DataFrame:
     """How many bars carry each of the three anomaly flags, the most frequent first."""
-    counts = gold.groupBy("anomaly_flag").agg(F.count("*").alias("records"))
+    counts = totals.groupBy("anomaly_flag").agg(F.sum("bars").alias("records"))
     return top(counts, 3, [F.desc("records"), "anomaly_flag"])
 
 
@@ -119,7 +130,7 @@ def anomalous_ticker_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def row_preview(gold: DataFrame, rows: int = 10) -> DataFrame:
+def row_preview(gold: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Any few rows, in the summary columns."""
     return gold.select(*SUMMARY_COLUMNS).limit(rows)
 

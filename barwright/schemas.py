@@ -17,6 +17,11 @@ def fields(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(*column) for column in columns.items()])
 
 
+def with_time_of_day(schema: T.StructType) -> T.StructType:
+    """``schema`` for bars shorter than a day, whose ``date`` is a timestamp."""
+    return fields(**{field.name: field.dataType for field in schema} | {"date": TIMESTAMP})
+
+
 BAR_KEY = ("ticker", "date")
 PRICES = ("open", "high", "low", "close", "adj_close")
 BAR_VALUES = (*PRICES, "volume")

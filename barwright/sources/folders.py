@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -11,6 +11,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from, as listed when they were opened."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(s.relation().sizeInBytes() for s in scans if s.nodeName() == "LogicalRelation")
+
+
 class Folder:
     """A folder seen through the session's Hadoop configuration and credentials."""
 
@@ -25,9 +32,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry at the relative path ``name``."""
+        return self._fs.exists(self._path(self._root, name))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def is_complete(self) -> bool:
         """Whether a Spark write has finished here; a half-written folder lacks the marker."""
-        return self._fs.exists(self._path(self._root, "_SUCCESS"))
+        return self.holds("_SUCCESS")
 
     def latest_note(self) -> tuple[int, dict | None]:
         """The number and content of the newest note, or ``(0, None)`` without notes."""
@@ -50,7 +65,7 @@ class Folder:
         finally:
             stream.close()
         note = self._path(self._root, name)
-        if self._fs.exists(note) or not self._fs.rename(draft, note):
+        if self.latest_note()[0] >= number or not self._fs.rename(draft, note):
             raise FileExistsError(f"another job wrote {note.toString()} first")
         return name
 

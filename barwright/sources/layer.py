@@ -1,106 +1,146 @@
-"""A stored table: a partitioned Parquet folder that can be rebuilt whole or merged into.
+"""A stored table: a plain Parquet folder, divided into cells, that can be rebuilt or merged into.
 
-A full build is a plain ``overwrite``. A merge never changes a stored file. It writes the
-partitions that it touches to a new folder below ``_merges`` and then publishes a note that says
-where each partition now lies. Until that note exists readers get the earlier table, so a merge
-may fail at any point. The next full build replaces the merges along with everything else.
+A merge computes the new rows of the cells it touches into a scratch table, so a failure up to
+there changes nothing. It then leaves a note and lets Spark overwrite just those cells. If that last
+step is cut short, the next writer finds the note and repeats it. The folder holds no Parquet file
+but the current ones, so any tool can read it.
 """
 
-import uuid
-from collections import deque
+import dataclasses
+import datetime as dt
+import math
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from barwright.functions.clock import utc_date
 from barwright.operators.cleaning import newest
-from barwright.sources.folders import Folder, child
-from barwright.sources.scratch import overwriter, staged
+from barwright.sources.folders import Folder, child, input_bytes
+from barwright.sources.scratch import discard, lasting_folder, overwriter, save, staged
 
-MERGES = "_merges"
 PERIODS = ("year", "month", "day")
-TICKER_BUCKETS = 8
 
-# How many merges a DataFrame read from the table stays valid for.
-VERSIONS_KEPT = 10
+# A layout is sized for cells this large, assuming so many periods: ten years of sessions.
+CELL_BYTES = 64 * 2**20
+USUAL_PERIODS = {"year": 10, "month": 120, "day": 2_500}
+MIN_BUCKETS, MAX_BUCKETS = 4, 1_024
 
 
 class LayerMissing(FileNotFoundError):
     """The folder holds no completely written table."""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The name of a table's partition folders and the integer that assigns a row to one."""
-
-    name: str
-    value: Column
-
-
-def by_period(period: str = "year", date: Column | str = "date") -> Partitioning:
-    """One partition per calendar year (2024), month (202403) or day (20240315)."""
-    if period not in PERIODS:
-        raise ValueError(f"the period must be one of {PERIODS}, got {period!r}")
-    value = F.year(date)
-    for finer in (F.month, F.day)[: PERIODS.index(period)]:
-        value = value * 100 + finer(date)
-    return Partitioning(period, value)
-
-
-def by_ticker_bucket() -> Partitioning:
-    """Partitions by a hash of the ticker, for tables without a time axis."""
-    return Partitioning("bucket", F.pmod(F.hash("ticker"), F.lit(TICKER_BUCKETS)))
+@dataclasses.dataclass(frozen=True)
+class Layout:
+    """Cells by the calendar ``period`` of column ``time``, if any, and by ``buckets`` of tickers.
+
+    A cell is a folder such as ``month=202403/bucket=7``. A period or a number of buckets that is
+    None is chosen from the size of the data when the table is built.
+    """
+
+    time: str | None = "date"
+    period: str | None = None
+    buckets: int | None = None
+
+    def __post_init__(self):
+        if self.period not in (*PERIODS, None):
+            raise ValueError(f"the period must be one of {PERIODS}, got {self.period!r}")
+        if self.buckets is not None and self.buckets < 1:
+            raise ValueError(f"there must be at least one bucket, got {self.buckets}")
+
+    def sized_for(self, size: int) -> "Layout":
+        """This layout with its open choices made for a table of ``size`` bytes."""
+        cells = size / CELL_BYTES
+        period = self.period or ("month" if cells > USUAL_PERIODS["month"] else "year")
+        needed = math.ceil(cells / USUAL_PERIODS[period] if self.time else cells)
+        return Layout(self.time, period, self.buckets or min(max(needed, MIN_BUCKETS), MAX_BUCKETS))
+
+    def columns(self, schema: StructType) -> dict[str, Column]:
+        """The partition columns that put a row into its cell."""
+        columns = {}
+        if self.time:
+            is_instant = isinstance(schema[self.time].dataType, TimestampType)
+            date = utc_date(self.time) if is_instant else F.col(self.time)
+            columns[self.period] = self._period_number(F.year(date), F.month(date), F.day(date))
+        if self.buckets > 1 or not self.time:
+            columns["bucket"] = F.pmod(F.xxhash64("ticker"), F.lit(self.buckets))
+        return columns
+
+    def period_of(self, day: dt.date) -> str:
+        """The name of the folder that holds the cells of ``day``."""
+        return f"{self.period}={self._period_number(day.year, day.month, day.day)}"
+
+    def _period_number(self, number: Column | int, *finer: Column | int) -> Column | int:
+        for part in finer[: PERIODS.index(self.period)]:
+            number = number * 100 + part
+        return number
 
 
 class Layer:
-    """A table at ``path`` with any number of readers and one writer at a time."""
+    """A table at ``path`` with one writer at a time. A merge keeps the layout of the last build.
+
+    A DataFrame read from the table is valid until the next merge into its cells.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout = Layout()
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self.partitioning = partitioning
+        self._wanted_layout = layout
         self._root = Folder(spark, path)
-        self._merges = Folder(spark, child(path, MERGES))
-        self._own_notes: dict[str, str] = {}
-        self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
+        self._notes = Folder(spark, child(path, "_notes"))
+        self._own_note: str | None = None
+
+    @property
+    def layout(self) -> Layout:
+        """The layout that the table was built with."""
+        return Layout(**self._state()[1]["layout"])
 
     def write(self, rows: DataFrame) -> "Layer":
         """Replace the whole table."""
-        self._write_partitions(rows, self.path)
-        self._own_notes.clear()
+        layout = self._wanted_layout.sized_for(input_bytes(rows))
+        self._writer(rows, layout).parquet(self.path)
+        self._own_note = self._notes.add_note(1, {"layout": dataclasses.asdict(layout)})
         return self
 
     def create_if_missing(self) -> "Layer":
         """Start an empty table if the folder is new."""
         return self if self._root.names() else self.write(self._scan([]))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones such as ``year=2024``."""
-        return self._scan(self.locations(partitions))
-
-    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold the current rows, for tools outside this library."""
-        return self._paths(self._state()[1]["partitions"], partitions)
-
-    def unused_folders(self) -> list[str]:
-        """What merges have superseded or left unfinished; safe to delete while no job runs."""
-        current = self._state()[1]["partitions"]
-        as_built = {name for name, merge_id in current.items() if merge_id is None}
-        merge_ids = {name for name in self._merges.names() if name.isalnum()}
-        return sorted(
-            [child(self.path, name) for name in set(_partition_names(self._root)) - as_built]
-            + [child(self.path, MERGES, name) for name in merge_ids - set(current.values())]
-        )
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in; the calendar or the bucket count bounds them."""
-        values = rows.select(self.partitioning.value).distinct().collect()
-        return sorted(f"{self.partitioning.name}={value}" for (value,) in values)
+    def read(self, cells: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named cells or whole periods, such as ``year=2024``."""
+        self._require_complete()
+        if cells is None:
+            return self._scan([self.path])
+        return self._scan([child(self.path, cell) for cell in cells if self._root.holds(cell)])
+
+    def read_histories(self, tickers: DataFrame) -> DataFrame:
+        """The rows of all periods in the buckets that hold a ``ticker`` of ``tickers``."""
+        bucket = self.layout.columns(self.schema).get("bucket")
+        if bucket is None or not self._periods():
+            return self.read()
+        wanted = [number for (number,) in tickers.select(bucket).distinct().collect()]
+        return self._scan([self.path], F.col("bucket").isin(wanted))
+
+    def cells_of(self, rows: DataFrame) -> list[str]:
+        """The cells that ``rows`` fall in; the calendar and the number of buckets bound them."""
+        columns = self.layout.columns(self.schema)
+        parts = [F.concat(F.lit(f"{name}="), value) for name, value in columns.items()]
+        cells = rows.select(F.concat_ws("/", *parts)).distinct()
+        return sorted(cell for (cell,) in cells.collect())
+
+    def cells_between(self, first: dt.date, last: dt.date) -> list[str]:
+        """Every cell that can hold a row from ``first`` to ``last``, both inclusive."""
+        layout = self.layout
+        days = (first + dt.timedelta(n) for n in range((last - first).days + 1))
+        periods = sorted(set(map(layout.period_of, days)))
+        if layout.buckets == 1:
+            return periods
+        return [f"{period}/bucket={n}" for period in periods for n in range(layout.buckets)]
 
     def upsert(
         self,
@@ -109,16 +149,15 @@ class Layer:
         version: str | None = None,
         delete: Column | None = None,
     ) -> None:
-        """Replace or add one row per ``key``, which must determine the row's partition.
+        """Replace or add one row per ``key``, which must determine the row's cell.
 
         With ``version``, a change counts only if that column is higher than in the stored row.
-        Changes that meet ``delete`` remove their row. Stored rows are joined against the changes
-        rather than grouped with them, so they are not shuffled while the changes are few.
+        Changes that meet ``delete`` remove their row.
         """
 
         def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
             added = (changes if delete is None else changes.where(~delete)).select(stored.columns)
-            if version is not None and not stored.isEmpty():
+            if version is not None:
                 rivals = stored.join(changes, list(key), "left_semi")
                 added = newest(added.unionByName(rivals), key, version)
             return stored.join(changes, list(key), "left_anti").unionByName(added)
@@ -131,72 +170,78 @@ class Layer:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         token: str | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
+        """Replace the cells that ``changes`` touch by ``combine(their rows, changes)``.
 
         A merge with the same ``token`` as the one before it is skipped, which lets a restarted
         stream repeat its last batch.
         """
         with staged(changes, "changes") as fixed:
-            self.rewrite(self.partitions_of(fixed), lambda stored: combine(stored, fixed), token)
+            self.rewrite(self.cells_of(fixed), lambda stored: combine(stored, fixed), token)
 
     def rewrite(
         self,
-        partitions: Collection[str],
+        cells: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         token: str | None = None,
     ) -> None:
-        """Replace the named partitions by ``change(their rows)``, all of them or none."""
-        version, state = self._state()
-        if not partitions or (token is not None and token == state.get("token")):
+        """Replace the named cells by ``change(their rows)``."""
+        self.finish_merge()
+        number, state = self._state()
+        if not cells or (token is not None and token == state.get("token")):
             return
-        current = state["partitions"]
-        if any(not name.startswith(f"{self.partitioning.name}=") for name in current):
-            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.name}")
-
-        merge_id = uuid.uuid4().hex
-        folder = child(self.path, MERGES, merge_id)
-        self._write_partitions(change(self._scan(self._paths(current, partitions))), folder)
-        written = _partition_names(Folder(self.spark, folder))
-        if strays := set(written) - set(partitions):
-            raise ValueError(f"the new rows leave the rewritten partitions: {sorted(strays)}")
-
-        merged = {name: place for name, place in current.items() if name not in partitions}
-        merged.update(dict.fromkeys(written, merge_id))
-        note = self._merges.add_note(version + 1, {"partitions": merged, "token": token})
-        self._own_notes[merge_id] = note
-        self._recently_used.append({merge_id, *merged.values()})
-        self._drop_own_superseded_merges()
-
-    def _state(self) -> tuple[int, dict]:
-        """The version, and per partition the merge that wrote it (None for the full build)."""
+        folder = lasting_folder(self.spark, "merge")
+        try:
+            rows = save(change(self.read(cells)).select(self.schema.names), folder)
+            filled = set(self.cells_of(rows))
+            if strays := filled - set(cells):
+                raise ValueError(f"the new rows leave the rewritten cells: {sorted(strays)}")
+        except Exception:
+            discard(self.spark, folder)
+            raise
+        emptied = [cell for cell in cells if cell not in filled and self._root.holds(cell)]
+        self._note(number + 1, {**state, "token": token, "pending": folder, "emptied": emptied})
+        self.finish_merge()
+        discard(self.spark, folder)
+
+    def finish_merge(self) -> None:
+        """Put the rows of a noted merge in place, if that is still to do. Only for the writer."""
+        number, state = self._state()
+        if "pending" not in state:
+            return
+        rows = self.spark.read.schema(self.schema).parquet(state.pop("pending"))
+        writer = self._writer(rows, Layout(**state["layout"]))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for cell in state.pop("emptied"):
+            overwriter(self._scan([])).parquet(child(self.path, cell))
+        self._note(number + 1, state)
+
+    def _require_complete(self) -> None:
         if not self._root.is_complete():
             raise LayerMissing(f"no complete table at {self.path}; run the job that builds it")
-        version, note = self._merges.latest_note()
-        return version, note or {"partitions": dict.fromkeys(_partition_names(self._root))}
 
-    def _paths(self, current: dict, wanted: Collection[str] | None) -> list[str]:
-        return [
-            child(self.path, MERGES, merge_id, name) if merge_id else child(self.path, name)
-            for name, merge_id in sorted(current.items())
-            if wanted is None or name in wanted
-        ]
+    def _periods(self) -> list[str]:
+        return [name for name in self._root.names() if "=" in name]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _state(self) -> tuple[int, dict]:
+        self._require_complete()
+        number, state = self._notes.latest_note()
+        if state is None and not self.read().isEmpty():
+            raise LayerMissing(f"{self.path} has no record of its layout; build it again")
+        return number, state or {"layout": dataclasses.asdict(self._wanted_layout.sized_for(0))}
+
+    def _note(self, number: int, state: dict) -> None:
+        superseded, self._own_note = self._own_note, self._notes.add_note(number, state)
+        if superseded and superseded < self._own_note:
+            self._notes.remove(superseded)
+
+    def _scan(self, paths: list[str], wanted: Column | str = "true") -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write_partitions(self, rows: DataFrame, path: str) -> None:
-        name = self.partitioning.name
-        placed = rows.select(*self.schema.names, self.partitioning.value.alias(name))
-        overwriter(placed).partitionBy(name).parquet(path)
-
-    def _drop_own_superseded_merges(self) -> None:
-        """Keep a long-running stream from piling up versions. Other runs' files are left alone."""
-        for merge_id in set(self._own_notes).difference(*self._recently_used):
-            self._merges.remove(merge_id)
-            self._merges.remove(self._own_notes.pop(merge_id))
-
-
-def _partition_names(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if "=" in name]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.where(wanted).select(self.schema.names)
+
+    def _writer(self, rows: DataFrame, layout: Layout) -> DataFrameWriter:
+        """Rows are rebalanced by cell, or every task would write a small file into every cell."""
+        columns = layout.columns(self.schema)
+        placed = rows.select(self.schema.names).withColumns(columns).hint("rebalance", *columns)
+        return overwriter(placed).partitionBy(*columns)

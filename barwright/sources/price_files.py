@@ -82,11 +82,12 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
 
 def _file_fault() -> Column:
     has_essentials = F.array_contains("header", "date") & F.array_contains("header", "close")
+    known = F.filter("header", lambda name: name.isin(*_FIELDS))
     return (
         F.when(F.col("ticker").isNull(), "no_ticker")
         .when(F.col("body").isNull(), "no_body")
         .when(~has_essentials, "header_lacks_date_or_close")
-        .when(F.size(F.array_distinct("header")) < F.size("header"), "header_repeats_name")
+        .when(F.size(F.array_distinct(known)) < F.size(known), "header_repeats_name")
     )
 
 

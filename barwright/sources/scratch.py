@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
@@ -10,12 +11,37 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from barwright.sources.folders import Folder, child
 
+_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path below ``spark.checkpoint.dir``."""
+    """A new path below ``spark.checkpoint.dir``, inside the current ``scratch_scope`` if any."""
+    return child(_scope.get() or _shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new path below ``spark.checkpoint.dir`` that outlives any scope, for a restart to find."""
     return child(_shared_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run got from ``scratch_folder`` or ``lasting_folder``."""
+    root, name = folder.rsplit("/", 1)
+    Folder(spark, root).remove(name)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete all scratch tables of a block at its end; for jobs that save their own results."""
+    folder = scratch_folder(spark, "job")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        discard(spark, folder)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, as a scratch table.
 
@@ -28,11 +54,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextlib.contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``stage``, for one block only, so that a stream leaves nothing behind per batch."""
-    root, name = scratch_folder(rows.sparkSession, label).rsplit("/", 1)
+    folder = scratch_folder(rows.sparkSession, label)
     try:
-        yield save(rows, child(root, name))
+        yield save(rows, folder)
     finally:
-        Folder(rows.sparkSession, root).remove(name)
+        discard(rows.sparkSession, folder)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright import schemas
 from barwright.operators.cleaning import is_complete, newest, with_sector
 from barwright.plans.maintenance import apply_bar_changes
-from barwright.sources.layer import Layer, by_period
+from barwright.sources.layer import Layer, Layout
 from barwright.streaming.runner import StreamJob
 
 STREAMED_SILVER = schemas.fields(schemas.SILVER, bar_id=schemas.LONG)
@@ -18,30 +18,30 @@ STREAMED_GOLD = schemas.fields(schemas.GOLD, bar_id=schemas.LONG)
 
 
 def silver_job(
-    bronze: DataFrame, sector_map: DataFrame, path: str, period: str = "year"
+    bronze: DataFrame, sector_map: DataFrame, path: str, layout: Layout = Layout()
 ) -> StreamJob:
     """Keep the newest complete version of every bar, with its sector, in the table at ``path``."""
     spark = bronze.sparkSession
-    silver = Layer(spark, path, STREAMED_SILVER, by_period(period)).create_if_missing()
+    silver = Layer(spark, path, STREAMED_SILVER, layout).create_if_missing()
 
     def merge(batch: DataFrame, _: int) -> None:
         silver.upsert(_newest_bars(batch, sector_map), schemas.BAR_KEY, version="bar_id")
 
-    return StreamJob(spark, {"silver": bronze.writeStream.foreachBatch(merge)}, silver.read)
+    return StreamJob(spark, bronze.writeStream.foreachBatch(merge), silver.read)
 
 
 def gold_job(
-    bronze: DataFrame, sector_map: DataFrame, path: str, period: str = "year"
+    bronze: DataFrame, sector_map: DataFrame, path: str, layout: Layout = Layout()
 ) -> StreamJob:
     """Keep gold at ``path`` right after every batch, also behind late and restated bars."""
     spark = bronze.sparkSession
-    gold = Layer(spark, path, STREAMED_GOLD, by_period(period)).create_if_missing()
+    gold = Layer(spark, path, STREAMED_GOLD, layout).create_if_missing()
 
     def merge(batch: DataFrame, _: int) -> None:
         arrived = _newest_bars(batch, sector_map).withColumn("withdrawn", F.lit(False))
         apply_bar_changes(gold, arrived, version="bar_id")
 
-    return StreamJob(spark, {"gold": bronze.writeStream.foreachBatch(merge)}, gold.read)
+    return StreamJob(spark, bronze.writeStream.foreachBatch(merge), gold.read)
 
 
 def _newest_bars(batch: DataFrame, sector_map: DataFrame) -> DataFrame:

@@ -1,33 +1,37 @@
 """Tables kept current from the live trade feed.
 
-Their final rows do not depend on batch boundaries, arrival order or restarts. Jobs that add up
-volumes remember the ids of the trades they have seen. By default they do so for good, so no trade
-is too late. A feed that never lags by more than some ``horizon`` can pass that, and older state is
-then released.
+Their final rows do not depend on batch boundaries, arrival order or restarts, and no trade is too
+late to count. The jobs hold no state in memory: what they must remember lies in tables by day,
+next to their own, and a batch touches only its own days. These tables count batches, so they belong
+to one checkpoint folder and are not to be fed from another.
 """
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright.functions.clock import interval_start, micros, micros_between, utc_date
 from barwright.functions.numeric import relative_change
 from barwright.functions.windows import earlier
 from barwright.operators.cleaning import newest, with_sector
 from barwright.operators.joins import as_of_join, salted_join
-from barwright.operators.ticks import LATE_AFTER, TICK_ORDER, bar_figures, is_late, is_trade
+from barwright.operators.ticks import LATE_AFTER, TICK_ORDER, is_late, is_trade
 from barwright.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, fields
-from barwright.sources.layer import Layer, by_period, by_ticker_bucket
-from barwright.sources.scratch import staged
+from barwright.sources.folders import child
+from barwright.sources.layer import Layer, Layout
+from barwright.sources.scratch import overwriter, staged
 from barwright.streaming.runner import StreamJob
+from barwright.streaming.seen import new_trades
 
 SILENCE = dt.timedelta(minutes=10)
 ALERT_MOVE = 0.02
 
+# A stored bar remembers its first and last trade, so that a late one can find its place.
+TRADE = fields(traded_at=TIMESTAMP, tick_id=LONG)
+
 INTERVAL_BARS = fields(
     ticker=STRING,
     bar_start=TIMESTAMP,
@@ -37,6 +41,8 @@ INTERVAL_BARS = fields(
     close=DOUBLE,
     volume=LONG,
     tick_count=LONG,
+    first=TRADE,
+    last=TRADE,
 )
 QUOTES = fields(
     ticker=STRING,
@@ -48,6 +54,7 @@ QUOTES = fields(
     day_high=DOUBLE,
     day_low=DOUBLE,
     day_volume=LONG,
+    first=TRADE,
 )
 TURNOVER = fields(
     window_start=TIMESTAMP, sector=STRING, tick_count=LONG, volume=LONG, turnover=DOUBLE
@@ -62,90 +69,71 @@ ALERTS = fields(
     prev_close=DOUBLE,
     move=DOUBLE,
 )
+PREVIOUS_CLOSES = fields(ticker=STRING, date=DATE, prev_close=DOUBLE)
 # One row per spell of trading and the silence after it; a day's last silence has no end yet.
 SILENCES = fields(
     ticker=STRING, date=DATE, active_from=TIMESTAMP, gap_start=TIMESTAMP, gap_end=TIMESTAMP
 )
 
 
-def distinct_trades(feed: DataFrame, horizon: dt.timedelta | None = None) -> DataFrame:
-    """The stream's usable trades, each once even if its copies come in different batches."""
-
-    # Stateful deduplication has no map-side step and would send all copies of a trade to one task.
-    def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk["tick_id"].to_numpy(), return_index=True)[1])
-
-    trades = feed.where(is_trade()).mapInArrow(drop_nearby_copies, feed.schema)
-    if horizon is None:
-        return trades.dropDuplicates(["tick_id"])
-    return trades.withWatermark("traded_at", _duration(horizon)).dropDuplicates(list(TICK_ORDER))
-
-
 def interval_bars_job(
     feed: DataFrame,
     path: str,
     late_path: str,
     interval: dt.timedelta = dt.timedelta(minutes=1),
     late_after: dt.timedelta = LATE_AFTER,
-    horizon: dt.timedelta | None = None,
 ) -> StreamJob:
     """Keep a bar per ticker and ``interval``; trades received too late go to ``late_path``.
 
-    Lateness is read from each trade's own two timestamps, so a replay gives the same split. No
-    horizon applies to the late trades, which are few and must all be kept.
+    Lateness is read from each trade's own two timestamps, so a replay gives the same split.
     """
-    late_trades = distinct_trades(feed.where(is_late(late_after)))
-    bars = (
-        distinct_trades(feed.where(~is_late(late_after)), horizon)
-        .groupBy("ticker", F.window("traded_at", _duration(interval)))
-        .agg(*bar_figures())
-    )
-    table = Layer(feed.sparkSession, path, INTERVAL_BARS, by_period("day", utc_date("bar_start")))
-    table.create_if_missing()
+    table = _by_day(feed, path, INTERVAL_BARS, "bar_start")
 
-    def merge(changed_bars: DataFrame, _: int) -> None:
-        named = changed_bars.withColumn("bar_start", F.col("window.start")).drop("window")
-        table.upsert(named, ["ticker", "bar_start"])
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _united_bars(stored.unionByName(new), "bar_start")
 
-    writers = {
-        "bars": bars.writeStream.outputMode("update").foreachBatch(merge),
-        "late": late_trades.writeStream.format("parquet").option("path", str(late_path)),
-    }
-    return StreamJob(feed.sparkSession, writers, table.read)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with new_trades(batch, batch_id, _beside(path, "seen")) as trades:
+            late = trades.where(is_late(late_after)).hint("rebalance")
+            overwriter(late).parquet(child(late_path, f"batch={batch_id}"))
+            start = interval_start("last.traded_at", interval).alias("bar_start")
+            bars = _united_bars(_bars_of_one(trades.where(~is_late(late_after))), start)
+            table.merge(bars, add, str(batch_id))
 
+    writer = feed.writeStream.foreachBatch(merge)
+    return StreamJob(feed.sparkSession, writer, lambda: table.read().drop("first", "last"))
 
-def latest_quotes_job(
-    feed: DataFrame, sector_map: DataFrame, path: str, horizon: dt.timedelta | None = None
-) -> StreamJob:
-    """Keep each ticker's last trade, with the totals of that trade's UTC day."""
-    table = Layer(feed.sparkSession, path, QUOTES, by_ticker_bucket()).create_if_missing()
-    trade = F.struct(*TICK_ORDER, "price")
-    days = (
-        distinct_trades(feed, horizon)
-        .groupBy("ticker", F.window("traded_at", "1 day"))
-        .agg(
-            F.max(trade).alias("last"),
-            F.min(trade)["price"].alias("day_open"),
-            F.max("price").alias("day_high"),
-            F.min("price").alias("day_low"),
-            F.sum("volume").alias("day_volume"),
-        )
-        .select("ticker", "last.*", "day_open", "day_high", "day_low", "day_volume")
-    )
 
-    def keep_latest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        # A late trade leaves the last trade as it is, but it always raises its day's volume.
-        quotes = stored.unionByName(changed).withColumn(
-            "progress", F.struct(*TICK_ORDER, "day_volume")
+def latest_quotes_job(feed: DataFrame, sector_map: DataFrame, path: str) -> StreamJob:
+    """Keep each ticker's last trade, with the totals of that trade's UTC day.
+
+    A ticker's last day only moves forward, so the totals of earlier days are not needed again.
+    """
+    table = Layer(feed.sparkSession, path, QUOTES, Layout(time=None)).create_if_missing()
+    trade = F.struct(*TICK_ORDER)
+
+    def latest(quotes: DataFrame) -> DataFrame:
+        days = quotes.groupBy("ticker", utc_date("traded_at").alias("date")).agg(
+            F.max(F.struct(*TICK_ORDER, "price")).alias("last"),
+            F.min_by("day_open", "first").alias("day_open"),
+            F.max("day_high").alias("day_high"),
+            F.min("day_low").alias("day_low"),
+            F.sum("day_volume").alias("day_volume"),
+            F.min("first").alias("first"),
         )
-        return newest(quotes, ["ticker"], "progress")
+        return newest(days, ["ticker"], "date").select("*", "last.*").drop("last", "date")
 
-    def merge(changed_days: DataFrame, _: int) -> None:
-        table.merge(with_sector(changed_days, sector_map), keep_latest)
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return with_sector(latest(stored.drop("sector").unionByName(new)), sector_map)
 
-    writer = days.writeStream.outputMode("update").foreachBatch(merge)
-    return StreamJob(feed.sparkSession, {"quotes": writer}, table.read)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with new_trades(batch, batch_id, _beside(path, "seen")) as trades:
+            prices = dict.fromkeys(("day_open", "day_high", "day_low"), F.col("price"))
+            quotes = trades.withColumns({**prices, "day_volume": F.col("volume"), "first": trade})
+            table.merge(latest(quotes), add, str(batch_id))
+
+    writer = feed.writeStream.foreachBatch(merge)
+    return StreamJob(feed.sparkSession, writer, lambda: table.read().drop("first"))
 
 
 def sector_turnover_job(
@@ -154,33 +142,33 @@ def sector_turnover_job(
     path: str,
     slide: dt.timedelta = dt.timedelta(minutes=5),
     slides_per_window: int = 3,
-    horizon: dt.timedelta | None = None,
 ) -> StreamJob:
     """Keep the traded value per sector in sliding windows.
 
     Trades are summed per ticker and slide before they meet the sector map or are copied into their
-    windows, so a busy ticker or sector weighs no more than a quiet one. The sums are added to the
-    stored ones, so the table belongs to one checkpoint folder and is not to be fed from another.
+    windows, so a busy ticker or sector weighs no more than a quiet one.
     """
-    table = Layer(feed.sparkSession, path, TURNOVER, by_period("day", utc_date("window_start")))
-    table.create_if_missing()
+    table = _by_day(feed, path, TURNOVER, "window_start")
     sums = [F.sum(name).alias(name) for name in ("tick_count", "volume", "turnover")]
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy("window_start", "sector").agg(*sums)
 
-    def merge(trades: DataFrame, batch_id: int) -> None:
+    def windows(trades: DataFrame) -> DataFrame:
         slides = trades.groupBy("ticker", interval_start("traded_at", slide).alias("slide")).agg(
             F.count("*").alias("tick_count"),
             F.sum("volume").alias("volume"),
             F.sum(F.col("price") * F.col("volume")).alias("turnover"),
         )
         window = F.window("slide", _duration(slide * slides_per_window), _duration(slide))
-        windows = with_sector(slides, sector_map).withColumn("window_start", window["start"])
-        table.merge(windows.groupBy("window_start", "sector").agg(*sums), add, str(batch_id))
+        placed = with_sector(slides, sector_map).withColumn("window_start", window["start"])
+        return placed.groupBy("window_start", "sector").agg(*sums)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with new_trades(batch, batch_id, _beside(path, "seen")) as trades:
+            table.merge(windows(trades), add, str(batch_id))
 
-    writer = distinct_trades(feed, horizon).writeStream.foreachBatch(merge)
-    return StreamJob(feed.sparkSession, {"turnover": writer}, table.read)
+    return StreamJob(feed.sparkSession, feed.writeStream.foreachBatch(merge), table.read)
 
 
 def price_alerts_job(
@@ -188,11 +176,12 @@ def price_alerts_job(
 ) -> StreamJob:
     """Keep each day's first trade ``threshold`` above, and below, the ticker's previous close.
 
-    ``read_bars`` gives one close per ticker and date. It is called for every batch, so a job that
-    runs for days sees each new close. The earliest trade stays the earliest however often it is
-    seen, so this job needs no memory of trade ids.
+    ``read_bars`` gives one close per ticker and date. It is consulted only for tickers on the first
+    trade of their day, and the answer is stored. The earliest trade stays the earliest however
+    often it is seen, so this job needs no memory of trade ids.
     """
-    table = Layer(feed.sparkSession, path, ALERTS, by_period("day")).create_if_missing()
+    table = _by_day(feed, path, ALERTS)
+    known_closes = _by_day(feed, _beside(path, "closes"), PREVIOUS_CLOSES)
     ticker_day = ["ticker", "date"]
 
     def earliest(alerts: DataFrame) -> DataFrame:
@@ -200,6 +189,16 @@ def price_alerts_job(
         key = [*ticker_day, "direction"]
         return alerts.groupBy(*key).agg(first).select(*key, "first.*")
 
+    def closes_for(ticker_days: DataFrame) -> DataFrame:
+        known_closes.finish_merge()
+        days = known_closes.cells_of(ticker_days)
+        unknown = ticker_days.join(known_closes.read(days), ticker_day, "left_anti")
+        first, last = unknown.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            found = _previous_closes(unknown, read_bars(), first, last)
+            known_closes.merge(found, DataFrame.unionByName)
+        return known_closes.read(days).where(F.col("prev_close") > 0)
+
     def merge(batch: DataFrame, _: int) -> None:
         # Only the first trade at each price can be a day's first to cross a level.
         first_at_price = (
@@ -209,7 +208,7 @@ def price_alerts_job(
             .select(*ticker_day, "price", "first.*")
         )
         with staged(first_at_price, "first-trades") as trades:
-            closes = _previous_closes(trades.select(*ticker_day).distinct(), read_bars())
+            closes = closes_for(trades.select(*ticker_day).distinct())
             move = relative_change(F.col("price"), F.col("prev_close"))
             size = F.round(move, 6)
             direction = F.when(size >= threshold, "UP").when(size <= -threshold, "DOWN")
@@ -219,8 +218,7 @@ def price_alerts_job(
             alerts = earliest(moves.where(F.col("direction").isNotNull()))
             table.merge(alerts, lambda stored, new: earliest(stored.unionByName(new)))
 
-    writer = feed.writeStream.foreachBatch(merge)
-    return StreamJob(feed.sparkSession, {"alerts": writer}, table.read)
+    return StreamJob(feed.sparkSession, feed.writeStream.foreachBatch(merge), table.read)
 
 
 def feed_gaps_job(feed: DataFrame, path: str, silence: dt.timedelta = SILENCE) -> StreamJob:
@@ -230,7 +228,7 @@ def feed_gaps_job(feed: DataFrame, path: str, silence: dt.timedelta = SILENCE) -
     first and last instant. These spells are then united with the stored ones, which shortens,
     splits or closes gaps when trades come late, and changes nothing when they come twice.
     """
-    table = Layer(feed.sparkSession, path, SILENCES, by_period("day")).create_if_missing()
+    table = _by_day(feed, path, SILENCES)
     day = Window.partitionBy("ticker", "date").orderBy("active_from", "gap_start")
 
     def unite(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -259,20 +257,56 @@ def feed_gaps_job(feed: DataFrame, path: str, silence: dt.timedelta = SILENCE) -
         ended = table.read().where(F.col("gap_end").isNotNull())
         return ended.select("ticker", "gap_start", "gap_end", seconds)
 
-    return StreamJob(feed.sparkSession, {"gaps": feed.writeStream.foreachBatch(merge)}, read)
+    return StreamJob(feed.sparkSession, feed.writeStream.foreachBatch(merge), read)
+
+
+def _by_day(feed: DataFrame, path: str, schema: StructType, time: str = "date") -> Layer:
+    """Nearly every ticker trades in every batch, so buckets of tickers would spare no rewriting."""
+    return Layer(feed.sparkSession, path, schema, Layout(time, "day", 1)).create_if_missing()
+
+
+def _beside(path: str, name: str) -> str:
+    return f"{child(path)}_{name}"
+
+
+def _bars_of_one(trades: DataFrame) -> DataFrame:
+    """Every trade as a bar of its own."""
+    return trades.select(
+        "ticker",
+        "volume",
+        F.lit(1).alias("tick_count"),
+        *[F.col("price").alias(name) for name in ("open", "high", "low", "close")],
+        *[F.struct(*TICK_ORDER).alias(name) for name in ("first", "last")],
+    )
+
+
+def _united_bars(bars: DataFrame, start: Column | str) -> DataFrame:
+    """One bar per ticker and ``start``, out of bars that share no trade."""
+    return bars.groupBy("ticker", start).agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("tick_count").alias("tick_count"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
 
 
-def _previous_closes(ticker_days: DataFrame, bars: DataFrame) -> DataFrame:
-    """All bars before the batch's first day fold into one per ticker before the shuffle."""
-    first, last = ticker_days.agg(F.min("date"), F.max("date")).first()
+def _previous_closes(
+    ticker_days: DataFrame, bars: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """All bars before the ``first`` of the days fold into one per ticker before the shuffle."""
     date = F.col("date")
     closes = (
         bars.where(date < F.lit(last))
         .groupBy("ticker", F.when(date >= F.lit(first), date))
         .agg(F.max(date).alias("date"), F.max_by("close", date).alias("prev_close"))
         .select("ticker", "date", "prev_close")
+        .join(ticker_days, "ticker", "left_semi")
     )
-    return as_of_join(ticker_days, closes, strict=True).where(F.col("prev_close") > 0)
+    return as_of_join(ticker_days, closes, strict=True)
 
 
 def _duration(length: dt.timedelta) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from barwright.config import Settings
 from barwright.plans.layers import read_sector_map, read_silver
-from barwright.sources.folders import child
+from barwright.sources.folders import Folder, child
 from barwright.streaming import bars, feed
 from barwright.streaming.runner import StreamJob, follow_folder
 
@@ -23,17 +23,18 @@ def configured_job(spark: SparkSession, settings: Settings, name: str, source: s
     sector_map = read_sector_map(spark, settings)
     if name in BAR_JOBS:
         bronze = follow_folder(spark, source, "daily_bars")
-        return BAR_JOBS[name](bronze, sector_map, path, settings.period)
+        layout = settings.layout.sized_for(Folder(spark, source).size())
+        return BAR_JOBS[name](bronze, sector_map, path, layout)
 
-    trades, horizon = follow_folder(spark, source, "price_ticks"), settings.feed_horizon
+    trades = follow_folder(spark, source, "price_ticks")
     match name:
         case "minute-bars":
             late_path = child(job_folder(settings, name), "late")
-            return feed.interval_bars_job(trades, path, late_path, horizon=horizon)
+            return feed.interval_bars_job(trades, path, late_path)
         case "quotes":
-            return feed.latest_quotes_job(trades, sector_map, path, horizon)
+            return feed.latest_quotes_job(trades, sector_map, path)
         case "turnover":
-            return feed.sector_turnover_job(trades, sector_map, path, horizon=horizon)
+            return feed.sector_turnover_job(trades, sector_map, path)
         case "alerts":
             return feed.price_alerts_job(trades, lambda: read_silver(spark, settings), path)
         case "gaps":

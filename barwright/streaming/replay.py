@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators.partitioning import partitions_for
-from barwright.sources.folders import Folder, child
+from barwright.sources.folders import Folder, child, input_bytes
 from barwright.sources.scratch import overwriter, scratch_folder
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming.runner import StreamJob, follow_folder
@@ -14,7 +14,7 @@ FILES_PER_BATCH = 4
 
 
 class Replay:
-    """An input table as a ``stream`` of at least ``batches`` batches.
+    """An input table of ``size`` bytes as a ``stream`` of ``batches`` or more bounded batches.
 
     ``work_dir`` takes the job's ``table_path`` and its checkpoint, and is a new scratch folder by
     default. A replay that was stopped goes on where it was when given the same folder again.
@@ -33,20 +33,18 @@ class Replay:
         self._rows = read_table(spark, data_dir, table)
 
         # A table of many files is read where it lies; only one of too few is first cut into more.
-        folder, files = table_path(data_dir, table), len(self._rows.inputFiles())
-        if files < batches:
+        folder = table_path(data_dir, table)
+        if len(self._rows.inputFiles()) < batches:
             folder = child(self.work_dir, "arrivals")
-            files = self._cut_into_files(folder, batches * FILES_PER_BATCH)
-        files_per_batch = math.ceil(files / batches) if files >= batches**2 else files // batches
-        self.stream = follow_folder(spark, folder, table, max(1, files_per_batch))
+            self._cut_into_files(folder, batches * FILES_PER_BATCH)
+        self.size = input_bytes(spark.read.schema(self._rows.schema).parquet(folder))
+        self.stream = follow_folder(spark, folder, table, (self.size - 1) // max(batches - 1, 1))
 
     def run(self, job: StreamJob) -> DataFrame:
         """Run a job on ``stream`` to the end of the table and return what it has stored."""
         return job.catch_up(child(self.work_dir, "checkpoint"), partitions_for(self._rows))
 
-    def _cut_into_files(self, path: str, files: int) -> int:
-        folder = Folder(self._rows.sparkSession, path)
-        if not folder.is_complete():
+    def _cut_into_files(self, path: str, files: int) -> None:
+        if not Folder(self._rows.sparkSession, path).is_complete():
             rows_per_file = math.ceil(self._rows.count() / files)
             overwriter(self._rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
-        return sum(name.endswith(".parquet") for name in folder.names())

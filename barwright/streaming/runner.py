@@ -1,5 +1,6 @@
 """Reading folders as streams, and running a job that merges each batch into a stored table."""
 
+import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,17 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barwright.schemas import TABLES
 from barwright.session import overridden
-from barwright.sources.folders import child
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
-# State that grows with the feed belongs on disk, and only its changes in the checkpoint. Counting
-# its rows would cost a further lookup for every trade. A session's own values take precedence.
-DISK_STATE_SETTINGS = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A batch takes at most this many bytes of files for each core, however long the backlog is.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # A query copies the session's settings as it starts, so they are changed for that moment only.
 _STARTING = threading.Lock()
@@ -27,54 +20,46 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The named ``writers`` of a streaming job, and how to ``read`` the table that they keep.
+    """The ``writer`` of a streaming job, and how to ``read`` the table that it keeps.
 
     Starting again with the same checkpoint folder resumes where the job stopped. A batch that was
-    cut short is run again, and the writers merge it so that it counts once.
+    cut short is run again, and the writer merges it so that it counts once.
     """
 
     spark: SparkSession
-    writers: dict[str, DataStreamWriter]
+    writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(
         self, checkpoint_path: str, partitions: int | None = None, **trigger
-    ) -> list[StreamingQuery]:
+    ) -> StreamingQuery:
         """Start the job, for example with ``processingTime="10 seconds"``, and return at once.
 
-        ``partitions`` overrides the session's shuffle partitions. Each is a state store that every
-        batch must commit, and the first start fixes their number for good.
+        ``partitions`` overrides the session's shuffle partitions.
         """
-        conf = self.spark.conf
-        settings = {name: conf.get(name, value) for name, value in DISK_STATE_SETTINGS.items()}
-        if partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
         with _STARTING, overridden(self.spark, settings):
-            return [
-                writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
-                    checkpointLocation=child(checkpoint_path, name)
-                )
-                for name, writer in self.writers.items()
-            ]
+            writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+            return writer.start(checkpointLocation=checkpoint_path)
 
     def catch_up(self, checkpoint_path: str, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the stored table."""
-        queries = self.start(checkpoint_path, partitions, availableNow=True)
+        query = self.start(checkpoint_path, partitions, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: float = math.inf
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
+    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``.
+
+    ``batch_bytes`` lowers the bound on a batch; a batch always takes at least one file.
+    """
+    most = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark skips a file that was written a week before the newest one it has seen.
     reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.option("maxBytesPerTrigger", max(most, 1)).parquet(str(folder))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -60,3 +61,12 @@ def expected_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below ``folder``, relative to it; a rewritten one has a new name."""
+    return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}
+
+
+def rewritten_cells(folder: str, before: set[Path]) -> set[str]:
+    return {str(path.parent) for path in data_files(folder) ^ before}

@@ -23,6 +23,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def plainly_read(folder: str, columns: list[str]) -> pa.Table:
+    """``columns`` of every Parquet file below ``folder``, as a reader without any rules sees it."""
+    with duckdb.connect() as connection:
+        return pa.table(connection.read_parquet(f"{folder}/**/*.parquet").arrow()).select(columns)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order, up to floating-point error."""
     actual, expected = _normalised(actual), _normalised(expected)

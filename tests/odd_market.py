@@ -236,6 +236,7 @@ def _price_files() -> list[dict]:
         header,
         "",
         None,
+        "Date,Close,,,note,note\n2024-01-02,1,,,a,b",
     ]
     files = [{"file_id": n, "ticker": f"F{n}", "body": body} for n, body in enumerate(bodies)]
     return [*files, {"file_id": 99, "ticker": None, "body": bodies[0]}]

@@ -11,6 +11,7 @@ from barwright.queries.catalog import plain_sql
 from barwright.sources.tables import table_path
 from barwright.streaming import jobs
 from tests import odd_market
+from tests.building import expected_frame
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -60,8 +61,24 @@ def test_silver_modes_updates_and_backfill(spark, settings, run):
     run("backfill", "2024-01-01", "2024-06-30")
     gold = layers.gold_layer(spark, settings).read()
     assert_result_of("gold_incremental_refresh", gold, settings)
-    assert_same_rows(spark.read.parquet(*run("folders", "gold").split()), gold)
-    assert f"{settings.gold_path}/year=2024" in run("folders", "gold", "--unused").split()
+    assert_same_rows(spark.read.parquet(settings.gold_path).select(gold.columns), gold)
+
+
+def test_keep_nan_keeps_every_downloaded_bar_and_flags_no_nan(spark, medium_dir, tmp_path):
+    config = tmp_path / "barwright.toml"
+    config.write_text(f'data_dir = "{medium_dir}"\nroot = "{tmp_path}"\n')
+    assert main(["--config", str(config), "--keep-nan"]) == 0
+
+    without_nulls = expected_frame(
+        medium_dir,
+        """SELECT DISTINCT ticker, date::DATE FROM downloaded
+           WHERE ticker IS NOT NULL
+             AND open + high + low + close + adj_close + volume IS NOT NULL""",
+    )
+    gold = spark.read.parquet(str(tmp_path / "gold"))
+    assert gold.count() == len(without_nulls)
+    assert not gold.where("isnan(close) AND volume IS NULL").isEmpty()
+    assert gold.where("isnan(z_score) OR isnan(std_return) AND anomaly_flag != 'NORMAL'").isEmpty()
 
 
 def test_intake_and_history_jobs(spark, settings, run):

@@ -1,15 +1,15 @@
-"""Merges into a stored table are all or nothing, and touch only the partitions they must."""
+"""Merges into a stored table survive failures, touch only the cells they must, and hide nothing."""
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.schemas import BAR, BAR_KEY
-from barwright.sources import layer as layer_module
-from barwright.sources.layer import Layer, LayerMissing, by_period
-from tests.building import frame, in_date_order
+from barwright.sources.folders import Folder
+from barwright.sources.layer import Layer, LayerMissing, Layout
+from tests.building import bars_of, data_files, frame, in_date_order, rewritten_cells
+from tests.comparing import plainly_read
 from tests.odd_market import bar
 
 
@@ -18,12 +18,15 @@ def yearly_bars(spark, closes):
 
 
 def closes(table):
-    return in_date_order(table.read(), "close")
+    """The closes in date order, on which the table and a plain reader must agree."""
+    stored = in_date_order(table.read(), "close")
+    assert plainly_read(table.path, BAR.names).sort_by("date")["close"].to_pylist() == stored
+    return stored
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = Layer(spark, str(tmp_path / "table"), BAR, by_period())
+    stored = Layer(spark, str(tmp_path / "table"), BAR, Layout(period="year", buckets=1))
     return stored.write(yearly_bars(spark, {2022: 1.0, 2023: 2.0}))
 
 
@@ -35,12 +38,26 @@ def test_a_full_build_is_a_plain_parquet_folder_and_replaces_all(spark, table, c
     assert in_date_order(spark.read.parquet(table.path), "close") == [9]
 
 
-def test_a_merge_moves_only_the_partitions_it_touches(spark, table):
-    before, earlier_reader = table.locations(), table.read()
-    table.upsert(yearly_bars(spark, {2023: 5.0, 2024: 6.0}), BAR_KEY)
-    assert closes(table) == [1, 5, 6]
-    assert set(before) & set(table.locations()) == {f"{table.path}/year=2022"}
-    assert in_date_order(earlier_reader, "close") == [1, 2]
+def test_a_merge_rewrites_only_the_cells_it_touches(spark, table, configured):
+    before = data_files(table.path)
+    with configured({"spark.sql.sources.partitionOverwriteMode": "static"}):
+        table.upsert(yearly_bars(spark, {2023: 5.0, 2024: 6.0}), BAR_KEY)
+    assert closes(table) == in_date_order(spark.read.parquet(table.path), "close") == [1, 5, 6]
+    assert rewritten_cells(table.path, before) == {"year=2023", "year=2024"}
+
+
+def test_many_tasks_still_write_one_file_per_cell(spark, tmp_path):
+    bars = bars_of(spark, **{f"T{n}": [1] * 40 for n in range(30)}).repartition(6)
+    Layer(spark, str(tmp_path), BAR, Layout(period="month", buckets=3)).write(bars)
+    cells = [f"month={month}/bucket={n}" for month in (202401, 202402) for n in range(3)]
+    assert sorted(str(path.parent) for path in data_files(tmp_path)) == cells
+
+
+@pytest.mark.parametrize(
+    "gigabytes, period, buckets", [(0, "year", 4), (100, "month", 14), (100_000, "month", 1024)]
+)
+def test_larger_tables_get_finer_cells(gigabytes, period, buckets):
+    assert Layout().sized_for(gigabytes * 2**30) == Layout("date", period, buckets)
 
 
 def test_deleting_can_empty_a_partition_or_the_table(spark, table):
@@ -63,20 +80,35 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, tabl
     with pytest.raises(Exception, match="disk full"):
         table.rewrite(["year=2023"], fail)
     assert closes(table) == [1, 2]
-    (unfinished,) = table.unused_folders()
     table.upsert(yearly_bars(spark, {2023: 5.0}), BAR_KEY)
     assert closes(table) == [1, 5]
-    assert table.unused_folders() == [unfinished, f"{table.path}/year=2023"]
+
+
+def test_the_next_writer_finishes_a_merge_that_was_cut_short(spark, table, monkeypatch):
+    publish = Folder.add_note
+
+    # The power cut is made up for the test.
+    def crash_after_the_note(*note):
+        publish(*note)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "add_note", crash_after_the_note)
+        changes = yearly_bars(spark, {2022: 0.0, 2023: 5.0})
+        table.upsert(changes, BAR_KEY, delete=F.col("close") == 0)
+    assert closes(table) == [1, 2]
+    Layer(spark, table.path, BAR).upsert(yearly_bars(spark, {2024: 6.0}), BAR_KEY)
+    assert closes(table) == [5, 6]
 
 
 def test_of_two_writers_the_slower_one_fails(spark, table):
     def overtaken(stored):
-        Layer(spark, table.path, BAR, by_period()).upsert(yearly_bars(spark, {2023: 7.0}), BAR_KEY)
-        return stored
+        Layer(spark, table.path, BAR).upsert(yearly_bars(spark, {2022: 7.0}), BAR_KEY)
+        return stored.limit(0)
 
     with pytest.raises(FileExistsError):
         table.rewrite(["year=2023"], overtaken)
-    assert closes(table) == [1, 7]
+    assert closes(table) == [7, 2]
 
 
 def test_a_repeated_token_is_applied_once(table):
@@ -91,29 +123,14 @@ def test_rows_may_not_escape_the_rewritten_partitions(spark, table):
     assert closes(table) == [1, 2]
 
 
-def test_a_merge_with_another_period_is_refused(spark, table):
-    monthly = Layer(spark, table.path, BAR, by_period("month"))
-    assert monthly.partitions_of(monthly.read()) == ["month=202203", "month=202303"]
-    with pytest.raises(ValueError, match="not partitioned by month"):
-        monthly.upsert(yearly_bars(spark, {2023: 5.0}), BAR_KEY)
+def test_a_merge_keeps_the_layout_of_the_build(spark, table):
+    monthly = Layer(spark, table.path, BAR, Layout(period="month"))
+    monthly.upsert(yearly_bars(spark, {2023: 5.0}), BAR_KEY)
+    assert monthly.cells_of(monthly.read()) == ["year=2022", "year=2023"]
+    assert closes(table) == [1, 5]
 
 
 def test_a_half_written_folder_is_not_read(spark, tmp_path):
     yearly_bars(spark, {2022: 1.0}).write.parquet(str(tmp_path / "year=2022"))
     with pytest.raises(LayerMissing, match="no complete table"):
-        Layer(spark, str(tmp_path), BAR, by_period()).create_if_missing().read()
-
-
-def test_a_writer_drops_only_its_own_superseded_merges(spark, table, monkeypatch):
-    table.upsert(yearly_bars(spark, {2023: 3.0}), BAR_KEY)
-    of_another_run = Path(table.locations(["year=2023"])[0])
-    monkeypatch.setattr(layer_module, "VERSIONS_KEPT", 2)
-    writer = Layer(spark, table.path, BAR, by_period())
-    writer.upsert(yearly_bars(spark, {2022: 1.5}), BAR_KEY)
-    own = []
-    for close in (4.0, 5.0, 6.0, 7.0):
-        writer.upsert(yearly_bars(spark, {2023: close}), BAR_KEY)
-        own.append(Path(writer.locations(["year=2023"])[0]))
-    assert [folder.exists() for folder in own] == [False, False, True, True]
-    assert of_another_run.exists() and Path(table.path, "year=2023").exists()
-    assert closes(table) == [1.5, 7]
+        Layer(spark, str(tmp_path), BAR).create_if_missing().read()

@@ -14,12 +14,12 @@ from barwright.operators.indicators import LOOKBACK, with_indicators
 from barwright.plans import layers, maintenance, sector_history
 from barwright.queries import inputs
 from barwright.queries.catalog import plain_sql
-from barwright.schemas import BAR, BOOLEAN, SILVER, fields
+from barwright.schemas import BAR, BOOLEAN, GOLD, SILVER, TABLES, fields
 from barwright.sources.layer import LayerMissing
 from barwright.sources.tables import read_table, table_path
 from tests import odd_market
-from tests.building import bars_of, day, frame, in_date_order
-from tests.comparing import assert_same_rows, run_sql
+from tests.building import bars_of, data_files, day, frame, in_date_order, rewritten_cells
+from tests.comparing import assert_same_rows, plainly_read, run_sql
 
 
 def files_in(*folders):
@@ -85,23 +85,54 @@ def test_a_restart_does_not_trust_layers_of_an_earlier_run_or_other_dates(spark,
     assert set(in_date_order(layers.read_silver(spark, shorter), "date")) == {day(1), day(2)}
 
 
-def test_updates_in_any_batches_and_order_give_the_same_layers(spark, settings, tmp_path_factory):
+def test_updates_in_any_batches_and_order_give_the_same_layers(spark, settings):
     layers.build_silver(spark, settings, table_path(settings.data_dir, "daily_bars"))
     layers.build_gold(spark, settings)
-    tables = odd_market.tables()
-    for batch in newest_first_batches(tables["bar_updates"], "update_id"):
-        delivery = {"bar_updates": batch, "sector_map": tables["sector_map"]}
-        folder = odd_market.write_tables(tmp_path_factory.mktemp("updates"), delivery)
-        maintenance.update_layers(spark, dataclasses.replace(settings, data_dir=folder))
+    for batch in newest_first_batches(odd_market.tables()["bar_updates"], "update_id"):
+        maintenance.update_layers(frame(spark, batch, TABLES["bar_updates"]), settings)
+        silver = plainly_read(settings.silver_path, [*SILVER.names, "update_id"])
+        gold = plainly_read(settings.gold_path, GOLD.names)
+        assert_same_rows(silver.select(SILVER.names), gold.select(SILVER.names))
 
-    silver = layers.read_silver(spark, settings, update_ids=True)
     assert_result_of("silver_upsert", silver, settings.data_dir)
-    gold = layers.gold_layer(spark, settings).read()
     assert_result_of("gold_incremental_refresh", gold, settings.data_dir)
     rebuilt = layers.build_gold(spark, settings)
     assert_result_of("gold_incremental_refresh", rebuilt, settings.data_dir)
 
 
+def test_one_correction_rewrites_only_the_cells_it_reaches(spark, settings):
+    monthly = dataclasses.replace(settings, period="month", ticker_buckets=3)
+    bars = bars_of(spark, **{f"T{n}": [100 + d % 7 for d in range(120)] for n in range(9)})
+    bars.withColumn("bar_id", F.lit(0).cast("long")).write.parquet(settings.bronze_path)
+    layers.build_silver(spark, monthly)
+    layers.build_gold(spark, monthly)
+    silver, gold = data_files(settings.silver_path), data_files(settings.gold_path)
+
+    correction = odd_market.bar("T1", dt.date(2024, 2, 20), 7.0, update_id=1, withdrawn=False)
+    maintenance.update_layers(frame(spark, [correction], TABLES["bar_updates"]), monthly)
+    (cell,) = rewritten_cells(settings.silver_path, silver)
+    assert cell.startswith("month=202402/") and len(gold) == 12
+    assert rewritten_cells(settings.gold_path, gold) == {cell, cell.replace("202402", "202403")}
+
+
+def test_every_bar_of_an_hourly_download_reaches_gold(spark, settings, tmp_path_factory):
+    opening = dt.datetime(2024, 1, 2, 9, 30, tzinfo=dt.UTC)
+    times = [opening + dt.timedelta(hours=hours) for hours in (0, 1, 2, 24)]
+    frames = [
+        {"download_id": 1, "date": time, "bars": [odd_market.bar("A", None, close)]}
+        for time, close in zip(times, (100.0, 110.0, 99.0, 198.0))
+    ]
+    folder = odd_market.write_tables(tmp_path_factory.mktemp("in"), {"download_frames": frames})
+    hourly = dataclasses.replace(settings, data_dir=folder, interval="1h")
+    layers.build_layers(spark, hourly)
+
+    gold = layers.gold_layer(spark, hourly).read().toArrow().sort_by("date").to_pydict()
+    assert gold["date"] == times
+    assert gold["daily_return"] == pytest.approx([None, 0.1, -0.1, 1.0])
+    with pytest.raises(ValueError, match="interval is 1h"):
+        maintenance.update_layers(read_table(spark, folder, "bar_updates"), hourly)
+
+
 def test_a_change_reaches_exactly_its_own_bar_and_the_lookback_after_it(spark):
     closes = [100 + n * n % 17 for n in range(90)]
     restated = frame(spark, [odd_market.bar("A", day(40), 7.0)], BAR)
@@ -122,8 +153,7 @@ def test_only_the_months_within_reach_of_a_change_are_needed(spark):
 
 
 @pytest.mark.parametrize("period, length", [("month", 400), ("day", 60)])
-def test_sparse_changes_leave_gold_equal_to_a_rebuild(spark, settings, monkeypatch, period, length):
-    monkeypatch.setattr(maintenance, "SPARSE_BARS_PER_CHANGE", 0)
+def test_sparse_changes_leave_gold_equal_to_a_rebuild(spark, settings, period, length):
     draw = random.Random(length)
     density = {"A": 1.0, "B": 0.5, "C": 0.05}
 
@@ -155,12 +185,12 @@ def test_a_backfill_replaces_only_its_periods_and_can_be_repeated(spark, setting
     spoiled = right.withColumn("rsi", F.lit(-1.0))
     gold.write(spoiled.union(right.where(in_range).withColumn("ticker", F.lit("GONE"))))
 
-    before = set(gold.locations())
+    before = data_files(gold.path)
     bars = inputs.bars(spark, settings.data_dir)
     sector_map = inputs.sector_map(spark, settings.data_dir)
     for _ in range(2):
         maintenance.backfill_gold(gold, bars, sector_map, first, last)
-    replaced = {Path(path).name for path in before - set(gold.locations())}
+    replaced = {cell.split("/")[0] for cell in rewritten_cells(gold.path, before)}
     assert replaced == {"month=202402", "month=202403"}
     assert_same_rows(gold.read(), right.where(in_range).union(spoiled.where(~in_range)))
 
@@ -179,6 +209,10 @@ def test_notices_in_any_batches_and_order_give_the_same_history(spark, odd_dir,
         ({"start_date": dt.date(2030, 1, 1)}, "before end_date"),
         ({"start_date": "2020-01-01"}, "must be dates"),
         ({"period": "week"}, "period must be"),
+        ({"ticker_buckets": 0}, "at least one bucket"),
+        ({"interval": "hourly"}, "interval must be"),
+        ({"download_form": "column_groups"}, "need a download_path"),
+        ({"download_path": "/out/bronze/new"}, "holds another"),
         ({"gold_path": "/out/silver/"}, "holds another"),
         ({"bronze_path": "/in"}, "holds another"),
     ],

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from barwright.plans import reporting
 from barwright.plans.layers import gold_layer
 from barwright.queries import inputs
 from barwright.queries.catalog import all_queries
 from barwright.reports import dashboard
+from barwright.sources import scratch
 from tests.building import plan_of
 
 QUERIES = all_queries()
@@ -66,7 +68,9 @@ def test_lists_per_group_are_cut_before_their_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, small_dir)))
 
 
-@pytest.mark.parametrize("name", ["tick_anomalies", "tick_running_vwap"])
+@pytest.mark.parametrize(
+    "name", ["tick_anomalies", "tick_running_vwap", "intraday_gold_indicators"]
+)
 def test_windows_over_trades_run_per_slice(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert "_slice" in re.search(r"Exchange .*", plan)[0]
@@ -80,6 +84,27 @@ def test_correlations_join_no_rows(spark, small_dir, name):
 
 def test_dashboard_filters_and_columns_reach_the_scan(spark, small_dir):
     gold = gold_layer(spark, inputs.with_stored_gold(spark, small_dir)).read()
-    plan = plan_of(dashboard.most_volatile(dashboard.filtered(gold, sector="Lenders")))
+    totals = dashboard.TickerTotals.of(dashboard.filtered(gold, sector="Lenders"))
+    plan = plan_of(totals.most_volatile())
     assert "EqualTo(sector,Lenders)" in plan
     assert "struct<ticker:string,sector:string,daily_return:double,volatility_20:double>" in plan
+
+
+def test_the_dashboard_scans_gold_twice_and_its_latest_period_once(spark, small_dir, monkeypatch):
+    settings, periods_read = inputs.with_stored_gold(spark, small_dir), []
+    overwriter = scratch.overwriter
+
+    def recording(rows):
+        if files := [name for name in rows.inputFiles() if settings.gold_path in name]:
+            periods_read.append({re.search(r"year=\d+", name)[0] for name in files})
+        return overwriter(rows)
+
+    monkeypatch.setattr(scratch, "overwriter", recording)
+    reporting.refresh_dashboard(spark, settings)
+    totals, latest, moves = periods_read
+    assert totals == moves > latest == {max(totals)}
+
+
+def test_the_row_preview_reads_only_a_few_tickers(spark, small_dir, configured):
+    with configured({"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "In(ticker" in plan_of(QUERIES["gold_row_preview"](spark, small_dir))

@@ -1,15 +1,17 @@
 """Reading downloads, CSV exports and bronze, and where scratch data goes."""
 
+import dataclasses
 import datetime as dt
+import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators.cleaning import current_bars, with_sector
-from barwright.plans import intake
-from barwright.queries import inputs
-from barwright.schemas import BAR, BAR_VALUES, TABLES
+from barwright.plans import intake, layers
+from barwright.schemas import BAR, TABLES
 from barwright.sources import downloads, scratch
 from barwright.sources.bronze import MissingColumns, bar_versions, read_bronze, write_bronze
 from barwright.sources.price_files import parse_price_files, read_export_folder
@@ -18,19 +20,28 @@ from tests.building import bars_of, expected_frame, frame, plan_of
 from tests.comparing import assert_same_rows
 
 
-def test_a_column_per_ticker_unpacks_to_the_same_bars(spark, small_dir):
-    bars = inputs.bars(spark, small_dir).where(F.col("ticker").rlike(r"^[A-Z]+\.XQ$"))
-    wide = bars.groupBy("date").pivot("ticker").agg(F.first(F.struct(*BAR_VALUES)))
-    long = downloads.unpack_ticker_columns(wide, wide.columns[1:])
-    assert long.count() == wide.count() * len(wide.columns[1:])
-    assert_same_rows(long.dropna().select(BAR.names), bars)
-
+def test_frames_with_different_column_groups_land_in_bronze(spark, settings, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("wide")
+    frames = {
+        7: [
+            {"A.X/Close": 2.5, "Date": "2024-01-02T00:00:00Z", " a/b /Close": 1, "A.X/Volume": 9},
+            {"Date": "2025-01-01T00:00:00Z", "A.X/Close": 3},
+        ],
+        8: [{"Date": "2024-01-02T00:00:00Z", "/Close": None, "/Volume": "NaN", "A.X/Note": "x"}],
+    }
+    for number, rows in frames.items():
+        (folder / f"download_id={number}").mkdir()
+        (folder / f"download_id={number}/frame.json").write_text("\n".join(map(json.dumps, rows)))
+    wide = dataclasses.replace(settings, download_form="column_groups", download_path=str(folder))
 
-def test_separate_frames_stack_by_column_name(spark):
-    one, other = bars_of(spark, A=[1, 2]), bars_of(spark, B=[3])
-    frames = {"A": one.drop("ticker"), "B": other.select("close", "date")}
-    stacked = downloads.stack_ticker_frames(frames).select("ticker", "close", "volume")
-    assert sorted(stacked.collect()) == [("A", 1, 100), ("A", 2, 100), ("B", 3, None)]
+    bronze = layers.build_bronze(spark, wide)
+    rows = bronze.select("download_id", "ticker", "open", "close", F.col("volume").cast("string"))
+    assert sorted(rows.collect()) == [
+        (7, " a/b ", None, 1, None),
+        (7, "A.X", None, 2.5, "9.0"),
+        (8, "", None, None, "NaN"),
+    ]
+    assert_same_rows(read_bronze(spark, wide.bronze_path), bronze)
 
 
 def test_a_mapping_serves_as_sector_map(spark):
@@ -87,7 +98,7 @@ def test_refused_files_and_lines_keep_their_text_and_a_reason(spark, odd_dir, tm
     assert [rejected[3, line].reason for line in range(2, 8)] == ["bad_date"] * 6
     assert [rejected[4, line].reason for line in range(2, 8)] == ["bad_price"] * 6
     accepted = sorted(result.bronze.select("file_id", "line_no").collect())
-    assert accepted == [(0, 2), (0, 4), (1, 2), (1, 4), (2, 2)]
+    assert accepted == [(0, 2), (0, 4), (1, 2), (1, 4), (2, 2), (11, 2)]
 
 
 def test_a_long_file_is_parsed_whole_and_by_several_tasks(spark):
@@ -122,6 +133,17 @@ def test_passed_and_quarantined_rows_are_the_distinct_input(spark, odd_dir, tmp_
     assert all(result.failures.values())
 
 
+def test_a_scope_takes_its_own_scratch_tables_with_it(spark):
+    def staged_file():
+        return Path(scratch.stage(spark.range(1), "x").inputFiles()[0].removeprefix("file://"))
+
+    outside = staged_file()
+    with scratch.scratch_scope(spark):
+        inside = staged_file()
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

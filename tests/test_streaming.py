@@ -5,17 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barwright.config import Settings
 from barwright.queries import inputs
 from barwright.queries.catalog import all_queries, plain_sql
 from barwright.sources.folders import Folder
 from barwright.sources.tables import read_table, table_path
-from barwright.streaming import bars, feed
-from barwright.streaming.jobs import configured_job
+from barwright.streaming import bars, feed, runner
 from barwright.streaming.replay import Replay
-from barwright.streaming.runner import STATE_STORE_SETTING, StreamJob, follow_folder
+from barwright.streaming.runner import StreamJob, follow_folder
 from tests import odd_market
-from tests.building import expected_frame
+from tests.building import bars_of, data_files, expected_frame, rewritten_cells
 from tests.comparing import assert_same_rows, run_sql
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -28,16 +26,18 @@ def test_crashes_before_and_after_a_merge_lose_and_double_nothing(
     publish = Folder.add_note
 
     # Both power cuts are made up for the test.
-    def crash_after_first_merge(*note):
-        publish(*note)
-        raise RuntimeError("power cut")
+    def crash_once_a_merge_is_noted(folder, number, content):
+        name = publish(folder, number, content)
+        if "pending" in content:
+            raise RuntimeError("power cut")
+        return name
 
     def crash_before_a_later_merge(folder, number, content):
-        if number >= 3:
+        if number >= 4:
             raise RuntimeError("power cut")
         return publish(folder, number, content)
 
-    for crash in (crash_after_first_merge, crash_before_a_later_merge):
+    for crash in (crash_once_a_merge_is_noted, crash_before_a_later_merge):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
             patch.setattr(Folder, "add_note", crash)
             STREAMS[name](spark, odd_dir, str(tmp_path))
@@ -45,16 +45,49 @@ def test_crashes_before_and_after_a_merge_lose_and_double_nothing(
     assert_same_rows(resumed, run_sql(odd_dir, plain_sql(name)))
 
 
-def test_copies_of_one_trade_do_not_pile_up_at_the_state_store(spark, tmp_path, tmp_path_factory):
-    inbox = tmp_path_factory.mktemp("inbox")
-    trade = next(row for row in odd_market.tables()["price_ticks"] if row["ticker"] == "FLAT")
-    odd_market.write_rows(inbox / "copies.parquet", "price_ticks", [trade] * 30_000)
-    trades = feed.distinct_trades(follow_folder(spark, inbox, "price_ticks"))
-    job = StreamJob(spark, {"trades": trades.writeStream.format("noop")}, lambda: trades)
-    (query,) = job.start(str(tmp_path), availableNow=True)
+def trade(tick_id, day, price=100.0):
+    at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.UTC) + dt.timedelta(days=day, seconds=tick_id)
+    times = dict.fromkeys(("traded_at", "received_at"), at)
+    return {"tick_id": tick_id, "ticker": "A", "price": price, "volume": 1, **times}
+
+
+def test_trades_and_copies_weeks_late_count_once_without_any_state(spark, tmp_path):
+    inbox, path, checkpoint = tmp_path / "inbox", str(tmp_path / "bars"), str(tmp_path / "saved")
+    inbox.mkdir()
+    trades = follow_folder(spark, inbox, "price_ticks")
+    job = feed.interval_bars_job(trades, path, str(tmp_path / "late"))
+    odd_market.write_rows(inbox / "1.parquet", "price_ticks", [trade(n, n) for n in range(1, 30)])
+    job.catch_up(checkpoint)
+    before = data_files(path)
+
+    # The ids of all other days are made unreadable, to show that the batch does not need them.
+    for stored in sorted(data_files(f"{path}_seen"))[1:]:
+        (tmp_path / "bars_seen" / stored).write_text("corrupted for the test")
+    weeks_late = [trade(1, 1), trade(0, 1, 90.0)] * 1_000
+    odd_market.write_rows(inbox / "2.parquet", "price_ticks", weeks_late)
+    query = job.start(checkpoint, availableNow=True)
     query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 1
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+    assert query.lastProgress.stateOperators == []
+    assert rewritten_cells(path, before) == {"day=20240102"}
+    bars = job.read().orderBy("bar_start").select("open", "close", "volume").collect()
+    assert bars == [(90, 100, 2)] + [(100, 100, 1)] * 28
+
+
+def test_alerts_consult_the_bars_once_per_ticker_and_day(spark, tmp_path):
+    inbox, reads = tmp_path / "inbox", []
+    inbox.mkdir()
+    for number, price in enumerate((103.0, 90.0)):
+        odd_market.write_rows(inbox / f"{number}.parquet", "price_ticks", [trade(number, 1, price)])
+
+    def read_bars():
+        reads.append(True)
+        return bars_of(spark, A=[100])
+
+    one_file_each = follow_folder(spark, inbox, "price_ticks", batch_bytes=1)
+    job = feed.price_alerts_job(one_file_each, read_bars, str(tmp_path / "alerts"))
+    alerts = job.catch_up(str(tmp_path / "checkpoint")).select("direction", "price").collect()
+    assert sorted(alerts) == [("DOWN", 90), ("UP", 103)] and len(reads) == 1
 
 
 def test_gold_is_right_after_every_batch(spark, odd_dir, tmp_path, tmp_path_factory):
@@ -80,40 +113,16 @@ def test_late_trades_reach_the_side_folder_once_each(spark, odd_dir, tmp_path):
     assert stored and sorted(stored) == sorted(expected.tick_id)
 
 
-def test_a_horizon_releases_old_state(spark, odd_dir, configured, tmp_path, tmp_path_factory):
-    inbox = tmp_path_factory.mktemp("inbox")
-    in_order = sorted(odd_market.tables()["price_ticks"], key=lambda row: row["traded_at"])
-    trades, sectors = follow_folder(spark, inbox, "price_ticks"), inputs.sector_map(spark, odd_dir)
-    job = feed.sector_turnover_job(
-        trades, sectors, str(tmp_path / "table"), horizon=dt.timedelta(hours=1)
-    )
-    odd_market.write_rows(inbox / "trades.parquet", "price_ticks", in_order[-600:])
-    with configured({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-        (query,) = job.start(str(tmp_path / "checkpoint"), availableNow=True)
-    query.awaitTermination()
-    state = query.lastProgress.stateOperators[0]
-    assert state.numRowsTotal < 100 < state.numRowsRemoved
-    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
-
-
 @pytest.mark.parametrize(
-    "job, query", [("minute-bars", "stream_minute_bars"), ("quotes", "stream_latest_quotes")]
+    "files, bytes_per_core, batches", [(1, 2**27, 3), (6, 2**27, 3), (6, 1, 6)]
 )
-def test_a_horizon_that_the_feed_keeps_changes_no_row(spark, small_dir, tmp_path, job, query):
-    settings = Settings.under(str(tmp_path / "out"), small_dir, feed_horizon_hours=24 * 30)
-    inbox = str(tmp_path / "inbox")
-    for half in read_table(spark, small_dir, "price_ticks").randomSplit([1.0, 1.0], seed=1):
-        half.write.mode("append").parquet(inbox)
-        stored = configured_job(spark, settings, job, inbox).catch_up(str(tmp_path / "checkpoint"))
-    assert_same_rows(stored, run_sql(small_dir, plain_sql(query)))
-
-
-@pytest.mark.parametrize("files", [1, 4, 6])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
+def test_a_replay_delivers_every_row_once_in_batches_of_bounded_size(
+    spark, odd_dir, tmp_path, monkeypatch, files, bytes_per_core, batches
+):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", bytes_per_core)
     ticks, sizes = read_table(spark, odd_dir, "price_ticks"), []
     ticks.repartition(files).write.parquet(table_path(str(tmp_path), "price_ticks"))
     replay = Replay(spark, str(tmp_path), "price_ticks")
     writer = replay.stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    replay.run(StreamJob(spark, {"count": writer}, lambda: ticks))
-    assert len(sizes) == (4 if files == 4 else 3) and sum(sizes) == ticks.count()
+    replay.run(StreamJob(spark, writer, lambda: ticks))
+    assert len(sizes) == batches and sum(sizes) == ticks.count()
