@@ -49,6 +49,11 @@ def _silver(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     layers.build_silver(spark, settings, args.source)
 
 
+def _consolidate(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Build silver from download_frames, daily_bars and price_files together."""
+    intake.consolidate_silver(spark, settings)
+
+
 def _gold(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Build gold alone, from stored silver."""
     layers.build_gold(spark, settings)
@@ -100,6 +105,12 @@ def _sector_history(spark: SparkSession, settings: Settings, args: Arguments) ->
     sector_history.merge_notices(sector_history.history_layer(spark, path), changes)
 
 
+def _revisions(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Deliver what has changed in gold since an earlier edition."""
+    changes = reporting.report_revisions(spark, settings, args.edition)
+    _show({"revisions": changes.groupBy("change").count()})
+
+
 def _close_totals(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Sum the closes in bronze per ticker."""
     reporting.total_closes(spark, settings, args.source)
@@ -183,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="skip the layers that are complete")
     build.add_argument("--stop-after", choices=list(layers.STEPS), default="gold")
     with_source(mode(_silver))
+    mode(_consolidate)
     mode(_gold)
     mode(_import_files).add_argument("folder", nargs="?", help="holds <ticker>.csv files")
     mode(_validate)
@@ -191,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat, help="inclusive")
     mode(_sector_history)
+    mode(_revisions).add_argument("edition", help="the folder of the earlier gold")
     with_source(mode(_close_totals))
     mode(_summary)
     mode(_preview)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.schemas import BAR, BAR_KEY, BAR_VALUES
+from barwright.functions.clock import utc_date
+from barwright.schemas import BAR, BAR_KEY, BAR_VALUES, PRICES
 
 
 def is_complete(keep_nan: bool = False) -> Column:
@@ -40,6 +41,33 @@ def current_bars(bronze: DataFrame, version: str = "bar_id", keep_nan: bool = Fa
     return bars.withColumn("volume", F.col("volume").try_cast("long"))
 
 
+def consolidated_bars(downloaded: DataFrame, landed: DataFrame, exported: DataFrame) -> DataFrame:
+    """One complete bar per ticker and date out of the three forms of bronze, with its origin.
+
+    The ``source`` ``download`` beats ``landed``, which beats ``file``. Within a source the highest
+    ``source_id`` wins, then the latest time, then the last place in the list or file.
+    """
+
+    def ranked(rows: DataFrame, rank: int, source: str, number: str, *order: Column) -> DataFrame:
+        parts = (F.lit(rank), F.col(number), *order)
+        return rows.where(is_complete()).select(
+            *BAR_KEY,
+            *PRICES,
+            F.col("volume").try_cast("long").alias("volume"),
+            F.lit(source).alias("source"),
+            F.col(number).alias("source_id"),
+            F.array(*[part.cast("long") for part in parts]).alias("version"),
+        )
+
+    by_day = downloaded.withColumns({"instant": F.unix_micros("date"), "date": utc_date("date")})
+    candidates = (
+        ranked(by_day, 3, "download", "download_id", F.col("instant"), F.col("position"))
+        .union(ranked(landed, 2, "landed", "bar_id"))
+        .union(ranked(exported, 1, "file", "file_id", F.col("line_no")))
+    )
+    return newest(candidates, BAR_KEY, "version").drop("version")
+
+
 def first_delivered_bars(bronze: DataFrame) -> DataFrame:
     """The oldest complete version of every bar: what was known before any restatement."""
     return current_bars(bronze.withColumn("age", F.bitwise_not("bar_id")), "age")

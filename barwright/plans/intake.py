@@ -3,14 +3,19 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.config import Settings
 from barwright.operators import quality, ticks
+from barwright.operators.cleaning import consolidated_bars, with_sector
+from barwright.plans.layers import read_sector_map, silver_layer
 from barwright.sources.bronze import write_bronze
+from barwright.sources.downloads import unpack_downloads
 from barwright.sources.price_files import parse_price_files
 from barwright.sources.scratch import cached, save
+from barwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +47,21 @@ def ingest_price_files(files: DataFrame, bronze_path: str, quarantine_path: str)
         return Ingested(write_bronze(accepted, bronze_path), save(rejected, quarantine_path))
 
 
+def consolidate_silver(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Write silver from all downloads, landed bars and CSV exports, whatever their dates."""
+    if settings.is_intraday:
+        raise ValueError(f"these sources are daily bars, but the interval is {settings.interval}")
+    frames, landed, files = (
+        read_table(spark, settings.data_dir, name)
+        for name in ("download_frames", "daily_bars", "price_files")
+    )
+    exported = parse_price_files(files).where(F.col("reason").isNull())
+    bars = consolidated_bars(unpack_downloads(frames), landed, exported)
+    layer = silver_layer(spark, settings)
+    layer.write(with_sector(bars, read_sector_map(spark, settings)).to(layer.schema))
+    return layer.read().drop("update_id")
+
+
 def validate_bars(
     bronze: DataFrame, calendar: DataFrame, passed_path: str, quarantine_path: str
 ) -> Validated:

@@ -25,9 +25,8 @@ log = logging.getLogger(__name__)
 
 
 def silver_layer(spark: SparkSession, settings: Settings) -> Layer:
-    """Stored silver. ``update_id`` names the update that last changed a bar, if any has."""
-    schema = schemas.fields(schemas.SILVER, update_id=schemas.LONG)
-    return _bar_layer(spark, settings, settings.silver_path, schema)
+    """Stored silver, with the columns that say where a bar came from."""
+    return _bar_layer(spark, settings, settings.silver_path, schemas.STORED_SILVER)
 
 
 def gold_layer(spark: SparkSession, settings: Settings) -> Layer:
@@ -49,7 +48,7 @@ def read_sector_map(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def read_silver(spark: SparkSession, settings: Settings) -> DataFrame:
     """The bars in silver with their sectors."""
-    return silver_layer(spark, settings).read().drop("update_id")
+    return silver_layer(spark, settings).read().select(schemas.SILVER.names)
 
 
 def bronze_bars(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
@@ -75,7 +74,8 @@ def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
 def build_silver(spark: SparkSession, settings: Settings, source: str | None = None) -> DataFrame:
     """Write one complete bar per ticker and date, with its sector, and return the layer."""
     silver = with_sector(bronze_bars(spark, settings, source), read_sector_map(spark, settings))
-    silver_layer(spark, settings).write(silver.withColumn("update_id", F.lit(None).cast("long")))
+    layer = silver_layer(spark, settings)
+    layer.write(silver.to(layer.schema))
     return read_silver(spark, settings)
 
 

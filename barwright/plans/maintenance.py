@@ -39,7 +39,8 @@ def update_layers(
     standing = record.read(record.cells_of(named)).join(named, key, "left_semi")
     changes = with_sector(standing, read_sector_map(spark, settings))
     if "silver" in layers:
-        tables["silver"].upsert(changes, key, delete=F.col("withdrawn"))
+        traced = changes.withColumns({"source": F.lit("update"), "source_id": F.col("update_id")})
+        tables["silver"].upsert(traced, key, delete=F.col("withdrawn"))
     if "gold" in layers:
         apply_bar_changes(tables["gold"], changes.drop("update_id"))
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from barwright.config import Settings
 from barwright.operators.cleaning import with_sector
+from barwright.operators.revisions import gold_revisions
 from barwright.plans.layers import gold_layer, read_sector_map
 from barwright.reports import dashboard, summaries
 from barwright.schemas import DATE, DOUBLE, INT, STRING, fields
 from barwright.sources.bronze import read_bronze
 from barwright.sources.folders import child
+from barwright.sources.layer import Layer
 from barwright.sources.scratch import save, scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -125,6 +127,13 @@ def total_closes(spark: SparkSession, settings: Settings, source: str | None = N
     return totals
 
 
+def report_revisions(spark: SparkSession, settings: Settings, old_path: str) -> DataFrame:
+    """Deliver what differs between the edition of gold at ``old_path`` and the configured one."""
+    new = gold_layer(spark, settings)
+    old = Layer(spark, old_path, new.schema)
+    return save(gold_revisions(old.read(), new.read()), child(settings.jobs_path, "revisions"))
+
+
 def deliver(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:

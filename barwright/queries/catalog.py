@@ -42,10 +42,13 @@ def plain_sql(name: str) -> str | None:
 def over_shared_relations(sql: str) -> str:
     """Complete a query that uses the relations of ``_shared.sql``.
 
-    ``{indicators}`` stands for the gold columns over a relation called ``series``.
+    ``{indicators}`` stands for the gold columns over a relation called ``series``, and
+    ``{file_bars}`` for the accepted lines of the CSV exports.
     """
     statement = f"{_text('_shared')}\nSELECT * FROM (\n{sql})"
-    return statement.replace("{indicators}", f"(\n{_text('_indicators')})")
+    for part in ("indicators", "file_bars"):
+        statement = statement.replace("{" + part + "}", f"(\n{_text('_' + part)})")
+    return statement
 
 
 def _text(name: str) -> str:

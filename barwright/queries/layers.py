@@ -37,6 +37,11 @@ def silver_clean_keep_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_from_daily_bars(spark, inputs.scratch_settings(spark, data_dir, keep_nan=True))
 
 
+def silver_consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one silver layer from downloads, landed bars and exports, with each bar's origin."""
+    return intake.consolidate_silver(spark, inputs.scratch_settings(spark, data_dir))
+
+
 def gold_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, and from it gold with all indicators and anomaly flags."""
     settings = inputs.scratch_settings(spark, data_dir)
@@ -91,7 +96,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = inputs.scratch_settings(spark, data_dir)
     _silver_from_daily_bars(spark, settings)
     maintenance.update_layers(read_table(spark, data_dir, "bar_updates"), settings, ["silver"])
-    return layers.silver_layer(spark, settings).read()
+    return layers.silver_layer(spark, settings).read().drop("source", "source_id")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +106,13 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.gold_layer(spark, settings).read()
 
 
+def gold_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold without and with ``bar_updates``, and list what differs between the editions."""
+    old, new = (inputs.with_stored_gold(spark, data_dir) for _ in range(2))
+    maintenance.update_layers(read_table(spark, data_dir, "bar_updates"), new, ["gold"])
+    return reporting.report_revisions(spark, new, old.gold_path)
+
+
 def gold_range_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.models.minimum_variance import minimum_variance_weights
 from barwright.operators import indicators, portfolios, risk, sectors
 from barwright.operators.cleaning import with_sector
 from barwright.operators.series import pack_returns
 from barwright.queries import inputs
 from barwright.reports import summaries
+from barwright.reports.backtest import backtest_insights
 from barwright.sources.tables import read_table
 
 BELLWETHER = "QORVANE.XQ"
@@ -65,6 +67,18 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.watchlist_performance(series, read_table(spark, data_dir, "watchlists"))
 
 
+def watchlist_minimum_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that give each watchlist the lowest risk, without short positions."""
+    series = pack_returns(inputs.total_returns(spark, data_dir))
+    return minimum_variance_weights(series, read_table(spark, data_dir, "watchlists"))
+
+
+def insight_lists_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether holding each insight list until the next session would have beaten the market."""
+    calendar = read_table(spark, data_dir, "trading_calendar")
+    return backtest_insights(inputs.indicator_rows(spark, data_dir), calendar)
+
+
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of tickers per month by past return, and how each group then performs."""
     return portfolios.momentum_quintiles(inputs.histories(spark, data_dir))

@@ -4,6 +4,7 @@ Figures are rounded first and filtered or ranked afterwards, so a list agrees wi
 shown in it. Ties go by ticker and date, so the same data always gives the same list.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ DEFAULT_ROWS = 15
 SECTOR_ROWS = 100
 MOVES_PER_ROW = 5
 CALM_VOLATILITY_PCT = 2.5
+INSIGHTS = ("consistent", "overbought", "oversold")
 
 
 class Insight(NamedTuple):
@@ -162,25 +164,23 @@ def oversold(gold: DataFrame, rows: int = DEFAULT_ROWS, below: float = OVERSOLD)
     return _latest_list(gold, _oversold(below), rows, "rsi")
 
 
-def insight_history(gold: DataFrame, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """The three insight lists as they stood on every date."""
-    insights = {
-        "consistent": _consistent(CALM_VOLATILITY_PCT),
-        "overbought": _overbought(OVERBOUGHT),
-        "oversold": _oversold(OVERSOLD),
-    }
+def insight_history(
+    gold: DataFrame, rows: int = DEFAULT_ROWS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The three insight lists as they stood on every date, with the further columns ``keep``."""
+    insights = (_consistent(CALM_VOLATILITY_PCT), _overbought(OVERBOUGHT), _oversold(OVERSOLD))
     entries = [
         F.struct(
             F.lit(name).alias("insight"),
             *[column.alias(field) for field, column in insight._asdict().items()],
         )
-        for name, insight in insights.items()
+        for name, insight in zip(INSIGHTS, insights)
     ]
-    listed = _as_shown(gold).select("date", "ticker", F.inline(F.array(*entries)))
+    listed = _as_shown(gold).select("date", "ticker", *keep, F.inline(F.array(*entries)))
     best = top_per_group(
         listed.where("condition"), ["date", "insight"], rows, ["first_by", "then_by", "ticker"]
     )
-    return best.select("date", "insight", "position", "ticker", "value")
+    return best.select("date", "insight", "position", "ticker", "value", *keep)
 
 
 def _consistent(below: float) -> Insight:

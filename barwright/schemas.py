@@ -65,6 +65,8 @@ DELIVERED_BRONZE = fields(fields(bar_id=LONG), BAR)
 DOWNLOADED_BRONZE = fields(fields(download_id=LONG, date=TIMESTAMP), QUOTE, position=INT)
 EXPORTED_BRONZE = fields(fields(file_id=LONG, line_no=INT), BAR)
 SILVER = fields(BAR, sector=STRING)
+# Stored silver also says which update last changed a bar, and which source a consolidation chose.
+STORED_SILVER = fields(SILVER, update_id=LONG, source=STRING, source_id=LONG)
 GOLD = fields(SILVER, **dict.fromkeys(INDICATORS, DOUBLE), anomaly_flag=STRING)
 
 TABLES = {

@@ -104,6 +104,8 @@ class Layer:
         """Replace the whole table."""
         layout = self._wanted_layout.sized_for(input_bytes(rows))
         self._writer(rows, layout).parquet(self.path)
+        if not any("=" in name for name in self._root.names()):
+            self._empty("/".join(f"{name}=0" for name in layout.columns(self.schema)))
         self._own_note = self._notes.add_note(1, {"layout": dataclasses.asdict(layout)})
         return self
 
@@ -121,7 +123,7 @@ class Layer:
     def read_histories(self, tickers: DataFrame) -> DataFrame:
         """The rows of all periods in the buckets that hold a ``ticker`` of ``tickers``."""
         bucket = self.layout.columns(self.schema).get("bucket")
-        if bucket is None or not self._periods():
+        if bucket is None:
             return self.read()
         wanted = [number for (number,) in tickers.select(bucket).distinct().collect()]
         return self._scan([self.path], F.col("bucket").isin(wanted))
@@ -212,15 +214,16 @@ class Layer:
         writer = self._writer(rows, Layout(**state["layout"]))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for cell in state.pop("emptied"):
-            overwriter(self._scan([])).parquet(child(self.path, cell))
+            self._empty(cell)
         self._note(number + 1, state)
 
     def _require_complete(self) -> None:
         if not self._root.is_complete():
             raise LayerMissing(f"no complete table at {self.path}; run the job that builds it")
 
-    def _periods(self) -> list[str]:
-        return [name for name in self._root.names() if "=" in name]
+    def _empty(self, cell: str) -> None:
+        """A file without rows still tells plain readers the table's columns."""
+        overwriter(self._scan([])).parquet(child(self.path, cell))
 
     def _state(self) -> tuple[int, dict]:
         self._require_complete()
