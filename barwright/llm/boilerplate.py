@@ -31,7 +31,7 @@ def remove_boilerplate(
     """
     site = F.col(host).cast("string")
     lists = find_boilerplate(docs.select(site.alias("host"), "text"), max_ratio, min_pages)
-    joined, found = join_hosts(docs, site, lists, F.struct("*"), 8 * F.size("lines"))
+    joined, found = join_hosts(docs, site, lists, 8 * F.size("lines"))
     cleaned = bind(_lines(), lambda lines: _without(lines, F.col(found)["lines"]))
     return with_fields(joined, cleaned).drop(found)
 
@@ -47,7 +47,7 @@ def find_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
         .where(F.col("count") >= min_pages)
     )
     with staged(totals.where(F.col("pages") >= min_pages), "host-pages") as hosts:
-        rated, total = join_hosts(repeated, F.col("host"), hosts, F.col("line"))
+        rated, total = join_hosts(repeated, F.col("host"), hosts)
         frequent = rated.where(F.col("count") / F.col(total)["pages"] > max_ratio)
         lists = (
             frequent.select("host", "line")

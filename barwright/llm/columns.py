@@ -28,6 +28,12 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a whole row, but for columns with maps or variants, which Spark cannot hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*["`" + name.replace("`", "``") + "`" for name in names])
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once.
 

@@ -124,14 +124,14 @@ def _numbered(stored: DataFrame, histogram: Mapping[int, int], capacity: int) ->
     share = sum(histogram.values()) // (LANES_PER_PARTITION * shuffle_partitions(stored)) + 1
     lanes = [histogram.get(length, 0) // share + 1 for length in range(capacity + 1)]
     lane = F.pmod(F.xxhash64("doc_id", "piece"), F.get(F.expr(f"array{tuple(lanes)}"), "length"))
-    dealt = stored.select("length", lane.alias("lane"), F.struct("*").alias("row"))
+    dealt = stored.select(
+        "length", lane.alias("lane"), row_hash(stored).alias("content"), F.struct("*").alias("row")
+    )
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     totals = dealt.groupBy("length", "lane").count()
     starts = totals.select("length", "lane", earlier.alias("earlier"))
-    in_lane = Window.partitionBy("length", "lane").orderBy(
-        "row.doc_id", "row.piece", F.xxhash64(F.col("row").cast("string"))
-    )
+    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "content")
     number = F.col("earlier") + F.row_number().over(in_lane) - 1
     return dealt.join(F.broadcast(starts), ["length", "lane"]).withColumn("number", number)
 

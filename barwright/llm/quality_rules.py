@@ -99,7 +99,7 @@ def apply_quality_rules(
         {"rate": rate, "rejected": 1 - rate < rules.min_relative_pass_rate * (1 - prior.mean)}
     )
 
-    joined, verdict = join_hosts(measured, F.col(site), verdicts, F.struct("*"))
+    joined, verdict = join_hosts(measured, F.col(site), verdicts)
     rejected = F.coalesce(F.col(verdict)["rejected"], F.lit(False))
     names = F.array(*[F.when(fails, name) for name, fails in failures.items()])
     return joined.withColumns(

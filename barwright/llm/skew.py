@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.columns import unused_name
+from barwright.llm.columns import row_hash, unused_name
 from barwright.operators.partitioning import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -33,7 +33,7 @@ def join_groups(
 
 
 def join_hosts(
-    rows: DataFrame, host: Column, hosts: DataFrame, salt_by: Column, extra_bytes: Column | int = 0
+    rows: DataFrame, host: Column, hosts: DataFrame, extra_bytes: Column | int = 0
 ) -> tuple[DataFrame, str]:
     """Give each row its host's row of the staged ``hosts`` as a struct, or null without one.
 
@@ -50,5 +50,5 @@ def join_hosts(
     if (hosts.agg(F.sum(row_bytes + extra_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         joined = keyed.join(F.broadcast(figures), key, "left")
     else:
-        joined = join_groups(keyed, figures, key, pages, salt_by, "left")
+        joined = join_groups(keyed, figures, key, pages, row_hash(rows), "left")
     return joined.drop(key, pages), record

@@ -62,15 +62,17 @@ def edited(text: str, places: Iterable[int], mark: object = "") -> str:
 
 
 def table(rows: Iterable[Sequence]) -> pa.Table:
-    """``documents`` from rows of ``doc_id`` and ``text``, and optionally ``lang`` and ``source``."""
+    """``documents`` from rows of ``doc_id``, ``text`` and maybe ``lang`` and ``source``."""
     named = [{"lang": "ka", "source": "site"} | dict(zip(SCHEMA.names, row)) for row in rows]
-    return pa.Table.from_pylist([row | {"n_chars": len(row["text"] or "")} for row in named], SCHEMA)
+    measured = [row | {"n_chars": len(row["text"] or "")} for row in named]
+    return pa.Table.from_pylist(measured, SCHEMA)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """``table`` in three partitions, with an extra column for each of the ``CLASHING_NAMES``."""
+    """``table`` in three partitions, with a map and the ``CLASHING_NAMES`` as extra columns."""
     docs = spark.createDataFrame(table(rows)).coalesce(3)
-    return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    extras = dict.fromkeys(CLASHING_NAMES, F.lit("extra"))
+    return docs.withColumns(extras | {"tags": F.create_map(F.lit("kind"), F.lit("page"))})
 
 
 def by_id(rows: DataFrame) -> dict[int, Row]:

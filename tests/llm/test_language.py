@@ -78,5 +78,6 @@ def test_features_count_each_text_on_its_own():
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([(0, "only one", "ka")], "ka")])
 def test_fewer_than_two_languages_need_no_code(spark, rows, expected):
     model = fit_language_model(documents(spark, rows))
-    assert identify_language(documents(spark, [(0, "some text")]), model).first().lang_pred == expected
+    (row,) = identify_language(documents(spark, [(0, "some text")]), model).collect()
+    assert row.lang_pred == expected
     assert identify_language(documents(spark, []), model).collect() == []
