@@ -4,18 +4,26 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 and each result is stored before the next stage reads it, so a lost executor costs one stage at
 most. Nulls, empty texts, ties and repeated rows are treated as each stage's operator says; extra
 columns are left behind, and an empty table stays empty.
+
+``python corpus_pipeline.py DATA_DIR OUTPUT`` writes the sequences themselves to a new folder.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.boilerplate import remove_boilerplate
 from barwright.llm.language import fit_language_model, identify_language
 from barwright.llm.near_duplicates import drop_near_duplicates
-from barwright.llm.packing import pack_layout
+from barwright.llm.packing import assemble_sequences, cut_pieces, pack_layout, pack_pieces
 from barwright.llm.quality_rules import apply_quality_rules
 from barwright.llm.tables import DOCUMENT_COLUMNS, read_documents
-from barwright.sources.scratch import stage
+from barwright.session import build_session
+from barwright.sources.scratch import discard, save, scratch_folder, scratch_scope
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_layout(docs)
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("quality_rules", keep_sound_documents),
     ("language_id", keep_clear_languages),
     ("line_dedup", strip_boilerplate),
@@ -64,7 +72,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    return _apply(spark, STAGES, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like ``run``, but write the token ids of every sequence to the new folder ``output``."""
+    with scratch_scope(spark):
+        pieces = cut_pieces(_apply(spark, STAGES[:-1], sf_dir))
+        assemble_sequences(pack_pieces(pieces)).write.parquet(output)
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """Once a stage's result is stored, its scratch tables and the result before it are deleted."""
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, transform in stages:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = save(transform(spark, docs, sf_dir), folder)
+        if previous:
+            discard(spark, previous)
+        previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder to write")
+    arguments = parser.parse_args()
+    write_sequences(build_session(), arguments.data_dir, arguments.output)
