@@ -6,6 +6,7 @@ import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, library_tokenizer):
     assert packed[7].ids_crc32 == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
+def test_written_sequences_decode_to_the_kept_documents(spark, tmp_path, library_tokenizer):
+    texts = [prose(seed, 60) for seed in range(20)]
+    rows = [(number, text, None, None) for number, text in enumerate([*texts, texts[0], "short"])]
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
+    corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "sequences"))
+
+    found = {}
+    for row in pq.read_table(tmp_path / "sequences").to_pylist():
+        pieces = np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        decoded = [library_tokenizer.decode(ids[:-1].tolist()) for ids in pieces]
+        found |= zip(row["doc_ids"], decoded)
+    assert found == dict(enumerate(texts))
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     pq.write_table(table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
