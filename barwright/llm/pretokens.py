@@ -8,7 +8,6 @@ Whether a word starts at a byte depends only on its neighbours, so array compari
 without making a Python string for every word.
 """
 
-import functools
 import re
 import sys
 from collections.abc import Collection
@@ -27,7 +26,6 @@ CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _CLASSIFIED_CODE_POINTS = 0x40000
 
 
-@functools.cache
 def character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version of the tokenizers library."""
     codes = np.arange(_CLASSIFIED_CODE_POINTS, dtype="<u4")
