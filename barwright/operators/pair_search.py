@@ -92,13 +92,14 @@ def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame
     dominate, the segment is also sketched as it is, because two tickers that crash on the same day
     are correlated through nothing else. A segment's share goes by its days or by its variance.
     """
+    longest = series.agg(F.max(F.size("days"))).first()[0]
 
     def sketch(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         days = days_held(rows)
         matrix = to_matrix(rows, days)
         planes = np.array([_plane_entries(seed, day) for day in days])
         length, variance = (~np.isnan(matrix)).sum(axis=1), standardised(matrix) ** 2
-        for segment_days, segment, owners, columns in _segments(matrix, days, length):
+        for segment_days, segment, owners, columns in _segments(matrix, days, length, longest):
             raw, tamed = _raw_and_tamed(matrix[owners, columns])
             traded = ~np.isnan(matrix[owners, columns])
             returns, weight = traded.sum(axis=1), variance[owners, columns].sum(axis=1)
@@ -132,16 +133,18 @@ def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame
 
 
 def _segments(
-    matrix: np.ndarray, days: np.ndarray, length: np.ndarray
+    matrix: np.ndarray, days: np.ndarray, length: np.ndarray, longest: int
 ) -> Iterator[tuple[int, int, np.ndarray, slice]]:
     """Each segment's days and number, the rows that move in it and its columns; first all in one.
 
     A history is cut twice, at the powers of two just below a quarter and half of its length.
-    Partners differ in length by a factor of two at most, so they always have one cut in common.
+    Partners differ in length by a factor of two at most, so they always have one cut in common. The
+    coarser one only serves to meet longer histories, so the ``longest`` ones do without it.
     """
     yield 0, 0, np.arange(len(matrix)), slice(None)
     quarter = 2 ** np.log2(length).astype(int) // 4
-    cuts = np.maximum([quarter, 2 * quarter], SHORTEST_SEGMENT_DAYS)
+    half = np.where(8 * quarter <= longest, 2 * quarter, quarter)
+    cuts = np.maximum([quarter, half], SHORTEST_SEGMENT_DAYS)
     for size in np.unique(cuts):
         owners = np.flatnonzero((cuts == size).any(axis=0))
         numbers, starts, widths = np.unique(days // size, return_index=True, return_counts=True)
