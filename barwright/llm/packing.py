@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.batches import Ragged, bounds_of, slices
 from barwright.llm.bpe import ENCODE_SLICE_BYTES, Codec
+from barwright.llm.columns import row_hash
 from barwright.llm.packing_plan import Pattern, plan_packing
 from barwright.operators.partitioning import shuffle_partitions
 from barwright.sources.scratch import stage
