@@ -13,7 +13,7 @@ texts is quadratic work, spread evenly over the cluster; finding only its class
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,12 @@ from barwright.llm.minhash import (
 from barwright.llm.skew import join_groups
 from barwright.operators.graphs import connected_components, local_forest
 from barwright.operators.joins import salted_join
+from barwright.operators.partitioning import shuffle_partitions
 from barwright.sources.scratch import stage
 
+# Below this many texts to a block, the copies cost more than sharing out the work gains.
+MIN_BLOCK_TEXTS = 128
+
 _FINDINGS = "home long, node long, links long, root long"
 
 
@@ -73,7 +77,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     """
     sketches, nodes = _sketch(docs, join)
     members = _neighbourhoods(nodes, join).withColumn("settled", F.lit(False))
-    return _label(sketches, nodes, _verify(docs, members, join)).drop("rows")
+    return _label(sketches, nodes, _verify(docs, members, _shared_out(join, members))).drop("rows")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -83,6 +87,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """
     sketches, nodes = _sketch(docs, join)
     members = _neighbourhoods(nodes, join)
+    join = _shared_out(join, members)
     settled = _settle(docs, members, join)
     marks = settled.select("home", "node", F.lit(True).alias("settled"))
     members = members.join(marks, ["home", "node"], "left").fillna({"settled": False})
@@ -176,6 +181,12 @@ def _neighbourhoods(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     return stage(members, "neighbourhoods")
 
 
+def _shared_out(join: JaccardJoin, members: DataFrame) -> JaccardJoin:
+    """``join`` with blocks no larger than a partition's fair share of the ``members``."""
+    share = max(members.count() // shuffle_partitions(members), MIN_BLOCK_TEXTS)
+    return replace(join, block_texts=min(join.block_texts, share))
+
+
 def _settle(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     """In neighbourhoods of several blocks, the members that their block links to the least one.
 
@@ -260,12 +271,18 @@ def _run_tiles(
     wanted = possibly_among(versions, members, "node")
     texts = wanted.groupBy("node").agg(F.min_by("text", "version").alias("text"))
     sent = placed.join(texts, "node").withColumn("partner", F.explode("partners"))
+    # A neighbourhood's tiles are dealt to the tasks in turn; hashing would give some several.
+    tasks = shuffle_partitions(docs)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    turn = F.hash("home") + F.floor(high / 2 * (high + 1)) + low
     tiles = sent.select(
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
+        F.pmod(turn, F.lit(tasks)).cast("int").alias("task"),
+        low.alias("low"),
+        high.alias("high"),
         *("home", "block", "node", "copies", "anchors", "here", "text"),
     )
-    return tiles.groupBy("home", "low", "high").applyInArrow(verify, _FINDINGS)
+    dealt = tiles.repartitionById(tasks, "task")
+    return dealt.groupBy("task", "home", "low", "high").applyInArrow(verify, _FINDINGS)
 
 
 def _label(sketches: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
