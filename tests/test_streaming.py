@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from barwright.queries import inputs
 from barwright.queries.catalog import all_queries, plain_sql
 from barwright.sources.folders import Folder
+from barwright.sources.layer import Layout
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming import bars, feed, runner
 from barwright.streaming.replay import Replay
@@ -94,7 +95,8 @@ def test_gold_is_right_after_every_batch(spark, odd_dir, tmp_path, tmp_path_fact
     tables, inbox, seen = odd_market.tables(), tmp_path_factory.mktemp("inbox"), []
     by_date = sorted(tables["daily_bars"], key=lambda row: row["date"] or dt.date.min)
     stream = follow_folder(spark, inbox, "daily_bars")
-    job = bars.gold_job(stream, inputs.sector_map(spark, odd_dir), str(tmp_path / "gold"), "month")
+    sector_map, monthly = inputs.sector_map(spark, odd_dir), Layout(period="month", buckets=2)
+    job = bars.gold_job(stream, sector_map, str(tmp_path / "gold"), monthly)
     for number, batch in enumerate([by_date[2500:], by_date[:900], by_date[900:2500:97]]):
         odd_market.write_rows(inbox / f"{number}.parquet", "daily_bars", batch)
         seen += batch
