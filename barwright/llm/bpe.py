@@ -6,9 +6,11 @@ merge made stale are skipped. That is O(n log n) even for a word of megabytes. E
 remembers the words it has merged, up to a bound. No row is shuffled.
 """
 
+import codecs
 import json
 import os
 from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barwright.llm.batches import Ragged, bounds_of, flat_bytes, map_slices
 from barwright.llm.columns import with_fields
@@ -33,6 +36,7 @@ MAX_CACHED_WORD_BYTES = 48
 
 # Tokenizer files write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_ESCAPED_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
 
 
 class Vocabulary(NamedTuple):
@@ -47,8 +51,6 @@ class Vocabulary(NamedTuple):
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
-        if word in self.special_ids:
-            return [self.special_ids[word]]
         ranks, merged_ids, size = self.ranks, self.merged_ids, len(word)
         symbols = list(map(self.byte_ids.__getitem__, word))
         before, after = list(range(-1, size)), list(range(1, size + 1))
@@ -87,9 +89,10 @@ class Codec:
         """The 32-bit ids of each text."""
         fields, _, cache = self._shared.value
         vocabulary = Vocabulary(*fields)
+        merge, special = self._merger(vocabulary), vocabulary.special_ids
 
         def learn(word: bytes) -> bytes:
-            ids = array("i", vocabulary.merge(word)).tobytes()
+            ids = array("i", [special[word]] if word in special else merge(word)).tobytes()
             if len(cache) >= MAX_CACHED_WORDS:
                 cache.clear()
             if len(word) <= MAX_CACHED_WORD_BYTES:
@@ -97,7 +100,7 @@ class Codec:
             return ids
 
         data = flat_bytes(texts)
-        cuts = word_bounds(data, vocabulary.classes, vocabulary.special_ids)
+        cuts = word_bounds(data, vocabulary.classes, special)
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         merged = pa.array([cache.get(word) or learn(word) for word in distinct], pa.large_binary())
@@ -112,6 +115,27 @@ class Codec:
         rows = Ragged(data, bounds[ids.bounds]).to_binary().to_pylist()
         return pa.array([row.decode(errors="replace") for row in rows], pa.string())
 
+    def _merger(self, vocabulary: Vocabulary) -> Callable[[bytes], list[int]]:
+        return vocabulary.merge
+
+
+class LibraryCodec(Codec):
+    """The same cutting and cache, with new words merged by the library's compiled model."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        super().__init__(spark, path)
+        self._model = spark.sparkContext.broadcast(Tokenizer.from_file(_resolved(path)).model)
+
+    def _merger(self, vocabulary: Vocabulary) -> Callable[[bytes], list[int]]:
+        tokenize = self._model.value.tokenize
+        written = {byte: character for character, byte in _ESCAPED_BYTES.items()}
+        alphabet = "".join(chr(written.get(byte, byte)) for byte in range(256))
+
+        def merge(word: bytes) -> list[int]:
+            return [token.id for token in tokenize(codecs.charmap_decode(word, None, alphabet)[0])]
+
+        return merge
+
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add the ``ids`` of every ``text``; ``tokenizer`` is a path as for ``read_vocabulary``.
@@ -162,15 +186,13 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
     The default is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    with open(path, encoding="utf-8") as file:
+    with open(_resolved(path), encoding="utf-8") as file:
         description = json.load(file)
     if not _is_plain_byte_level(description):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        raise ValueError(f"{_resolved(path)} is not a plain byte-level BPE tokenizer")
 
     ids, merges = description["model"]["vocab"], description["model"]["merges"]
-    escaped = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(escaped, 0x100))
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | _ESCAPED_BYTES
     special_ids = {token["content"].encode(): token["id"] for token in description["added_tokens"]}
     spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
     spelled |= {number: token for token, number in special_ids.items()}
@@ -185,6 +207,10 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(strings, byte_ids, ranks, merged_ids, special_ids, character_classes())
 
 
+def _resolved(path: str | None) -> str:
+    return str(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
 def _is_plain_byte_level(description: dict) -> bool:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

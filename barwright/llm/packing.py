@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import Ragged, bounds_of, slices
-from barwright.llm.bpe import ENCODE_SLICE_BYTES, Codec
+from barwright.llm.bpe import ENCODE_SLICE_BYTES, LibraryCodec
 from barwright.llm.columns import row_hash
 from barwright.llm.packing_plan import Pattern, plan_packing
 from barwright.operators.partitioning import shuffle_partitions
@@ -41,7 +41,7 @@ def cut_pieces(
     ignored. A null or empty text is the separator alone. Every row is cut, also a repeated one or
     one without an id.
     """
-    codec = Codec(docs.sparkSession, tokenizer)
+    codec = LibraryCodec(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,9 +18,9 @@ TRICKY = (
 )
 
 
-@pytest.fixture(scope="module")
-def codec(spark):
-    return bpe.Codec(spark)
+@pytest.fixture(scope="module", params=[bpe.Codec, bpe.LibraryCodec])
+def codec(spark, request):
+    return request.param(spark)
 
 
 def assert_like_the_library(codec, library_tokenizer, texts):
