@@ -45,14 +45,14 @@ NOTICES = (
     Template("gpl-2", "under the [GNU General Public License], [version 2]"),
     Template(
         "gpl-2",
-        "under the terms of the [GNU General Public License] as published by the Free Software"
-        " Foundation; either [version 2] of the License",
+        "under the terms of the [GNU General Public License] as published by the [Free Software"
+        " Foundation]; either [version 2] of the License",
     ),
     Template("gpl-3", "under the [GNU General Public License], [version 3]"),
     Template(
         "gpl-3",
-        "under the terms of the [GNU General Public License] as published by the Free Software"
-        " Foundation, either [version 3] of the License",
+        "under the terms of the [GNU General Public License] as published by the [Free Software"
+        " Foundation], either [version 3] of the License",
     ),
     Template(
         "isc",
