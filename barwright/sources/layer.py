@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from barwright.functions.clock import utc_date
 from barwright.operators.cleaning import newest
+from barwright.operators.partitioning import spread
 from barwright.sources.folders import Folder, child, input_bytes
 from barwright.sources.scratch import discard, lasting_folder, overwriter, save, staged
 
@@ -244,7 +245,12 @@ class Layer:
         return rows.where(wanted).select(self.schema.names)
 
     def _writer(self, rows: DataFrame, layout: Layout) -> DataFrameWriter:
-        """Rows are rebalanced by cell, or every task would write a small file into every cell."""
+        """Rows are gathered by cell, or every task would write a small file into every cell.
+
+        Rebalancing also splits large cells, but would leave all of a small table's to one task.
+        """
         columns = layout.columns(self.schema)
-        placed = rows.select(self.schema.names).withColumns(columns).hint("rebalance", *columns)
-        return overwriter(placed).partitionBy(*columns)
+        placed = rows.select(self.schema.names).withColumns(columns)
+        is_small = input_bytes(rows) <= CELL_BYTES
+        gathered = spread(placed, *columns) if is_small else placed.hint("rebalance", *columns)
+        return overwriter(gathered).partitionBy(*columns)
