@@ -1,14 +1,17 @@
 """Texts as flat arrays inside a task, a slice at a time, so that memory stays bounded."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.session import overridden
+
 SLICE_BYTES = 2**20
 
 # Every row counts as this much more, which bounds the rows of a slice even if all are empty.
@@ -68,6 +71,12 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, Spark sends Python a few slices at a time; either side buffers a batch."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+    return overridden(rows.sparkSession, limit)
+
+
 def map_slices(
     column: Column, convert: Callable[[pa.Array], pa.Array], result: str, size: int = SLICE_BYTES
 ) -> Column:

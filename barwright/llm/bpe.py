@@ -28,10 +28,8 @@ from barwright.llm.pretokens import character_classes, word_bounds
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Words are looked up once per slice, so slices are larger here than elsewhere.
-ENCODE_SLICE_BYTES = 4 * 2**20
-
-MAX_CACHED_WORDS = 650_000
+# About 45 MB in each Python worker.
+MAX_CACHED_WORDS = 230_000
 MAX_CACHED_WORD_BYTES = 48
 
 # Tokenizer files write these bytes as themselves, and the others as the characters from U+0100 on.
@@ -94,7 +92,9 @@ class Codec:
         def learn(word: bytes) -> bytes:
             ids = array("i", [special[word]] if word in special else merge(word)).tobytes()
             if len(cache) >= MAX_CACHED_WORDS:
-                cache.clear()
+                # Frequent words are met early, so it is the newer half that goes.
+                for _ in range(MAX_CACHED_WORDS // 2):
+                    cache.popitem()
             if len(word) <= MAX_CACHED_WORD_BYTES:
                 cache[word] = ids
             return ids
@@ -148,9 +148,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def convert(texts: pa.Array) -> pa.Array:
         return codec.encode(texts).to_lists()
 
-    return docs.withColumn(
-        "ids", map_slices(F.col("text"), convert, "array<int>", ENCODE_SLICE_BYTES)
-    )
+    return docs.withColumn("ids", map_slices(F.col("text"), convert, "array<int>"))
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -178,7 +176,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         return pa.StructArray.from_arrays([ids.to_lists(), codec.decode(ids)], ["ids", "decoded"])
 
     both = "ids array<int>, decoded string"
-    return with_fields(docs, map_slices(F.col("text"), convert, both, ENCODE_SLICE_BYTES))
+    return with_fields(docs, map_slices(F.col("text"), convert, both))
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.batches import Ragged, slices
+from barwright.llm.batches import Ragged, slices, small_batches
 from barwright.llm.bloom import certainly_not_among, possibly_among
 from barwright.llm.columns import bind, unused_name
 from barwright.llm.minhash import (
@@ -140,7 +140,8 @@ def _sketch(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     chosen = F.min_by(F.struct("fingerprint", "shingles", "bands"), "version").alias("chosen")
     per_id = _versions(docs).mapInArrow(sketch, schema).groupBy("doc_id")
     sketches = per_id.agg(F.count("*").alias("rows"), chosen).select("doc_id", "rows", "chosen.*")
-    sketches = stage(sketches, "sketches")
+    with small_batches(docs):
+        sketches = stage(sketches, "sketches")
     nodes = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.batches import Ragged, bounds_of, slices
-from barwright.llm.bpe import ENCODE_SLICE_BYTES, LibraryCodec
+from barwright.llm.batches import Ragged, bounds_of, slices, small_batches
+from barwright.llm.bpe import LibraryCodec
 from barwright.llm.columns import row_hash
 from barwright.llm.packing_plan import Pattern, plan_packing
 from barwright.operators.partitioning import shuffle_partitions
@@ -45,7 +45,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], ENCODE_SLICE_BYTES):
+            for rows in slices(batch["text"]):
                 encoded = codec.encode(batch["text"][rows])
                 ids = np.insert(encoded.values, encoded.bounds[1:], separator).astype("<u4")
                 sizes = encoded.lengths + 1
@@ -75,7 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are stored and shuffled once, so leave out the ids if only the layout is wanted. Equal and
     repeated pieces each get a place of their own.
     """
-    stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    with small_batches(pieces):
+        stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
     # Lengths out of range fall into two rows, which the plan refuses.
     bounded = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
     histogram = dict(stored.groupBy(bounded).count().collect())
