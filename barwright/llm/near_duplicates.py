@@ -4,22 +4,24 @@
 2. Nodes are shuffled on their band hashes. A bucket is named after its least node, its *anchor*.
 3. Similar texts share many buckets. So that a text need not travel to each, buckets are pooled in
    *neighbourhoods*: a bucket goes to the least anchor that its own anchor has.
-4. A neighbourhood is cut into blocks of bounded size, and each pair of blocks, a *tile*, is
+4. In a crowded neighbourhood, all members are compared with the most typical one. Those close to it
+   form a *core*, whose members are known to belong together and are not compared with each other.
+5. A neighbourhood is cut into blocks of bounded size, and each other pair of blocks, a *tile*, is
    verified on full n-gram sets. A tile returns one row per node, never one per pair.
-5. The classes that tiles found locally are merged as connected components.
+6. The cores and the classes that tiles found locally are merged as connected components.
 
-No bucket or partner is capped. Counting the links within a huge group of different but similar
-texts is quadratic work, spread evenly over the cluster; finding only its class is linear.
+No bucket or partner is capped. A huge group of close variants of one text costs linear work. Only
+the members outside its core meet all the others, in tiles spread evenly over the cluster.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import Ragged, slices, small_batches
@@ -42,7 +44,7 @@ from barwright.sources.scratch import stage
 # Below this many texts to a block, the copies cost more than sharing out the work gains.
 MIN_BLOCK_TEXTS = 128
 
-_FINDINGS = "home long, node long, links long, root long"
+_FINDINGS = "node long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class JaccardJoin:
 
     Words end at ASCII white space and are compared in lower case. A pair exactly at the threshold
     is found with probability ``recall``, a more similar one more surely, and no link is false.
-    The block sizes bound the memory of a task and do not affect the result.
+    The block sizes bound the memory of a task and never cost a link.
     """
 
     width: int = 5
@@ -65,6 +67,10 @@ class JaccardJoin:
         return choose_banding(self.threshold, self.recall)
 
 
+# Given a block of members and the mask of its leader, the mask of those that belong to the core.
+CoreTest = Callable[[pa.Table, np.ndarray, JaccardJoin], np.ndarray]
+
+
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per document its ``doc_id``, ``class_id`` and ``n_links``; other columns are ignored.
 
@@ -75,9 +81,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     blank texts form one class. Rows that share an id are one document, for which one of their
     texts stands, always the same. Rows without an id are left out.
     """
-    sketches, nodes = _sketch(docs, join)
-    members = _neighbourhoods(nodes, join).withColumn("settled", F.lit(False))
-    return _label(sketches, nodes, _verify(docs, members, _shared_out(join, members))).drop("rows")
+    return _classify(docs, join, _linked_pairwise).drop("rows")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -85,14 +89,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Of rows that share an id at most one stays. Rows without an id all stay.
     """
-    sketches, nodes = _sketch(docs, join)
-    members = _neighbourhoods(nodes, join)
-    join = _shared_out(join, members)
-    settled = _settle(docs, members, join)
-    marks = settled.select("home", "node", F.lit(True).alias("settled"))
-    members = members.join(marks, ["home", "node"], "left").fillna({"settled": False})
-    labelled = _label(sketches, nodes, _verify(docs, members, join).unionByName(settled))
-
+    labelled = _classify(docs, join, _connected)
     loses = F.col("class_id") != F.col("doc_id")
     doubtful = labelled.where(loses | (F.col("rows") > 1)).select("doc_id", loses.alias("loses"))
     doubtful = stage(doubtful, "duplicate-ids")
@@ -109,6 +106,15 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return untouched.unionByName(survivors).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
+def _classify(docs: DataFrame, join: JaccardJoin, in_core: CoreTest) -> DataFrame:
+    """Label every document; ``n_links`` takes all members of a core to be linked to each other."""
+    sketches, nodes = _sketch(docs, join)
+    members = _neighbourhoods(nodes, join)
+    join = _shared_out(join, members)
+    cores = _cores(docs, members, join, in_core)
+    return _label(sketches, nodes, _verify(docs, members, cores, join).unionByName(cores))
+
+
 def _versions(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     return named.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
@@ -155,6 +161,7 @@ def _neighbourhoods(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """A row for each node and neighbourhood, its ``home``, in which it has candidates.
 
     ``anchors`` names the node's bucket in every band, and ``here`` those pooled in this home.
+    ``company`` sums the sizes of its buckets, which is greatest for a group's most typical text.
     """
     entries = nodes.select("node", "copies", "shingles", F.posexplode("bands").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
@@ -167,7 +174,7 @@ def _neighbourhoods(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
         return F.transform(bands, lambda band: F.coalesce(anchor_of[band], F.col("node")))
 
     per_node = shared.groupBy("node", "copies", "shingles").agg(
-        F.collect_list(F.struct("band", "anchor")).alias("anchors")
+        F.collect_list(F.struct("band", "anchor")).alias("anchors"), F.sum("size").alias("company")
     )
     candidates = per_node.withColumn("anchors", bind(F.map_from_entries("anchors"), by_band))
     candidates = stage(candidates, "candidates")
@@ -188,15 +195,44 @@ def _shared_out(join: JaccardJoin, members: DataFrame) -> JaccardJoin:
     return replace(join, block_texts=min(join.block_texts, share))
 
 
-def _settle(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """In neighbourhoods of several blocks, the members that their block links to the least one.
+def _linked_pairwise(block: pa.Table, leads: np.ndarray, join: JaccardJoin) -> np.ndarray:
+    """The members within half the allowed distance of the leader.
 
-    These are known to be of one class, so they need no tiles with each other.
+    The Jaccard distance obeys the triangle inequality, so any two of them are linked.
     """
+    sets = shingle_hashes(block["text"].combine_chunks(), join.width)
+    return leads | (jaccard(sets, leads, np.ones_like(leads))[0] > (1 + join.threshold) / 2)
+
+
+def _connected(block: pa.Table, leads: np.ndarray, join: JaccardJoin) -> np.ndarray:
+    """The members that a chain of links within the block joins to the leader."""
+    sets = shingle_hashes(block["text"].combine_chunks(), join.width)
+    everyone, anchors = np.ones_like(leads), _anchors(block)
+    linked = jaccard(sets, everyone, everyone) >= join.threshold
+    linked &= first_met_here(anchors, np.ones(anchors.shape, bool), everyone, everyone)
+    roots = local_forest(*np.nonzero(np.triu(linked, 1)), len(leads))[1]
+    return roots == roots[leads]
+
+
+def _anchors(members: pa.Table) -> np.ndarray:
+    return pc.list_flatten(members["anchors"]).to_numpy().reshape(len(members), -1)
+
+
+def _cores(docs: DataFrame, members: DataFrame, join: JaccardJoin, in_core: CoreTest) -> DataFrame:
+    """Per ``node`` in a core, the core's other documents as ``links`` and least node as ``root``.
+
+    Only neighbourhoods of several blocks get a core. Their leader visits every block, and a node
+    that qualifies in several neighbourhoods joins the core of the first.
+    """
+
+    def pick(block: pa.Table) -> pa.Table:
+        leads = block["node"].to_numpy() == block["leader"].to_numpy()
+        return block.select(["home", "node", "copies"]).filter(in_core(block, leads, join))
+
     crowded = members.groupBy("home").agg(
         F.count("*").alias("size"),
-        F.min("node").alias("leader"),
-        _blocks(F.lit(True), join).alias("blocks"),
+        F.max(F.struct("company", "node"))["node"].alias("leader"),
+        _blocks(F.count("*"), F.sum("shingles"), join).alias("blocks"),
     )
     crowded = stage(crowded.where(F.col("blocks") > 1), "crowded")
     if crowded.isEmpty():
@@ -205,69 +241,84 @@ def _settle(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
     block = F.explode(F.when(F.col("node") == F.col("leader"), everywhere).otherwise(own))
     placed = join_groups(members, crowded, "home", "size", F.col("node")).withColumn("block", block)
-    found = _run_tiles(docs, members, placed.withColumn("partners", F.array("block")), join)
-    leaders = crowded.select("home", "size", "leader")
-    led = join_groups(found, leaders, "home", "size", F.col("node"))
-    settled = led.where(F.col("root") == F.col("leader")).select(*found.columns)
-    return stage(settled.dropDuplicates(["home", "node"]), "settled")
-
+    blocks = _tiles(docs, members, placed.withColumn("partners", F.array("block")), "leader")
 
-def _verify(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Compare each open member with all of its neighbourhood; settled ones meet open ones only."""
-    settled = F.col("settled")
-    layouts = members.groupBy("home").agg(
-        F.count("*").alias("size"),
-        _blocks(~settled, join).alias("open_blocks"),
-        _blocks(settled, join).alias("settled_blocks"),
-    )
-    placed = join_groups(members, stage(layouts, "layouts"), "home", "size", F.col("node"))
-    opened, closed, spread = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("node")
-    placed = placed.where(opened > 0).withColumns(
-        {
-            "block": F.when(settled, opened + F.pmod(spread, closed)).otherwise(
-                F.pmod(spread, opened)
-            ),
-            "partners": F.sequence(F.lit(0), opened + F.when(settled, 0).otherwise(closed) - 1),
-        }
+    picked = blocks.applyInArrow(pick, "home long, node long, copies long")
+    inside = stage(picked.groupBy("node", "copies").agg(F.min("home").alias("home")), "in-cores")
+    totals = inside.groupBy("home").agg(
+        F.count("*").alias("size"), F.sum("copies").alias("documents"), F.min("node").alias("root")
     )
-    return _run_tiles(docs, members, placed, join)
-
-
-def _blocks(included: Column, join: JaccardJoin) -> Column:
-    """An aggregate: into how many blocks the ``included`` members of a neighbourhood are cut."""
-    texts = F.count_if(included)
-    shingles = F.sum(F.when(included, F.col("shingles")).otherwise(0))
-    needed = F.ceil(F.greatest(texts / join.block_texts, shingles / join.block_shingles))
-    return F.least(needed, texts)
-
+    cores = join_groups(inside, stage(totals, "cores"), "home", "size", F.col("node"))
+    return cores.select("node", (F.col("documents") - F.col("copies")).alias("links"), "root")
 
-def _run_tiles(
-    docs: DataFrame, members: DataFrame, placed: DataFrame, join: JaccardJoin
-) -> DataFrame:
-    """Send each ``placed`` member's text to the tiles of its ``block`` with its ``partners``.
 
-    Returns per tile and linked node the documents it is linked to and its local class, ``root``.
-    """
+def _verify(docs: DataFrame, members: DataFrame, cores: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per tile and linked node, its ``links`` outside its core and its local class, ``root``."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        node, copies, block, core = (
+            tile[name].to_numpy() for name in ("node", "copies", "block", "core")
+        )
         left, right = block == tile["low"][0].as_py(), block == tile["high"][0].as_py()
-        anchors = pc.list_flatten(tile["anchors"]).to_numpy().reshape(len(node), -1)
+        anchors = _anchors(tile)
         here = np.isin(anchors, pc.list_flatten(tile["here"]).unique().to_numpy())
 
         sets = shingle_hashes(tile["text"].combine_chunks(), join.width)
         linked = jaccard(sets, left, right) >= join.threshold
-        linked &= first_met_here(anchors, here, left, right)
+        linked &= first_met_here(anchors, here, left, right) & (core[left, None] != core[right])
         one, other = np.nonzero(np.triu(linked, 1) if (left & right).any() else linked)
         one, other = np.flatnonzero(left)[one], np.flatnonzero(right)[other]
 
         links = np.bincount(one, copies[other], len(node))
         links = (links + np.bincount(other, copies[one], len(node))).astype(np.int64)
         root = node[local_forest(one, other, len(node))[1]]
-        found = pa.table({"home": tile["home"], "node": node, "links": links, "root": root})
-        return found.filter(links > 0)
+        return pa.table({"node": node, "links": links, "root": root}).filter(links > 0)
+
+    # A node outside all cores is a core of its own.
+    marked = members.join(cores.select("node", F.col("root").alias("core")), "node", "left")
+    placed = _lay_out(marked.withColumn("core", F.coalesce("core", "node")), join)
+    return _tiles(docs, members, placed, "here", "core").applyInArrow(verify, _FINDINGS)
+
+
+def _lay_out(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Give each member a ``block`` of its neighbourhood, and the ``partners`` that it must meet.
+
+    The largest ``core`` of several members is settled: it has blocks of its own, which meet only
+    the blocks of the other, open members.
+    """
+    parts = members.groupBy("home", "core").agg(
+        F.count("*").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+    homes = parts.groupBy("home").agg(
+        F.sum("texts").alias("size"),
+        F.sum("shingles").alias("shingles"),
+        F.max(F.when(F.col("texts") > 1, F.struct("texts", "shingles", "core"))).alias("largest"),
+    )
+    texts, shingles = F.zeroifnull("largest.texts"), F.zeroifnull("largest.shingles")
+    layouts = homes.where(F.col("size") > texts).select(
+        "home",
+        "size",
+        F.col("largest.core").alias("settled_core"),
+        _blocks(F.col("size") - texts, F.col("shingles") - shingles, join).alias("open_blocks"),
+        _blocks(texts, shingles, join).alias("settled_blocks"),
+    )
+    placed = join_groups(members, stage(layouts, "layouts"), "home", "size", F.col("node"))
+    settled, spread = F.col("core") == F.col("settled_core"), F.xxhash64("node")
+    opened, closed = F.col("open_blocks"), F.col("settled_blocks")
+    block = F.when(settled, opened + F.pmod(spread, closed)).otherwise(F.pmod(spread, opened))
+    partners = F.sequence(F.lit(0), opened + F.when(settled, 0).otherwise(closed) - 1)
+    return placed.withColumns({"block": block, "partners": partners})
+
+
+def _blocks(texts: Column, shingles: Column, join: JaccardJoin) -> Column:
+    """Into how many blocks so many ``texts`` with so many ``shingles`` in all are cut."""
+    needed = F.ceil(F.greatest(texts / join.block_texts, shingles / join.block_shingles))
+    return F.least(needed, texts)
+
 
+def _tiles(docs: DataFrame, members: DataFrame, placed: DataFrame, *carried: str) -> GroupedData:
+    """Send each ``placed`` member's text to the tiles of its ``block`` with its ``partners``."""
     versions = _versions(docs).withColumnRenamed("doc_id", "node")
     wanted = possibly_among(versions, members, "node")
     texts = wanted.groupBy("node").agg(F.min_by("text", "version").alias("text"))
@@ -280,10 +331,9 @@ def _run_tiles(
         F.pmod(turn, F.lit(tasks)).cast("int").alias("task"),
         low.alias("low"),
         high.alias("high"),
-        *("home", "block", "node", "copies", "anchors", "here", "text"),
+        *("home", "block", "node", "copies", "anchors", "text", *carried),
     )
-    dealt = tiles.repartitionById(tasks, "task")
-    return dealt.groupBy("task", "home", "low", "high").applyInArrow(verify, _FINDINGS)
+    return tiles.repartitionById(tasks, "task").groupBy("task", "home", "low", "high")
 
 
 def _label(sketches: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:

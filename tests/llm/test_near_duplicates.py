@@ -75,18 +75,33 @@ def test_the_least_id_of_each_class_stays_with_all_its_columns(spark, expected):
     assert_extras_survive(rows[0])
 
 
-def test_a_large_group_of_near_copies_is_dropped_without_tiles_between_blocks(spark, monkeypatch):
-    sent, run_tiles = [], near_duplicates._run_tiles
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts each step of a join sends to its tiles."""
+    sent, tiles = [], near_duplicates._tiles
 
-    def counting(docs, members, placed, join):
+    def counting(docs, members, placed, *carried):
         sent.append(sum(len(row.partners) for row in placed.select("partners").collect()))
-        return run_tiles(docs, members, placed, join)
+        return tiles(docs, members, placed, *carried)
 
-    monkeypatch.setattr(near_duplicates, "_run_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    return sent
+
+
+def test_a_large_group_of_near_copies_is_dropped_without_tiles_between_blocks(spark, texts_sent):
     copies = [(n, edited(prose(0, 400), [n], n)) for n in range(200)]
     kept = drop_near_duplicates(documents(spark, copies), SMALL_BLOCKS).collect()
     assert [row.doc_id for row in kept] == [0]
-    assert sum(sent) < 2 * len(copies)
+    assert sum(texts_sent) < 2 * len(copies)
+
+
+def test_a_large_group_is_counted_in_linear_work_though_its_first_is_an_outsider(spark, texts_sent):
+    original = prose(0, 400)
+    texts = [edited(original, range(5, 400, 36)), *[edited(original, [n], n) for n in range(200)]]
+    texts += texts[1:4]
+    rows = similarity_classes(documents(spark, enumerate(texts)), SMALL_BLOCKS).collect()
+    assert {row.doc_id: (row.class_id, row.n_links) for row in rows} == compare_all(texts)
+    assert sum(texts_sent) < 3 * len(texts)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
