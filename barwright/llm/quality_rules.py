@@ -24,7 +24,7 @@ from barwright.llm.columns import (
     with_fields,
 )
 from barwright.llm.skew import join_hosts
-from barwright.sources.scratch import checkpoint, stage
+from barwright.sources.scratch import stage
 
 SYMBOLS = "[#*$%&|<>]"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -85,7 +85,7 @@ def apply_quality_rules(
         docs.withColumn(site, F.col(host).cast("string")),
         text_signals(text_or_empty(), rules.repeat_window),
     )
-    measured = checkpoint(measured.drop(*drop))
+    measured = _stored(measured.drop(*drop))
     failures = rules.failures()
     failed = functools.reduce(operator.or_, failures.values())
 
@@ -148,6 +148,15 @@ def text_signals(text: Column, repeat_window: int) -> Column:
     return bind(split_words(text), lambda words: bind(filled, lambda lines: measure(words, lines)))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` by column, so that the count per host reads no text.
+
+    The columns are numbered on the way, as Parquet refuses a name that occurs twice.
+    """
+    numbered = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    return stage(numbered, "measured").toDF(*rows.columns)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that the text has more than once."""
 

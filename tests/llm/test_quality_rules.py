@@ -3,13 +3,17 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.llm import skew
 from barwright.llm.quality_rules import SIGNALS, apply_quality_rules, fit_beta_prior
+from barwright.sources.scratch import scratch_scope
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, by_id, documents, prose
 
 WORD = re.compile("[^ \t-\r]+")
@@ -89,5 +93,15 @@ def test_the_prior_recovers_the_distribution_that_made_the_hosts(spark):
     assert prior == pytest.approx((0.2, 10), rel=0.1)
 
 
+def test_the_stored_copy_of_the_texts_goes_with_its_scope(spark):
+    docs = documents(spark, [(0, prose(0))]).withColumn("nothing", F.lit(None))
+    with scratch_scope(spark):
+        judged = apply_quality_rules(docs)
+        assert [(row.text, row.nothing) for row in judged.collect()] == [(prose(0), None)]
+        copy = [Path(urlparse(file).path) for file in judged.inputFiles() if "/measured-" in file]
+        assert copy and all(file.exists() for file in copy)
+    assert not any(file.exists() for file in copy)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
