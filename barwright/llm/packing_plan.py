@@ -51,14 +51,19 @@ class Stock:
     def complement(self, gap: int, parts: int, left: np.ndarray) -> list[int] | None:
         """``parts`` lengths out of the counts ``left`` that fill ``gap`` exactly.
 
-        Long pieces are the hardest to place, so the combination with the longest one is taken.
+        Later gaps need the short lengths and the scarce ones. So even combinations are tried
+        first, and of several pairs the one that is in stock most often.
         """
         if not self.sums[parts][gap]:
             return None
         if parts == 0:
             return []
-        longest = np.arange(gap, (gap - 1) // parts, -1)
-        for length in longest[(left[longest] > 0) & self.sums[parts - 1][gap - longest]]:
+        longest = np.arange((gap - 1) // parts + 1, gap + 1)
+        longest = longest[(left[longest] > 0) & self.sums[parts - 1][gap - longest]]
+        if parts == 2:
+            pairs = np.minimum(left[longest], left[gap - longest])
+            longest = longest[np.argsort(-pairs, kind="stable")]
+        for length in longest:
             left[length] -= 1
             others = self.complement(gap - length, parts - 1, left)
             left[length] += 1
@@ -66,14 +71,17 @@ class Stock:
                 return [int(length), *others]
         return None
 
-    def fill(self, first: int) -> list[int]:
-        """A sequence around ``first``; a gap that nothing closes takes the longest that fits."""
+    def fill(self, first: int, most_parts: int) -> list[int]:
+        """A sequence around ``first``, closed exactly by up to ``most_parts`` pieces if possible.
+
+        A gap that nothing closes takes the longest piece that fits, and is tried again.
+        """
         left, chosen, gap, length = self.counts.copy(), [], len(self.counts) - 1, first
         while length:
             left[length] -= 1
             gap -= length
             chosen.append(length)
-            for parts in range(MAX_COMPLEMENT + 1):
+            for parts in range(most_parts + 1):
                 if (others := self.complement(gap, parts, left)) is not None:
                     return chosen + others
             length = int(np.flatnonzero(left[: gap + 1]).max(initial=0))
@@ -81,29 +89,33 @@ class Stock:
 
 
 def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Pack ``counts[length]`` pieces of each length into few sequences of ``capacity``.
+    """Pack ``counts[length]`` pieces of each length: exact fills first, the rest by best fit.
 
-    In a small corpus, exact fills can use up short pieces that later gaps would have needed. If
-    plain best fit then needs fewer sequences, its plan is returned instead.
+    Where short pieces are scarce, spending pairs and triples of them on the gaps of long pieces
+    strands the middling ones. So the plan is also made with single complements for long pieces,
+    and the shorter of the two is returned.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    filled, residual = fill_by_complements(counts, capacity)
-    plans = (filled + best_fit(residual, capacity), best_fit(counts, capacity))
+    trials = (fill_by_complements(counts, capacity, parts) for parts in (MAX_COMPLEMENT, 1))
+    plans = [filled + best_fit(residual, capacity) for filled, residual in trials]
     return min(plans, key=lambda plan: sum(pattern.times for pattern in plan))
 
 
-def fill_by_complements(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
+def fill_by_complements(
+    counts: Mapping[int, int], capacity: int, parts_for_long: int = MAX_COMPLEMENT
+) -> tuple[list[Pattern], Counter]:
     """Patterns around each length, the longest first, and the counts of the pieces left over.
 
-    A pattern must be full, unless its first piece is too long to share with its like: that one
-    opens a sequence in any case, and so keeps the best fit that it can get now.
+    A pattern must be full, unless its first piece is long, that is, too long to share with its
+    like: that one opens a sequence in any case, and so keeps the best fit that it can get now.
     """
     stock, patterns, residual = Stock(counts, capacity), [], Counter()
     for length in range(capacity, 0, -1):
+        is_long = 2 * length > capacity
         while stock.counts[length]:
-            lengths = stock.fill(length)
-            if sum(lengths) == capacity or 2 * length > capacity:
+            lengths = stock.fill(length, parts_for_long if is_long else MAX_COMPLEMENT)
+            if is_long or sum(lengths) == capacity:
                 patterns.append(stock.consume(lengths))
             else:
                 residual[length] = stock.consume([length]).times

@@ -30,7 +30,7 @@ def packed_counts(plan):
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 9) | st.integers(1, 10**12)))
 def test_every_plan_holds_each_piece_once_within_the_capacity(counts):
     filled, residual = fill_by_complements(counts, 30)
-    for plan in (filled + best_fit(residual, 30), best_fit(counts, 30)):
+    for plan in (filled + best_fit(residual, 30), best_fit(counts, 30), plan_packing(counts, 30)):
         assert packed_counts(plan) == counts
         assert all(sum(lengths) <= 30 and times > 0 for lengths, times in plan)
 
@@ -41,6 +41,18 @@ def test_pairs_and_triples_close_gaps_that_best_fit_leaves():
     assert plan_packing(counts, 100) == [((51, 26, 23), 6), ((27, 27, 23, 23), 3)]
 
 
+def test_a_long_piece_leaves_the_short_ones_to_gaps_that_need_them():
+    counts = {62: 20, 37: 20, 41: 40, 40: 40, 19: 40}
+    assert plan_packing(counts, 100) == [((62, 37), 20), ((41, 40, 19), 40)]
+
+
+@pytest.mark.parametrize("pieces", [200, 1_000, 5_000])
+def test_small_corpora_need_no_more_sequences_than_by_best_fit(pieces):
+    sizes = np.random.default_rng(pieces).lognormal(6.3, 0.8, pieces).astype(int) % 1024 + 1
+    counts = Counter(sizes.tolist())
+    assert sequences(plan_packing(counts, 1024)) <= sequences(best_fit(counts, 1024))
+
+
 def test_a_huge_corpus_gets_a_short_plan_close_to_the_lower_bound():
     sizes = np.random.default_rng(0).lognormal(5, 1, 200_000).astype(int) % 256 + 1
     counts = {length: count * 10**6 for length, count in Counter(sizes.tolist()).items()}
