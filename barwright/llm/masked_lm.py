@@ -4,11 +4,14 @@ Every word of the corpus is counted, and every word is trained on, once per epoc
 into shares of the documents. For each share every task improves its own copy of the network on its
 own rows, and the copies are averaged by a shuffle. Shares double in size, so the copies agree on
 what their hidden units mean before they go far apart. Tasks keep no state, so lost ones just rerun.
+
+The network predicts the frequent words one by one, and all rarer ones as one token. Which of those
+stands in a gap follows from the counts of all words, a table that stays distributed.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,27 +21,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import Ragged, hashed_words, map_slices, run_starts, slices
-from barwright.llm.columns import uniform, with_fields
+from barwright.llm.columns import uniform, unused_name, with_fields
 from barwright.llm.window_network import VOCABULARY, WindowNetwork
-from barwright.sources.scratch import staged
+from barwright.sources.scratch import stage
 
 SHARES_PER_EPOCH = 4
 
+# Token 0 has one count to spare for words that the corpus lacks; such a word gets this much of it.
+UNSEEN_TIMES = 0.5
+
 # Copies are averaged in blocks of weights, first among this many tasks and then overall.
 _BLOCKS, _TASKS_PER_AVERAGE = 128, 512
 _COPIES = "block int, tokens long, values binary"
 
 
 class MaskedLanguageModel(NamedTuple):
-    """Token ``i + 1`` is the word with the hash ``words[i]``, and token 0 any of the rarer ones."""
+    """Token ``i + 1`` is the word with the hash ``words[i]``, and token 0 any of the rarer ones.
+
+    ``word_counts`` is a scratch table with the ``times`` of every ``word`` of the corpus, so a
+    model fitted within a ``scratch_scope`` lasts as long as that scope.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     rare_words: int
     state: np.ndarray
+    word_counts: DataFrame | None = None
 
     def tokens(self, texts: pa.Array) -> Ragged:
-        hashes, bounds = hashed_words(texts)
+        return self.numbered(hashed_words(texts))
+
+    def numbered(self, words: Ragged) -> Ragged:
+        hashes, bounds = words
         found = pc.index_in(hashes.view(np.int64), pa.array(self.words))
         return Ragged(found.fill_null(-1).to_numpy().astype(np.int64) + 1, bounds)
 
@@ -49,44 +63,77 @@ def fit_masked_lm(
     """Train on every ``text``. Words end at ASCII white space and are read in lower case.
 
     The most frequent words that occur twice or more get tokens of their own, ties going by their
-    hash. Null and empty texts add nothing, and repeated rows count each time. The weights depend
+    hash; ``vocabulary`` bounds only the tokens, as all other words keep their exact counts too.
+    Null and empty texts add nothing, and repeated rows count each time. The weights depend
     slightly on how the rows are partitioned.
     """
     if not 1 < vocabulary <= VOCABULARY:
         raise ValueError(f"the vocabulary must have between 2 and {VOCABULARY} tokens")
     texts = docs.select("text")
-    model = _count_words(texts, vocabulary)
+    model, word_counts = _count_words(texts, vocabulary)
     cuts = [(2**share - 1) / (2**SHARES_PER_EPOCH - 1) for share in range(SHARES_PER_EPOCH + 1)]
     for epoch, (low, high) in itertools.product(range(epochs), itertools.pairwise(cuts)):
         draw = uniform("text", F.lit(epoch))
         model = _train(model, texts.where((draw >= low) & (draw < high)))
-    return model
+    return model._replace(word_counts=word_counts)
 
 
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
+def score_pseudo_likelihood(
+    docs: DataFrame, model: MaskedLanguageModel, drop: Sequence[str] = ()
+) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` and ``perplexity`` of every whole ``text``.
 
     The log-likelihood sums the natural logarithm of each word's probability given its neighbours
-    on both sides. Rare and unseen words share the probability of their token evenly, so gibberish
-    scores badly. A text without words, null or not, has 0 tokens, a log-likelihood of 0 and a null
-    perplexity. Every row is scored, repeated or not.
+    on both sides. Rare words share the probability of token 0 by their own counts in the corpus.
+    An unseen word counts as ``UNSEEN_TIMES``, so it scores below every rare word in its place.
+    A text without words, null or not, has 0 tokens, a log-likelihood of 0 and a null perplexity.
+    Every row is scored, repeated or not, and the rows keep their order.
+
+    The rows are stored as a scratch table and shuffled, without the columns named in ``drop``.
     """
-    rarity = math.log(model.rare_words + 1)
+    row, rare, share = (unused_name(docs, name) for name in ("row", "rare", "share"))
+    # A table cannot be sent to the tasks.
+    local = model._replace(word_counts=None)
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens = model.tokens(texts)
-        each = WindowNetwork(model.counts, model.state).log_probabilities(tokens)
-        each -= rarity * (tokens.values == 0)
+        words = hashed_words(texts)
+        tokens = local.numbered(words)
+        each = WindowNetwork(local.counts, local.state).log_probabilities(tokens)
         sums = np.bincount(tokens.owners, each, len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([tokens.lengths, sums], ["n_tokens", "log_likelihood"])
-
-    result = "n_tokens long, log_likelihood double"
-    scored = with_fields(docs, map_slices(F.col("text"), score, result))
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-
-
-def _count_words(texts: DataFrame, vocabulary: int) -> MaskedLanguageModel:
-    """An untrained model with the exact word counts of ``texts``."""
+        fields = [tokens.lengths, sums, _uses(words, tokens.values == 0)]
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "log_likelihood", rare])
+
+    result = f"n_tokens long, log_likelihood double, {rare} array<struct<word long, uses long>>"
+    scored = with_fields(docs, map_slices(F.col("text"), score, result)).drop(*drop)
+    # Once stored, the numbers of the rows stay the same if a later task is repeated.
+    scored = stage(scored.withColumn(row, F.monotonically_increasing_id()), "network-scores")
+
+    counted = scored.select(row, F.inline(rare)).join(model.word_counts, "word", "left")
+    own_share = F.coalesce("times", F.lit(UNSEEN_TIMES)) / int(model.counts[0])
+    shares = counted.groupBy(row).agg(F.sum(F.col("uses") * F.log(own_share)).alias(share))
+    return (
+        scored.join(shares, row, "left")
+        .withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(share, F.lit(0.0)))
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        .orderBy(row)
+        .drop(row, rare, share)
+    )
+
+
+def _uses(words: Ragged, chosen: np.ndarray) -> pa.Array:
+    """For every text a list of its distinct ``chosen`` words, and how often it uses each."""
+    owners, hashes = words.owners[chosen], words.values[chosen].view(np.int64)
+    hashes = hashes[np.lexsort((hashes, owners))]
+    first = np.ones(len(hashes), bool)
+    first[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    uses = np.diff(np.flatnonzero(first), append=len(hashes))
+    pairs = pa.StructArray.from_arrays([hashes[first], uses], ["word", "uses"])
+    bounds = np.searchsorted(owners[first], np.arange(len(words.bounds)))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), pairs)
+
+
+def _count_words(texts: DataFrame, vocabulary: int) -> tuple[MaskedLanguageModel, DataFrame]:
+    """An untrained model of ``texts``, and the exact counts of all their words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,20 +147,20 @@ def _count_words(texts: DataFrame, vocabulary: int) -> MaskedLanguageModel:
 
     partial = texts.mapInArrow(count, "word long, times long")
     totals = partial.groupBy("word").agg(F.sum("times").alias("times"))
-    with staged(totals, "word-counts") as counted:
-        # A histogram of the counts' sizes gives a floor that few words beyond the top ones reach.
-        size = F.floor(F.log2("times"))
-        histogram = sorted(counted.groupBy(size).agg(F.count("*"), F.sum("times")).collect())[::-1]
-        reached = itertools.accumulate(words for _, words, _ in histogram)
-        floor = next((row[0] for row, words in zip(histogram, reached) if words >= vocabulary), 0)
-        frequent = counted.where(size >= max(floor, 1))
-        top = frequent.orderBy(F.desc("times"), "word").limit(vocabulary - 1).toArrow()
+    counted = stage(totals, "word-counts")
+    # A histogram of the counts' sizes gives a floor that few words beyond the top ones reach.
+    size = F.floor(F.log2("times"))
+    histogram = sorted(counted.groupBy(size).agg(F.count("*"), F.sum("times")).collect())[::-1]
+    reached = itertools.accumulate(words for _, words, _ in histogram)
+    floor = next((row[0] for row, words in zip(histogram, reached) if words >= vocabulary), 0)
+    frequent = counted.where(size >= max(floor, 1))
+    top = frequent.orderBy(F.desc("times"), "word").limit(vocabulary - 1).toArrow()
 
     words, counts = top["word"].to_numpy(), top["times"].to_numpy()
     rare_words = sum(row[1] for row in histogram) - len(words)
     rare_times = sum(row[2] for row in histogram) - counts.sum()
     counts = np.concatenate([[rare_times + 1], counts])
-    return MaskedLanguageModel(words, counts, rare_words, WindowNetwork.initial_state())
+    return MaskedLanguageModel(words, counts, rare_words, WindowNetwork.initial_state()), counted
 
 
 def _train(model: MaskedLanguageModel, texts: DataFrame) -> MaskedLanguageModel:

@@ -72,7 +72,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked language model of all documents."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return score_pseudo_likelihood(docs, fit_masked_lm(docs)).drop("text")
+    return score_pseudo_likelihood(docs, fit_masked_lm(docs), drop=["text"])
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

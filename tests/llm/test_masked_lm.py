@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from barwright.llm.batches import Ragged, hashed_words
 from barwright.llm.masked_lm import fit_masked_lm, score_pseudo_likelihood
-from barwright.llm.window_network import CONTEXT_TOKENS, WindowNetwork, neighbours
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents
+from barwright.llm.window_network import CONTEXT_TOKENS, VOCABULARY, WindowNetwork, neighbours
+from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose
 
 COUNTS = np.arange(300, 0, -1)
 
@@ -115,6 +115,30 @@ def test_a_document_scores_the_sum_of_all_its_words(spark, model):
     assert_extras_survive(rows[0], "n_tokens", "perplexity")
 
 
+def test_a_word_beyond_the_vocabulary_scores_by_its_own_count(spark):
+    # Made-up words, of which the frequent ones alone fill the network's vocabulary.
+    frequent = " ".join(f"w{n}" for n in range(VOCABULARY))
+    texts = [*[frequent] * 4, "thrice thrice twice", "thrice twice once"]
+    model = fit_masked_lm(documents(spark, enumerate(texts)))
+    docs = documents(spark, enumerate(["thrice", "twice", "once", "never"]))
+    odds = np.exp([row.log_likelihood for row in score_pseudo_likelihood(docs, model).collect()])
+    assert odds / odds[2] == pytest.approx([3, 2, 1, 0.5], rel=1e-4)
+
+
+@pytest.mark.parametrize("vocabulary", [2, 50])
+def test_an_untrained_model_is_the_unigram_model_of_all_words(spark, configured, vocabulary):
+    texts = [*[prose(seed % 20) for seed in range(30)], *ODD_TEXTS]
+    words = [(text or "").lower().encode().split() for text in texts]
+    counts = Counter(sum(words, []))
+    expected = [sum(math.log(counts[word] / (counts.total() + 1)) for word in row) for row in words]
+
+    docs = documents(spark, [(number % 3 or None, text) for number, text in enumerate(texts)])
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = score_pseudo_likelihood(docs, fit_masked_lm(docs, 0, vocabulary), drop=["text"])
+        assert [row.log_likelihood for row in scored.collect()] == pytest.approx(expected, rel=1e-5)
+    assert scored.columns == [*docs.drop("text").columns, "log_likelihood"]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert score_pseudo_likelihood(docs, fit_masked_lm(docs)).collect() == []
