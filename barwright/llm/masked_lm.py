@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.batches import Ragged, hashed_words, map_slices, run_starts, slices
 from barwright.llm.columns import uniform, unused_name, with_fields
-from barwright.llm.window_network import VOCABULARY, WindowNetwork
+from barwright.llm.window_network import VOCABULARY, WindowNetwork, WordTokens
 from barwright.sources.scratch import stage
 
 SHARES_PER_EPOCH = 4
@@ -48,13 +48,13 @@ class MaskedLanguageModel(NamedTuple):
     state: np.ndarray
     word_counts: DataFrame | None = None
 
-    def tokens(self, texts: pa.Array) -> Ragged:
+    def tokens(self, texts: pa.Array) -> WordTokens:
         return self.numbered(hashed_words(texts))
 
-    def numbered(self, words: Ragged) -> Ragged:
+    def numbered(self, words: Ragged) -> WordTokens:
         hashes, bounds = words
         found = pc.index_in(hashes.view(np.int64), pa.array(self.words))
-        return Ragged(found.fill_null(-1).to_numpy().astype(np.int64) + 1, bounds)
+        return WordTokens(found.fill_null(-1).to_numpy().astype(np.int64) + 1, bounds, hashes)
 
 
 def fit_masked_lm(

@@ -4,29 +4,46 @@ The embeddings of the neighbours pass through one hidden layer. The output is a
 token's number has ``LEVELS`` digits, and each digit is predicted among ``BRANCHES``, starting from
 the corpus frequencies of that node's children. So the probabilities of all 65,536 tokens sum to 1
 at the cost of 64 outputs, and an untrained network is exactly the unigram model.
+
+An embedding has two halves. A frequent neighbour has its own; any other word, also one without a
+token, picks each half by another part of its hash. Words share halves, but hardly ever both.
 """
 
 import numpy as np
 
-from barwright.llm.batches import Ragged
+from barwright.llm.batches import Ragged, mix
 
 LEVELS, BRANCHES = 4, 16
 VOCABULARY = BRANCHES**LEVELS
 
 RADIUS, EMBEDDING, HIDDEN = 2, 16, 32
 
-# As neighbours, only the most frequent tokens are told apart; the next number is a text's edge.
+# As neighbours, the most frequent tokens have their own embeddings; the next is a text's edge.
 CONTEXT_TOKENS = 4096
 
+# All other neighbours pick each half of their embedding among this many.
+HASHED_HALVES = 2**14
+
 BATCH, LEARNING_RATE = 2048, 0.1
 
+_OWN, _HALF = CONTEXT_TOKENS + 1, EMBEDDING // 2
 _SHAPES = (
-    (CONTEXT_TOKENS + 1, EMBEDDING),
+    (2 * (_OWN + HASHED_HALVES), _HALF),
     (2 * RADIUS * EMBEDDING, HIDDEN),
     (1, HIDDEN),
     (HIDDEN, LEVELS * BRANCHES),
 )
 _ENDS = np.cumsum([rows * columns for rows, columns in _SHAPES])
+_PLACES = np.arange(_ENDS[0]).reshape(_SHAPES[0])
+
+
+class WordTokens(Ragged):
+    """Tokens with the ``hashes`` of their words, which tell apart those that share token 0."""
+
+    def __new__(cls, values: np.ndarray, bounds: np.ndarray, hashes: np.ndarray):
+        tokens = super().__new__(cls, values, bounds)
+        tokens.hashes = hashes
+        return tokens
 
 
 class WindowNetwork:
@@ -63,7 +80,7 @@ class WindowNetwork:
         context = neighbours(texts)
         for start in range(0, len(result), BATCH):
             rows = slice(start, start + BATCH)
-            _, _, odds, totals, taken = self._forward(texts.values[rows], context[rows])
+            _, _, odds, totals, taken = self._forward(texts.values[rows], _halves(context[rows]))
             steps = np.log(odds.take(taken) / totals).reshape(-1, LEVELS)
             result[rows] = steps @ np.ones(LEVELS, np.float32)
         return result
@@ -73,29 +90,41 @@ class WindowNetwork:
         context, steps = neighbours(texts), -(-len(texts.values) // BATCH)
         weights, squares = self.state
         for step in range(steps):
-            gradient = self.gradient(texts.values[step::steps], context[step::steps].copy())
-            squares += gradient**2
-            weights -= LEARNING_RATE * gradient / np.sqrt(squares)
+            rows = slice(step, None, steps)
+            places, gradient = self._backward(texts.values[rows], context[rows].copy())
+            squares[places] = summed = squares[places] + gradient**2
+            weights[places] -= LEARNING_RATE * gradient / np.sqrt(summed)
 
     def gradient(self, tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' summed negative log-probabilities, by backpropagation."""
-        inputs, hidden, errors, totals, taken = self._forward(tokens, context)
+        places, values = self._backward(tokens, context)
+        gradient = np.zeros(_ENDS[-1], np.float32)
+        gradient[places] = values
+        return gradient
+
+    def _backward(self, tokens: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights that these tokens depend on, and the gradient there."""
+        halves = _halves(context)
+        inputs, hidden, errors, totals, taken = self._forward(tokens, halves)
         errors *= np.repeat(1 / totals, BRANCHES).reshape(errors.shape)
         errors.ravel()[taken] -= 1
         at_hidden = (errors @ self._outer.T) * (1 - hidden**2)
         at_inputs = at_hidden @ self._inner.T
-        places = np.arange(_ENDS[0]).reshape(_SHAPES[0]).take(context, axis=0)
+        used = np.zeros(len(self._embeddings), bool)
+        used[halves] = True
+        slots = (np.cumsum(used) - 1).take(halves)
         parts = (
-            np.bincount(places.ravel(), at_inputs.ravel(), _ENDS[0]),
+            np.bincount(_PLACES.take(slots, axis=0).ravel(), at_inputs.ravel()),
             inputs.T @ at_hidden,
             np.ones(len(tokens), np.float32) @ at_hidden,
             hidden.T @ errors,
         )
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        places = np.append(_PLACES.compress(used, axis=0), np.arange(_ENDS[0], _ENDS[-1]))
+        return places, np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
-    def _forward(self, tokens: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, tokens: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, ...]:
         """Inputs, hidden layer, every branch's odds, their sums per node, and the branch taken."""
-        inputs = self._embeddings.take(context, axis=0).reshape(len(tokens), -1)
+        inputs = self._embeddings.take(halves, axis=0).reshape(len(tokens), -1)
         hidden = np.tanh(inputs @ self._inner + self._bias)
         odds = hidden @ self._outer
         np.exp(np.clip(odds, -25, 25, out=odds), out=odds)
@@ -106,13 +135,27 @@ class WindowNetwork:
 
 
 def neighbours(texts: Ragged) -> np.ndarray:
-    """For every token the ``RADIUS`` tokens before it and after it, within its own text."""
+    """For every token the ``RADIUS`` tokens before it and after it, within its own text.
+
+    Those without an embedding of their own get a number beyond the edge's, from their hash.
+    """
+    hashes = texts.hashes if isinstance(texts, WordTokens) else mix(texts.values.astype(np.uint64))
+    frequent = (texts.values > 0) & (texts.values < CONTEXT_TOKENS)
+    hashed = _OWN + (hashes % HASHED_HALVES**2).astype(np.int64)
     places = np.arange(len(texts.values)) + RADIUS * (texts.owners + 1)
     spaced = np.full(len(texts.values) + RADIUS * len(texts.bounds), CONTEXT_TOKENS)
-    spaced[places] = np.where(texts.values < CONTEXT_TOKENS, texts.values, 0)
+    spaced[places] = np.where(frequent, texts.values, hashed)
     shifts = [shift for shift in range(-RADIUS, RADIUS + 1) if shift]
     return np.column_stack([spaced[places + shift] for shift in shifts])
 
 
+def _halves(context: np.ndarray) -> np.ndarray:
+    """For every neighbour the rows of the two halves of its embedding."""
+    hashed = np.maximum(context - _OWN, 0)
+    high = hashed // HASHED_HALVES
+    first, second = context - high * HASHED_HALVES, context - hashed + high
+    return np.stack([2 * first, 2 * second + 1], axis=-1)
+
+
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(weights, _ENDS[:-1]), _SHAPES)]

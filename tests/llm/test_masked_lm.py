@@ -139,6 +139,19 @@ def test_an_untrained_model_is_the_unigram_model_of_all_words(spark, configured,
     assert scored.columns == [*docs.drop("text").columns, "log_likelihood"]
 
 
+@pytest.mark.parametrize("vocabulary", [VOCABULARY, CONTEXT_TOKENS], ids=["own token", "token 0"])
+def test_rarer_neighbours_are_told_apart(spark, vocabulary):
+    # Made-up words: the cues are rarer than all the fillers, and each tells which word follows.
+    fillers = " ".join(f"w{n}" for n in range(CONTEXT_TOKENS))
+    texts = [f"{fillers} {n}" for n in range(41)] + ["cue1 left", "cue2 right"] * 40
+    model = fit_masked_lm(documents(spark, enumerate([*texts, "left", "right"])), 2, vocabulary)
+    network = WindowNetwork(model.counts, model.state)
+    tokens = model.tokens(pa.array(["cue1 left", "cue2 left", "cue2 right", "cue1 right"]))
+    assert not any(0 < cue < CONTEXT_TOKENS for cue in tokens.values[::2])
+    cued, miscued = network.log_probabilities(tokens)[1::2].reshape(2, 2).T
+    assert all(cued > miscued + 1e-3)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert score_pseudo_likelihood(docs, fit_masked_lm(docs)).collect() == []
