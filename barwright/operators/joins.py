@@ -12,6 +12,10 @@ from barwright.sources.scratch import stage
 # Tables of short rows are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
+# A lookup that spares a far larger table its shuffle is broadcast up to this size in memory.
+MAX_LOOKUP_BYTES = 64 * 2**20
+LOOKUP_ROW_BYTES = 100
+
 
 def as_of_join(
     rows: DataFrame, events: DataFrame, forward: bool = False, strict: bool = False
@@ -65,6 +69,12 @@ def lookup_join(
     return joined.select(*rows.columns, *[name for name in lookup.columns if name not in keys])
 
 
+def ticker_lookup(lookup: DataFrame, tickers: int, extra_bytes: int = 0) -> DataFrame:
+    """One row for each of so many ``tickers``, marked for a broadcast if that is small enough."""
+    fits = tickers * LOOKUP_ROW_BYTES + extra_bytes <= MAX_LOOKUP_BYTES
+    return F.broadcast(lookup) if fits else lookup
+
+
 def join_sector_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join per-ticker ``rows`` to ``figures`` that are kept per sector, or per sector and day.
 

@@ -8,6 +8,7 @@ correlated over its common days only, and what either ticker did before or after
    Each segment, and the whole history too, is standardised and reduced to a bit sketch on its own.
 2. Bands of a sketch's bits each put it in a bucket. Bands get wider as the market grows, which
    keeps buckets tiny and the work well below quadratic. A ticker's segments share its bands.
+   Sketches are shuffled by segment and only then put in buckets, so none travels once per band.
 3. Within a bucket the differing bits estimate the correlation, and only promising pairs go on.
 4. Those are computed exactly. So a pair may be missed, but none is reported wrongly.
 """
@@ -17,13 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import correlation
-from barwright.operators.joins import lookup_join
-from barwright.operators.series import days_held, in_chunks, moving_series, standardised, to_matrix
-from barwright.operators.tiles import TILE_SIDE, block_of
+from barwright.operators.series import (
+    days_held,
+    in_chunks,
+    moving_series,
+    rows_per_matrix,
+    standardised,
+    to_matrix,
+)
+from barwright.operators.tiles import TILE_SIDE, Tile, compare_in_tiles
 from barwright.sources.scratch import stage
 
 # The common days of a pair must be this share of each ticker's returns.
@@ -44,8 +52,11 @@ ESTIMATE_SLACK = 0.15
 TAME_LIMIT = 5.0
 LIKENESS = 0.9
 
+# Sketches are far smaller than series, so their tiles are this many times as wide.
+SKETCHES_PER_SERIES = 32
+
 _SKETCHES = """ticker string, length long, segment_days int, segment int,
-    moves array<long>, presence array<long>, buckets array<long>"""
+    moves array<long>, presence array<long>, bands int"""
 
 
 def strongly_correlated_pairs(
@@ -62,8 +73,9 @@ def strongly_correlated_pairs(
     other pairs are missed far less often.
     """
     series = stage(moving_series(series, min_days), "series")
-    entries = bucket_entries(series, plan_bands(series.count(), threshold, miss_rate, seed), seed)
-    exact = correlation.correlate_pairs(_candidates(entries, threshold, side), series, side)
+    bands = plan_bands(series.count(), threshold, miss_rate, seed)
+    candidates = _candidates(segment_sketches(series, len(bands), seed), bands, threshold, side)
+    exact = correlation.correlate_pairs(candidates, series, side)
 
     lengths = series.select("ticker", F.size("days"))
     strong = exact.where(F.round("correlation", correlation.RANKING_DECIMALS) >= threshold)
@@ -85,8 +97,8 @@ def plan_bands(tickers: int, cosine: float, miss_rate: float, seed: int) -> np.n
     return np.array([random.choice(MOVE_BITS, width, replace=False) for _ in range(count)])
 
 
-def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame:
-    """Each segment's sketches, once for every ``bucket`` that its share of the bands puts them in.
+def segment_sketches(series: DataFrame, bands: int, seed: int) -> DataFrame:
+    """Each segment's sketches, with how many of the ``bands`` are its share.
 
     Outliers are tamed, or a split in one ticker would hide how well it follows another. Where they
     dominate, the segment is also sketched as it is, because two tickers that crash on the same day
@@ -107,9 +119,8 @@ def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame
             row = np.concatenate([np.arange(len(owners)), wild])
 
             bits = np.vstack([tamed, raw[wild]]).astype(np.float32) @ planes[columns] > 0
-            buckets = bits[:, bands] @ (1 << np.arange(bands.shape[1]))
             claim = np.concatenate([np.maximum(returns, weight), weight[wild]])
-            used = np.ceil(claim / length[owners[row]] / SHARED_PART * len(bands)).astype(int)
+            used = np.ceil(claim / length[owners[row]] / SHARED_PART * bands).astype(int)
             yield pa.record_batch(
                 {
                     "ticker": rows["ticker"].take(owners[row]),
@@ -118,7 +129,7 @@ def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame
                     "segment": np.full(len(row), segment, np.int32),
                     "moves": _words(bits),
                     "presence": _words(traded[row] @ planes[columns, :PRESENCE_BITS] > 0),
-                    "buckets": [own[:count] for own, count in zip(buckets, used)],
+                    "bands": used.clip(0, bands).astype(np.int32),
                 }
             )
 
@@ -126,10 +137,7 @@ def bucket_entries(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame
         for rows in in_chunks(batches):
             yield from sketch(rows)
 
-    sketches = stage(series.mapInArrow(sketch_all, _SKETCHES), "sketches")
-    placed = sketches.select("*", F.posexplode("buckets").alias("band", "bits"))
-    bucket = F.xxhash64("segment_days", "segment", "band", "bits").alias("bucket")
-    return placed.select(bucket, "ticker", "length", "moves", "presence")
+    return stage(series.mapInArrow(sketch_all, _SKETCHES), "sketches")
 
 
 def _segments(
@@ -162,29 +170,62 @@ def _raw_and_tamed(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return standardised(part), standardised(part.clip(-TAME_LIMIT * usual, TAME_LIMIT * usual))
 
 
-def _candidates(entries: DataFrame, threshold: float, side: int) -> DataFrame:
-    """Pairs that share a bucket and whose sketches are close. A full bucket is cut into tiles."""
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / side).alias("blocks"))
-    full = stage(sizes.where(F.col("blocks") > 1), "full-buckets")
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup_join(entries, full, ["bucket"], "ticker", "left").select(
-        "bucket",
-        block_of("ticker", blocks),
-        F.explode(F.sequence(F.lit(0), blocks - 1)),
-        F.struct("ticker", "length", "moves", "presence"),
-    )
-    tile = ["bucket", "block_a", "block_b"]
-    pairs = placed.toDF(*tile, "a").join(placed.toDF("bucket", "block_b", "block_a", "b"), tile)
-
-    lengths = F.col("a.length"), F.col("b.length")
-    overlap = _estimated_cosine("presence", PRESENCE_BITS)
-    promising = pairs.where(
-        (F.col("a.ticker") < F.col("b.ticker"))
-        & (F.least(*lengths) >= MIN_OVERLAP * F.greatest(*lengths))
-        & (overlap >= MIN_OVERLAP - 2 * ESTIMATE_SLACK)
-        & (_estimated_cosine("moves", MOVE_BITS) >= threshold * overlap - ESTIMATE_SLACK)
-    )
-    return promising.select("a.ticker", "b.ticker").toDF("ticker_a", "ticker_b").distinct()
+def _candidates(sketches: DataFrame, bands: np.ndarray, threshold: float, side: int) -> DataFrame:
+    """Pairs that share a bucket and whose sketches are close, once per segment that shows it."""
+
+    def promising(tile: Tile) -> Iterator[pa.Table]:
+        tickers, length = tile.members["ticker"], tile.members["length"].to_numpy()
+        moves, presence = (
+            pc.list_flatten(tile.members[name]).to_numpy().view(np.uint64).reshape(len(length), -1)
+            for name in ("moves", "presence")
+        )
+        for a, b in _sharing_a_bucket(tile, moves, bands):
+            alike = (length[a] >= MIN_OVERLAP * length[b]) & (length[b] >= MIN_OVERLAP * length[a])
+            a, b = a[alike], b[alike]
+            overlap = _estimated_cosine(presence, a, b)
+            close = overlap >= MIN_OVERLAP - 2 * ESTIMATE_SLACK
+            close &= _estimated_cosine(moves, a, b) >= threshold * overlap - ESTIMATE_SLACK
+            yield pa.table({"ticker_a": tickers.take(a[close]), "ticker_b": tickers.take(b[close])})
+
+    # The calendar bounds the number of segments. A crowded one is cut into tiles.
+    segment = ["segment_days", "segment"]
+    blocks = F.ceil(F.count("*") / (SKETCHES_PER_SERIES * side)).alias("blocks")
+    sized = sketches.join(F.broadcast(sketches.groupBy(*segment).agg(blocks)), segment)
+    schema = "ticker_a string, ticker_b string"
+    pairs = compare_in_tiles(sized, F.col("blocks"), promising, schema, segment)
+    return pairs.where(F.col("ticker_a") != F.col("ticker_b"))
+
+
+def _sharing_a_bucket(
+    tile: Tile, moves: np.ndarray, bands: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lower and higher member of the pairs that agree in a band of both, in bounded parts."""
+    bits = np.ascontiguousarray(np.unpackbits(moves.view(np.uint8), axis=1).T)
+    share, weights = tile.members["bands"].to_numpy(), 1 << np.arange(bands.shape[1])
+
+    # Per band: the right side in bucket order, and where the bucket of each left member lies in it.
+    places = []
+    for number, band in enumerate(bands[: share.max()]):
+        bucket = weights @ bits[band]
+        columns = np.flatnonzero(share[tile.right] > number)
+        columns = columns[np.argsort(bucket[tile.right[columns]])]
+        ordered, sought = bucket[tile.right[columns]], bucket[tile.left]
+        start = ordered.searchsorted(sought)
+        count = (ordered.searchsorted(sought, "right") - start) * (share[tile.left] > number)
+        places.append([part.astype(np.int32) for part in (columns, start, count)])
+
+    size = rows_per_matrix(len(tile.right))
+    for first in range(0, len(tile.left), size):
+        part = slice(first, first + size)
+        left = tile.left[part]
+        met = np.zeros((len(left), len(tile.right)), bool)
+        for columns, start, count in places:
+            row = np.repeat(np.arange(len(left)), count[part])
+            offset = start[part] + count[part] - count[part].cumsum()
+            met[row, columns[offset[row] + np.arange(len(row))]] = True
+        row, column = np.divmod(np.flatnonzero(met), len(tile.right))
+        a, b = left[row], tile.right[column]
+        yield (a[a < b], b[a < b]) if tile.on_diagonal else (np.minimum(a, b), np.maximum(a, b))
 
 
 def _plane_entries(seed: int, day: int) -> np.ndarray:
@@ -196,8 +237,9 @@ def _words(bits: np.ndarray) -> list[np.ndarray]:
     return list(np.packbits(bits, axis=1).view(np.int64))
 
 
-def _estimated_cosine(sketch: str, bits: int) -> Column:
+def _estimated_cosine(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of differing bits estimates the angle between two vectors."""
-    one, other = F.col(f"a.{sketch}"), F.col(f"b.{sketch}")
-    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(bits // 64))
-    return F.cos(differing * (math.pi / bits))
+    differing = np.zeros(len(a), np.int32)
+    for word in np.ascontiguousarray(sketches.T):
+        differing += np.bitwise_count(word[a] ^ word[b])
+    return np.cos(differing * (math.pi / (64 * sketches.shape[1])))

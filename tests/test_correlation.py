@@ -10,6 +10,7 @@ from barwright.queries import correlations
 from tests.brute_force import all_correlations, kruskal
 from tests.building import expected_frame, packed
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 SMALL_SIDE = 5
 
@@ -159,3 +160,16 @@ def test_the_search_compares_an_ever_smaller_share_of_pairs():
         return bands / 2**width
 
     assert share(10**7) < share(10**5) / 4 < share(10**3) / 16
+
+
+def one_family(spark, tickers, likeness=0.0):
+    random = np.random.default_rng(4)
+    values = likeness * random.normal(size=(200, 1)) + random.normal(size=(200, tickers))
+    return packed(spark, pd.DataFrame(values).add_prefix("T")), values.nbytes
+
+
+def test_the_search_shuffles_no_row_per_band(spark):
+    series, _ = one_family(spark, 200)
+    with measured(spark) as cost:
+        assert pair_search.strongly_correlated_pairs(series).collect() == []
+    assert cost["shuffleWriteRecords"] < 25 * 200
