@@ -173,3 +173,15 @@ def test_the_search_shuffles_no_row_per_band(spark):
     with measured(spark) as cost:
         assert pair_search.strongly_correlated_pairs(series).collect() == []
     assert cost["shuffleWriteRecords"] < 25 * 200
+
+
+@pytest.fixture
+def two_blocks(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "TASKS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
+
+
+def test_more_tiles_make_no_more_copies_of_a_series(spark, two_blocks):
+    series, size = one_family(spark, 100)
+    with measured(spark) as cost:
+        assert correlation.pairwise_correlation(series, SMALL_SIDE).count() == 100 * 99 // 2
+    assert cost["shuffleWriteBytes"] < 6 * size
