@@ -7,6 +7,7 @@ import pytest
 
 from barwright.config import Settings
 from barwright.session import build_session, overridden
+from barwright.sources import layer
 from tests import odd_market
 
 
@@ -66,3 +67,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(tmp_path, odd_dir):
     return Settings.under(str(tmp_path), odd_dir)
+
+
+@pytest.fixture
+def large_cells(monkeypatch):
+    """Merges treat every cell as they treat a large one."""
+    monkeypatch.setattr(layer, "MOVED_CELL_BYTES", 0)

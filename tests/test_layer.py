@@ -10,6 +10,7 @@ from barwright.sources.folders import Folder
 from barwright.sources.layer import Layer, LayerMissing, Layout
 from tests.building import bars_of, data_files, frame, in_date_order, rewritten_cells
 from tests.comparing import plainly_read
+from tests.measuring import measured
 from tests.odd_market import bar
 
 
@@ -134,3 +135,39 @@ def test_a_half_written_folder_is_not_read(spark, tmp_path):
     yearly_bars(spark, {2022: 1.0}).write.parquet(str(tmp_path / "year=2022"))
     with pytest.raises(LayerMissing, match="no complete table"):
         Layer(spark, str(tmp_path), BAR).create_if_missing().read()
+
+
+def test_a_merge_writes_large_cells_once(spark, table, large_cells):
+    with measured(spark) as cost:
+        table.rewrite(["year=2022", "year=2023"], lambda rows: rows.where("close = 2"))
+    assert cost["outputRecords"] == 1
+    assert closes(table) == in_date_order(spark.read.parquet(table.path), "close") == [2]
+
+
+@pytest.mark.parametrize("moved", [0, 1, 2])
+def test_the_next_writer_finishes_moving_a_cell(
+    spark, table, configured, large_cells, monkeypatch, moved
+):
+    move, done = Folder.move, []
+
+    # The power cut is made up for the test.
+    def crash_between_files(*arguments):
+        if len(done) == moved:
+            raise RuntimeError("power cut")
+        done.append(arguments)
+        return move(*arguments)
+
+    table.upsert(bars_of(spark, A=[9]), BAR_KEY)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "move", crash_between_files)
+        with configured({"spark.sql.files.maxRecordsPerFile": "1"}):
+            table.upsert(bars_of(spark, A=[3, 4, 5]), BAR_KEY)
+    assert closes(table)[:2] == [1, 2]
+    Layer(spark, table.path, BAR).finish_merge()
+    assert closes(table) == [1, 2, 3, 4, 5]
+
+
+def test_a_cell_that_cannot_be_moved_is_copied(spark, table, large_cells, monkeypatch):
+    monkeypatch.setattr(Folder, "move", lambda *_: False)
+    table.upsert(yearly_bars(spark, {2023: 5.0}), BAR_KEY)
+    assert closes(table) == [1, 5]
