@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.partitioning import side_by_side
 from barwright.schemas import BAR_KEY, BAR_VALUES
 
 COMPARED_INDICATORS = ("daily_return", "sma_20", "rsi", "volatility_20", "z_score")
@@ -18,9 +19,12 @@ TOLERANCE = 1e-6
 def gold_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The bars that were ``added``, ``removed``, ``restated`` or, behind those, ``recomputed``."""
     figures = F.struct(*BAR_VALUES, *COMPARED_INDICATORS, "anomaly_flag")
-    editions = old.select(*BAR_KEY, figures.alias("old")).join(
-        new.select(*BAR_KEY, figures.alias("new")), list(BAR_KEY), "full"
+    old, new = side_by_side(
+        old.select(*BAR_KEY, figures.alias("old")),
+        new.select(*BAR_KEY, figures.alias("new")),
+        *BAR_KEY,
     )
+    editions = old.join(new, list(BAR_KEY), "full")
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
