@@ -75,6 +75,13 @@ def ticker_lookup(lookup: DataFrame, tickers: int, extra_bytes: int = 0) -> Data
     return F.broadcast(lookup) if fits else lookup
 
 
+def with_listed_dates(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``_dates``: every ``date`` that the staged table ``listed`` has for the row's ticker."""
+    tickers, dates = listed.agg(F.count_distinct("ticker"), F.count("*")).first()
+    lists = listed.groupBy("ticker").agg(F.collect_list("date").alias("_dates"))
+    return rows.join(ticker_lookup(lists, tickers, 4 * dates), "ticker", "left")
+
+
 def join_sector_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join per-ticker ``rows`` to ``figures`` that are kept per sector, or per sector and day.
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from barwright.functions.windows import daily_series, so_far, whole
 from barwright.operators.indicators import LOOKBACK, with_indicators
-from barwright.operators.partitioning import spread
+from barwright.operators.joins import with_listed_dates
+from barwright.operators.partitioning import SHARE, deal, dealt_series, shuffle_partitions, spread
 from barwright.schemas import BAR_KEY
 
 
 def spans_within_reach(changes: DataFrame, bars: DataFrame, *span: Column) -> DataFrame:
-    """The parts of history that ``rows_reached_by`` needs, as a ticker and one date from each.
+    """The parts of history that ``rows_reached_by`` needs: a ticker, a date and the ``bars``.
 
     ``span`` divides time, into months for example. A span is needed if it holds a change, or if
     fewer than ``LOOKBACK`` bars lie between it and one that does. Only counts are shuffled.
@@ -36,27 +37,64 @@ def spans_within_reach(changes: DataFrame, bars: DataFrame, *span: Column) -> Da
     since_change = start - F.max(F.when(changed, end)).over(so_far(daily_series()))
     until_change = F.min(F.when(changed, start)).over(so_far(newest_first)) - end
     distances = counted.withColumn("distance", F.least(since_change, until_change))
-    return distances.where(F.col("distance") < LOOKBACK).select(*BAR_KEY)
+    return distances.where(F.col("distance") < LOOKBACK).select(*BAR_KEY, "bars")
 
 
-def rows_reached_by(changes: DataFrame, bars: DataFrame, version: str | None = None) -> DataFrame:
+def rows_reached_by(
+    changes: DataFrame, bars: DataFrame, version: str | None = None, tasks: int | None = None
+) -> DataFrame:
     """The new gold rows for ``changes`` to the stored ``bars``: the changed bars and their wake.
 
     ``changes`` has the columns of ``bars`` plus ``withdrawn``, one row per ticker and date. With
     ``version``, a change counts only if that column is higher than in the stored bar. Indicators
-    are computed only for the stretches within ``LOOKBACK`` bars of a change.
+    are computed only for the stretches within ``LOOKBACK`` bars of a change. The rows are dealt to
+    so many ``tasks``.
     """
+    marked = _timeline(changes, bars, version, tasks or shuffle_partitions(bars))
+    stretches = marked.where(F.expr("(_reached OR _needed) AND withdrawn IS NOT TRUE"))
+    needed = stretches.select(*bars.columns, SHARE, "_reached")
+    return with_indicators(needed, series=dealt_series()).where("_reached").drop(SHARE, "_reached")
+
+
+def dates_reached_by(
+    changes: DataFrame, bars: DataFrame, version: str | None, tasks: int, *span: Column
+) -> DataFrame:
+    """The runs of a ticker's bars, from ``date`` to ``last``, that ``rows_reached_by`` replaces.
+
+    Withdrawn bars lie in a run too. No run crosses from one ``span`` into the next.
+    """
+    run = F.count_if(~F.col("_reached")).over(so_far(dealt_series()))
+    return (
+        _timeline(changes, bars, version, tasks)
+        .withColumn("_run", run)
+        .where("_reached")
+        .groupBy(SHARE, "ticker", "_run", *span)
+        .agg(F.min("date").alias("date"), F.max("date").alias("last"))
+        .select(*BAR_KEY, "last")
+    )
+
+
+def rows_outside(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows in none of the staged ``runs``: those behind an even number of starts and ends."""
+    edge = F.explode(F.array("date", F.date_add("last", 1))).alias("date")
+    passed = F.array_size(F.filter("_dates", lambda day: day <= F.col("date")))
+    listed = with_listed_dates(rows, runs.select("ticker", edge))
+    return listed.where(F.zeroifnull(passed) % 2 == 0).select(rows.columns)
+
+
+def _timeline(changes: DataFrame, bars: DataFrame, version: str | None, tasks: int) -> DataFrame:
+    """The winning version of each bar, marked if a change ``_reached`` it or it is ``_needed``."""
     is_stored = F.col("withdrawn").isNull()
     winner_first = [F.desc(version), is_stored.desc()] if version else [is_stored]
-    rivals = Window.partitionBy("ticker").orderBy("date", *winner_first)
+    rivals = Window.partitionBy(SHARE, "ticker").orderBy("date", *winner_first)
     timeline = (
-        spread(changes.unionByName(bars, allowMissingColumns=True), "ticker")
+        deal(changes.unionByName(bars, allowMissingColumns=True), tasks)
         .withColumn("_beaten", F.lag("date").over(rivals).eqNullSafe(F.col("date")))
         .where(~F.col("_beaten"))
     )
 
     # A running count of the changes tells, by two lookups, whether one lies within reach.
-    series = daily_series()
+    series = dealt_series()
     seen = F.col("_seen")
     counted = timeline.withColumns(
         {
@@ -64,15 +102,12 @@ def rows_reached_by(changes: DataFrame, bars: DataFrame, version: str | None = N
             "_all": F.count("withdrawn").over(whole(series)),
         }
     )
-    marked = counted.withColumns(
+    return counted.withColumns(
         {
             "_reached": seen > F.lag(seen, LOOKBACK + 1, 0).over(series),
             "_needed": seen < F.coalesce(F.lead(seen, LOOKBACK).over(series), "_all"),
         }
     )
-    stretches = marked.where(F.expr("(_reached OR _needed) AND withdrawn IS NOT TRUE"))
-    fresh = with_indicators(stretches.select(*bars.columns, "_reached"))
-    return fresh.where("_reached").drop("_reached")
 
 
 def rows_between(bars: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

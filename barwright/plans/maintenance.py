@@ -1,5 +1,6 @@
 """Keep stored layers of daily bars current without rebuilding them. Every job can be repeated."""
 
+import contextlib
 import datetime as dt
 from collections.abc import Collection
 
@@ -10,6 +11,7 @@ from barwright import schemas
 from barwright.config import Settings
 from barwright.operators import refresh
 from barwright.operators.cleaning import deciding_updates, with_sector
+from barwright.operators.joins import with_listed_dates
 from barwright.plans.layers import gold_layer, read_sector_map, silver_layer
 from barwright.sources.folders import child
 from barwright.sources.layer import Layer
@@ -17,6 +19,9 @@ from barwright.sources.scratch import staged
 
 STANDING_UPDATES = schemas.fields(schemas.BAR, withdrawn=schemas.BOOLEAN, update_id=schemas.LONG)
 
+# What a bar without indicators usually takes in Parquet.
+BAR_BYTES = 24
+
 
 def update_layers(
     updates: DataFrame, settings: Settings, layers: Collection[str] = ("silver", "gold")
@@ -50,21 +55,28 @@ def apply_bar_changes(gold: Layer, changes: DataFrame, version: str | None = Non
 
     With ``version``, a new version counts only if that column is higher than the stored one. The
     keys in the changed tickers' buckets tell which months lie within reach of a change, and only
-    the cells of those are read in full.
+    the bars of those are shuffled. Rows beyond the reach go straight from the old files to the new.
     """
     gold.finish_merge()
-    month = F.trunc("date", "month")
-    cell = gold.layout.columns(gold.schema).values()
-    with staged(changes, "bar-changes") as changes:
+    layout, month = gold.layout, F.trunc("date", "month")
+    cell = layout.columns(gold.schema).values()
+    with contextlib.ExitStack() as scratch:
+        changes = scratch.enter_context(staged(changes, "bar-changes"))
         wanted = refresh.spans_within_reach(changes, gold.read_histories(changes), month, *cell)
-        with staged(wanted, "spans") as spans:
-            nearby = gold.read(gold.cells_of(spans)).withColumn("month", month)
-            history = nearby.join(spans.withColumn("month", month), ["ticker", "month"], "semi")
-            bars = history.select(changes.drop("withdrawn").columns)
-            rows = refresh.rows_reached_by(changes, bars, version).unionByName(
-                changes.where("withdrawn"), allowMissingColumns=True
-            )
-            gold.upsert(rows, schemas.BAR_KEY, delete=F.col("withdrawn").isNotNull())
+        spans = scratch.enter_context(staged(wanted, "spans"))
+        nearby = with_listed_dates(gold.read(gold.cells_of(spans)), spans.withColumn("date", month))
+        history = nearby.where(F.array_contains("_dates", month))
+        bars = history.select(changes.drop("withdrawn").columns)
+
+        tasks = layout.tasks_for(gold.spark, BAR_BYTES * (spans.agg(F.sum("bars")).first()[0] or 0))
+        reached = refresh.dates_reached_by(changes, bars, version, tasks, *cell)
+        runs = scratch.enter_context(staged(reached, "runs"))
+        fresh = refresh.rows_reached_by(changes, bars, version, tasks)
+        gold.rewrite(
+            gold.cells_of(runs),
+            lambda stored: refresh.rows_outside(stored, runs).union(fresh.select(stored.columns)),
+            arranged=True,
+        )
 
 
 def backfill_gold(

@@ -3,13 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.operators.cleaning import with_sector
 from barwright.operators.indicators import with_indicators
-from barwright.plans import layers
+from barwright.plans import layers, maintenance
 from barwright.schemas import GOLD
 from barwright.sources.tables import sector_table
-from tests.building import bars_of
+from tests.building import bars_of, day
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
 
@@ -44,3 +45,15 @@ def test_storing_gold_shuffles_each_bar_once(spark, settings, bars, sectors):
         gold = layers.write_gold(layers.gold_layer(spark, settings), bars, sectors)
     assert BARS <= cost["shuffleWriteRecords"] < 1.1 * BARS
     assert_same_rows(gold.read(), rebuilt(bars, sectors))
+
+
+def test_rows_beyond_the_reach_of_changes_are_not_shuffled(spark, settings, bars, sectors):
+    gold = layers.write_gold(layers.gold_layer(spark, settings), bars, sectors)
+    is_restated = (F.col("ticker") == "T1") & F.col("date").isin(day(100), day(123))
+    is_withdrawn = (F.col("ticker") == "T2") & (F.col("date") == day(200))
+    restated = bars.withColumn("close", F.when(is_restated, 7.0).otherwise(F.col("close")))
+    changes = restated.where(is_restated | is_withdrawn).withColumn("withdrawn", is_withdrawn)
+    with measured(spark) as cost:
+        maintenance.apply_bar_changes(gold, with_sector(changes, sectors))
+    assert cost["shuffleWriteBytes"] < 20 * BARS
+    assert_same_rows(gold.read(), rebuilt(restated.where(~is_withdrawn), sectors))
