@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.windows import daily_series, so_far, whole
 from barwright.operators.indicators import LOOKBACK, with_indicators
-from barwright.operators.joins import with_listed_dates
+from barwright.operators.joins import ticker_lookup, with_listed_dates
 from barwright.operators.partitioning import SHARE, deal, dealt_series, shuffle_partitions, spread
 from barwright.schemas import BAR_KEY
 
@@ -18,7 +18,8 @@ def spans_within_reach(changes: DataFrame, bars: DataFrame, *span: Column) -> Da
     ``span`` divides time, into months for example. A span is needed if it holds a change, or if
     fewer than ``LOOKBACK`` bars lie between it and one that does. Only counts are shuffled.
     """
-    touched = bars.join(changes.select("ticker").distinct(), "ticker", "left_semi")
+    tickers = changes.select("ticker").distinct()
+    touched = bars.join(ticker_lookup(tickers, tickers.count()), "ticker", "left_semi")
     spans = (
         touched.select(*BAR_KEY, F.lit(False).alias("changed"))
         .union(changes.select(*BAR_KEY, F.lit(True)))

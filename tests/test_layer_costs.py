@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators import refresh
 from barwright.operators.cleaning import with_sector
 from barwright.operators.indicators import with_indicators
 from barwright.plans import layers, maintenance
@@ -57,3 +58,11 @@ def test_rows_beyond_the_reach_of_changes_are_not_shuffled(spark, settings, bars
         maintenance.apply_bar_changes(gold, with_sector(changes, sectors))
     assert cost["shuffleWriteBytes"] < 20 * BARS
     assert_same_rows(gold.read(), rebuilt(restated.where(~is_withdrawn), sectors))
+
+
+def test_finding_the_months_within_reach_shuffles_only_counts(spark, bars):
+    changes = bars.where(F.col("date") == day(105))
+    with measured(spark) as cost:
+        spans = refresh.spans_within_reach(changes, bars, F.trunc("date", "month")).collect()
+    assert len(spans) == 3 * TICKERS
+    assert cost["shuffleWriteRecords"] < BARS / 4
