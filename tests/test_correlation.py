@@ -185,3 +185,11 @@ def test_more_tiles_make_no_more_copies_of_a_series(spark, two_blocks):
     with measured(spark) as cost:
         assert correlation.pairwise_correlation(series, SMALL_SIDE).count() == 100 * 99 // 2
     assert cost["shuffleWriteBytes"] < 6 * size
+
+
+def test_a_task_hands_on_one_forest_for_all_its_tiles(spark, two_blocks):
+    series, _ = one_family(spark, 100)
+    with measured(spark) as cost:
+        forest = correlation.strongest_links(series, side=SMALL_SIDE).toArrow()
+    assert cost["outputRecords"] < 4 * 100
+    assert_same_rows(forest, correlation.strongest_links(series))
