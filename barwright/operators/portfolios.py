@@ -1,5 +1,6 @@
 """How groups of tickers perform: watchlists, momentum portfolios and bars after an anomaly."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,21 +13,44 @@ from barwright.operators.long_series import SlicedSeries, exact_medians
 from barwright.operators.resampling import month_end_prices, price_months_ago
 from barwright.sources.scratch import stage
 
+# Lists are summed in parts of so many members. A task keeps one sum for each day of its parts.
+MEMBERS_PER_PART = 256
+PARTS_PER_TASK = 128
+
 
 def watchlist_performance(series: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each list as an equally weighted portfolio of its known members, rebalanced daily.
 
     ``series`` holds packed returns. A popular ticker is on many lists, so that join is salted.
+    The series are unpacked only where the other members of their part of the list are.
     """
-    listed = watchlists.select("list_id", F.explode(F.array_distinct("tickers")).alias("ticker"))
-    holdings = salted_join(listed, series, ["ticker"], "list_id").select(
-        "list_id", F.posexplode_outer(F.arrays_zip("days", "returns")).alias("place", "point")
+    member = F.posexplode(F.array_distinct("tickers")).alias("number", "ticker")
+    listed = watchlists.select("list_id", member).select(
+        "list_id", F.floor(F.col("number") / MEMBERS_PER_PART).alias("part"), "ticker"
+    )
+    parts = listed.select("list_id", "part").distinct().count()
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(parts / PARTS_PER_TASK))
+    points = F.posexplode_outer(F.arrays_zip("days", "returns")).alias("place", "point")
+    holdings = (
+        salted_join(listed, series, ["ticker"], "list_id")
+        .repartition(tasks, "list_id", "part")
+        .select("list_id", "part", points)
     )
     # A member is counted once, on its first row; one without returns has a single empty row.
-    days = holdings.groupBy("list_id", "point.days").agg(
-        F.avg("point.returns").alias("list_return"),
+    sums = holdings.groupBy("list_id", "part", "point.days").agg(
+        F.sum("point.returns").alias("total"),
+        F.count("point.returns").alias("returns"),
         F.count_if(F.zeroifnull("place") == 0).alias("joined"),
     )
+    days = (
+        sums.repartition(tasks, "list_id")
+        .groupBy("list_id", "days")
+        .agg(
+            F.try_divide(F.sum("total"), F.sum("returns")).alias("list_return"),
+            F.sum("joined").alias("joined"),
+        )
+    )
     lists = days.groupBy("list_id").agg(
         F.sum("joined").alias("members"),
         F.count("list_return").alias("return_days"),
