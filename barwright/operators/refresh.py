@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.windows import daily_series, so_far, whole
 from barwright.operators.indicators import LOOKBACK, with_indicators
 from barwright.operators.joins import ticker_lookup, with_listed_dates
-from barwright.operators.partitioning import SHARE, deal, dealt_series, shuffle_partitions, spread
+from barwright.operators.partitioning import SHARE, deal, dealt_series, shuffle_partitions
 from barwright.schemas import BAR_KEY
 
 
@@ -111,8 +111,11 @@ def _timeline(changes: DataFrame, bars: DataFrame, version: str | None, tasks: i
     )
 
 
-def rows_between(bars: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The gold rows from ``first`` to ``last``, both inclusive, from just the bars they need."""
+def rows_between(bars: DataFrame, first: dt.date, last: dt.date, tasks: int) -> DataFrame:
+    """The gold rows from ``first`` to ``last``, both inclusive, from just the bars they need.
+
+    The rows are dealt to so many ``tasks``.
+    """
     date = F.col("date")
     newest_first = Window.partitionBy("ticker").orderBy(date.desc())
     lead_in = (
@@ -122,4 +125,4 @@ def rows_between(bars: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         .drop("age")
     )
     needed = bars.where(date.between(first, last)).unionByName(lead_in)
-    return with_indicators(spread(needed, "ticker")).where(date >= first)
+    return with_indicators(deal(needed, tasks), series=dealt_series()).where(date >= first)

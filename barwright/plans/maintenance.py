@@ -13,7 +13,7 @@ from barwright.operators import refresh
 from barwright.operators.cleaning import deciding_updates, with_sector
 from barwright.operators.joins import with_listed_dates
 from barwright.plans.layers import gold_layer, read_sector_map, silver_layer
-from barwright.sources.folders import child
+from barwright.sources.folders import child, input_bytes
 from barwright.sources.layer import Layer
 from barwright.sources.scratch import staged
 
@@ -87,8 +87,11 @@ def backfill_gold(
         raise ValueError(f"the range from {first} to {last} is empty")
     if gold.schema["date"].dataType != schemas.DATE:
         raise ValueError("only a layer of daily bars can be backfilled")
-    rebuilt = with_sector(refresh.rows_between(bars, first, last), sector_map)
+    tasks = gold.layout.tasks_for(gold.spark, input_bytes(bars))
+    rows = with_sector(refresh.rows_between(bars, first, last, tasks), sector_map, tasks)
+    rebuilt = rows.select(gold.schema.names)
     gold.rewrite(
         gold.cells_between(first, last),
         lambda stored: stored.where(~F.col("date").between(first, last)).unionByName(rebuilt),
+        arranged=True,
     )

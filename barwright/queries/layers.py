@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.config import Settings
 from barwright.operators import quality, sessions
-from barwright.operators.cleaning import first_delivered_bars, with_sector
-from barwright.operators.indicators import with_indicators
-from barwright.operators.partitioning import spread
+from barwright.operators.cleaning import first_delivered_bars
 from barwright.plans import intake, layers, maintenance, reporting, sector_history
 from barwright.queries import inputs
 from barwright.sources.scratch import scratch_folder
@@ -121,9 +119,9 @@ def gold_range_backfill(
 ) -> DataFrame:
     """Store gold of the bars as first delivered, then rebuild one range from the restated ones."""
     sector_map = inputs.sector_map(spark, data_dir)
-    as_delivered = spread(first_delivered_bars(read_table(spark, data_dir, "daily_bars")), "ticker")
+    as_delivered = first_delivered_bars(read_table(spark, data_dir, "daily_bars"))
     gold = layers.gold_layer(spark, inputs.scratch_settings(spark, data_dir))
-    gold.write(with_sector(with_indicators(as_delivered), sector_map))
+    layers.write_gold(gold, as_delivered, sector_map)
     maintenance.backfill_gold(gold, inputs.bars(spark, data_dir), sector_map, first, last)
     return gold.read()
 

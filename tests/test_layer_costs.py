@@ -66,3 +66,11 @@ def test_finding_the_months_within_reach_shuffles_only_counts(spark, bars):
         spans = refresh.spans_within_reach(changes, bars, F.trunc("date", "month")).collect()
     assert len(spans) == 3 * TICKERS
     assert cost["shuffleWriteRecords"] < BARS / 4
+
+
+def test_a_backfill_shuffles_no_stored_row(spark, settings, bars, sectors):
+    gold = layers.write_gold(layers.gold_layer(spark, settings), bars, sectors)
+    with measured(spark) as cost:
+        maintenance.backfill_gold(gold, bars, sectors, day(30), day(39))
+    assert cost["shuffleWriteRecords"] < BARS / 4
+    assert_same_rows(gold.read(), rebuilt(bars, sectors))
