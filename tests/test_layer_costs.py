@@ -9,7 +9,8 @@ from barwright.operators import refresh
 from barwright.operators.cleaning import with_sector
 from barwright.operators.indicators import with_indicators
 from barwright.plans import layers, maintenance
-from barwright.schemas import GOLD
+from barwright.schemas import BAR, BAR_KEY, GOLD
+from barwright.sources.layer import Layer
 from barwright.sources.tables import sector_table
 from tests.building import bars_of, day
 from tests.comparing import assert_same_rows
@@ -74,3 +75,12 @@ def test_a_backfill_shuffles_no_stored_row(spark, settings, bars, sectors):
         maintenance.backfill_gold(gold, bars, sectors, day(30), day(39))
     assert cost["shuffleWriteRecords"] < BARS / 4
     assert_same_rows(gold.read(), rebuilt(bars, sectors))
+
+
+def test_an_upsert_shuffles_each_row_once(spark, tmp_path, bars):
+    table = Layer(spark, str(tmp_path), BAR).write(bars)
+    newer = bars.withColumn("volume", F.col("volume") + 1)
+    with measured(spark) as cost:
+        table.upsert(newer, BAR_KEY, version="volume")
+    assert cost["shuffleWriteRecords"] < 2.1 * BARS
+    assert_same_rows(table.read(), newer)
