@@ -84,3 +84,11 @@ def test_an_upsert_shuffles_each_row_once(spark, tmp_path, bars):
         table.upsert(newer, BAR_KEY, version="volume")
     assert cost["shuffleWriteRecords"] < 2.1 * BARS
     assert_same_rows(table.read(), newer)
+
+
+def test_gold_is_built_from_silver_with_one_shuffle(spark, settings, bars):
+    silver = layers.silver_layer(spark, settings)
+    silver.write(bars.to(silver.schema))
+    with measured(spark) as cost:
+        gold = layers.build_gold(spark, settings)
+    assert cost["shuffleWriteRecords"] == gold.count() == BARS
