@@ -2,7 +2,9 @@
 
 import pytest
 
-from barwright.operators import portfolios
+from barwright.operators import partitioning, portfolios
+from barwright.queries import inputs, technical
+from barwright.sources.folders import input_bytes
 from tests.building import packed, plan_of
 
 
@@ -17,3 +19,12 @@ def test_more_watchlists_get_more_tasks_and_long_ones_add_up(spark, monkeypatch)
     assert f", {2 * count}), REPARTITION_BY_NUM" in plan_of(result)
     figures = result.select("members", "return_days", "total_return", "worst_return").collect()
     assert [tuple(row) for row in figures] == [pytest.approx((3, 2, 0.17, -0.1))] * count
+
+
+@pytest.mark.parametrize("partitions", ["2", "2000"])
+def test_more_bars_get_more_tasks(spark, odd_dir, configured, monkeypatch, partitions):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    size = input_bytes(inputs.bars(spark, odd_dir))
+    monkeypatch.setattr(partitioning, "TASK_BYTES", size // tasks)
+    with configured({"spark.sql.shuffle.partitions": partitions}):
+        assert technical.yearly_highs_and_lows(spark, odd_dir).rdd.getNumPartitions() >= tasks
