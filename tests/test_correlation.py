@@ -193,3 +193,17 @@ def test_a_task_hands_on_one_forest_for_all_its_tiles(spark, two_blocks):
         forest = correlation.strongest_links(series, side=SMALL_SIDE).toArrow()
     assert cost["outputRecords"] < 4 * 100
     assert_same_rows(forest, correlation.strongest_links(series))
+
+
+def test_a_task_hands_on_only_the_best_peers_of_all_its_tiles(spark, two_blocks, monkeypatch):
+    rank, candidates = correlation.top_per_group, []
+
+    def counting(rows, *order):
+        candidates.append(rows.count())
+        return rank(rows, *order)
+
+    monkeypatch.setattr(correlation, "top_per_group", counting)
+    series, _ = one_family(spark, 100)
+    peers = correlation.closest_peers(series, side=SMALL_SIDE)
+    assert candidates == [2 * 5 * 100]
+    assert_same_rows(peers, correlation.closest_peers(series))
