@@ -207,3 +207,11 @@ def test_a_task_hands_on_only_the_best_peers_of_all_its_tiles(spark, two_blocks,
     peers = correlation.closest_peers(series, side=SMALL_SIDE)
     assert candidates == [2 * 5 * 100]
     assert_same_rows(peers, correlation.closest_peers(series))
+
+
+def test_a_task_reports_a_linked_ticker_once_for_all_its_tiles(spark, two_blocks):
+    series, _ = one_family(spark, 100, likeness=5.0)
+    with measured(spark) as cost:
+        clusters = correlation.correlation_clusters(series, side=SMALL_SIDE).collect()
+    assert [row[1:] for row in clusters] == [("T0", 100, 99)] * 100
+    assert cost["outputRecords"] < 8 * 100
