@@ -56,7 +56,15 @@ def stale_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
     """
     series = daily_series()
     moved = bars.withColumn("moved", F.col("close") != F.lag("close").over(series))
-    runs = moved.withColumn("run", F.count_if("moved").over(so_far(series)))
+    runs = moved.withColumns(
+        {
+            "run": F.count_if("moved").over(so_far(series)),
+            "alone": F.col("moved") & F.lead("moved").over(series),
+        }
+    )
+    # Nearly every bar is a run of its own, and each would take an entry in the aggregate.
+    if min_bars > 1:
+        runs = runs.where("alone IS NOT TRUE")
     return (
         runs.groupBy("ticker", "run")
         .agg(

@@ -2,10 +2,10 @@
 
 import pytest
 
-from barwright.operators import partitioning, portfolios
+from barwright.operators import partitioning, portfolios, quality
 from barwright.queries import inputs, technical
 from barwright.sources.folders import input_bytes
-from tests.building import packed, plan_of
+from tests.building import bars_of, packed, plan_of
 
 
 def test_more_watchlists_get_more_tasks_and_long_ones_add_up(spark, monkeypatch):
@@ -28,3 +28,11 @@ def test_more_bars_get_more_tasks(spark, odd_dir, configured, monkeypatch, parti
     monkeypatch.setattr(partitioning, "TASK_BYTES", size // tasks)
     with configured({"spark.sql.shuffle.partitions": partitions}):
         assert technical.yearly_highs_and_lows(spark, odd_dir).rdd.getNumPartitions() >= tasks
+
+
+def test_bars_between_two_moves_never_reach_the_aggregate_of_stale_runs(spark):
+    bars = bars_of(spark, A=[1, 1, 2, 3, 4, 4, 4, 5, 6, 6])
+    assert "Filter" in plan_of(quality.stale_runs(bars)).split("HashAggregate")[-1]
+    for min_bars, lengths in ((1, [2, 1, 1, 3, 1, 2]), (2, [2, 3, 2]), (3, [3])):
+        runs = quality.stale_runs(bars, min_bars).orderBy("run_start").collect()
+        assert [run.bar_count for run in runs] == lengths
